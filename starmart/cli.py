@@ -1,0 +1,246 @@
+"""The command line. A command exits with 1 if a load or a check failed, and with 0 otherwise."""
+
+import argparse
+import logging
+import os
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starmart.plans import checks, extract, inspection, ledger, model, refresh, repair
+from starmart.reports import customers, dashboard, finance, operations, sales
+from starmart.reports.filters import Filters
+from starmart.session import build_session
+from starmart.sources import Source
+from starmart.sources.archive import ExtractArchive
+from starmart.sources.database import Database
+from starmart.sources.json_reports import read_report, save_report
+from starmart.sources.landing import LandingFolder
+from starmart.sources.warehouse import Warehouse
+
+Arguments = argparse.Namespace
+
+# Credentials come from the environment, so that they show in no process list or shell history.
+CREDENTIAL_VARIABLES = {"user": "STARMART_JDBC_USER", "password": "STARMART_JDBC_PASSWORD"}
+
+ROWS_SHOWN = 200
+
+REPORTS = {
+    report.__name__: report
+    for report in (
+        dashboard.dashboard_home,
+        sales.sales_lines,
+        sales.sales_kpis,
+        sales.revenue_by_month,
+        sales.revenue_by_category_year,
+        sales.revenue_by_territory,
+        sales.revenue_by_country,
+        sales.revenue_growth,
+        sales.revenue_forecast,
+        sales.top_products,
+        sales.top_products_per_period,
+        sales.approx_active_customers,
+        customers.customers_ranking,
+        customers.customer_pareto,
+        customers.category_brand_mix,
+        customers.category_brand_rollup,
+        operations.salesperson_performance,
+        operations.top_salespeople,
+        operations.delivery_vs_delay,
+        operations.delivery_summary,
+        operations.payment_delay_distribution,
+        operations.delay_box_stats,
+        operations.delay_histogram,
+        operations.approx_invoice_quantiles,
+        finance.invoice_list,
+        finance.invoice_kpis,
+        finance.receivables_ratio,
+        finance.outstanding_by_territory,
+        finance.outstanding_by_customer,
+    )
+}
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return its exit status."""
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("starmart").setLevel(logging.INFO)
+    return 0 if arguments.run(spark or build_session(), arguments) else 1
+
+
+def _setup(spark: SparkSession, arguments: Arguments) -> bool:
+    """Create the ledger and the gold tables, and list all tables in the session's catalog."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    refresh.set_up(warehouse)
+    warehouse.register(arguments.catalog_prefix)
+    _show(inspection.catalog_inventory(spark, arguments.catalog_prefix).sort("layer", "table_name"))
+    return True
+
+
+def _extract(spark: SparkSession, arguments: Arguments) -> bool:
+    """Write the snapshot tables and the new invoices to a landing folder."""
+    source, landing = _source(spark, arguments), LandingFolder(spark, arguments.to)
+    watermark = arguments.watermark
+    if arguments.watermark_from:
+        watermark = ledger.invoice_position(Warehouse(spark, arguments.watermark_from)).watermark
+    statuses = extract.land_snapshots(source, landing)
+    extract.land_increment(source, landing, watermark, arguments.lookback_days)
+    return ledger.ERROR not in statuses.values()
+
+
+def _refresh(spark: SparkSession, arguments: Arguments) -> bool:
+    """Load bronze, silver and gold from a source, then run the quality gate."""
+    warehouse, source = Warehouse(spark, arguments.warehouse), _source(spark, arguments)
+    return refresh.refresh(source, warehouse, arguments.run_at, arguments.lookback_days).succeeded
+
+
+def _restore(spark: SparkSession, arguments: Arguments) -> bool:
+    """Fill an empty warehouse with the whole history of an extract archive."""
+    archive = ExtractArchive(spark, arguments.archive)
+    refresh.restore(archive, Warehouse(spark, arguments.warehouse), arguments.run_at)
+    return True
+
+
+def _repair(spark: SparkSession, arguments: Arguments) -> bool:
+    """Empty the invoice and line tables of all layers and reload them from a source."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    _show(repair.repair_double_load(warehouse, _source(spark, arguments), arguments.run_at))
+    return True
+
+
+def _gate(spark: SparkSession, arguments: Arguments) -> bool:
+    """Run the quality gate."""
+    return _check(Warehouse(spark, arguments.warehouse), checks.run_gate, checks.GATE_REPORT)
+
+
+def _validate(spark: SparkSession, arguments: Arguments) -> bool:
+    """Run the full validation of all layers and the ledger."""
+    return _check(Warehouse(spark, arguments.warehouse), checks.validate, checks.VALIDATION_REPORT)
+
+
+def _check(warehouse: Warehouse, run: Callable[..., checks.QualityReport], report: str) -> bool:
+    passed = run(warehouse).passed
+    _show(read_report(warehouse.spark, warehouse.report_path(report)).drop("passed"))
+    return passed
+
+
+def _constraints(spark: SparkSession, arguments: Arguments) -> bool:
+    """Count the violations of every declared constraint."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    violations = inspection.constraint_violations(warehouse)
+    broken = save_report(violations, warehouse.report_path("violations")).where("failed")
+    _show(broken)
+    return broken.isEmpty()
+
+
+def _verify(spark: SparkSession, arguments: Arguments) -> bool:
+    """Save and summarise what an operator looks at after a load. Findings do not fail it."""
+    _show(inspection.verify(Warehouse(spark, arguments.warehouse)))
+    return True
+
+
+def _superseded(spark: SparkSession, arguments: Arguments) -> bool:
+    """List the folders of replaced table versions, for a retention policy to remove."""
+    for path in Warehouse(spark, arguments.warehouse).superseded():
+        print(path)
+    return True
+
+
+def _profile(spark: SparkSession, arguments: Arguments) -> bool:
+    """Profile source tables and save the profile as JSON."""
+    profile = inspection.profile_source(spark, _source(spark, arguments), arguments.tables)
+    _show(save_report(profile, arguments.to).drop("columns"))
+    return True
+
+
+def _dashboard(spark: SparkSession, arguments: Arguments) -> bool:
+    """Save the data sets of all dashboard pages under the warehouse's reports folder."""
+    dashboard.refresh_pages(Warehouse(spark, arguments.warehouse), _filters(arguments))
+    return True
+
+
+def _report(spark: SparkSession, arguments: Arguments) -> bool:
+    """Show one report, or save all its rows as JSON."""
+    rows = REPORTS[arguments.name](spark, arguments.location, _filters(arguments))
+    if arguments.to:
+        save_report(rows, arguments.to)
+    else:
+        _show(rows)
+    return True
+
+
+def _source(spark: SparkSession, arguments: Arguments) -> Source:
+    if arguments.landing:
+        return LandingFolder(spark, arguments.landing)
+    if arguments.archive:
+        return ExtractArchive(spark, arguments.archive).as_of(arguments.run_at)
+    credentials = {
+        setting: os.environ[variable]
+        for setting, variable in CREDENTIAL_VARIABLES.items()
+        if variable in os.environ
+    }
+    return extract.WithCombinedLookups(Database(spark, arguments.jdbc_url, credentials))
+
+
+def _filters(arguments: Arguments) -> Filters:
+    years = tuple(arguments.years) if arguments.years else None
+    return Filters(years, arguments.category, arguments.territory, arguments.delivery_method)
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(ROWS_SHOWN, truncate=60)
+
+
+def _utc_time(text: str) -> datetime:
+    moment = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+def _parser() -> argparse.ArgumentParser:
+    warehouse, timed, source, lookback, filtered = (
+        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    )
+    warehouse.add_argument("warehouse", help="root folder of the warehouse")
+    timed.add_argument("--run-at", type=_utc_time, default="now", help="run time in UTC")
+    origin = source.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--archive", help="folder of archived extracts, read as of the run time")
+    origin.add_argument("--landing", help="landing folder written by the extract command")
+    origin.add_argument("--jdbc-url", help="URL of the source database")
+    lookback.add_argument("--lookback-days", type=int, default=0, help="days to read again")
+    filtered.add_argument("--years", type=int, nargs=2, metavar=("FIRST", "LAST"))
+    for option in ("--category", "--territory", "--delivery-method"):
+        filtered.add_argument(option, action="append", help="a name to keep; may be repeated")
+
+    parser = argparse.ArgumentParser(prog="starmart", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Callable, *shared: argparse.ArgumentParser):
+        subparser = commands.add_parser(name, help=run.__doc__, parents=shared)
+        subparser.set_defaults(run=run)
+        return subparser
+
+    command("setup", _setup, warehouse).add_argument("--catalog-prefix", default="")
+    extraction = command("extract", _extract, source, timed, lookback)
+    extraction.add_argument("--to", required=True, help="landing folder")
+    start = extraction.add_mutually_exclusive_group()
+    start.add_argument("--watermark", type=date.fromisoformat, default=ledger.INITIAL_WATERMARK)
+    start.add_argument("--watermark-from", metavar="WAREHOUSE", help="take it from this ledger")
+    command("refresh", _refresh, warehouse, source, timed, lookback)
+    command("restore", _restore, warehouse, timed).add_argument("--archive", required=True)
+    command("repair", _repair, warehouse, source, timed)
+    command("gate", _gate, warehouse)
+    command("validate", _validate, warehouse)
+    command("constraints", _constraints, warehouse)
+    command("verify", _verify, warehouse)
+    command("superseded", _superseded, warehouse)
+    profiling = command("profile", _profile, source, timed)
+    profiling.add_argument("--tables", nargs="+", default=list(model.SOURCE_TABLES))
+    profiling.add_argument("--to", required=True, help="folder of the saved profile")
+    command("dashboard", _dashboard, warehouse, filtered)
+    reporting = command("report", _report, filtered)
+    reporting.add_argument("name", choices=REPORTS, metavar="name", help="one of: %(choices)s")
+    reporting.add_argument("location", help="a warehouse or an extract archive")
+    reporting.add_argument("--to", help="folder of the saved report")
+    return parser

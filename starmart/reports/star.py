@@ -1,0 +1,299 @@
+"""Facts joined to their current dimensions and filtered: what all reports start from.
+
+The invoice star has the dated invoices whose customer and delivery city are known. The sales star
+has their lines whose stock item and salesperson are known too, so the two totals can differ.
+
+A report names the columns that it wants, and only the joins that those need are made. Both stars
+offer ``invoiceid``, ``invoicedate``, ``year``, ``month``, ``customerkey``, ``customer``,
+``category``, ``city``, ``country``, ``salesterritory``, ``salesperson`` and ``issalesperson``.
+Sales add ``saleskey``, ``productkey``, ``product``, ``brand`` and the line measures. Invoices add
+``delivery_method``, ``invoiceamount``, ``paymentdelay_days`` and ``outstandingbalance``.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starmart.functions.numbers import money_sum
+from starmart.operators.dimensions import open_rows
+from starmart.operators.joins import join_to_one
+from starmart.plans import model, staging
+from starmart.plans.model import Fact, Role
+from starmart.reports.filters import NO_FILTERS, Filters
+from starmart.session import concurrently
+from starmart.sources import Source
+from starmart.sources.archive import ExtractArchive
+from starmart.sources.warehouse import Warehouse
+
+# The report columns that each dimension supplies, with the attributes behind them.
+_LABELS = {
+    model.SOLD_TO: {"customer": "customername", "category": "category"},
+    model.DELIVERED_TO: {"city": "city", "country": "country", "salesterritory": "salesterritory"},
+    model.ITEM_SOLD: {"product": "stockitemname", "brand": "brand"},
+    model.SOLD_BY: {"salesperson": "fullname", "issalesperson": "issalesperson"},
+    model.DELIVERED_BY: {"delivery_method": "deliverymethodname"},
+}
+
+_PRODUCT_COLUMNS = {"productkey", *_LABELS[model.ITEM_SOLD]}
+
+
+class Star(ABC):
+    """The two stars, over either the stored gold tables or the source tables."""
+
+    @abstractmethod
+    def sales(self, columns: Sequence[str], filters: Filters = NO_FILTERS) -> DataFrame:
+        """The ``columns`` of every sales line."""
+
+    @abstractmethod
+    def invoices(self, columns: Sequence[str], filters: Filters = NO_FILTERS) -> DataFrame:
+        """The ``columns`` of every invoice."""
+
+    @abstractmethod
+    def filter_values(self) -> dict[str, DataFrame]:
+        """For each filter, one column with the values it can take. It may hold repeats and nulls."""
+
+    def sales_totals(self, by: Sequence[str], filters: Filters = NO_FILTERS) -> DataFrame:
+        """The ``revenue``, ``profit`` and ``quantity`` of each group; null where it has no value.
+
+        Unless the groups split invoices by product, ``invoices`` counts each group's invoices.
+        Lines are summed by key before they meet a dimension, so a hot key is never joined raw.
+        """
+        partial = self._partial_totals(by, filters)
+        totals = [money_sum(name).alias(name) for name in ("revenue", "profit")]
+        counts = ["quantity", "invoices"] if _PRODUCT_COLUMNS.isdisjoint(by) else ["quantity"]
+        return partial.groupBy(*by).agg(*totals, *[F.sum(name).alias(name) for name in counts])
+
+    @abstractmethod
+    def _partial_totals(self, by: Sequence[str], filters: Filters) -> DataFrame:
+        """Totals for groups that are at least as fine as ``by``, with the columns of ``by``."""
+
+
+Location = str | Star
+
+
+def open_star(spark: SparkSession, location: Location) -> Star:
+    """The star of a stored warehouse if ``location`` is one, else that of an extract archive."""
+    if isinstance(location, Star):
+        return location
+    warehouse = Warehouse(spark, location)
+    if warehouse.exists(model.SALES_FACT.table):
+        return GoldStar(warehouse)
+    return SourceStar(spark, ExtractArchive(spark, location))
+
+
+class GoldStar(Star):
+    """The stars of a stored warehouse."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self._warehouse = warehouse
+
+    def sales(self, columns: Sequence[str], filters: Filters = NO_FILTERS) -> DataFrame:
+        fact = model.SALES_FACT
+        return self._rows(fact, fact.roles, columns, filters).select(*columns)
+
+    def invoices(self, columns: Sequence[str], filters: Filters = NO_FILTERS) -> DataFrame:
+        required = (model.SOLD_TO, model.DELIVERED_TO)
+        return self._rows(model.INVOICE_FACT, required, columns, filters).select(*columns)
+
+    def filter_values(self) -> dict[str, DataFrame]:
+        return {
+            "year": _with_date_parts(self._warehouse.read(model.SALES_FACT.table)).select("year"),
+            "category": self._members(model.SOLD_TO).select("category"),
+            "territory": self._members(model.DELIVERED_TO).select("salesterritory"),
+            "delivery_method": self._members(model.DELIVERED_BY).select("delivery_method"),
+        }
+
+    def _partial_totals(self, by: Sequence[str], filters: Filters) -> DataFrame:
+        fact = model.SALES_FACT
+        lines = self._rows(fact, fact.roles, (), filters)
+        named = [role for role in fact.roles if not _LABELS[role].keys().isdisjoint(by)]
+        keys = {*[role.key for role in named], *set(by).intersection(lines.columns)}
+        invoices = F.count_distinct("invoiceid").alias("invoices")
+        totals = lines.groupBy(*sorted(keys)).agg(*_line_totals(), invoices)
+        for role in named:
+            totals = join_to_one(totals, self._members(role), role.key, "inner")
+        return totals
+
+    def _rows(
+        self, fact: Fact, required: Collection[Role], columns: Collection[str], filters: Filters
+    ) -> DataFrame:
+        """The dated fact rows that pass ``filters`` and have an open member in ``required`` roles.
+
+        While a dimension is as it was when the fact was loaded, every key that is set is open, and
+        a null check does the work of the join.
+        """
+        unchanged = self._warehouse.unchanged_inputs(fact.table)
+        rows = self._warehouse.read(fact.table).where(F.col("datekey").isNotNull())
+        if filters.years:
+            first, last = filters.years
+            rows = rows.where(F.col("datekey").between(first * 10_000, last * 10_000 + 9_999))
+        for role in (role for role in fact.roles if role in _LABELS):
+            filtered = _LABELS[role].keys() & filters.active_lists().keys()
+            shown = not _LABELS[role].keys().isdisjoint(columns)
+            if filtered or shown or (role in required and role.dimension.table not in unchanged):
+                members = self._members(role)
+                for column in filtered:
+                    members = members.where(filters.keeps(column))
+                how = "inner" if filtered or role in required else "left"
+                rows = join_to_one(rows, members, role.key, how)
+            elif role in required:
+                rows = rows.where(F.col(role.key).isNotNull())
+        return _with_date_parts(rows)
+
+    def _members(self, role: Role) -> DataFrame:
+        members = open_rows(self._warehouse.read(role.dimension.table))
+        return _labelled(members, role, F.col(role.dimension.spec.surrogate_key).alias(role.key))
+
+
+class SourceStar(Star):
+    """The stars that a first load would give, computed from a source without storing anything.
+
+    Business ids stand in for surrogate keys. What an invoice determines is joined to the invoices,
+    so the much larger line table meets only them and the stock items.
+    """
+
+    # The source tables that a column needs besides invoices, customers and cities.
+    _TABLES = {
+        "category": ("lookups",),
+        "delivery_method": ("lookups",),
+        "salesterritory": ("stateprovinces",),
+        "country": ("stateprovinces", "countries"),
+        "salesperson": ("people",),
+        "issalesperson": ("people",),
+        "invoiceamount": ("invoicelines",),
+        "paymentdelay_days": ("customertransactions",),
+        "outstandingbalance": ("customertransactions",),
+        "saleskey": ("invoicelines", "stockitems", "people"),
+    }
+
+    def __init__(self, spark: SparkSession, source: Source) -> None:
+        self._spark = spark
+        self._source = source
+
+    def sales(self, columns: Sequence[str], filters: Filters = NO_FILTERS) -> DataFrame:
+        lines, invoices, products = self._sales_parts(columns, filters)
+        sold = join_to_one(lines, invoices, "invoiceid", "inner")
+        return join_to_one(sold, products, "productkey", "inner").select(*columns)
+
+    def invoices(self, columns: Sequence[str], filters: Filters = NO_FILTERS) -> DataFrame:
+        wanted = {*columns, *filters.active_lists()}
+        tables = self._open(wanted)
+        invoices = self._dated_invoices(tables, filters)
+        if "invoicelines" in tables:
+            invoices = staging.with_amount(invoices, self._distinct_lines(tables))
+        invoices = staging.with_settlement(invoices, tables.get("customertransactions"))
+        if "delivery_method" in wanted:
+            names = staging.stage_list(tables["lookups"], "deliverymethods")
+            methods = _labelled(names, model.DELIVERED_BY, F.col("deliverymethodid"))
+            invoices = join_to_one(invoices, methods, "deliverymethodid")
+            invoices = invoices.where(filters.keeps("delivery_method"))
+        if "people" in tables:
+            invoices = join_to_one(invoices, self._salespeople(tables), "salespersonpersonid")
+        return self._with_customer(invoices, tables, wanted, filters).select(*columns)
+
+    def filter_values(self) -> dict[str, DataFrame]:
+        tables = self._open({"category", "salesterritory", "invoiceamount"})
+        with_lines = tables["invoicelines"].select("invoiceid").distinct()
+        years = tables["invoices"].select("invoiceid", F.year("invoicedate").alias("year"))
+        customers = staging.stage_customers(tables["customers"], tables["lookups"])
+        locations = staging.stage_locations(tables["cities"], tables["stateprovinces"], None)
+        methods = staging.stage_list(tables["lookups"], "deliverymethods")
+        return {
+            "year": join_to_one(years, with_lines, "invoiceid", "left_semi").select("year"),
+            "category": customers.select("category"),
+            "territory": locations.select("salesterritory"),
+            "delivery_method": methods.select("deliverymethodname"),
+        }
+
+    def _partial_totals(self, by: Sequence[str], filters: Filters) -> DataFrame:
+        lines, invoices, products = self._sales_parts(by, filters)
+        if _PRODUCT_COLUMNS.isdisjoint(by):
+            stocked = join_to_one(lines, products, "productkey", "left_semi")
+            totals = stocked.groupBy("invoiceid").agg(*_line_totals(), F.lit(1).alias("invoices"))
+            return totals.join(invoices, "invoiceid")
+        sold = join_to_one(lines, invoices, "invoiceid", "inner")
+        keys = ["productkey", *[column for column in by if column not in _PRODUCT_COLUMNS]]
+        return join_to_one(sold.groupBy(*keys).agg(*_line_totals()), products, "productkey", "inner")
+
+    def _sales_parts(
+        self, columns: Sequence[str], filters: Filters
+    ) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """All lines, the invoices whose lines can be sales, and the products."""
+        wanted = {"saleskey", *columns, *filters.active_lists()} - {"delivery_method"}
+        tables = self._open(wanted)
+        invoices = self._with_customer(self._dated_invoices(tables, filters), tables, wanted, filters)
+        items = staging.stage_products(tables["stockitems"])
+        return (
+            self._distinct_lines(tables).withColumnsRenamed(
+                {"invoicelineid": "saleskey", "stockitemid": "productkey"}
+            ),
+            join_to_one(invoices, self._salespeople(tables), "salespersonpersonid", "inner"),
+            _labelled(items, model.ITEM_SOLD, F.col("stockitemid").alias("productkey")),
+        )
+
+    def _open(self, wanted: Collection[str]) -> dict[str, DataFrame]:
+        extra = {table for column in wanted for table in self._TABLES.get(column, ())}
+        if not self._source.has("customertransactions"):
+            extra.discard("customertransactions")
+        names = ["invoices", "customers", "cities", *extra]
+        return dict(zip(names, concurrently(self._spark, self._source.read, names), strict=True))
+
+    @staticmethod
+    def _dated_invoices(tables: dict[str, DataFrame], filters: Filters) -> DataFrame:
+        day = F.col("invoicedate")
+        invoices = staging.invoice_headers(tables["invoices"]).where(day.isNotNull())
+        if filters.years:
+            first, last = (F.lit(year) for year in filters.years)
+            start, end = F.make_date(first, F.lit(1), F.lit(1)), F.make_date(last, F.lit(12), F.lit(31))
+            invoices = invoices.where(day.between(start, end))
+        distinct = invoices.dropDuplicates(["invoiceid"])
+        return distinct.withColumns({"year": F.year(day), "month": F.month(day)})
+
+    @staticmethod
+    def _distinct_lines(tables: dict[str, DataFrame]) -> DataFrame:
+        return tables["invoicelines"].dropDuplicates(["invoicelineid"])
+
+    @staticmethod
+    def _salespeople(tables: dict[str, DataFrame]) -> DataFrame:
+        people = staging.stage_employees(tables["people"])
+        return _labelled(people, model.SOLD_BY, F.col("personid").alias("salespersonpersonid"))
+
+    @staticmethod
+    def _with_customer(
+        invoices: DataFrame, tables: dict[str, DataFrame], wanted: Collection[str], filters: Filters
+    ) -> DataFrame:
+        """The invoices whose customer and delivery city exist and pass the filters."""
+        lookups = tables["lookups"] if "category" in wanted else None
+        staged = staging.stage_customers(tables["customers"], lookups)
+        customers = _labelled(staged, model.SOLD_TO, F.col("customerid"), F.col("deliverycityid"))
+        staged = staging.stage_locations(
+            tables["cities"], tables.get("stateprovinces"), tables.get("countries")
+        )
+        cities = _labelled(staged, model.DELIVERED_TO, F.col("locationid").alias("deliverycityid"))
+        placed = join_to_one(customers, cities, "deliverycityid", "inner").where(
+            filters.keeps("category") & filters.keeps("salesterritory")
+        )
+        known = join_to_one(invoices, placed, "customerid", "inner")
+        return known.withColumnRenamed("customerid", "customerkey")
+
+
+def _labelled(members: DataFrame, role: Role, *keys: Column) -> DataFrame:
+    labels = [F.col(attribute).alias(label) for label, attribute in _LABELS[role].items()]
+    return members.select(*keys, *labels)
+
+
+def _line_totals() -> list[Column]:
+    return [
+        F.sum("extendedprice").alias("revenue"),
+        F.sum("lineprofit").alias("profit"),
+        F.sum("quantity").alias("quantity"),
+    ]
+
+
+def _with_date_parts(rows: DataFrame) -> DataFrame:
+    """Read the date from the date key, which spares every report a join to the calendar."""
+    year, month = F.expr("int(datekey div 10000)"), F.expr("int(datekey div 100 % 100)")
+    day = F.make_date(year, month, F.col("datekey") % 100)
+    return rows.withColumns({"year": year, "month": month, "invoicedate": day})
