@@ -35,8 +35,11 @@ def split_fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """Text that wrongly follows the closing quote is kept as it is."""
+    parts = r'(?s)\A"((?:[^"]++|"")*+)"?+(.*+)'
+    inner, rest = (F.regexp_extract(field, parts, group) for group in (1, 2))
+    unquoted = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def is_well_formed(record: Column) -> Column:

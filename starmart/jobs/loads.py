@@ -11,7 +11,7 @@ from starmart.functions.numbers import money_total, or_zero
 from starmart.jobs.common import DEFAULT_RUN_AT, open_target
 from starmart.operators.increments import FIRST_BATCH, LAST_BATCH
 from starmart.operators.joins import join_to_one
-from starmart.plans import aggregates, ledger, model
+from starmart.plans import aggregates, model
 from starmart.plans.bronze import load_increment, load_snapshots
 from starmart.plans.gold import load_gold
 from starmart.plans.inspection import catalog_inventory
@@ -37,7 +37,7 @@ def warehouse_setup(spark: SparkSession, folder: str, target: str | None = None)
     set_up(warehouse)
     earlier_loads = ExtractArchive(spark, folder).stored(ARCHIVED_LEDGER)
     recorded = warehouse.read(model.LEDGER)
-    ledger.append_rows(warehouse, earlier_loads.join(recorded, list(_LOAD_COLUMNS), "left_anti"))
+    warehouse.append(model.LEDGER, earlier_loads.join(recorded, list(_LOAD_COLUMNS), "left_anti"))
     set_up(warehouse)
     warehouse.register(prefix)
     return catalog_inventory(spark, prefix)

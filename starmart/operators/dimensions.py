@@ -18,7 +18,7 @@ from starmart.functions.numbers import or_zero
 from starmart.operators.columns import labelled, union_all
 from starmart.operators.joins import join_to_one
 from starmart.operators.ordering import with_serial_numbers
-from starmart.session import small_frame
+from starmart.session import small_frame, together
 
 # The first and last year of the calendar while there is no dated row to take them from.
 DEFAULT_CALENDAR_YEARS = (2013, 2016)
@@ -91,14 +91,18 @@ def with_surrogate_keys(
     versions: DataFrame, dimension: DataFrame, spec: DimensionSpec
 ) -> DataFrame:
     """Key new versions consecutively above all existing keys, by time and then business key."""
-    highest = dimension.agg(or_zero(F.max(spec.surrogate_key))).scalar()
-    order = ["date_from", spec.business_key]
-    return with_serial_numbers(versions, order, spec.surrogate_key, after=highest)
+    key = spec.surrogate_key
+    numbered, highest = together(
+        versions.sparkSession,
+        lambda: with_serial_numbers(versions, ["date_from", spec.business_key], key),
+        lambda: dimension.agg(F.max(key)).first()[0] or 0,
+    )
+    return numbered.withColumn(key, F.col(key) + highest)
 
 
 def apply_versions(dimension: DataFrame, versions: DataFrame, spec: DimensionSpec) -> DataFrame:
     """The dimension with keyed ``versions`` added, each closing the version before it."""
-    endings = versions.select(
+    endings = versions.where(F.col("version") > 1).select(
         spec.business_key, (F.col("version") - 1).alias("version"), F.col("date_from").alias("_end")
     )
     kept = dimension.join(endings, [spec.business_key, "version"], "left")

@@ -10,12 +10,16 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from starmart.functions.numbers import or_zero
-from starmart.session import checkpoint, small_frame
+from starmart.session import checkpoint_and_measure
 
 Order = Sequence[Column | str]
 
+# monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
+_IDS_PER_PARTITION = 1 << 33
+
 
 def top_rows(rows: DataFrame, order: Order, n: int, position: str = "position") -> DataFrame:
     """The first ``n`` rows in ``order``, numbered from 1. Each task passes on at most ``n``."""
@@ -31,54 +35,54 @@ def top_rows_per_group(
     return rows.withColumn(position, rank).where(F.col(position) <= n)
 
 
-def with_serial_numbers(
-    rows: DataFrame, order: Order, name: str, after: Column | int = 0
-) -> DataFrame:
+def with_serial_numbers(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
     """Number the rows consecutively in ``order``, starting at ``after + 1``, with one shuffle."""
-    ranged = _in_ranges(rows, order)
-    offsets = _range_offsets(ranged, F.lit(0))
-    number = F.col("_ordinal") + F.col("_shift") + after
-    return ranged.join(offsets, "_range").select(*rows.columns, number.alias(name))
+    return _in_ranges(rows, order).select(*rows.columns, (F.col("_position") + after).alias(name))
 
 
 def with_running_total(rows: DataFrame, order: Order, value: str) -> DataFrame:
     """Add ``position`` from 1, the ``running_total`` of ``value`` and its ``grand_total``."""
     ranged = _in_ranges(rows, order)
-    offsets = _range_offsets(ranged, F.col(value))
-    so_far = Window.partitionBy("_range").orderBy("_ordinal")
-    return ranged.join(offsets, "_range").select(
-        (F.col("_ordinal") + F.col("_shift")).alias("position"),
+    before = _total_before_each_range(ranged, or_zero(F.sum(value)))
+    within = or_zero(F.sum(value).over(Window.partitionBy("_range").orderBy("_position")))
+    return ranged.select(
+        F.col("_position").alias("position"),
         *rows.columns,
-        (F.col("_before") + or_zero(F.sum(value).over(so_far))).alias("running_total"),
-        "grand_total",
+        (F.get(before, "_range") + within).alias("running_total"),
+        F.element_at(before, -1).alias("grand_total"),
     )
 
 
 def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort the rows into ranges and count through each one.
+    """Sort the rows into one ``_range`` per partition, and give each its overall ``_position``.
 
-    Spark picks the cuts from a sample, so the checkpoint is what makes both later passes, and any
+    Spark picks the cuts from a sample, so the checkpoint is what makes every later pass, and any
     retried task, see the same ranges.
     """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    marks = {"_range": F.spark_partition_id(), "_ordinal": F.monotonically_increasing_id()}
-    return checkpoint(in_order.withColumns(marks))
+    ranged, extent = checkpoint_and_measure(
+        in_order.withColumns(
+            {
+                "_range": F.spark_partition_id(),
+                "_position": F.monotonically_increasing_id() % _IDS_PER_PARTITION + 1,
+            }
+        ),
+        first=F.min("_range"),
+        last=F.max("_range"),
+    )
+    if extent["first"] == extent["last"]:
+        return ranged
+    rows_before = F.get(_total_before_each_range(ranged, F.count("*")), "_range")
+    return ranged.withColumn("_position", F.col("_position") + rows_before)
 
 
-def _range_offsets(ranged: DataFrame, value: Column) -> DataFrame:
-    """What precedes each range. There is one row per shuffle partition, whatever the data size."""
-    summary = ranged.groupBy("_range").agg(
-        F.min("_ordinal").alias("start"),
-        F.count("*").alias("size"),
-        or_zero(F.sum(value)).alias("total"),
-    )
-    ranges = sorted(summary.collect())
-    rows_before = accumulate((each.size for each in ranges), initial=0)
-    totals_before = list(accumulate((each.total for each in ranges), initial=0))
-    offsets = [
-        (each["_range"], count + 1 - each.start, total, totals_before[-1])
-        for each, count, total in zip(ranges, rows_before, totals_before)
-    ]
-    total_type = summary.schema["total"].dataType.simpleString()
-    schema = f"_range int, _shift bigint, _before {total_type}, grand_total {total_type}"
-    return F.broadcast(small_frame(ranged.sparkSession, offsets, schema))
+def _total_before_each_range(ranged: DataFrame, total: Column) -> Column:
+    """A constant array with the total of all earlier ranges, and the grand total at its end.
+
+    It has one entry per shuffle partition, whatever the size of the data.
+    """
+    summary = ranged.groupBy("_range").agg(total.alias("total"))
+    totals = dict(summary.collect())
+    in_order = (totals.get(index, 0) for index in range(max(totals, default=0) + 1))
+    listed = ",".join(map(str, accumulate(in_order, initial=0)))
+    return F.split(F.lit(listed), ",").cast(ArrayType(summary.schema["total"].dataType))

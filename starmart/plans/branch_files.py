@@ -11,11 +11,10 @@ from pyspark.sql.types import StructField, StructType
 
 from starmart.operators.columns import LOADED_AT, SOURCE
 from starmart.operators.csv_files import audit_files, sound_records
-from starmart.plans import ledger
 from starmart.plans.bronze import append_new_rows
 from starmart.plans.extract import SKIPPED
 from starmart.plans.ledger import ERROR, INCREMENTAL, SUCCESS
-from starmart.plans.model import DATE, ID, INCREMENTAL_TABLES, INVOICES, TEXT
+from starmart.plans.model import DATE, ID, INCREMENTAL_TABLES, INVOICES, LEDGER, TEXT
 from starmart.session import checkpoint, together
 from starmart.sources.json_reports import save_report
 from starmart.sources.warehouse import Warehouse
@@ -71,9 +70,7 @@ def record_file_outcomes(warehouse: Warehouse, files: DataFrame) -> DataFrame:
             F.when(status == SUCCESS, F.col("latest_date")).alias("watermark_date"),
         )
     )
-    nothing_stored = dict.fromkeys(("rows_inserted", "rows_updated", "rows_deleted"), F.lit(0))
+    unstored = dict.fromkeys(("rows_inserted", "rows_updated", "rows_deleted"), F.lit(0))
     attempts = outcomes.where(F.col("status") != SKIPPED)
-    ledger.append_rows(
-        warehouse, attempts.withColumns({"strategy": F.lit(INCREMENTAL), **nothing_stored})
-    )
+    warehouse.append(LEDGER, attempts.withColumns({"strategy": F.lit(INCREMENTAL), **unstored}))
     return outcomes

@@ -89,18 +89,14 @@ def _log_changes(
     Logged changes from ``first_id`` on were left by an attempt that never reached the ledger. They
     are part of the live rows, so they are not appended again, and this entry accounts for them.
     """
+    live, last_id, unrecorded = extract.limit(0), 0, {}
+    if warehouse.exists(table.bronze):
+        change_log, last_id = warehouse.read(table.bronze), last_snapshot_id(warehouse, table)
+        live = without_audit_columns(current_state(change_log, table.key))
+        if last_id >= first_id:
+            unrecorded = _counts_from(change_log, first_id)
+    snapshot_id = max(first_id, last_id + 1)
 
-    def stamped(changes: DataFrame, snapshot_id: int) -> DataFrame:
-        numbered = changes.withColumn(SNAPSHOT_ID, F.lit(snapshot_id).cast("bigint"))
-        return with_audit_columns(numbered, run_at, SOURCE_NAME)
-
-    layout = stamped(extract.withColumn(CHANGE_OP, F.lit("")), first_id).schema
-    is_first_load = warehouse.create(table.bronze, layout)
-    change_log = warehouse.read(table.bronze)
-    unrecorded = {"last_id": None} if is_first_load else _summarise_from(change_log, first_id)
-    snapshot_id = first_id if unrecorded["last_id"] is None else unrecorded["last_id"] + 1
-
-    live = without_audit_columns(current_state(change_log, table.key))
     compared, observation = observed(
         compare_snapshots(extract, live, table.key),
         rows_total=F.count_if(~F.col(CHANGE_OP).eqNullSafe(DELETE)),
@@ -108,18 +104,23 @@ def _log_changes(
         **change_counts(),
     )
     changes = compared.where(F.col(CHANGE_OP).isNotNull())
-    warehouse.append(table.bronze, stamped(changes, snapshot_id))
+    numbered = changes.withColumn(SNAPSHOT_ID, F.lit(snapshot_id).cast("bigint"))
+    warehouse.append(table.bronze, with_audit_columns(numbered, run_at, SOURCE_NAME))
 
     counts = {name: count + unrecorded.get(name, 0) for name, count in observation.get.items()}
-    logged_id = snapshot_id if counts.pop("changes") else unrecorded["last_id"]
-    return LoadEntry(table.name, SNAPSHOT, run_at, snapshot_id=logged_id, **counts)
+    if not counts.pop("changes"):
+        snapshot_id = last_id if unrecorded else None
+    return LoadEntry(table.name, SNAPSHOT, run_at, snapshot_id=snapshot_id, **counts)
 
 
-def _summarise_from(change_log: DataFrame, first_id: int) -> dict[str, int | None]:
-    """The greatest id and the counts of the changes from ``first_id`` on. Usually no file is read."""
+def _counts_from(change_log: DataFrame, first_id: int) -> dict[str, int]:
     counts = [count.alias(name) for name, count in change_counts().items()]
-    recent = change_log.where(F.col(SNAPSHOT_ID) >= first_id)
-    return recent.agg(F.max(SNAPSHOT_ID).alias("last_id"), *counts).first().asDict()
+    return change_log.where(F.col(SNAPSHOT_ID) >= first_id).agg(*counts).first().asDict()
+
+
+def last_snapshot_id(warehouse: Warehouse, table: SourceTable) -> int:
+    """The number of the latest load in a table's change log; 0 while the log is empty."""
+    return max(map(int, warehouse.partition_values(table.bronze)), default=0)
 
 
 @dataclass(frozen=True)
@@ -190,14 +191,14 @@ def append_new_rows(
     Returns the batch's distinct keys as ``rows_total``, the appended ones as ``rows_inserted``,
     and any further aggregate ``measures`` of the batch.
     """
-    stored = None if warehouse.create(table, batch.schema) else warehouse.read(table)
+    stored = warehouse.read(table) if warehouse.exists(table) else None
     marked, observation = observed(
         mark_new_rows(batch, stored, key),
         rows_total=F.count("*"),
         rows_inserted=F.count_if(IS_NEW),
         **measures,
     )
-    warehouse.append(table, marked.where(IS_NEW))
+    warehouse.append(table, marked.where(IS_NEW).drop(IS_NEW))
     return observation.get
 
 

@@ -17,7 +17,7 @@ from starmart.operators.dimensions import (
     with_surrogate_keys,
 )
 from starmart.plans.model import CALENDAR, DIMENSIONS, FACTS, STG_INVOICES, Dimension, Fact
-from starmart.session import concurrently, observed, together
+from starmart.session import checkpoint_and_measure, concurrently, observed, together
 from starmart.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -74,14 +74,18 @@ def merge_dimension(
     member without an open version. If nothing changed, nothing is written.
     """
     table, spec = dimension.table, dimension.spec
-    is_first_load = warehouse.create(table)
+    is_first_load = not warehouse.exists(table)
+    warehouse.create(table)
     stored = warehouse.read(table)
-    versions = new_versions(None if is_first_load else stored, members, spec, seen_at)
-    versions = with_surrogate_keys(versions, stored, spec)
-    is_first = F.col("version") == 1
-    counts = MergeCounts(*versions.agg(F.count_if(is_first), F.count_if(~is_first)).first())
+    versions, measured = checkpoint_and_measure(
+        new_versions(None if is_first_load else stored, members, spec, seen_at),
+        inserted=F.count_if(F.col("version") == 1),
+        updated=F.count_if(F.col("version") > 1),
+    )
+    counts = MergeCounts(**measured)
     if counts.inserted or counts.updated:
-        warehouse.replace(table, apply_versions(stored, versions, spec))
+        keyed = with_surrogate_keys(versions, stored, spec)
+        warehouse.replace(table, keyed if is_first_load else apply_versions(stored, keyed, spec))
     log.info("%s: %d inserted, %d updated", table, counts.inserted, counts.updated)
     return counts
 

@@ -55,13 +55,7 @@ def record(warehouse: Warehouse, entries: Sequence[LoadEntry]) -> None:
     """Append entries to the ledger as one file, so that they appear together or not at all."""
     if entries:
         rows = [[getattr(entry, column) for column in LEDGER.schema.names] for entry in entries]
-        append_rows(warehouse, small_frame(warehouse.spark, rows, LEDGER.schema).coalesce(1))
-
-
-def append_rows(warehouse: Warehouse, rows: DataFrame) -> None:
-    """Append ledger rows that a job computed, or that another warehouse recorded."""
-    warehouse.create(LEDGER)
-    warehouse.append(LEDGER, rows)
+        warehouse.append(LEDGER, small_frame(warehouse.spark, rows, LEDGER.schema).coalesce(1))
 
 
 def read_positions(warehouse: Warehouse, tables: Collection[str]) -> dict[str, Position]:

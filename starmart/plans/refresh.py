@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from starmart.operators.changes import change_log
 from starmart.operators.columns import SOURCE
-from starmart.plans import ledger
 from starmart.plans.bronze import Increment, load_bronze, store_increment
 from starmart.plans.checks import QualityReport, run_gate
 from starmart.plans.gold import load_calendar, load_facts, load_gold, merge_dimension
@@ -93,7 +92,7 @@ def restore_bronze(archive: ExtractArchive, warehouse: Warehouse, run_at: dateti
         lambda: restore_change_logs(archive, warehouse),
     ]
     if archive.has(ARCHIVED_LEDGER):
-        steps.append(lambda: ledger.append_rows(warehouse, archive.stored(ARCHIVED_LEDGER)))
+        steps.append(lambda: warehouse.append(LEDGER, archive.stored(ARCHIVED_LEDGER)))
     together(warehouse.spark, *steps)
 
 

@@ -6,6 +6,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.functions.dates import time_literal
 from starmart.operators.columns import LOADED_AT
@@ -68,7 +69,8 @@ def stage_with_audit(state: LiveState, table: Table, run_at: datetime) -> DataFr
     """The rows of a staging table as they are stored, stamped with the run and source snapshot."""
     rows = stage(state, table).withColumn(LOADED_AT, time_literal(run_at))
     if SOURCE_SNAPSHOT in table.schema.names:
-        return rows.withColumn(SOURCE_SNAPSHOT, state.snapshot_id(RECIPES[table].inputs[0]))
+        snapshot_id = state.snapshot_id(RECIPES[table].inputs[0])
+        return rows.withColumn(SOURCE_SNAPSHOT, F.lit(snapshot_id).cast("bigint"))
     return rows
 
 

@@ -2,11 +2,11 @@
 
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from starmart.operators.changes import SNAPSHOT_ID, changes_between_extracts, current_state
+from starmart.operators.changes import changes_between_extracts, current_state
 from starmart.operators.columns import LOADED_AT, without_audit_columns
+from starmart.plans.bronze import last_snapshot_id
 from starmart.plans.model import SNAPSHOT_TABLES, SOURCE_TABLES
 from starmart.sources import Source
 from starmart.sources.archive import EXTRACTED_AT, ExtractArchive
@@ -16,7 +16,7 @@ from starmart.sources.warehouse import Warehouse
 class LiveState(Source, Protocol):
     """A source whose tables hold each key once, and which knows how often they have changed."""
 
-    def snapshot_id(self, name: str) -> Column:
+    def snapshot_id(self, name: str) -> int:
         """The number of the latest load that changed a snapshot table."""
 
 
@@ -32,11 +32,13 @@ class BronzeState:
     def read(self, name: str) -> DataFrame:
         table = SOURCE_TABLES[name]
         rows = self._warehouse.read(table.bronze)
-        live = current_state(rows, table.key) if name in SNAPSHOT_TABLES else rows
-        return without_audit_columns(live)
+        # A log that holds only its first load is all inserts, and so already is the live table.
+        if name in SNAPSHOT_TABLES and self.snapshot_id(name) > 1:
+            rows = current_state(rows, table.key)
+        return without_audit_columns(rows)
 
-    def snapshot_id(self, name: str) -> Column:
-        return self._warehouse.read(SNAPSHOT_TABLES[name].bronze).agg(F.max(SNAPSHOT_ID)).scalar()
+    def snapshot_id(self, name: str) -> int:
+        return last_snapshot_id(self._warehouse, SNAPSHOT_TABLES[name])
 
 
 class ArchiveState:
@@ -54,11 +56,11 @@ class ArchiveState:
             return rows
         return rows.dropDuplicates(list(SOURCE_TABLES[name].key))
 
-    def snapshot_id(self, name: str) -> Column:
+    def snapshot_id(self, name: str) -> int:
         changes = changes_between_extracts(
             self._archive.stored(name),
             SNAPSHOT_TABLES[name].key,
             EXTRACTED_AT,
             self._archive.run_times(name),
         )
-        return changes.agg(F.count_distinct(LOADED_AT)).scalar()
+        return len(changes.select(LOADED_AT).distinct().collect())

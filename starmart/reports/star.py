@@ -131,13 +131,13 @@ class GoldStar(Star):
             rows = rows.where(F.col("datekey").between(first * 10_000, last * 10_000 + 9_999))
         for role in (role for role in fact.roles if role in _LABELS):
             filtered = _LABELS[role].keys() & filters.active_lists().keys()
-            shown = not _LABELS[role].keys().isdisjoint(columns)
+            shown = [label for label in _LABELS[role] if label in columns]
             if filtered or shown or (role in required and role.dimension.table not in unchanged):
                 members = self._members(role)
                 for column in filtered:
                     members = members.where(filters.keeps(column))
                 how = "inner" if filtered or role in required else "left"
-                rows = join_to_one(rows, members, role.key, how)
+                rows = join_to_one(rows, members.select(role.key, *shown), role.key, how)
             elif role in required:
                 rows = rows.where(F.col(role.key).isNotNull())
         return _with_date_parts(rows)

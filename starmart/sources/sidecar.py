@@ -58,9 +58,10 @@ def sidecar_schema(sidecar: str) -> T.StructType:
 def sidecar_entries(sidecar: Column) -> Column:
     """The entries of a sidecar held in a column, as an array of structs; see ``is_readable``."""
     entries = "array<struct<column_name: string, data_type: string, is_nullable: string>>"
-    # The JSON parser alone would take a lone object for an array and ignore trailing text.
-    whole_array = sidecar.rlike(r"\A\s*+\[") & sidecar.rlike(r"\]\s*+\z")
-    return F.when(whole_array, F.from_json(sidecar, entries, {"allowSingleQuotes": "false"}))
+    # The parser ignores trailing text, and the cast would turn a number into a name.
+    parsed = F.when(sidecar.rlike(r"\]\s*+\z"), F.try_parse_json(sidecar))
+    only_text = ~F.schema_of_variant(parsed).rlike(r"\b(?:column_name|data_type): (?!STRING)")
+    return F.when(only_text, F.try_variant_get(parsed, "$", entries))
 
 
 def is_readable(entries: Column) -> Column:

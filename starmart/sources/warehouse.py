@@ -66,12 +66,10 @@ class Warehouse:
         """Whether the table has been created."""
         return self._versions(table).current() is not None
 
-    def create(self, table: Table, schema: StructType | None = None) -> bool:
-        """Create an empty table unless it exists, and say whether it is new."""
-        if self.exists(table):
-            return False
-        self._versions(table).publish(_Layout(table.schema or schema, table.partition_by).to_json())
-        return True
+    def create(self, table: Table) -> None:
+        """Create an empty table with its declared schema, unless it exists."""
+        if not self.exists(table):
+            self._versions(table).publish(_Layout(table.schema, table.partition_by).to_json())
 
     def read(self, table: Table) -> DataFrame:
         """The rows stored now. Later writes do not change the returned DataFrame.
@@ -85,11 +83,17 @@ class Warehouse:
         return rows.select(*layout.schema.names) if layout.partition_by else rows
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, fitted to the table's columns: others are dropped and absent ones are null."""
-        version = self._current(table)
+        """Add rows, fitted to the table's columns: others are dropped and absent ones are null.
+
+        The first rows create the table, and only once they are all written.
+        """
         # Jobs that write to one folder share its staging area, so they must take turns.
         with self._append_locks.setdefault(table, threading.Lock()):
-            _Layout.of(version).write(rows, version.path)
+            version = self._versions(table).current()
+            if version is None:
+                self.replace(table, rows)
+            else:
+                _Layout.of(version).write(rows, version.path)
 
     def replace(self, table: Table, rows: DataFrame, built_from: Iterable[Table] = ()) -> None:
         """Replace all rows at once. ``rows`` may be computed from the table itself.
@@ -105,6 +109,11 @@ class Warehouse:
         layout = _Layout.of(self._current(table))
         self._versions(table).publish(_Layout(layout.schema, layout.partition_by).to_json())
 
+    def partition_values(self, table: Table) -> list[str]:
+        """The stored values of the table's first partition column, found without reading a file."""
+        names = Folder(self.spark, self._current(table).path).names()
+        return [name.partition("=")[2] for name in names if "=" in name]
+
     def unchanged_inputs(self, table: Table) -> set[Table]:
         """The tables that ``table`` was built from and that have not been replaced since."""
         inputs = _Layout.of(self._current(table)).built_from
