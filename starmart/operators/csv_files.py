@@ -66,7 +66,7 @@ def sound_records(files: DataFrame, schema: StructType) -> tuple[DataFrame, Data
 
     Columns are taken by header name: others are dropped and absent ones are null. One misshapen
     record, unfit value or gap in a non-nullable column rejects its whole file, and so does a
-    missing, unreadable or stale sidecar. ``record_number`` gives the order within a file.
+    missing CSV or a missing, unreadable or stale sidecar. ``record_number`` orders a file's records.
     """
     texts = _checked_records(files).select(
         *_details(files),
@@ -145,7 +145,8 @@ def _details(files: DataFrame) -> list[str]:
 
 def _checked_records(files: DataFrame) -> DataFrame:
     """``_records`` with the parsed ``sidecar``, and ``misshapen`` where the structure is wrong."""
-    parsed = _evaluated_once(files, sidecar=sidecar_entries(F.col("schema_json")))
+    sidecar = F.when(F.col("csv_text").isNotNull(), F.col("schema_json"))
+    parsed = _evaluated_once(files, sidecar=sidecar_entries(sidecar))
     header = F.col("header")
     described = is_readable(F.col("sidecar")) & (
         header.isNull() | (header == F.col("sidecar.column_name"))
