@@ -16,6 +16,11 @@ def month_start(year: Column | str = "year", month: Column | str = "month") -> C
     return F.make_date(year, month, F.lit(1))
 
 
+def year_span(first: int, last: int) -> tuple[Column, Column]:
+    """The first day of one year and the last day of another."""
+    return month_start(F.lit(first), F.lit(1)), F.last_day(month_start(F.lit(last), F.lit(12)))
+
+
 def date_literal(day: date) -> Column:
     """A constant date."""
     return F.lit(day.isoformat()).cast("date")

@@ -23,14 +23,14 @@ def money_total(amount: Column | str) -> Column:
     return or_zero(money_sum(amount))
 
 
-def mean(value: Column | str) -> Column:
-    """The mean as a double, from an exact sum so that it does not depend on partitioning."""
-    return F.try_divide(F.sum(value).cast("double"), F.count(value))
+def mean(total: Column | str, count: Column | str) -> Column:
+    """The mean as a double. It starts from an exact total, so partitioning cannot change it."""
+    return F.try_divide(as_column(total).cast("double"), count)
 
 
-def mean_to_cents(value: Column | str) -> Column:
+def mean_to_cents(total: Column | str, count: Column | str) -> Column:
     """The exact mean to two decimal places, halves going away from zero."""
-    return F.try_divide(money_sum(value), F.count(value)).cast(MONEY_TOTAL)
+    return F.try_divide(as_column(total).cast(MONEY_TOTAL), count).cast(MONEY_TOTAL)
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

@@ -10,17 +10,17 @@ from starmart.plans.model import PRODUCT, SNAPSHOT_TABLES
 from starmart.plans.refresh import restore_change_logs
 from starmart.sources.archive import EXTRACTED_AT, ExtractArchive
 
+TRANSACTIONS = "customertransactions"
 
-def snapshot_diff(spark: SparkSession, folder: str, table: str = "customertransactions") -> DataFrame:
-    """The rows that a table's newest extract inserts, updates and deletes against the one before."""
-    archive = ExtractArchive(spark, folder)
-    *_, previous, newest = [None, None, *archive.run_times(table)]
-    return changes.snapshot_diff(
-        archive.extract(table, newest), archive.extract(table, previous), SNAPSHOT_TABLES[table].key
-    )
+
+def snapshot_diff(spark: SparkSession, folder: str, table: str = TRANSACTIONS) -> DataFrame:
+    """The rows that a table's newest extract inserts, updates and deletes."""
+    archive, key = ExtractArchive(spark, folder), SNAPSHOT_TABLES[table].key
+    *_, previous, _ = [None, None, *archive.run_times(table)]
+    return changes.snapshot_diff(archive.read(table), archive.extract(table, previous), key)
 
 
-def key_set_split(spark: SparkSession, folder: str, table: str = "customertransactions") -> DataFrame:
+def key_set_split(spark: SparkSession, folder: str, table: str = TRANSACTIONS) -> DataFrame:
     """The keys of a table's oldest and newest extract, as added, common or removed."""
     archive = ExtractArchive(spark, folder)
     oldest = archive.extract(table, min(archive.run_times(table), default=None))
@@ -34,15 +34,22 @@ def customer_change_log(spark: SparkSession, folder: str, target: str | None = N
     return warehouse.read(SNAPSHOT_TABLES["customers"].bronze)
 
 
-def current_state(spark: SparkSession, folder: str, table: str = "customertransactions") -> DataFrame:
+def current_state(spark: SparkSession, folder: str, table: str = TRANSACTIONS) -> DataFrame:
     """A table's live rows rebuilt from its change log, each with the change that last set it."""
-    live = changes.current_state(_change_log(spark, folder, table), SNAPSHOT_TABLES[table].key)
-    return live.drop(LOADED_AT)
+    archive, key = ExtractArchive(spark, folder), SNAPSHOT_TABLES[table].key
+    log = changes.change_log(archive.stored(table), key, EXTRACTED_AT, archive.change_times(table))
+    return changes.current_state(log, key).drop(LOADED_AT)
 
 
 def latest_change_batch(spark: SparkSession, folder: str, table: str = "stockitems") -> DataFrame:
-    """The rows inserted or updated by the latest extract that changed anything."""
-    return changes.latest_batch(_change_log(spark, folder, table))
+    """The rows inserted or updated by the latest extract that changed anything.
+
+    They follow from that extract and the state before it, so earlier history is not compared.
+    """
+    archive, key = ExtractArchive(spark, folder), SNAPSHOT_TABLES[table].key
+    last_two = archive.change_times(table)[-2:]
+    log = changes.change_log(archive.stored(table), key, EXTRACTED_AT, last_two)
+    return changes.latest_batch(log)
 
 
 def row_hash(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,9 +57,3 @@ def row_hash(spark: SparkSession, folder: str) -> DataFrame:
     fingerprint = text.row_hash(*map(text.clean_text, PRODUCT.spec.attributes))
     items = ExtractArchive(spark, folder).stored("stockitems")
     return items.select("stockitemid", EXTRACTED_AT, fingerprint.alias("row_hash"))
-
-
-def _change_log(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    archive = ExtractArchive(spark, folder)
-    key = SNAPSHOT_TABLES[table].key
-    return changes.change_log(archive.stored(table), key, EXTRACTED_AT, archive.run_times(table))

@@ -15,6 +15,7 @@ from starmart.plans.inspection import MAX_NAME_LENGTH
 from starmart.plans.refresh import ARCHIVED_LEDGER, restore, restore_mart
 from starmart.plans.silver import stage
 from starmart.plans.state import ArchiveState
+from starmart.session import concurrently
 from starmart.sources.archive import ExtractArchive
 from starmart.sources.json_reports import read_report
 
@@ -121,7 +122,7 @@ def check_unmapped_keys(spark: SparkSession, folder: str) -> DataFrame:
 
     A dimension keeps every member it has seen, so exactly these rows would get a null key.
     """
-    archive = ExtractArchive(spark, folder).prefetch(*model.SOURCE_TABLES)
+    archive = ExtractArchive(spark, folder).prefetch(*ID_COLUMNS)
     counts = []
     for fact in model.FACTS:
         members = {role.staged_id: _every_id(archive, role.dimension) for role in fact.roles}
@@ -144,16 +145,16 @@ def check_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_null_percent(spark: SparkSession, folder: str) -> DataFrame:
     """The share of nulls in each business id column of the archive, which fails above 5%."""
-    archive = ExtractArchive(spark, folder).prefetch(*ID_COLUMNS)
+    tables = concurrently(spark, ExtractArchive(spark, folder).stored, ID_COLUMNS)
     return union_all(
-        labelled(null_shares(archive.stored(name), columns), table_name=name)
-        for name, columns in ID_COLUMNS.items()
+        labelled(null_shares(rows, columns), table_name=name)
+        for rows, (name, columns) in zip(tables, ID_COLUMNS.items(), strict=True)
     )
 
 
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """The archived rows that key, not-null, foreign key and length rules would reject on load."""
-    archive = ExtractArchive(spark, folder).prefetch(*[rules.table for rules in SOURCE_RULES])
+    archive = ExtractArchive(spark, folder)
     return count_violations(SOURCE_RULES, lambda name: _rows(archive.stored, name))
 
 

@@ -1,20 +1,20 @@
 """Change capture from full extracts, and reading a change log back.
 
-Values are compared by type and null-safely, never through text or a hash: null differs from empty
-text, and no two different rows can pass for equal.
+Rows are compared column by column, by type and null-safely: null differs from empty text, and no
+value can slip from one column into the next, as it can when rows are compared as joined text.
 """
 
 import operator
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import reduce
-from itertools import zip_longest
+from itertools import groupby, zip_longest
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.columns import LOADED_AT, without_audit_columns
-from starmart.session import checkpoint, small_frame
+from starmart.session import small_frame
 
 CHANGE_OP = "_change_op"
 SNAPSHOT_ID = "_snapshot_id"
@@ -70,24 +70,36 @@ def change_counts() -> dict[str, Column]:
     }
 
 
-def changes_between_extracts(
+def eventful_times(extracts: DataFrame, taken_at: str) -> list[datetime]:
+    """When the first of the stacked extracts was taken, and each that differs from the one before.
+
+    Each extract is reduced to its size and a 64-bit fingerprint as it is scanned, so no row is
+    shuffled. The hash passes over nulls, which is why their places are hashed too.
+    """
+    columns = [name for name in extracts.columns if name != taken_at]
+    fingerprint = F.bit_xor(F.xxhash64(*columns, *map(F.isnull, columns)))
+    contents = sorted(extracts.groupBy(taken_at).agg(F.count("*"), fingerprint).collect())
+    return [next(alike)[0] for _, alike in groupby(contents, key=lambda extract: extract[1:])]
+
+
+def change_log(
     extracts: DataFrame, key: Sequence[str], taken_at: str, times: Sequence[datetime]
 ) -> DataFrame:
-    """The diffs of all successive extracts at once, each change dated in ``_loaded_at``.
+    """The log that loading stacked extracts one by one would give, built with a single shuffle.
 
-    ``extracts`` stacks one full extract for each of the ascending ``times``. It is shuffled once,
-    however many there are, and a key's window holds at most one row per extract.
+    ``times`` are the ``eventful_times``; ``_snapshot_id`` numbers them from 1 and ``_loaded_at``
+    repeats them. A key's window, like the broadcast list of times, holds one row per extract.
     """
     columns = [name for name in extracts.columns if name != taken_at]
-    values = F.struct(*columns)
     succession = small_frame(
         extracts.sparkSession,
-        zip_longest(times, times[1:]),
-        f"{taken_at} timestamp_ntz, _next_extract timestamp_ntz",
+        zip_longest(range(1, len(times) + 1), times, times[1:]),
+        f"_number bigint, {taken_at} timestamp_ntz, _next_time timestamp_ntz",
     )
-    history = Window.partitionBy(*key).orderBy(taken_at)
-    was_there = F.lag("_next_extract").over(history).eqNullSafe(F.col(taken_at))
-    stays = F.lead(taken_at).over(history).eqNullSafe(F.col("_next_extract"))
+    values, number = F.struct(*columns), F.col("_number")
+    history = Window.partitionBy(*key).orderBy(number)
+    was_there = F.lag(number).over(history).eqNullSafe(number - 1)
+    stays = F.lead(number, default=len(times) + 1).over(history) == number + 1
     edited = ~values.eqNullSafe(F.lag(values).over(history))
     sightings = extracts.join(F.broadcast(succession), taken_at).withColumns(
         {
@@ -95,35 +107,18 @@ def changes_between_extracts(
             "_afterwards": F.when(~stays, DELETE),
         }
     )
-    events = F.stack(F.lit(2), taken_at, "_on_sight", "_next_extract", "_afterwards")
-    changes = sightings.select(*columns, events.alias(LOADED_AT, CHANGE_OP))
-    return changes.where(F.col(CHANGE_OP).isNotNull())
-
-
-def change_log(
-    extracts: DataFrame, key: Sequence[str], taken_at: str, times: Sequence[datetime]
-) -> DataFrame:
-    """The log that loading stacked extracts one by one would give, built in a single pass.
-
-    ``_snapshot_id`` numbers the extracts that changed anything, from 1.
-    """
-    changes = checkpoint(changes_between_extracts(extracts, key, taken_at, times))
-    eventful = sorted(row[0] for row in changes.select(LOADED_AT).distinct().collect())
-    numbers = small_frame(
-        extracts.sparkSession,
-        enumerate(eventful, start=1),
-        f"{SNAPSHOT_ID} bigint, {LOADED_AT} timestamp_ntz",
+    events = F.stack(
+        F.lit(2), number, taken_at, "_on_sight", number + 1, "_next_time", "_afterwards"
     )
-    columns = [name for name in extracts.columns if name != taken_at]
-    numbered = changes.join(F.broadcast(numbers), LOADED_AT)
-    return numbered.select(*columns, SNAPSHOT_ID, LOADED_AT, CHANGE_OP)
+    changes = sightings.select(*columns, events.alias(SNAPSHOT_ID, LOADED_AT, CHANGE_OP))
+    return changes.where(F.col(CHANGE_OP).isNotNull())
 
 
 def current_state(log: DataFrame, key: Sequence[str]) -> DataFrame:
     """The live rows of a change log: each key's last change, unless that deleted it."""
-    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(SNAPSHOT_ID)))
-    last_changes = log.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-    return last_changes.where(F.col(CHANGE_OP) != DELETE)
+    next_change = F.lead(SNAPSHOT_ID).over(Window.partitionBy(*key).orderBy(SNAPSHOT_ID))
+    is_live = next_change.isNull() & (F.col(CHANGE_OP) != DELETE)
+    return log.withColumn("_is_live", is_live).where("_is_live").drop("_is_live")
 
 
 def latest_batch(log: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ from starmart.functions.dates import date_key
 from starmart.functions.numbers import or_zero
 from starmart.operators.columns import labelled, union_all
 from starmart.operators.joins import join_to_one
-from starmart.operators.ordering import with_serial_numbers
-from starmart.session import small_frame, together
+from starmart.operators.ordering import number_checkpoint
+from starmart.session import checkpoint, small_frame
 
 # The first and last year of the calendar while there is no dated row to take them from.
 DEFAULT_CALENDAR_YEARS = (2013, 2016)
@@ -87,17 +87,14 @@ def new_versions(
     )
 
 
-def with_surrogate_keys(
-    versions: DataFrame, dimension: DataFrame, spec: DimensionSpec
-) -> DataFrame:
-    """Key new versions consecutively above all existing keys, by time and then business key."""
-    key = spec.surrogate_key
-    numbered, highest = together(
-        versions.sparkSession,
-        lambda: with_serial_numbers(versions, ["date_from", spec.business_key], key),
-        lambda: dimension.agg(F.max(key)).first()[0] or 0,
-    )
-    return numbered.withColumn(key, F.col(key) + highest)
+def highest_key(dimension: DataFrame, spec: DimensionSpec) -> int:
+    """The highest surrogate key given so far; 0 for an empty dimension."""
+    return dimension.agg(F.max(spec.surrogate_key)).first()[0] or 0
+
+
+def with_surrogate_keys(versions: DataFrame, spec: DimensionSpec, after: int) -> DataFrame:
+    """Key checkpointed new versions consecutively from ``after + 1``, by time and business key."""
+    return number_checkpoint(versions, ["date_from", spec.business_key], spec.surrogate_key, after)
 
 
 def apply_versions(dimension: DataFrame, versions: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -114,8 +111,9 @@ def scd2_merge(
     dimension: DataFrame, members: DataFrame, spec: DimensionSpec, seen_at: Column
 ) -> DataFrame:
     """The dimension after merging ``members``. Unchanged and absent members stay open."""
-    versions = new_versions(dimension, members, spec, seen_at)
-    return apply_versions(dimension, with_surrogate_keys(versions, dimension, spec), spec)
+    versions = checkpoint(new_versions(dimension, members, spec, seen_at))
+    keyed = with_surrogate_keys(versions, spec, after=highest_key(dimension, spec))
+    return apply_versions(dimension, keyed, spec)
 
 
 def merge_activity(dimensions: Mapping[str, DataFrame], runs: Sequence[datetime]) -> DataFrame:

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_literal
 from starmart.operators.joins import join_to_one
+from starmart.operators.ordering import top_rows_per_group
 
 IS_NEW = "_is_new"
 FIRST_BATCH = "_first_batch"
@@ -28,23 +29,28 @@ def children_of(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     return join_to_one(children, parents.select(key), key, "left_semi").select(*children.columns)
 
 
-def in_key_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key lies between the batch's least and greatest.
+def key_range(batch: DataFrame, key: str) -> Column:
+    """The condition that ``key`` lies between the batch's least and greatest.
 
-    Only these can match the batch. Ids mostly grow with time, so Parquet statistics let the scan
-    skip nearly all history, and a load costs what its batch costs.
+    Only such rows of another table can match the batch. Ids mostly grow with time, so Parquet
+    statistics or a database index skip nearly all history, and a load costs what its batch costs.
     """
     least, greatest = batch.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(least, greatest))
+    return F.lit(False) if least is None else F.col(key).between(least, greatest)
 
 
-def mark_new_rows(batch: DataFrame, stored: DataFrame | None, key: str) -> DataFrame:
-    """One row per key of ``batch``, with ``_is_new`` true unless the key is stored already."""
-    distinct = batch.dropDuplicates([key])
-    if stored is None:
-        return distinct.withColumn(IS_NEW, F.lit(True))
-    known = in_key_range(stored, batch, key).select(key).distinct()
-    marked = distinct.join(known.withColumn("_known", F.lit(True)), key, "left")
+def one_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """Any one row for each key. Every task drops its own copies before the shuffle.
+
+    On wide rows with text columns this takes about half the time of ``dropDuplicates``.
+    """
+    return top_rows_per_group(rows, [key], [key], 1, "_copy").drop("_copy")
+
+
+def mark_new_rows(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """One row per key of ``batch``, with ``_is_new`` true unless the key is in ``stored``."""
+    known = stored.select(key).distinct().withColumn("_known", F.lit(True))
+    marked = one_per_key(batch, key).join(known, key, "left")
     return marked.select(*batch.columns, F.col("_known").isNull().alias(IS_NEW))
 
 

@@ -20,6 +20,10 @@ Order = Sequence[Column | str]
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _IDS_PER_PARTITION = 1 << 33
 
+# A bigint has one bit for each of 2^6 neighbouring ids.
+_WORD_SHIFT = 6
+_LAST_PLACE = (1 << _WORD_SHIFT) - 1
+
 
 def top_rows(rows: DataFrame, order: Order, n: int, position: str = "position") -> DataFrame:
     """The first ``n`` rows in ``order``, numbered from 1. Each task passes on at most ``n``."""
@@ -40,6 +44,43 @@ def with_serial_numbers(rows: DataFrame, order: Order, name: str, after: int = 0
     return _in_ranges(rows, order).select(*rows.columns, (F.col("_position") + after).alias(name))
 
 
+def number_checkpoint(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
+    """``with_serial_numbers`` for checkpointed rows, whose number of partitions is known.
+
+    If adaptive execution found them few enough for one partition, they are sorted where they lie.
+    """
+    if rows.rdd.getNumPartitions() > 1:
+        return with_serial_numbers(rows, order, name, after)
+    return rows.sortWithinPartitions(*order).withColumn(name, _position_in_partition() + after)
+
+
+def number_distinct_ids(
+    rows: DataFrame, batch: str, id_column: str, name: str, after: int = 0
+) -> DataFrame:
+    """Each distinct pair of ``batch`` and integer id, numbered in that order from ``after + 1``.
+
+    Neighbouring ids are packed into the bits of one word as they are scanned. Only the words are
+    shuffled and sorted, which for dense ids is a 64th of the rows, and copies vanish on the way.
+    """
+    value, bits, place = F.col(id_column).cast("bigint"), F.col("_bits"), F.col("_place")
+    own_place = value.bitwiseAND(_LAST_PLACE).cast("int")
+    packed = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), own_place))
+    words = rows.groupBy(batch, F.shiftright(value, _WORD_SHIFT).alias("_word")).agg(
+        packed.alias("_bits"), F.bit_count(packed).alias("_ids")
+    )
+    unpacked = (
+        with_running_total(words, [batch, "_word"], "_ids")
+        .withColumn("_place", F.explode(F.sequence(F.lit(0), F.lit(_LAST_PLACE))))
+        .where(F.getbit(bits, place) == 1)
+    )
+    later_in_word = F.bit_count(F.call_function("shiftrightunsigned", bits, place)) - 1
+    return unpacked.select(
+        (F.shiftleft("_word", _WORD_SHIFT) + place).alias(id_column),
+        batch,
+        (F.col("running_total") - later_in_word + after).alias(name),
+    )
+
+
 def with_running_total(rows: DataFrame, order: Order, value: str) -> DataFrame:
     """Add ``position`` from 1, the ``running_total`` of ``value`` and its ``grand_total``."""
     ranged = _in_ranges(rows, order)
@@ -62,10 +103,7 @@ def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged, extent = checkpoint_and_measure(
         in_order.withColumns(
-            {
-                "_range": F.spark_partition_id(),
-                "_position": F.monotonically_increasing_id() % _IDS_PER_PARTITION + 1,
-            }
+            {"_range": F.spark_partition_id(), "_position": _position_in_partition()}
         ),
         first=F.min("_range"),
         last=F.max("_range"),
@@ -76,6 +114,10 @@ def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
     return ranged.withColumn("_position", F.col("_position") + rows_before)
 
 
+def _position_in_partition() -> Column:
+    return F.monotonically_increasing_id() % _IDS_PER_PARTITION + 1
+
+
 def _total_before_each_range(ranged: DataFrame, total: Column) -> Column:
     """A constant array with the total of all earlier ranges, and the grand total at its end.
 

@@ -1,12 +1,14 @@
 """Measurements behind the data quality checks. Each reads its table once and returns few rows."""
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import or_zero, percent
-from starmart.operators.columns import labelled, side_by_side, union_all
+from starmart.operators.columns import side_by_side, union_all
 
 PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
 
@@ -23,20 +25,22 @@ def dangling_counts(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFr
     values are counted before the shuffle, so a hot key reaches the join as one row.
     """
     columns = list(parents)
-    uses = rows.unpivot([], columns, "column_name", "value").where(F.col("value").isNotNull())
+    uses = rows.select(F.posexplode(F.array(*columns)).alias("place", "value"))
     known = union_all(
-        labelled(parent.toDF("value"), column_name=column) for column, parent in parents.items()
+        parent.toDF("value").withColumn("place", F.lit(place))
+        for place, parent in enumerate(parents.values())
     )
     unknown = (
-        uses.groupBy("column_name", "value")
+        uses.where(F.col("value").isNotNull())
+        .groupBy("place", "value")
         .count()
-        .join(known, ["column_name", "value"], "left_anti")
+        .join(known, ["place", "value"], "left_anti")
     )
     # A global aggregate gives a row even for no input, so clean columns report their zero.
     totals = unknown.agg(
         *[
-            or_zero(F.sum(F.when(F.col("column_name") == column, F.col("count")))).alias(column)
-            for column in columns
+            or_zero(F.sum(F.when(F.col("place") == place, F.col("count")))).alias(column)
+            for place, column in enumerate(columns)
         ]
     )
     return totals.unpivot([], columns, "column_name", "dangling")
@@ -45,24 +49,19 @@ def dangling_counts(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFr
 def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: the ``row_count``, and as ``duplicate_keys`` the keys that several rows hold."""
     copies = rows.groupBy(*key).count()
-    keyed = F.array_size(F.array_compact(F.array(*[F.col(name).cast("string") for name in key])))
+    is_whole_key = reduce(operator.and_, map(F.isnotnull, key))
     return copies.agg(
         or_zero(F.sum("count")).alias("row_count"),
-        F.count_if((F.col("count") > 1) & (keyed == len(key))).alias("duplicate_keys"),
+        F.count_if(is_whole_key & (F.col("count") > 1)).alias("duplicate_keys"),
     )
 
 
 def null_shares(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per ``column_name``: ``row_count``, ``null_count``, ``null_pct`` and whether it ``failed``."""
+    """Per ``column_name``: ``row_count``, ``null_count``, ``null_pct`` and if that ``failed``."""
     nulls = [F.count_if(F.col(name).isNull()).alias(name) for name in columns]
     counts = rows.agg(F.count("*").alias("row_count"), *nulls)
-    return counts.unpivot("row_count", list(columns), "column_name", "null_count").select(
-        "column_name",
-        "row_count",
-        "null_count",
-        or_zero(percent("null_count", "row_count")).alias("null_pct"),
-        (F.col("null_count") * 100 > F.col("row_count") * MAX_NULL_PERCENT).alias("failed"),
-    )
+    per_column = counts.unpivot("row_count", list(columns), "column_name", "null_count")
+    return _with_null_verdict(per_column.select("column_name", "row_count", "null_count"))
 
 
 def reconcile_counts(staged: DataFrame, current: DataFrame) -> DataFrame:
@@ -74,6 +73,36 @@ def reconcile_counts(staged: DataFrame, current: DataFrame) -> DataFrame:
     counts = side_by_side(
         staged.agg(F.count("*").alias("staged")), current.agg(F.count("*").alias("gold_current"))
     )
+    return _with_gap_verdicts(counts)
+
+
+def dimension_health(dimension: DataFrame, business_key: str, staged: DataFrame) -> DataFrame:
+    """One row with three measurements of a dimension, all from a single pass over it.
+
+    It has the ``duplicate_keys`` of the open rows, the ``null_shares`` of the business key over
+    all versions, and the ``reconcile_counts`` of the staged and open rows.
+    """
+    members = dimension.groupBy(business_key).agg(
+        F.count("*").alias("versions"), F.count_if(F.isnull("date_to")).alias("open")
+    )
+    unkeyed = F.isnull(business_key)
+    counts = union_all([members, staged.select(F.lit(True).alias("is_staged"))]).agg(
+        or_zero(F.sum("versions")).alias("row_count"),
+        or_zero(F.sum(F.when(unkeyed, F.col("versions")))).alias("null_count"),
+        F.count_if(~unkeyed & (F.col("open") > 1)).alias("duplicate_keys"),
+        F.count("is_staged").alias("staged"),
+        or_zero(F.sum("open")).alias("gold_current"),
+    )
+    return _with_gap_verdicts(_with_null_verdict(counts))
+
+
+def _with_null_verdict(counts: DataFrame) -> DataFrame:
+    too_many = F.col("null_count") * 100 > F.col("row_count") * MAX_NULL_PERCENT
+    share = or_zero(percent("null_count", "row_count"))
+    return counts.withColumns({"null_pct": share, "failed": too_many})
+
+
+def _with_gap_verdicts(counts: DataFrame) -> DataFrame:
     size, gap = F.col("staged"), F.abs(F.col("staged") - F.col("gold_current"))
     too_wide = (size > 0) & (gap * 100 > size * MAX_COUNT_GAP_PERCENT)
     return counts.withColumns(

@@ -24,6 +24,7 @@ from starmart.operators.columns import with_audit_columns, without_audit_columns
 from starmart.operators.increments import (
     IS_NEW,
     children_of,
+    key_range,
     mark_new_rows,
     rows_after_watermark,
 )
@@ -125,20 +126,26 @@ def last_snapshot_id(warehouse: Warehouse, table: SourceTable) -> int:
 
 @dataclass(frozen=True)
 class Increment:
-    """A batch of invoices and the lines that belong to them."""
+    """A batch of invoices, their lines and, if known, the ``key_range`` of their invoice ids."""
 
     invoices: DataFrame
     lines: DataFrame
+    invoice_ids: Column | None = None
 
 
 def extract_increment(source: Source, watermark: date, lookback_days: int = 0) -> Increment:
     """The invoices dated after the watermark, less any look-back, and their lines.
 
-    The invoices are checkpointed, so a source that keeps changing cannot part them from their lines.
+    Both conditions reach the source, the second as a range of ids. Invoices from a live source are
+    checkpointed, so that none can appear after its lines were read.
     """
-    dated = rows_after_watermark(source.read(INVOICES.name), "invoicedate", watermark, lookback_days)
-    invoices = checkpoint(dated)
-    return Increment(invoices, children_of(invoices, source.read(INVOICE_LINES.name), "invoiceid"))
+    invoices = source.read(INVOICES.name)
+    invoices = rows_after_watermark(invoices, "invoicedate", watermark, lookback_days)
+    if source.is_live:
+        invoices = checkpoint(invoices)
+    ids = key_range(invoices, "invoiceid")
+    lines = children_of(invoices, source.read(INVOICE_LINES.name).where(ids), "invoiceid")
+    return Increment(invoices, lines, ids)
 
 
 def load_increment(
@@ -169,11 +176,14 @@ def store_increment(
     """Append what is new in a batch, and return the entries for the caller to record.
 
     The watermark comes from the whole batch, stored before or not, so that a retry moves it too.
+    A line never changes its invoice, so the range of invoice ids narrows both stored tables.
     """
 
     def store(table: SourceTable, batch: DataFrame, **measures: Column) -> LoadEntry:
         stamped = with_audit_columns(batch, run_at, SOURCE_NAME)
-        counts = append_new_rows(warehouse, table.bronze, stamped, *table.key, **measures)
+        counts = append_new_rows(
+            warehouse, table.bronze, stamped, *table.key, within=increment.invoice_ids, **measures
+        )
         return LoadEntry(table.name, INCREMENTAL, run_at, **counts)
 
     return together(
@@ -184,14 +194,22 @@ def store_increment(
 
 
 def append_new_rows(
-    warehouse: Warehouse, table: Table, batch: DataFrame, key: str, **measures: Column
+    warehouse: Warehouse,
+    table: Table,
+    batch: DataFrame,
+    key: str,
+    within: Column | None = None,
+    **measures: Column,
 ) -> dict:
     """Append one row for each key that ``table`` lacks, creating it on first use.
 
+    Only the stored rows ``within`` a condition are searched, by default the batch's key range.
     Returns the batch's distinct keys as ``rows_total``, the appended ones as ``rows_inserted``,
     and any further aggregate ``measures`` of the batch.
     """
-    stored = warehouse.read(table) if warehouse.exists(table) else None
+    stored = batch.limit(0)
+    if warehouse.exists(table):
+        stored = warehouse.read(table).where(key_range(batch, key) if within is None else within)
     marked, observation = observed(
         mark_new_rows(batch, stored, key),
         rows_total=F.count("*"),

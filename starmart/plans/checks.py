@@ -1,33 +1,23 @@
 """Checking a stored warehouse: the quick gate after each load, and the full validation.
 
-Each check is one small Spark job. They run side by side, and a check that cannot run, for example
-because a table is missing, is a failure like any other.
+A check reports one figure of a measurement. Checks on the same table share their measurement, and
+all measurements run side by side. A check that cannot run, for example because a table is missing,
+is a failure like any other.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.columns import labelled, union_all
-from starmart.operators.dimensions import open_rows
-from starmart.operators.quality import (
-    FAIL,
-    PASS,
-    WARN,
-    dangling_counts,
-    duplicate_keys,
-    null_shares,
-    reconcile_counts,
-)
-from starmart.plans import model
-from starmart.plans.ledger import ERROR
-from starmart.plans.model import Dimension, Fact, Role
+from starmart.operators.quality import FAIL, WARN
+from starmart.plans import measurements, model
+from starmart.plans.model import INVOICE_FACT, SALES_FACT, Fact
 from starmart.session import concurrently, small_frame
 from starmart.sources.json_reports import save_report
-from starmart.sources.warehouse import Table, Warehouse
+from starmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -66,176 +56,72 @@ class QualityReport:
 
 
 @dataclass(frozen=True)
-class Check:
-    """``measure`` gives a row of subject, value and status for each of ``subjects``."""
-
-    subjects: Sequence[str]
-    measure: Callable[[Warehouse], DataFrame]
-
-
-def orphan_keys(fact: Fact, roles: Sequence[Role], with_date: bool = False) -> Check:
-    """Fact rows whose key has no open dimension row, as after a merge without a fact reload."""
-
-    def measure(warehouse: Warehouse) -> DataFrame:
-        counts = _orphan_counts(warehouse, fact, roles, with_date)
-        return _zero_expected(counts, _qualified(fact, F.col("key_column")), "orphans")
-
-    keys = [role.key for role in roles] + (["datekey"] if with_date else [])
-    return Check([f"{fact.table.name}.{key}" for key in keys], measure)
-
-
-def orphan_report(warehouse: Warehouse) -> DataFrame:
-    """Per ``fact`` and ``key_column``: the rows that are ``orphans``, and whether that ``failed``."""
-    counts = union_all(
-        labelled(_orphan_counts(warehouse, fact, fact.roles, with_date=True), fact=fact.table.name)
-        for fact in model.FACTS
-    )
-    return counts.withColumn("failed", F.col("orphans") > 0)
-
-
-def _orphan_counts(
-    warehouse: Warehouse, fact: Fact, roles: Iterable[Role], with_date: bool
-) -> DataFrame:
-    parents = {}
-    for role in roles:
-        members = open_rows(warehouse.read(role.dimension.table))
-        parents[role.key] = members.select(role.dimension.spec.surrogate_key)
-    if with_date:
-        parents["datekey"] = warehouse.read(model.CALENDAR).select("datekey")
-    return dangling_counts(warehouse.read(fact.table), parents).toDF("key_column", "orphans")
-
-
-def unmapped_ids(fact: Fact, roles: Sequence[Role]) -> Check:
-    """Staged rows whose business id has no open dimension row, so that reports will miss them."""
-
-    def measure(warehouse: Warehouse) -> DataFrame:
-        ids = [F.col(role.staged_id).alias(role.key) for role in roles]
-        members = {role.key: _open_members(warehouse, role.dimension) for role in roles}
-        counts = dangling_counts(warehouse.read(fact.staging).select(*ids), members)
-        return _zero_expected(counts, _qualified(fact, F.col("column_name")), "dangling")
-
-    return Check([f"{fact.table.name}.{role.key}" for role in roles], measure)
-
-
-def duplicate_open_rows(dimension: Dimension) -> Check:
-    """Members with more than one open version, which would double their facts."""
-
-    def measure(warehouse: Warehouse) -> DataFrame:
-        counts = duplicate_keys(_open_members(warehouse, dimension), [dimension.spec.business_key])
-        return _zero_expected(counts, F.lit(dimension.table.name), "duplicate_keys")
-
-    return Check([dimension.table.name], measure)
-
-
-def null_business_keys(dimension: Dimension) -> Check:
-    """The percentage of a dimension's rows that have no business key."""
+class Measurement:
+    """A query from ``measurements`` and its arguments after the warehouse."""
 
-    def measure(warehouse: Warehouse) -> DataFrame:
-        shares = null_shares(warehouse.read(dimension.table), [dimension.spec.business_key])
-        return shares.select(F.lit(dimension.table.name), "null_pct", _status(F.col("failed")))
+    query: Callable[..., DataFrame]
+    arguments: tuple = ()
 
-    return Check([dimension.table.name], measure)
 
+@dataclass(frozen=True)
+class Check:
+    """Which ``figure`` of which measurement is reported for a ``subject``."""
 
-def member_count_gap(dimension: Dimension, strict: bool) -> Check:
-    """The difference between a dimension's staged and open rows. Deleted members cause one."""
-
-    def measure(warehouse: Warehouse) -> DataFrame:
-        staged = warehouse.read(dimension.staging)
-        return reconcile_counts(staged, _open_members(warehouse, dimension)).select(
-            F.lit(dimension.table.name),
-            F.abs(F.col("staged") - F.col("gold_current")),
-            "strict_status" if strict else "tolerant_status",
-        )
-
-    return Check([dimension.table.name], measure)
+    subject: str
+    measurement: Measurement
+    figure: str
 
 
-def table_sizes(tables: Sequence[Table]) -> Check:
-    """Tables that are missing or empty."""
+def _key_checks(query: Callable[..., DataFrame], fact: Fact, *keys: str) -> list[Check]:
+    measurement = Measurement(query, (fact, keys))
+    return [Check(f"{fact.table.name}.{key}", measurement, key) for key in keys]
 
-    def measure(warehouse: Warehouse) -> DataFrame:
-        subject = F.concat_ws(".", "layer", "table_name")
-        return layer_counts(warehouse, tables).select(subject, "row_count", "status")
 
-    return Check([str(table) for table in tables], measure)
+def _orphans(fact: Fact, *keys: str) -> list[Check]:
+    return _key_checks(measurements.orphan_figures, fact, *keys)
 
 
-def layer_counts(warehouse: Warehouse, tables: Sequence[Table] = model.ALL_TABLES) -> DataFrame:
-    """Each table's ``row_count`` and ``status``: missing fails; empty warns, except the ledger."""
+def _unmapped(fact: Fact, *keys: str) -> list[Check]:
+    return _key_checks(measurements.unmapped_figures, fact, *keys)
 
-    def marked_rows(table: Table) -> DataFrame | None:
-        if not warehouse.exists(table):
-            return None
-        ones = warehouse.read(table).select(F.lit(1).alias("row_count"))
-        return labelled(ones, layer=table.layer, table_name=table.name)
 
-    stored = concurrently(warehouse.spark, marked_rows, tables)
-    starts = [
-        (table.layer, table.name, None if rows is None else 0)
-        for table, rows in zip(tables, stored, strict=True)
+def _of_each_dimension(figure: str) -> list[Check]:
+    return [
+        Check(each.table.name, Measurement(measurements.member_figures, (each,)), figure)
+        for each in model.DIMENSIONS
     ]
-    expected = small_frame(warehouse.spark, starts, "layer string, table_name string, row_count int")
-    counts = (
-        union_all([expected, *[rows for rows in stored if rows is not None]])
-        .groupBy("layer", "table_name")
-        .agg(F.sum("row_count").alias("row_count"))
-    )
-    empty = (F.col("row_count") == 0) & (F.col("table_name") != model.LEDGER.name)
-    status = F.when(F.col("row_count").isNull(), FAIL).when(empty, WARN).otherwise(PASS)
-    return counts.withColumn("status", status)
-
-
-def failed_loads() -> Check:
-    """Attempts that the ledger records as errors, however long ago."""
-
-    def measure(warehouse: Warehouse) -> DataFrame:
-        errors = F.count_if(F.col("status") == ERROR).alias("errors")
-        counts = warehouse.read(model.LEDGER).agg(errors)
-        return _zero_expected(counts, F.lit(str(model.LEDGER)), "errors")
-
-    return Check([str(model.LEDGER)], measure)
-
-
-def _open_members(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
-    return open_rows(warehouse.read(dimension.table)).select(dimension.spec.business_key)
-
-
-def _qualified(fact: Fact, column: Column) -> Column:
-    return F.concat_ws(".", F.lit(fact.table.name), column)
-
-
-def _status(failed: Column) -> Column:
-    return F.when(failed, FAIL).otherwise(PASS)
-
-
-def _zero_expected(counts: DataFrame, subject: Column, count: str) -> DataFrame:
-    return counts.select(subject, count, _status(F.col(count) > 0))
 
 
 GATE = {
     "orphan": [
-        orphan_keys(fact, [role for role in fact.roles if role != model.BOOKED_BY])
-        for fact in model.FACTS
+        *_orphans(SALES_FACT, "customerkey", "employeekey", "locationkey", "productkey"),
+        *_orphans(INVOICE_FACT, "customerkey", "employeekey", "locationkey", "deliverymethodkey"),
     ],
     "unmapped": [
-        unmapped_ids(model.SALES_FACT, [model.SOLD_TO, model.ITEM_SOLD]),
-        unmapped_ids(model.INVOICE_FACT, [model.DELIVERED_BY]),
+        *_unmapped(SALES_FACT, "customerkey", "productkey"),
+        *_unmapped(INVOICE_FACT, "deliverymethodkey"),
     ],
-    "duplicate": [duplicate_open_rows(each) for each in model.DIMENSIONS],
-    "null_percent": [null_business_keys(each) for each in model.DIMENSIONS],
-    "reconciliation": [member_count_gap(each, strict=False) for each in model.DIMENSIONS],
+    "duplicate": _of_each_dimension("duplicates"),
+    "null_percent": _of_each_dimension("null_percent"),
+    "reconciliation": _of_each_dimension("tolerant_gap"),
 }
 
+_ALL_ORPHANS = [check for fact in model.FACTS for check in _orphans(fact, *fact.foreign_keys)]
+
 VALIDATION = {
-    "layer_counts": [table_sizes(model.ALL_TABLES)],
-    "reconciliation": [member_count_gap(each, strict=True) for each in model.DIMENSIONS],
-    "orphan_keys": [orphan_keys(fact, fact.roles, with_date=True) for fact in model.FACTS],
-    "unmapped_keys": [unmapped_ids(fact, fact.roles) for fact in model.FACTS],
-    "duplicate_current": [duplicate_open_rows(each) for each in model.DIMENSIONS],
-    "null_percent": [null_business_keys(each) for each in model.DIMENSIONS],
-    "date_coverage": [orphan_keys(fact, [], with_date=True) for fact in model.FACTS],
-    "load_status": [failed_loads()],
+    "layer_counts": [
+        Check(str(table), Measurement(measurements.table_size_figures), str(table))
+        for table in model.ALL_TABLES
+    ],
+    "reconciliation": _of_each_dimension("strict_gap"),
+    "orphan_keys": _ALL_ORPHANS,
+    "unmapped_keys": [
+        check for fact in model.FACTS for check in _unmapped(fact, *[r.key for r in fact.roles])
+    ],
+    "duplicate_current": _of_each_dimension("duplicates"),
+    "null_percent": _of_each_dimension("null_percent"),
+    "date_coverage": [check for check in _ALL_ORPHANS if check.figure == "datekey"],
+    "load_status": [Check(str(model.LEDGER), Measurement(measurements.ledger_figures), "errors")],
 }
 
 
@@ -254,18 +140,22 @@ def run_checks(
 ) -> QualityReport:
     """Measure every check, log what did not pass, and save the findings as a JSON report."""
 
-    def findings_of(named_check: tuple[str, Check]) -> list[Finding]:
-        family, check = named_check
+    def measure(measurement: Measurement) -> tuple[dict[str, list], str | None]:
         try:
-            measured = check.measure(warehouse).collect()
+            rows = measurement.query(warehouse, *measurement.arguments).collect()
         except Exception as error:
-            reason = str(error).strip().partition("\n")[0]
-            return [Finding(family, subject, None, FAIL, reason) for subject in check.subjects]
-        return [Finding(family, *row) for row in measured]
+            return {}, str(error).strip().partition("\n")[0]
+        return {figure: outcome for figure, *outcome in rows}, None
 
     checks = [(family, check) for family, members in families.items() for check in members]
-    results = concurrently(warehouse.spark, findings_of, checks)
-    report = QualityReport([finding for findings in results for finding in findings])
+    needed = list(dict.fromkeys(check.measurement for _, check in checks))
+    results = dict(zip(needed, concurrently(warehouse.spark, measure, needed), strict=True))
+    findings = []
+    for family, check in checks:
+        figures, error = results[check.measurement]
+        value, status = figures.get(check.figure, (None, FAIL))
+        findings.append(Finding(family, check.subject, value, status, error))
+    report = QualityReport(findings)
 
     for finding in report.with_status(WARN) + report.with_status(FAIL):
         family, subject, value, status, error = astuple(finding)

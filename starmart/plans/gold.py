@@ -9,19 +9,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, time_literal
+from starmart.operators.columns import union_all
 from starmart.operators.dimensions import (
     apply_versions,
     calendar,
+    highest_key,
     new_versions,
     with_current_key,
     with_surrogate_keys,
 )
-from starmart.plans.model import CALENDAR, DIMENSIONS, FACTS, STG_INVOICES, Dimension, Fact
-from starmart.session import checkpoint_and_measure, concurrently, observed, together
+from starmart.operators.joins import join_to_one
+from starmart.plans.model import (
+    CALENDAR,
+    DIMENSIONS,
+    INVOICE_FACT,
+    ITEM_SOLD,
+    SALES_FACT,
+    STG_INVOICES,
+    STG_SALES,
+    Dimension,
+    Fact,
+    Role,
+)
+from starmart.session import (
+    checkpoint_and_measure,
+    concurrently,
+    is_broadcast_size,
+    observed,
+    together,
+)
 from starmart.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
+# The keys that all lines of an invoice have in common.
+_HEADER_ROLES = tuple(role for role in SALES_FACT.roles if role != ITEM_SOLD)
+
 
 @dataclass(frozen=True)
 class MergeCounts:
@@ -74,40 +97,78 @@ def merge_dimension(
     member without an open version. If nothing changed, nothing is written.
     """
     table, spec = dimension.table, dimension.spec
-    is_first_load = not warehouse.exists(table)
     warehouse.create(table)
     stored = warehouse.read(table)
-    versions, measured = checkpoint_and_measure(
-        new_versions(None if is_first_load else stored, members, spec, seen_at),
-        inserted=F.count_if(F.col("version") == 1),
-        updated=F.count_if(F.col("version") > 1),
+    (versions, measured), last_key = together(
+        warehouse.spark,
+        lambda: checkpoint_and_measure(
+            new_versions(stored, members, spec, seen_at),
+            inserted=F.count_if(F.col("version") == 1),
+            updated=F.count_if(F.col("version") > 1),
+        ),
+        lambda: highest_key(stored, spec),
     )
     counts = MergeCounts(**measured)
     if counts.inserted or counts.updated:
-        keyed = with_surrogate_keys(versions, stored, spec)
-        warehouse.replace(table, keyed if is_first_load else apply_versions(stored, keyed, spec))
+        keyed = with_surrogate_keys(versions, spec, after=last_key)
+        closes_any = last_key > 0 and counts.updated > 0
+        merged = apply_versions(stored, keyed, spec) if closes_any else union_all([stored, keyed])
+        warehouse.replace(table, merged)
     log.info("%s: %d inserted, %d updated", table, counts.inserted, counts.updated)
     return counts
 
 
 def load_facts(warehouse: Warehouse) -> None:
-    """Reload both facts from silver."""
-    concurrently(warehouse.spark, lambda fact: load_fact(warehouse, fact), FACTS)
+    """Reload both facts from silver.
+
+    Every dimension that is too large to broadcast costs a shuffle of the lines. Where that would
+    be more than one for the keys that an invoice determines, the lines take those by invoice.
+    """
+    spark, invoices = warehouse.spark, warehouse.read(STG_INVOICES)
+
+    def load_sales() -> None:
+        lines = warehouse.read(STG_SALES)
+        sizes = [warehouse.size_in_bytes(role.dimension.table) for role in _HEADER_ROLES]
+        if sum(not is_broadcast_size(spark, size) for size in sizes) > 1:
+            load_sales_by_invoice(warehouse, lines, invoices.dropDuplicates(["invoiceid"]))
+        else:
+            load_fact(warehouse, SALES_FACT, lines)
+
+    together(spark, load_sales, lambda: load_fact(warehouse, INVOICE_FACT, invoices))
 
 
-def load_fact(warehouse: Warehouse, fact: Fact, staged: DataFrame | None = None) -> dict[str, int]:
-    """Replace a fact with its ``staged`` rows, by default those in silver, under surrogate keys.
+def load_fact(warehouse: Warehouse, fact: Fact, staged: DataFrame) -> dict[str, int]:
+    """Replace a fact with its ``staged`` rows under surrogate keys.
 
     A business id without an open dimension row gets a null key and its row stays. Such rows are
     counted by key during the write, logged as warnings and returned.
     """
-    rows = warehouse.read(fact.staging) if staged is None else staged
-    for role in fact.roles:
+    return _store_fact(warehouse, fact, _with_keys(warehouse, staged, fact.roles))
+
+
+def load_sales_by_invoice(
+    warehouse: Warehouse, lines: DataFrame, invoices: DataFrame
+) -> dict[str, int]:
+    """``load_fact`` for sales, with the date and all keys but the product's found once an invoice.
+
+    However large the dimensions are, the lines are shuffled twice at most instead of four times.
+    """
+    shared = ["invoicedate", *[role.staged_id for role in _HEADER_ROLES]]
+    headers = _with_keys(warehouse, invoices.select("invoiceid", *shared), _HEADER_ROLES)
+    items = _with_keys(warehouse, lines.drop(*shared), [ITEM_SOLD])
+    return _store_fact(warehouse, SALES_FACT, join_to_one(items, headers, "invoiceid"))
+
+
+def _with_keys(warehouse: Warehouse, rows: DataFrame, roles: Iterable[Role]) -> DataFrame:
+    for role in roles:
         dimension = warehouse.read(role.dimension.table)
         rows = with_current_key(rows, dimension, role.dimension.spec, role.staged_id, role.key)
-    keyed = rows.withColumns({fact.key: F.col(fact.staged_key), "datekey": date_key("invoicedate")})
-    keyed, observation = observed(
-        keyed,
+    return rows
+
+
+def _store_fact(warehouse: Warehouse, fact: Fact, keyed: DataFrame) -> dict[str, int]:
+    rows, observation = observed(
+        keyed.withColumns({fact.key: F.col(fact.staged_key), "datekey": date_key("invoicedate")}),
         **{
             role.key: F.count_if(F.col(role.staged_id).isNotNull() & F.col(role.key).isNull())
             for role in fact.roles
@@ -115,7 +176,7 @@ def load_fact(warehouse: Warehouse, fact: Fact, staged: DataFrame | None = None)
     )
     # Date order within each file lets a year filter skip most Parquet pages, at no extra shuffle.
     dimensions = [role.dimension.table for role in fact.roles]
-    warehouse.replace(fact.table, keyed.sortWithinPartitions("datekey"), built_from=dimensions)
+    warehouse.replace(fact.table, rows.sortWithinPartitions("datekey"), built_from=dimensions)
 
     unmapped = observation.get
     for key, count in unmapped.items():

@@ -11,7 +11,8 @@ from starmart.operators.constraints import TableRules, count_violations
 from starmart.operators.dimensions import open_rows
 from starmart.operators.quality import dangling_counts, key_profile
 from starmart.plans import ledger, model
-from starmart.plans.checks import layer_counts, run_gate
+from starmart.plans.checks import run_gate
+from starmart.plans.measurements import layer_counts
 from starmart.plans.model import Dimension, Fact
 from starmart.session import concurrently, small_frame, together
 from starmart.sources import Source
@@ -90,17 +91,16 @@ def catalog_inventory(spark: SparkSession, prefix: str = "") -> DataFrame:
         for row in spark.sql(f"SHOW TABLES IN `{prefix}{layer}`").collect()
         if not row.isTemporary
     }
-    columns = "layer string, table_name string, column_count int, row_count int"
-    listed = [(layer, name, len(rows.columns), 0) for (layer, name), rows in tables.items()]
-    ones = [
-        labelled(rows.select(F.lit(1).alias("row_count")), layer=layer, table_name=name)
+    columns = "layer string, table_name string, column_count int, row_count bigint"
+    sizes = [
+        labelled(
+            rows.selectExpr(f"{len(rows.columns)} AS column_count", "count(*) AS row_count"),
+            layer=layer,
+            table_name=name,
+        )
         for (layer, name), rows in tables.items()
     ]
-    return (
-        union_all([small_frame(spark, listed, columns), *ones])
-        .groupBy("layer", "table_name")
-        .agg(F.max("column_count").alias("column_count"), F.sum("row_count").alias("row_count"))
-    )
+    return union_all([small_frame(spark, [], columns), *sizes])
 
 
 def _staging_rules(table: Table) -> TableRules:

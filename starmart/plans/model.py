@@ -231,6 +231,11 @@ class Fact:
     staged_key: str
     roles: tuple[Role, ...]
 
+    @property
+    def foreign_keys(self) -> tuple[str, ...]:
+        """The columns that point at a dimension or at the calendar."""
+        return (*[role.key for role in self.roles], "datekey")
+
 
 SALES_FACT = Fact(
     Table(

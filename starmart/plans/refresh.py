@@ -102,8 +102,8 @@ def restore_change_logs(
     """Store the change logs of snapshot tables, each from one pass over all its extracts."""
 
     def restore_log(name: str) -> None:
-        table = SNAPSHOT_TABLES[name]
-        changes = change_log(archive.stored(name), table.key, EXTRACTED_AT, archive.run_times(name))
+        table, times = SNAPSHOT_TABLES[name], archive.change_times(name)
+        changes = change_log(archive.stored(name), table.key, EXTRACTED_AT, times)
         warehouse.replace(table.bronze, changes.withColumn(SOURCE, F.lit(SOURCE_NAME)))
 
     concurrently(warehouse.spark, restore_log, names)

@@ -7,7 +7,7 @@ drops a row. Passing ``None`` for an optional table leaves its columns empty and
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import MONEY_TOTAL, money_total, or_zero
@@ -26,6 +26,7 @@ HEADER_COLUMNS = (
     "deliverymethodid",
 )
 LINE_MEASURES = ("quantity", "unitprice", "taxamount", "extendedprice", "lineprofit")
+INVOICE_MEASURES = ("invoiceamount", "paymentdelay_days", "outstandingbalance")
 
 
 def stage_employees(people: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -92,11 +93,8 @@ def stage_sales(lines: DataFrame, invoices: DataFrame, customers: DataFrame) ->
 
     The city is added to the invoices first, so the much larger line table is joined only once.
     """
-    own_columns = lines.select(
-        F.col("invoicelineid").alias("saleskey"), "invoiceid", "stockitemid", *LINE_MEASURES
-    )
-    headers = _with_delivery_city(invoice_headers(invoices), customers)
-    return _shaped_like(STG_SALES, join_to_one(own_columns, headers, "invoiceid"))
+    headers = with_delivery_city(invoice_headers(invoices), customers)
+    return _shaped_like(STG_SALES, join_to_one(line_items(lines), headers, "invoiceid"))
 
 
 def stage_invoices(
@@ -104,7 +102,7 @@ def stage_invoices(
 ) -> DataFrame:
     """Every invoice with its delivery city, amount, payment delay and outstanding balance."""
     measured = with_settlement(with_amount(invoice_headers(invoices), lines), transactions)
-    return _shaped_like(STG_INVOICES, _with_delivery_city(measured, customers))
+    return _shaped_like(STG_INVOICES, with_delivery_city(measured, customers))
 
 
 def invoice_headers(invoices: DataFrame) -> DataFrame:
@@ -114,6 +112,12 @@ def invoice_headers(invoices: DataFrame) -> DataFrame:
     return invoices.select(*HEADER_COLUMNS)
 
 
+def line_items(lines: DataFrame) -> DataFrame:
+    """The line columns that the mart uses, with the line's id as ``saleskey``."""
+    key = F.col("invoicelineid").alias("saleskey")
+    return lines.select(key, "invoiceid", "stockitemid", *LINE_MEASURES)
+
+
 def invoice_amounts(lines: DataFrame) -> DataFrame:
     """The summed price, tax included, of each invoice that has lines."""
     return _by_invoice(lines).agg(money_total("extendedprice").alias("invoiceamount"))
@@ -147,12 +151,13 @@ def with_settlement(invoices: DataFrame, transactions: DataFrame | None) -> Data
     return settled.drop("finalizationdate", "transactiondate")
 
 
-def _by_invoice(rows: DataFrame):
-    return rows.where(F.col("invoiceid").isNotNull()).groupBy("invoiceid")
+def with_delivery_city(invoices: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add the customer's ``deliverycityid``; null if the customer is unknown."""
+    return join_to_one(invoices, customers.select("customerid", "deliverycityid"), "customerid")
 
 
-def _with_delivery_city(invoices: DataFrame, customers: DataFrame) -> DataFrame:
-    return join_to_one(invoices, customers.select("customerid", "deliverycityid"), "customerid")
+def _by_invoice(rows: DataFrame) -> GroupedData:
+    return rows.where(F.col("invoiceid").isNotNull()).groupBy("invoiceid")
 
 
 def _shaped_like(table: Table, rows: DataFrame) -> DataFrame:

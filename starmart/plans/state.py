@@ -4,12 +4,12 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from starmart.operators.changes import changes_between_extracts, current_state
-from starmart.operators.columns import LOADED_AT, without_audit_columns
+from starmart.operators.changes import current_state
+from starmart.operators.columns import without_audit_columns
 from starmart.plans.bronze import last_snapshot_id
 from starmart.plans.model import SNAPSHOT_TABLES, SOURCE_TABLES
 from starmart.sources import Source
-from starmart.sources.archive import EXTRACTED_AT, ExtractArchive
+from starmart.sources.archive import ExtractArchive
 from starmart.sources.warehouse import Warehouse
 
 
@@ -20,7 +20,7 @@ class LiveState(Source, Protocol):
         """The number of the latest load that changed a snapshot table."""
 
 
-class BronzeState:
+class BronzeState(LiveState):
     """The live state according to the warehouse's bronze layer."""
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -41,7 +41,7 @@ class BronzeState:
         return last_snapshot_id(self._warehouse, SNAPSHOT_TABLES[name])
 
 
-class ArchiveState:
+class ArchiveState(LiveState):
     """The live state according to an extract archive, without loading bronze first."""
 
     def __init__(self, archive: ExtractArchive) -> None:
@@ -57,10 +57,4 @@ class ArchiveState:
         return rows.dropDuplicates(list(SOURCE_TABLES[name].key))
 
     def snapshot_id(self, name: str) -> int:
-        changes = changes_between_extracts(
-            self._archive.stored(name),
-            SNAPSHOT_TABLES[name].key,
-            EXTRACTED_AT,
-            self._archive.run_times(name),
-        )
-        return len(changes.select(LOADED_AT).distinct().collect())
+        return len(self._archive.change_times(name))

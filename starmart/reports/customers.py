@@ -17,7 +17,8 @@ def customers_ranking(
 ) -> DataFrame:
     """The ``n`` customers with the highest revenue, with their profit and number of invoices."""
     totals = open_star(spark, location).sales_totals(["customer", "category"], filters)
-    return top_rows(totals.drop("quantity"), largest_first("revenue", "customer", "category"), n)
+    figures = totals.select("customer", "category", "revenue", "profit", "invoices")
+    return top_rows(figures, largest_first("revenue", "customer", "category"), n)
 
 
 def customer_pareto(

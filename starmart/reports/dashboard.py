@@ -9,7 +9,7 @@ from starmart.functions.formats import format_integer, format_money
 from starmart.operators.columns import labelled, side_by_side, union_all
 from starmart.reports import customers, finance, operations, sales
 from starmart.reports.filters import NO_FILTERS, Filters
-from starmart.reports.star import GoldStar, Location, open_star
+from starmart.reports.star import Location, open_star
 from starmart.session import concurrently
 from starmart.sources.json_reports import save_report
 from starmart.sources.warehouse import Warehouse
@@ -98,7 +98,8 @@ def refresh_pages(warehouse: Warehouse, filters: Filters = NO_FILTERS) -> DataFr
     A data set that several pages share is computed once. Each becomes the report
     ``dashboard/<name>``, and the result lists their rows by ``page`` and ``dataset`` as JSON.
     """
-    spark, star = warehouse.spark, GoldStar(warehouse)
+    spark = warehouse.spark
+    star = open_star(spark, warehouse.root)
     reports = {name: report for page in PAGES.values() for name, report in page.items()}
 
     def save(name: str) -> tuple[str, DataFrame]:

@@ -1,23 +1,14 @@
 """What has been invoiced, and who still owes how much of it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import (
-    mean,
-    mean_to_cents,
-    money_sum,
-    money_total,
-    or_zero,
-    percent,
-)
+from starmart.functions.numbers import mean, mean_to_cents, or_zero, percent
 from starmart.operators.ordering import top_rows
 from starmart.reports.filters import NO_FILTERS, Filters
 from starmart.reports.ranking import largest_first
 from starmart.reports.star import Location, open_star
 
-_AMOUNTS = ("invoiceamount", "outstandingbalance")
-
 INVOICE_COLUMNS = (
     "invoiceid",
     "invoicedate",
@@ -26,7 +17,8 @@ INVOICE_COLUMNS = (
     "salesterritory",
     "delivery_method",
     "salesperson",
-    *_AMOUNTS,
+    "invoiceamount",
+    "outstandingbalance",
     "paymentdelay_days",
 )
 
@@ -41,13 +33,13 @@ def invoice_list(
 def invoice_kpis(
     spark: SparkSession, location: Location, filters: Filters = NO_FILTERS
 ) -> DataFrame:
-    """One row: the number of invoices, their mean amount and delay, and the balance; else zeros."""
-    invoices = open_star(spark, location).invoices([*_AMOUNTS, "paymentdelay_days"], filters)
-    return invoices.agg(
-        F.count("*").alias("invoices"),
-        or_zero(mean("invoiceamount")).alias("avg_invoice"),
-        or_zero(mean("paymentdelay_days")).alias("avg_delay"),
-        money_total("outstandingbalance").alias("outstanding"),
+    """One row: the number of invoices, their mean amount and delay, and the balance; or zeros."""
+    totals = open_star(spark, location).invoice_totals([], filters)
+    return totals.select(
+        or_zero("invoices").alias("invoices"),
+        or_zero(mean("invoiced", "priced")).alias("avg_invoice"),
+        or_zero(mean("delay_days", "invoices")).alias("avg_delay"),
+        or_zero("outstanding").alias("outstanding"),
     )
 
 
@@ -55,21 +47,21 @@ def receivables_ratio(
     spark: SparkSession, location: Location, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """One row: the total outstanding, the total invoiced and the percentage that is still owed."""
-    invoices = open_star(spark, location).invoices(_AMOUNTS, filters)
-    totals = invoices.agg(
-        money_total("outstandingbalance").alias("total_outstanding"),
-        money_total("invoiceamount").alias("total_invoiced"),
+    totals = open_star(spark, location).invoice_totals([], filters)
+    return totals.select(
+        or_zero("outstanding").alias("total_outstanding"),
+        or_zero("invoiced").alias("total_invoiced"),
+        or_zero(percent("outstanding", "invoiced")).alias("ar_ratio"),
     )
-    return totals.withColumn("ar_ratio", or_zero(percent("total_outstanding", "total_invoiced")))
 
 
 def outstanding_by_territory(
     spark: SparkSession, location: Location, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """The outstanding balance and invoiced amount of every sales territory that has invoices."""
-    invoices = open_star(spark, location).invoices(["salesterritory", *_AMOUNTS], filters)
-    totals = invoices.groupBy("salesterritory").agg(*_balance_and_amount())
-    return totals.orderBy(*largest_first("outstanding", "salesterritory"))
+    totals = open_star(spark, location).invoice_totals(["salesterritory"], filters)
+    territories = totals.select("salesterritory", "outstanding", "invoiced")
+    return territories.orderBy(*largest_first("outstanding", "salesterritory"))
 
 
 def outstanding_by_customer(
@@ -77,17 +69,7 @@ def outstanding_by_customer(
 ) -> DataFrame:
     """The ``n`` customers who owe the most, with their invoiced amount and mean payment delay."""
     names = ["customer", "category", "salesterritory"]
-    star = open_star(spark, location)
-    totals = (
-        star.invoices([*names, *_AMOUNTS, "paymentdelay_days"], filters)
-        .groupBy(*names)
-        .agg(*_balance_and_amount(), mean_to_cents("paymentdelay_days").alias("avg_delay"))
-    )
-    return top_rows(totals.where(F.col("outstanding") > 0), largest_first("outstanding", *names), n)
-
-
-def _balance_and_amount() -> list[Column]:
-    return [
-        money_sum("outstandingbalance").alias("outstanding"),
-        money_sum("invoiceamount").alias("invoiced"),
-    ]
+    totals = open_star(spark, location).invoice_totals(names, filters)
+    delay = mean_to_cents("delay_days", "invoices").alias("avg_delay")
+    owing = totals.where(F.col("outstanding") > 0).select(*names, "outstanding", "invoiced", delay)
+    return top_rows(owing, largest_first("outstanding", *names), n)

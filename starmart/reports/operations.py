@@ -61,16 +61,15 @@ def payment_delay_distribution(
 def delivery_summary(
     spark: SparkSession, location: Location, filters: Filters = NO_FILTERS
 ) -> DataFrame:
-    """The number of invoices, their mean payment delay and their mean amount by delivery method."""
-    columns = ["delivery_method", "paymentdelay_days", "invoiceamount"]
-    invoices = open_star(spark, location).invoices(columns, filters)
-    summary = invoices.groupBy("delivery_method").agg(
-        F.count("*").alias("invoices"),
-        mean_to_cents("paymentdelay_days").alias("avg_delay_days"),
-        mean_to_cents("invoiceamount").alias("avg_invoice"),
+    """The number of invoices, their mean payment delay and mean amount by delivery method."""
+    totals = open_star(spark, location).invoice_totals(["delivery_method"], filters)
+    summary = totals.select(
+        _method_label().alias("delivery_method"),
+        "invoices",
+        mean_to_cents("delay_days", "invoices").alias("avg_delay_days"),
+        mean_to_cents("invoiced", "priced").alias("avg_invoice"),
     )
-    named = summary.withColumn("delivery_method", _method_label())
-    return named.orderBy(*largest_first("invoices", "delivery_method"))
+    return summary.orderBy(*largest_first("invoices", "delivery_method"))
 
 
 def delay_box_stats(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
-from starmart.functions.numbers import money_sum, money_total, or_zero, percent
+from starmart.functions.numbers import money_sum, or_zero, percent
 from starmart.operators.columns import union_all
 from starmart.operators.ordering import top_rows, top_rows_per_group
 from starmart.operators.summaries import seasonal_forecast, stacked_bands
@@ -41,17 +41,16 @@ def sales_lines(spark: SparkSession, location: Location, filters: Filters = NO_F
 
 def sales_kpis(spark: SparkSession, location: Location, filters: Filters = NO_FILTERS) -> DataFrame:
     """One row of headline totals and the gross margin; all zero when nothing was sold."""
-    columns = ["customerkey", "productkey", "quantity", "extendedprice", "lineprofit"]
-    sales = open_star(spark, location).sales(columns, filters)
-    totals = sales.agg(
-        money_total("extendedprice").alias("revenue"),
-        money_total("lineprofit").alias("profit"),
-        or_zero(F.sum("quantity")).alias("qty"),
-        F.count_distinct("customerkey").alias("active_customers"),
-        F.count_distinct("productkey").alias("products_sold"),
-        F.count("*").alias("lines"),
+    totals = open_star(spark, location).sales_headline(filters)
+    return totals.select(
+        or_zero("revenue").alias("revenue"),
+        or_zero("profit").alias("profit"),
+        or_zero("quantity").alias("qty"),
+        "active_customers",
+        "products_sold",
+        or_zero("lines").alias("lines"),
+        or_zero(percent("profit", "revenue")).alias("margin_pct"),
     )
-    return totals.withColumn("margin_pct", or_zero(percent("profit", "revenue")))
 
 
 def revenue_by_month(
@@ -78,7 +77,7 @@ def top_products(
 ) -> DataFrame:
     """The ``n`` products with the highest revenue."""
     totals = open_star(spark, location).sales_totals(["product", "brand"], filters)
-    return top_rows(totals, largest_first("revenue", "product", "brand"), n)
+    return top_rows(totals.drop("lines"), largest_first("revenue", "product", "brand"), n)
 
 
 def top_products_per_period(

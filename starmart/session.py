@@ -25,6 +25,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot key is worth one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets Spark remove its own checkpoint files once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One refresh compiles several hundred distinct stages; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression makes plans slow to build.
@@ -61,6 +63,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/starmart/{purpose}-{uuid.uuid4().hex}"
 
 
+def is_broadcast_size(spark: SparkSession, size_in_bytes: int) -> bool:
+    """Whether Spark, as the session is set, broadcasts a table of this size of its own accord."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, prefix = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
+    return size_in_bytes <= int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(prefix)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

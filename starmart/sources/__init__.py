@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 class Source(Protocol):
     """The operational tables as they are now: an extract archive, landing folder or database."""
 
+    # Whether a table can change between two reads of the same DataFrame.
+    is_live: bool = False
+
     def has(self, name: str) -> bool:
         """Whether the table exists."""
 

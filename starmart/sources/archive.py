@@ -1,13 +1,16 @@
 """An archive of source extracts: one ``<table>.parquet`` per table, with its whole history."""
 
 import copy
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import time_literal
+from starmart.operators.changes import eventful_times
 from starmart.session import concurrently, small_frame
+from starmart.sources import MissingTableError, Source
 from starmart.sources.files import Folder
 
 EXTRACTED_AT = "extracted_at"
@@ -15,7 +18,7 @@ ARRIVED_AT = "arrived_at"
 RUN_AT = "run_at"
 
 
-class ExtractArchive:
+class ExtractArchive(Source):
     """Reads the source tables as they are now, or as they were at an earlier time.
 
     A snapshot table stacks full copies of its source, told apart by ``extracted_at``. An
@@ -47,6 +50,7 @@ class ExtractArchive:
     def stored(self, name: str) -> DataFrame:
         """The table as it is stored, with all extracts and repeated rows."""
         if name not in self._tables:
+            self._require_any(name)
             self._tables[name] = self.spark.read.parquet(f"{self._folder.path}/{name}.parquet")
         return self._tables[name]
 
@@ -67,11 +71,18 @@ class ExtractArchive:
     def run_times(self, *names: str) -> list[datetime]:
         """The times so far at which any of the tables was extracted, oldest first."""
         self.prefetch(*names)
-        times = {moment for name in names for moment in self._extract_times[name]}
-        return sorted(each for each in times if self._cutoff is None or each <= self._cutoff)
+        self._require_any(*names)
+        return self._so_far({moment for name in names for moment in self._extract_times[name]})
+
+    def change_times(self, name: str) -> list[datetime]:
+        """The times so far of a table's first extract and of each one that changed anything."""
+        return self._so_far(eventful_times(self.stored(name), EXTRACTED_AT))
 
     def read_at_runs(self, name: str, runs: list[datetime]) -> DataFrame:
-        """What each run saw of a snapshot table, in one scan, with the run's time as ``run_at``."""
+        """What each run saw of a snapshot table, with the run's time as ``run_at``.
+
+        The table is scanned once. What is broadcast to it has one row per run.
+        """
         seen = small_frame(
             self.spark,
             [(run, self.as_of(run)._latest_extract(name)) for run in runs],
@@ -79,6 +90,13 @@ class ExtractArchive:
         )
         return self.stored(name).join(F.broadcast(seen), EXTRACTED_AT).drop(EXTRACTED_AT)
 
+    def _require_any(self, *names: str) -> None:
+        if not any(name in self._tables or self.has(name) for name in names):
+            raise MissingTableError(f"{self._folder.path} holds no {' or '.join(names)} table")
+
+    def _so_far(self, times: Iterable[datetime]) -> list[datetime]:
+        return sorted(each for each in times if self._cutoff is None or each <= self._cutoff)
+
     def _latest_extract(self, name: str) -> datetime | None:
         return max(self.run_times(name), default=None)
 

@@ -28,6 +28,10 @@ class Folder:
         """Whether a file or folder exists at this relative path."""
         return self._file_system.exists(self._child(name))
 
+    def size_in_bytes(self) -> int:
+        """The total size of all files in the folder and below it."""
+        return self._file_system.getContentSummary(self._root).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small metadata file."""
         with closing(self._file_system.open(self._child(name))) as stream:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.csv_text import parse_field, render_field
-from starmart.sources import MissingTableError
+from starmart.sources import MissingTableError, Source
 from starmart.sources.files import Version, VersionedFolder
 from starmart.sources.sidecar import describe_columns, sidecar_schema
 
@@ -22,7 +22,7 @@ _CSV_OPTIONS = {
 }
 
 
-class LandingFolder:
+class LandingFolder(Source):
     """Holds the latest extract of each table: CSV part files, and the sidecar as ``_schema.json``.
 
     CSV cannot tell empty text from null, so both read back as null. All else survives.

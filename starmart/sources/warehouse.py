@@ -114,11 +114,15 @@ class Warehouse:
         names = Folder(self.spark, self._current(table).path).names()
         return [name.partition("=")[2] for name in names if "=" in name]
 
-    def unchanged_inputs(self, table: Table) -> set[Table]:
-        """The tables that ``table`` was built from and that have not been replaced since."""
-        inputs = _Layout.of(self._current(table)).built_from
-        tables = {Table(*name.split(".")): number for name, number in inputs.items()}
-        return {each for each, number in tables.items() if self._current(each).number == number}
+    def size_in_bytes(self, table: Table) -> int:
+        """The size of the table's files, which is also what Spark bases its join plans on."""
+        return Folder(self.spark, self._current(table).path).size_in_bytes()
+
+    def unchanged_inputs(self, *tables: Table) -> set[Table]:
+        """The tables that all of ``tables`` were built from and that are not replaced since."""
+        noted = [set(_Layout.of(self._current(table)).built_from.items()) for table in tables]
+        inputs = {Table(*name.split(".")): number for name, number in set.intersection(*noted)}
+        return {each for each, number in inputs.items() if self._current(each).number == number}
 
     def tables(self) -> list[Table]:
         """Every table that exists, layer by layer."""

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.numbers import money_total
 from starmart.operators.columns import union_all
-from starmart.operators.increments import in_key_range
+from starmart.operators.increments import key_range
 from starmart.plans.aggregates import merge_totals
 from starmart.plans.bronze import append_new_rows
 from starmart.session import together
@@ -62,8 +62,8 @@ def batch_share(invoices: DataFrame, lines: DataFrame, batch_id: int) -> DataFra
     new_invoices, new_lines = invoices.where(is_new), lines.where(is_new)
     their_invoices, waiting_lines = together(
         invoices.sparkSession,
-        lambda: in_key_range(invoices, new_lines, "invoiceid"),
-        lambda: in_key_range(lines.where(~is_new), new_invoices, "invoiceid"),
+        lambda: invoices.where(key_range(new_lines, "invoiceid")),
+        lambda: lines.where(~is_new & key_range(new_invoices, "invoiceid")),
     )
     pairs = union_all(
         [

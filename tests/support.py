@@ -8,6 +8,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from starmart.session import concurrently
+from starmart.sources import Source
 
 _SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -68,7 +69,7 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-class Tables:
+class Tables(Source):
     """A source made of the given DataFrames."""
 
     def __init__(self, **tables: DataFrame) -> None:

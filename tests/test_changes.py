@@ -1,7 +1,7 @@
 from datetime import datetime
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
@@ -59,8 +59,24 @@ def test_keys_are_split_once_each(frame):
     ]
 
 
+def test_only_an_extract_equal_to_the_one_before_is_uneventful(frame):
+    states = [
+        [(1, "x", None), (2, "a", "b")],
+        [(2, "a", "b"), (1, "x", None)],
+        [(1, None, "x"), (2, "a", "b")],
+        [(1, "", "x"), (2, "a", "b")],
+        [(1, "", "x"), (2, "ab", "")],
+        [(2, "", "x"), (1, "ab", "")],
+        [(1, "x", None), (2, "a", "b")],
+    ]
+    stacked = [(*row, datetime(2020, 1, day)) for day, rows in enumerate(states, 1) for row in rows]
+    times = changes.eventful_times(frame(f"{ITEM}, taken_at timestamp_ntz", *stacked), "taken_at")
+    assert [moment.day for moment in times] == [1, 3, 4, 5, 6, 7]
+
+
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(series=extract_series)
+@example(series=[{1: ("a", None)}, {1: ("a", None)}, {2: ("a", None)}, {1: ("a", None)}] * 2)
 def test_change_log_equals_diffing_one_by_one_and_replays_to_the_last_extract(spark, series):
     times = [datetime(2020, 1, day + 1) for day in range(len(series))]
     expected, before, snapshot_id = [], {}, 0
@@ -74,7 +90,8 @@ def test_change_log_equals_diffing_one_by_one_and_replays_to_the_last_extract(sp
 
     stacked = [(k, *v, t) for t, extract in zip(times, series, strict=True) for k, v in extract.items()]
     extracts = small_frame(spark, stacked, f"{ITEM}, taken_at timestamp_ntz")
-    log = changes.change_log(extracts, ["id"], "taken_at", times)
+    eventful = changes.eventful_times(extracts, "taken_at")
+    log = changes.change_log(extracts, ["id"], "taken_at", eventful)
     assert rows_of(log) == in_order(expected)
     live = changes.current_state(log, ["id"])
     assert {row.id: (row.name, row.brand) for row in live.collect()} == series[-1]

@@ -57,7 +57,7 @@ def test_number_formats_agree_with_python_on_ties_and_negative_zero(frame):
 def test_means_go_away_from_zero_on_exact_halves(frame):
     values = [(1, "1.00"), (1, "1.01"), (2, "-1.00"), (2, "-1.01"), (2, None), (3, None)]
     rows = frame("id int, value decimal(10,2)", *[(i, v and Decimal(v)) for i, v in values])
-    totals = rows.groupBy("id").agg(mean_to_cents("value"), money_sum("value"), money_total("value"))
+    totals = rows.groupBy("id").agg(mean_to_cents(F.sum("value"), F.count("value")), money_sum("value"), money_total("value"))
     assert rows_of(totals) == [
         (1, Decimal("1.01"), Decimal("2.01"), Decimal("2.01")),
         (2, Decimal("-1.01"), Decimal("-2.01"), Decimal("-2.01")),

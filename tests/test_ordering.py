@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import with_group_total
-from starmart.operators.ordering import with_running_total, with_serial_numbers
+from starmart.operators.ordering import (
+    number_checkpoint,
+    number_distinct_ids,
+    with_running_total,
+    with_serial_numbers,
+)
+from starmart.session import checkpoint
 from tests.support import rows_of
 
 
@@ -24,6 +30,24 @@ def test_serial_numbers_follow_the_order_whatever_the_layout(frame, size, partit
     assert rows_of(numbered, "serial", "id") == list(enumerate(sorted(ids), start=41))
 
 
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_a_checkpoint_gets_the_same_numbers_in_one_partition_as_in_many(spark, partitions):
+    rows = checkpoint(spark.range(100, numPartitions=partitions))
+    numbered = number_checkpoint(rows, [F.desc("id")], "serial", after=7)
+    assert rows_of(numbered) == [(number, 107 - number) for number in range(100)]
+
+
+def test_packed_numbering_equals_sorting_the_distinct_ids(frame):
+    chance = random.Random(4)
+    edges = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
+    ids = [*edges, *range(1000, 1500), *chance.sample(range(-(10**15), 10**15), 300)]
+    pairs = [(chance.randrange(3), each) for each in ids * 3] + [(3, each) for each in range(128)]
+    rows = frame("batch int, id bigint", *pairs).repartition(5)
+    numbered = number_distinct_ids(rows, "batch", "id", "serial", after=10)
+    expected = [(serial, *pair) for serial, pair in enumerate(sorted(set(pairs)), start=11)]
+    assert rows_of(numbered, "serial", "batch", "id") == expected
+
+
 def test_running_total_spreads_a_value_that_most_rows_share(frame):
     chance = random.Random(2)
     values = [Decimal("5.00")] * 900 + [Decimal(chance.randrange(-999, 999)) / 100 for _ in range(99)]

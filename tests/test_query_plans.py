@@ -1,16 +1,18 @@
 """The properties of physical plans that decide whether a job holds up on large, skewed data."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.jobs import gold, staging
-from starmart.operators.increments import mark_new_rows
+from starmart.operators.increments import one_per_key
 from starmart.operators.joins import join_to_one
+from starmart.plans.bronze import extract_increment
 from starmart.reports import customers, sales
 from starmart.reports.filters import Filters
-from starmart.sources.warehouse import Table
+from starmart.sources.archive import ExtractArchive
 from tests.support import final_plan
 
 
@@ -64,8 +66,13 @@ def test_a_report_reads_only_the_tables_rows_and_columns_that_it_needs(spark, sa
     assert not re.search("lookups|stateprovinces|description|customername|quantity", plan)
 
 
-def test_a_load_scans_only_the_stored_keys_in_the_range_of_its_batch(spark, warehouse):
-    table = Table("bronze", "lines")
-    warehouse.replace(table, spark.range(1000))
-    plan = final_plan(mark_new_rows(spark.range(990, 1010), warehouse.read(table), "id"))
-    assert "GreaterThanOrEqual(id,990), LessThanOrEqual(id,1009)" in plan
+def test_an_increment_scans_only_the_lines_in_the_id_range_of_its_invoices(spark, sound_archive):
+    increment = extract_increment(ExtractArchive(spark, sound_archive), date(2024, 1, 31))
+    plan = final_plan(increment.lines)
+    assert re.search(r"GreaterThanOrEqual\(invoiceid,2\), LessThanOrEqual\(invoiceid,2\)", plan)
+    assert "GreaterThan(invoicedate,2024-01-31)" in plan
+
+
+def test_copies_are_dropped_before_the_shuffle(spark):
+    copies = spark.range(1000, numPartitions=4).selectExpr("id % 2 AS key", "string(id) AS text")
+    assert re.search(r"WindowGroupLimit .* 1, Partial", final_plan(one_per_key(copies, "key")))

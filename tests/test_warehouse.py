@@ -20,7 +20,6 @@ def test_a_missing_table_is_an_error_and_not_an_empty_table(warehouse):
 def test_the_first_schema_stays_and_later_rows_are_fitted_to_it(frame, warehouse):
     first, later = frame("id bigint, name string", (1, "a")), frame("added int, ID int", (9, 2))
     for rows in (first, later):
-        warehouse.create(ITEMS, rows.schema)
         warehouse.append(ITEMS, rows)
     stored = Warehouse(warehouse.spark, warehouse.root).read(ITEMS)
     assert (stored.dtypes, rows_of(stored)) == (first.dtypes, [(1, "a"), (2, None)])
