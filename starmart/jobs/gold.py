@@ -11,17 +11,11 @@ from starmart.jobs.common import open_target
 from starmart.operators.dimensions import merge_activity, with_business_id
 from starmart.operators.ordering import number_distinct_ids
 from starmart.plans import model
-from starmart.plans.gold import load_calendar, load_dimensions, load_fact, load_sales_by_invoice
+from starmart.plans.gold import load_calendar, load_dimensions, load_fact_from_source
 from starmart.plans.model import Dimension, Fact, Role
 from starmart.plans.refresh import restore_dimensions
 from starmart.plans.silver import inputs_of, stage
-from starmart.plans.staging import (
-    INVOICE_MEASURES,
-    LINE_MEASURES,
-    invoice_headers,
-    line_items,
-    with_delivery_city,
-)
+from starmart.plans.staging import INVOICE_MEASURES, LINE_MEASURES
 from starmart.plans.state import ArchiveState
 from starmart.sources.archive import ARRIVED_AT, ExtractArchive
 from starmart.sources.warehouse import Warehouse
@@ -74,17 +68,14 @@ def _merge_run_by_run(
 
 def gold_fact_sales_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load the sales fact and return it, with the business id behind each surrogate key."""
-    warehouse = open_target(spark, target)
-    state = _store_dimensions_of(model.SALES_FACT, ExtractArchive(spark, folder), warehouse)
-    invoices = with_delivery_city(invoice_headers(state.read("invoices")), state.read("customers"))
-    load_sales_by_invoice(warehouse, line_items(state.read("invoicelines")), invoices)
     ids = {
         model.SOLD_BY: "personid",
         model.SOLD_TO: "customerid",
         model.ITEM_SOLD: "stockitemid",
         model.DELIVERED_TO: "locationid",
     }
-    rows, keys = _read_with_ids(warehouse, model.SALES_FACT, ids), [role.key for role in ids]
+    rows = _load_and_resolve(spark, folder, target, model.SALES_FACT, ids)
+    keys = [role.key for role in ids]
     return rows.select("saleskey", "invoiceid", "datekey", *keys, *ids.values(), *LINE_MEASURES)
 
 
@@ -92,9 +83,6 @@ def gold_fact_invoices_load(
     spark: SparkSession, folder: str, target: str | None = None
 ) -> DataFrame:
     """Load the invoice fact and return it, with business ids in place of its surrogate keys."""
-    warehouse, fact = open_target(spark, target), model.INVOICE_FACT
-    state = _store_dimensions_of(fact, ExtractArchive(spark, folder), warehouse)
-    load_fact(warehouse, fact, stage(state, fact.staging))
     ids = {
         model.SOLD_BY: "personid",
         model.BOOKED_BY: "accountspersonid",
@@ -102,19 +90,20 @@ def gold_fact_invoices_load(
         model.DELIVERED_TO: "locationid",
         model.DELIVERED_BY: "deliverymethodid",
     }
-    rows = _read_with_ids(warehouse, fact, ids)
+    rows = _load_and_resolve(spark, folder, target, model.INVOICE_FACT, ids)
     return rows.select("invoiceid", "datekey", *ids.values(), *INVOICE_MEASURES)
 
 
-def _store_dimensions_of(fact: Fact, archive: ExtractArchive, warehouse: Warehouse) -> ArchiveState:
-    """Store the dimensions that a fact points at, and return the state to stage the fact from."""
+def _load_and_resolve(
+    spark: SparkSession, folder: str, target: str | None, fact: Fact, ids: Mapping[Role, str]
+) -> DataFrame:
+    """Store a fact's dimensions and the fact, then read the business ``ids`` back by its keys."""
+    warehouse = open_target(spark, target)
     dimensions = {role.dimension for role in fact.roles}
-    archive.prefetch(*inputs_of(fact.staging, *[dimension.staging for dimension in dimensions]))
+    inputs = inputs_of(fact.staging, *[dimension.staging for dimension in dimensions])
+    archive = ExtractArchive(spark, folder).prefetch(*inputs)
     restore_dimensions(archive, warehouse, dimensions)
-    return ArchiveState(archive)
-
-
-def _read_with_ids(warehouse: Warehouse, fact: Fact, ids: Mapping[Role, str]) -> DataFrame:
+    load_fact_from_source(warehouse, ArchiveState(archive), fact)
     rows = warehouse.read(fact.table)
     for role, name in ids.items():
         dimension = warehouse.read(role.dimension.table)

@@ -13,10 +13,9 @@ from starmart.operators.increments import FIRST_BATCH, LAST_BATCH
 from starmart.operators.joins import join_to_one
 from starmart.plans import aggregates, model
 from starmart.plans.bronze import load_increment, load_snapshots
-from starmart.plans.gold import load_gold
+from starmart.plans.gold import load_gold_from_source
 from starmart.plans.inspection import catalog_inventory
 from starmart.plans.refresh import ARCHIVED_LEDGER, refresh, set_up
-from starmart.plans.silver import rebuild_silver
 from starmart.plans.state import ArchiveState
 from starmart.reports.dashboard import refresh_pages
 from starmart.reports.filters import NO_FILTERS, Filters
@@ -115,8 +114,7 @@ def dashboard_pages_refresh(
     """Load gold from the newest source rows, then save and list all the dashboard's data sets."""
     warehouse = open_target(spark, target)
     state = ArchiveState(ExtractArchive(spark, folder).prefetch(*model.SOURCE_TABLES))
-    rebuild_silver(warehouse, state, run_at)
-    load_gold(warehouse, run_at)
+    load_gold_from_source(warehouse, state, run_at)
     return refresh_pages(warehouse, filters)
 
 

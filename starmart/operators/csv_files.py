@@ -27,6 +27,9 @@ from starmart.sources.sidecar import SPARK_TYPES, is_readable, sidecar_entries,
 
 RECORDS_PER_CHUNK = 1000
 
+# The SQL types whose values are checked; any text fits all others.
+CHECKED_TYPES = ("bigint", "integer", "date", "numeric")
+
 
 def audit_files(files: DataFrame, date_column: str) -> DataFrame:
     """Judge each file by its sidecar: whether it is ``complete`` and whether it is ``sound``.
@@ -38,7 +41,7 @@ def audit_files(files: DataFrame, date_column: str) -> DataFrame:
     complete = F.col("csv_text").isNotNull() & F.col("schema_json").isNotNull()
     details = [*_details(files), "complete"]
     records = _checked_records(files.withColumn("complete", complete))
-    unfit = F.array_contains(F.zip_with("fields", "sidecar", _breaks_sidecar_entry), True)
+    unfit = F.array_contains(F.zip_with("fields", "rules", _breaks_rule), True)
     faulty = F.col("misshapen") | F.coalesce(unfit, F.lit(False))
     verdicts = records.select(
         *details,
@@ -53,12 +56,19 @@ def audit_files(files: DataFrame, date_column: str) -> DataFrame:
     )
 
 
-def _breaks_sidecar_entry(field: Column, entry: Column) -> Column:
-    data_type = F.lower(entry["data_type"])
-    verdict = F.when(field == "", entry["is_nullable"] == "NO")
-    for name in ("integer", "bigint", "date"):
-        verdict = verdict.when(data_type == name, parse_field(field, SPARK_TYPES[name]).isNull())
-    return verdict.when(data_type == "numeric", ~is_number(field)).otherwise(False)
+def _rule(entry: Column) -> Column:
+    """A sidecar entry cut down to what every record is checked against."""
+    checked_type = F.array_position(F.lit(list(CHECKED_TYPES)), F.lower(entry["data_type"]))
+    return F.struct(checked_type.alias("type"), (entry["is_nullable"] == "NO").alias("required"))
+
+
+def _breaks_rule(field: Column, rule: Column) -> Column:
+    verdict = F.when(field == "", rule["required"])
+    for number, name in enumerate(CHECKED_TYPES, start=1):
+        is_unparsed = parse_field(field, SPARK_TYPES[name]).isNull()
+        unfit = ~is_number(field) if name == "numeric" else is_unparsed
+        verdict = verdict.when(rule["type"] == number, unfit)
+    return verdict.otherwise(False)
 
 
 def sound_records(files: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
@@ -144,14 +154,17 @@ def _details(files: DataFrame) -> list[str]:
 
 
 def _checked_records(files: DataFrame) -> DataFrame:
-    """``_records`` with the parsed ``sidecar``, and ``misshapen`` where the structure is wrong."""
+    """``_records`` with the sidecar's ``rules``, and ``misshapen`` if the structure is wrong."""
     sidecar = F.when(F.col("csv_text").isNotNull(), F.col("schema_json"))
     parsed = _evaluated_once(files, sidecar=sidecar_entries(sidecar))
     header = F.col("header")
     described = is_readable(F.col("sidecar")) & (
         header.isNull() | (header == F.col("sidecar.column_name"))
     )
-    records = _records(_chunks(parsed.drop("schema_json")).withColumn("described", described))
+    chunks = _chunks(parsed.drop("schema_json")).withColumns(
+        {"described": described, "rules": F.transform("sidecar", _rule)}
+    )
+    records = _records(chunks.drop("sidecar"))
     shaped = is_well_formed(F.col("record")) & (F.array_size("fields") == F.array_size(header))
     return records.withColumn("misshapen", ~(F.col("described") & F.coalesce(shaped, F.lit(True))))
 

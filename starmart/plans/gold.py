@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from starmart.operators.joins import join_to_one
 from starmart.plans.model import (
     CALENDAR,
     DIMENSIONS,
+    FACTS,
     INVOICE_FACT,
     ITEM_SOLD,
     SALES_FACT,
@@ -31,6 +33,8 @@ from starmart.plans.model import (
     Fact,
     Role,
 )
+from starmart.plans.silver import stage
+from starmart.plans.staging import invoice_headers, line_items, with_delivery_city
 from starmart.session import (
     checkpoint_and_measure,
     concurrently,
@@ -38,6 +42,7 @@ from starmart.session import (
     observed,
     together,
 )
+from starmart.sources import Source
 from starmart.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -67,6 +72,19 @@ def load_gold(warehouse: Warehouse, run_at: datetime) -> None:
     load_facts(warehouse)
 
 
+def load_gold_from_source(warehouse: Warehouse, state: Source, run_at: datetime) -> None:
+    """Load all of gold from the live source tables, staging their rows on the way.
+
+    This is for a mart that needs no audit trail: neither bronze nor silver is written.
+    """
+    together(
+        warehouse.spark,
+        lambda: load_calendar(warehouse, state.read("invoices")),
+        lambda: load_dimensions(warehouse, partial(stage, state), run_at),
+    )
+    concurrently(warehouse.spark, partial(load_fact_from_source, warehouse, state), FACTS)
+
+
 def load_calendar(warehouse: Warehouse, invoices: DataFrame) -> None:
     """Replace the calendar with the whole years that have invoices."""
     warehouse.replace(CALENDAR, calendar(invoices, "invoicedate"))
@@ -137,6 +155,14 @@ def load_facts(warehouse: Warehouse) -> None:
     together(spark, load_sales, lambda: load_fact(warehouse, INVOICE_FACT, invoices))
 
 
+def load_fact_from_source(warehouse: Warehouse, state: Source, fact: Fact) -> dict[str, int]:
+    """Stage and load a fact in one go. Lines meet their invoices anyway, so those bring keys."""
+    if fact != SALES_FACT:
+        return load_fact(warehouse, fact, stage(state, fact.staging))
+    invoices = with_delivery_city(invoice_headers(state.read("invoices")), state.read("customers"))
+    return load_sales_by_invoice(warehouse, line_items(state.read("invoicelines")), invoices)
+
+
 def load_fact(warehouse: Warehouse, fact: Fact, staged: DataFrame) -> dict[str, int]:
     """Replace a fact with its ``staged`` rows under surrogate keys.
 

@@ -1,14 +1,14 @@
 """Whole-warehouse operations: set up, refresh from a source, and restore from an archive."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from starmart.operators.changes import change_log
+from starmart.operators.changes import SNAPSHOT_ID, change_log
 from starmart.operators.columns import SOURCE
-from starmart.plans.bronze import Increment, load_bronze, store_increment
+from starmart.plans.bronze import Increment, last_snapshot_id, load_bronze, store_increment
 from starmart.plans.checks import QualityReport, run_gate
 from starmart.plans.gold import load_calendar, load_facts, load_gold, merge_dimension
 from starmart.plans.ledger import ERROR, LoadEntry
@@ -25,7 +25,7 @@ from starmart.plans.model import (
     Dimension,
 )
 from starmart.plans.silver import rebuild_silver, stage_every_run
-from starmart.plans.state import ArchiveState, BronzeState
+from starmart.plans.state import ArchiveState, BronzeState, LiveState
 from starmart.session import concurrently, together
 from starmart.sources import Source
 from starmart.sources.archive import EXTRACTED_AT, RUN_AT, ExtractArchive
@@ -76,11 +76,12 @@ def restore(archive: ExtractArchive, warehouse: Warehouse, run_at: datetime) ->
     if warehouse.tables():
         raise ValueError(f"Only an empty warehouse can be restored, and {warehouse.root} is not")
     archive.prefetch(*SOURCE_TABLES)
-    together(
-        warehouse.spark,
-        lambda: restore_bronze(archive, warehouse, run_at),
-        lambda: restore_mart(archive, warehouse, run_at),
-    )
+
+    def bronze_state() -> LiveState:
+        restore_bronze(archive, warehouse, run_at)
+        return BronzeState(warehouse)
+
+    _restore_mart(archive, warehouse, run_at, bronze_state)
 
 
 def restore_bronze(archive: ExtractArchive, warehouse: Warehouse, run_at: datetime) -> None:
@@ -99,21 +100,30 @@ def restore_bronze(archive: ExtractArchive, warehouse: Warehouse, run_at: dateti
 def restore_change_logs(
     archive: ExtractArchive, warehouse: Warehouse, names: Iterable[str] = SNAPSHOT_TABLES
 ) -> None:
-    """Store the change logs of snapshot tables, each from one pass over all its extracts."""
+    """Append the loads that the change logs lack, from one shuffle of each table's extracts."""
 
     def restore_log(name: str) -> None:
         table, times = SNAPSHOT_TABLES[name], archive.change_times(name)
         changes = change_log(archive.stored(name), table.key, EXTRACTED_AT, times)
-        warehouse.replace(table.bronze, changes.withColumn(SOURCE, F.lit(SOURCE_NAME)))
+        logged = last_snapshot_id(warehouse, table) if warehouse.exists(table.bronze) else 0
+        missing = changes.where(F.col(SNAPSHOT_ID) > logged)
+        warehouse.append(table.bronze, missing.withColumn(SOURCE, F.lit(SOURCE_NAME)))
 
     concurrently(warehouse.spark, restore_log, names)
 
 
 def restore_mart(archive: ExtractArchive, warehouse: Warehouse, run_at: datetime) -> None:
     """Store silver and gold: dimensions with their full history, all else from the newest rows."""
+    _restore_mart(archive, warehouse, run_at, lambda: ArchiveState(archive))
+
+
+def _restore_mart(
+    archive: ExtractArchive, warehouse: Warehouse, run_at: datetime, state: Callable[[], LiveState]
+) -> None:
+    """The dimensions need only the archive, so they are merged while ``state`` is being staged."""
 
     def staging_and_calendar() -> None:
-        rebuild_silver(warehouse, ArchiveState(archive), run_at)
+        rebuild_silver(warehouse, state(), run_at)
         load_calendar(warehouse, warehouse.read(STG_INVOICES))
 
     together(warehouse.spark, staging_and_calendar, lambda: restore_dimensions(archive, warehouse))

@@ -10,6 +10,7 @@ from starmart.operators.columns import labelled, side_by_side, union_all
 from starmart.reports import customers, finance, operations, sales
 from starmart.reports.filters import NO_FILTERS, Filters
 from starmart.reports.star import Location, open_star
+from starmart.reports.star.summaries import SummaryStar, has_fresh_summaries, rebuild_summaries
 from starmart.session import concurrently
 from starmart.sources.json_reports import save_report
 from starmart.sources.warehouse import Warehouse
@@ -95,11 +96,13 @@ PAGES: dict[str, dict[str, Report]] = {
 def refresh_pages(warehouse: Warehouse, filters: Filters = NO_FILTERS) -> DataFrame:
     """Save every page's data sets from stored gold, under one set of filters.
 
-    A data set that several pages share is computed once. Each becomes the report
+    The sales summaries are rebuilt first unless they are fresh, so the line fact is summed twice
+    for each load, however many pages and sets of filters follow. Each data set becomes the report
     ``dashboard/<name>``, and the result lists their rows by ``page`` and ``dataset`` as JSON.
     """
-    spark = warehouse.spark
-    star = open_star(spark, warehouse.root)
+    if not has_fresh_summaries(warehouse):
+        rebuild_summaries(warehouse)
+    spark, star = warehouse.spark, SummaryStar(warehouse)
     reports = {name: report for page in PAGES.values() for name, report in page.items()}
 
     def save(name: str) -> tuple[str, DataFrame]:

@@ -38,8 +38,9 @@ class GoldStar(Star):
 
     def filter_values(self) -> dict[str, DataFrame]:
         warehouse = self._warehouse
+        days = warehouse.read(SALES_FACT.table).select("datekey").distinct()
         return {
-            "year": _with_date_parts(warehouse.read(SALES_FACT.table)).select("year"),
+            "year": _with_date_parts(days).select("year"),
             "category": _members(warehouse, model.SOLD_TO).select("category"),
             "territory": _members(warehouse, model.DELIVERED_TO).select("salesterritory"),
             "delivery_method": _members(warehouse, model.DELIVERED_BY).select("delivery_method"),

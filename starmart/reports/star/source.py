@@ -56,14 +56,14 @@ class SourceStar(Star):
         return parts.with_customer(parts.measured_invoices()).select(*columns)
 
     def filter_values(self) -> dict[str, DataFrame]:
-        tables = self._parts(["category", "salesterritory", "invoiceamount"], NO_FILTERS).tables
+        parts = self._parts(["category", "salesterritory", "invoiceamount"], NO_FILTERS)
+        tables = parts.tables
         with_lines = tables["invoicelines"].select("invoiceid").distinct()
-        years = tables["invoices"].select("invoiceid", F.year("invoicedate").alias("year"))
         customers = staging.stage_customers(tables["customers"], tables["lookups"])
         locations = staging.stage_locations(tables["cities"], tables["stateprovinces"], None)
         methods = staging.stage_list(tables["lookups"], "deliverymethods")
         return {
-            "year": join_to_one(years, with_lines, "invoiceid", "left_semi").select("year"),
+            "year": parts.dated_invoices().join(with_lines, "invoiceid").select("year"),
             "category": customers.select("category"),
             "territory": locations.select("salesterritory"),
             "delivery_method": methods.select("deliverymethodname"),

@@ -4,7 +4,8 @@ Every summary keeps the three columns that filters restrict, so it serves any ch
 Summaries are optional. They are passed over as soon as a table behind them has been reloaded.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,26 +19,34 @@ from starmart.session import concurrently
 from starmart.sources.warehouse import GOLD, Table, Warehouse
 
 _FILTERED = ("year", "category", "salesterritory")
+_CUSTOMER = ("customerkey", "customer")
+_SALESPERSON = ("salesperson", "issalesperson")
 
-# The summaries and their grouping columns, smallest first. The first does not grow with the sales.
-SUMMARIES = {
-    Table(GOLD, "sales_by_month"): (*_FILTERED, "month", "country"),
-    Table(GOLD, "sales_by_salesperson"): (*_FILTERED, "salesperson", "issalesperson"),
-    Table(GOLD, "sales_by_customer"): (*_FILTERED, "customerkey", "customer"),
+# The grouping columns of the two summaries that each take one pass over the line fact.
+_FROM_THE_FACT = {
     Table(GOLD, "sales_by_product"): (*_FILTERED, "productkey", "product", "brand"),
+    Table(GOLD, "sales_by_account"): (*_FILTERED, "month", "country", *_CUSTOMER, *_SALESPERSON),
+}
+# Those of the smaller ones that are summed from the second. The first does not grow with sales.
+_ROLLED_UP = {
+    Table(GOLD, "sales_by_month"): (*_FILTERED, "month", "country"),
+    Table(GOLD, "sales_by_salesperson"): (*_FILTERED, *_SALESPERSON),
+    Table(GOLD, "sales_by_customer"): (*_FILTERED, *_CUSTOMER),
 }
+SUMMARIES = {**_ROLLED_UP, **_FROM_THE_FACT}
 
 _INPUTS = {SALES_FACT.table, *[role.dimension.table for role in SALES_FACT.roles]}
 
 
 def rebuild_summaries(warehouse: Warehouse) -> None:
     """Replace all summaries with the totals of the gold tables as they are now."""
-    star = GoldStar(warehouse)
 
-    def rebuild(table: Table) -> None:
+    def store(star: GoldStar, table: Table) -> None:
         warehouse.replace(table, star.sales_totals(SUMMARIES[table]), built_from=_INPUTS)
 
-    concurrently(warehouse.spark, rebuild, SUMMARIES)
+    spark = warehouse.spark
+    concurrently(spark, partial(store, GoldStar(warehouse)), _FROM_THE_FACT)
+    concurrently(spark, partial(store, SummaryStar(warehouse, _FROM_THE_FACT)), _ROLLED_UP)
 
 
 def has_fresh_summaries(warehouse: Warehouse) -> bool:
@@ -47,7 +56,11 @@ def has_fresh_summaries(warehouse: Warehouse) -> bool:
 
 
 class SummaryStar(GoldStar):
-    """Takes sales totals from the smallest summary that has their columns, or else from the fact."""
+    """Takes sales totals from the first summary that has their columns, or else from the fact."""
+
+    def __init__(self, warehouse: Warehouse, summaries: Iterable[Table] = SUMMARIES) -> None:
+        super().__init__(warehouse)
+        self._summaries = list(summaries)
 
     def sales_headline(self, filters: Filters = NO_FILTERS) -> DataFrame:
         sums = sums_of(money=["revenue", "profit"], counts=["quantity", "lines"])
@@ -59,7 +72,7 @@ class SummaryStar(GoldStar):
         )
 
     def _partial_sales_totals(self, by: Sequence[str], filters: Filters) -> DataFrame:
-        suitable = [table for table, columns in SUMMARIES.items() if set(by) <= set(columns)]
+        suitable = [table for table in self._summaries if set(by) <= set(SUMMARIES[table])]
         if not suitable:
             return super()._partial_sales_totals(by, filters)
         totals = self._warehouse.read(suitable[0])

@@ -58,21 +58,25 @@ def sidecar_schema(sidecar: str) -> T.StructType:
 def sidecar_entries(sidecar: Column) -> Column:
     """The entries of a sidecar held in a column, as an array of structs; see ``is_readable``."""
     entries = "array<struct<column_name: string, data_type: string, is_nullable: string>>"
-    # The parser ignores trailing text, and the cast would turn a number into a name.
+
+    def entries_in(document: Column) -> Column:
+        # The cast would turn a number into a name.
+        only_text = ~F.schema_of_variant(document).rlike(r"\b(?:column_name|data_type): (?!STRING)")
+        return F.when(only_text, F.try_variant_get(document, "$", entries))
+
+    # The parser ignores trailing text. As an array's one element, the text is parsed just once.
     parsed = F.when(sidecar.rlike(r"\]\s*+\z"), F.try_parse_json(sidecar))
-    only_text = ~F.schema_of_variant(parsed).rlike(r"\b(?:column_name|data_type): (?!STRING)")
-    return F.when(only_text, F.try_variant_get(parsed, "$", entries))
+    return F.get(F.transform(F.array(parsed), entries_in), 0)
 
 
 def is_readable(entries: Column) -> Column:
     """Whether parsed ``sidecar_entries`` exist and each names a column, type and nullability."""
-    complete = F.forall(
-        entries,
-        lambda entry: entry["column_name"].isNotNull()
-        & entry["data_type"].isNotNull()
-        & entry["is_nullable"].isin("YES", "NO"),
-    )
-    return F.coalesce(complete, F.lit(False))
+
+    def is_complete(entry: Column) -> Column:
+        is_named = entry["column_name"].isNotNull() & entry["data_type"].isNotNull()
+        return is_named & entry["is_nullable"].isin("YES", "NO")
+
+    return F.coalesce(F.forall(entries, is_complete), F.lit(False))
 
 
 def spark_type_name(data_type: Column) -> Column:
