@@ -20,7 +20,7 @@ from starmart.sources.archive import ARRIVED_AT, ExtractArchive
 def star_totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Split each month's invoiced total into the sales star's revenue and what that star drops.
 
-    It drops the invoices of an unknown salesperson, and of the rest the lines of an unknown product.
+    It drops the invoices of unknown salespeople, and of the rest the lines of unknown products.
     """
     archive = ExtractArchive(spark, folder)
     archive.prefetch("invoices", "invoicelines", "customers", "cities", "stockitems", "people")
@@ -37,7 +37,8 @@ def star_totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
             money_total(F.when(F.col("has_product"), price)).alias("stocked"),
         )
     )
-    star = SourceStar(spark, archive).invoices(["invoiceid", "year", "month", "salespersonpersonid"])
+    columns = ["invoiceid", "year", "month", "salespersonpersonid"]
+    star = SourceStar(spark, archive).invoices(columns)
     invoices = join_to_one(star, people, "salespersonpersonid").join(amounts, "invoiceid", "left")
     amount, stocked, sold = F.col("amount"), F.col("stocked"), F.col("has_salesperson").isNotNull()
     return invoices.groupBy("year", "month").agg(

@@ -36,9 +36,13 @@ def customer_change_log(spark: SparkSession, folder: str, target: str | None = N
 
 def current_state(spark: SparkSession, folder: str, table: str = TRANSACTIONS) -> DataFrame:
     """A table's live rows rebuilt from its change log, each with the change that last set it."""
-    archive, key = ExtractArchive(spark, folder), SNAPSHOT_TABLES[table].key
-    log = changes.change_log(archive.stored(table), key, EXTRACTED_AT, archive.change_times(table))
-    return changes.current_state(log, key).drop(LOADED_AT)
+    live = changes.current_state(_change_log(spark, folder, table), SNAPSHOT_TABLES[table].key)
+    return live.drop(LOADED_AT)
+
+
+def column_change_counts(spark: SparkSession, folder: str, table: str = "customers") -> DataFrame:
+    """How many rows each load edited in each column, which shows what is worth a history."""
+    return changes.edits_per_column(_change_log(spark, folder, table), SNAPSHOT_TABLES[table].key)
 
 
 def latest_change_batch(spark: SparkSession, folder: str, table: str = "stockitems") -> DataFrame:
@@ -57,3 +61,8 @@ def row_hash(spark: SparkSession, folder: str) -> DataFrame:
     fingerprint = text.row_hash(*map(text.clean_text, PRODUCT.spec.attributes))
     items = ExtractArchive(spark, folder).stored("stockitems")
     return items.select("stockitemid", EXTRACTED_AT, fingerprint.alias("row_hash"))
+
+
+def _change_log(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    archive, key = ExtractArchive(spark, folder), SNAPSHOT_TABLES[table].key
+    return changes.change_log(archive.stored(table), key, EXTRACTED_AT, archive.change_times(table))

@@ -9,11 +9,18 @@ from pyspark.sql import functions as F
 from starmart.jobs.common import DEFAULT_RUN_AT, open_target
 from starmart.operators.columns import labelled, union_all
 from starmart.operators.constraints import TableRules, count_violations
-from starmart.operators.quality import FAIL, PASS, dangling_counts, null_shares, reconcile_counts
-from starmart.plans import checks, inspection, ledger, model, staging
+from starmart.operators.quality import (
+    FAIL,
+    PASS,
+    dangling_counts,
+    dangling_values,
+    null_shares,
+    reconcile_counts,
+)
+from starmart.plans import checks, inspection, ledger, measurements, model, staging
 from starmart.plans.inspection import MAX_NAME_LENGTH
-from starmart.plans.refresh import ARCHIVED_LEDGER, restore, restore_mart
-from starmart.plans.silver import stage
+from starmart.plans.refresh import ARCHIVED_LEDGER, restore, restore_dimensions, restore_mart
+from starmart.plans.silver import inputs_of, stage
 from starmart.plans.state import ArchiveState
 from starmart.session import concurrently
 from starmart.sources.archive import ExtractArchive
@@ -122,13 +129,38 @@ def check_unmapped_keys(spark: SparkSession, folder: str) -> DataFrame:
 
     A dimension keeps every member it has seen, so exactly these rows would get a null key.
     """
+    counts = _against_members(spark, folder, dangling_counts)
+    named = counts.toDF("fact", "business_key", "unmapped")
+    return named.withColumn("failed", F.col("unmapped") > 0)
+
+
+def unmapped_id_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Every id behind ``check_unmapped_keys`` with its number of rows: what the source must fix."""
+    values = _against_members(spark, folder, dangling_values)
+    return values.toDF("fact", "business_key", "id", "row_count")
+
+
+def _against_members(
+    spark: SparkSession, folder: str, compare: Callable[..., DataFrame]
+) -> DataFrame:
     archive = ExtractArchive(spark, folder).prefetch(*ID_COLUMNS)
-    counts = []
-    for fact in model.FACTS:
+
+    def compared(fact: model.Fact) -> DataFrame:
         members = {role.staged_id: _every_id(archive, role.dimension) for role in fact.roles}
-        unmapped = dangling_counts(stage(ArchiveState(archive), fact.staging), members)
-        counts.append(labelled(unmapped.toDF("business_key", "unmapped"), fact=fact.table.name))
-    return union_all(counts).withColumn("failed", F.col("unmapped") > 0)
+        staged = stage(ArchiveState(archive), fact.staging)
+        return labelled(compare(staged, members), fact=fact.table.name)
+
+    return union_all(concurrently(spark, compared, model.FACTS))
+
+
+def check_dimension_history(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
+    """Merge all archived runs into the dimensions, and count the faults in each stored history."""
+    warehouse = open_target(spark, target)
+    inputs = inputs_of(*[dimension.staging for dimension in model.DIMENSIONS])
+    restore_dimensions(ExtractArchive(spark, folder).prefetch(*inputs), warehouse)
+    return measurements.history_report(warehouse)
 
 
 def check_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,7 +49,9 @@ def dim_location_history(spark: SparkSession, folder: str, target: str | None =
     return _history(spark, folder, target, model.LOCATION)
 
 
-def _history(spark: SparkSession, folder: str, target: str | None, dimension: Dimension) -> DataFrame:
+def _history(
+    spark: SparkSession, folder: str, target: str | None, dimension: Dimension
+) -> DataFrame:
     warehouse = open_target(spark, target)
     _merge_run_by_run(ExtractArchive(spark, folder), warehouse, [dimension])
     return warehouse.read(dimension.table).select(*dimension.spec.history_columns)

@@ -44,7 +44,7 @@ def payments_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def billing_group_receivables(spark: SparkSession, folder: str) -> DataFrame:
-    """Each customer's balance, the account at the top of its bill-to chain and that group's total."""
+    """Each customer's balance, the head of its bill-to chain and the total under that head."""
     archive = ExtractArchive(spark, folder).prefetch("customers", "customertransactions")
     heads = chain_heads(archive.read("customers"), "customerid", "billtocustomerid")
     balances = (
@@ -118,7 +118,8 @@ def payment_delay_model(
     The mean absolute errors of the model and of its baseline, on the predicted invoices that have
     been settled, are logged and saved as the report ``payment_delay_model``.
     """
-    archive = ExtractArchive(spark, folder).prefetch("invoices", "customertransactions", "customers")
+    archive = ExtractArchive(spark, folder)
+    archive.prefetch("invoices", "customertransactions", "customers")
     state = ArchiveState(archive)
     paid = state.read("invoices").join(
         settlements(state.read("customertransactions")), "invoiceid", "left"

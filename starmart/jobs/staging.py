@@ -84,6 +84,11 @@ def stg_fact_invoices(spark: SparkSession, folder: str) -> DataFrame:
     return _staged(spark, folder, model.STG_INVOICES)
 
 
+def invoice_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The summed price of the lines of every invoice id, also where that invoice never came."""
+    return staging.invoice_amounts(ArchiveState(ExtractArchive(spark, folder)).read("invoicelines"))
+
+
 def transaction_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The newest customer transactions rolled up to one settlement row per invoice."""
     return staging.settlements(ExtractArchive(spark, folder).read("customertransactions"))

@@ -127,6 +127,19 @@ def latest_batch(log: DataFrame) -> DataFrame:
     return without_audit_columns(log.where(newest & (F.col(CHANGE_OP) != DELETE)))
 
 
+def edits_per_column(log: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per load of a change log and ``column_name``, the updates that ``edited`` that column."""
+    columns = [name for name in without_audit_columns(log).columns if name not in key]
+    history = Window.partitionBy(*key).orderBy(SNAPSHOT_ID)
+    is_update = F.col(CHANGE_OP) == UPDATE
+    edits = log.withColumns(
+        {name: is_update & ~F.col(name).eqNullSafe(F.lag(name).over(history)) for name in columns}
+    )
+    load = [SNAPSHOT_ID, LOADED_AT]
+    counts = edits.groupBy(*load).agg(*[F.count_if(name).alias(name) for name in columns])
+    return counts.unpivot(load, columns, "column_name", "edited")
+
+
 def split_keys(new: DataFrame, old: DataFrame, key: Sequence[str]) -> DataFrame:
     """Every key of either side once, with its ``membership``: added, common or removed."""
     sides = new.select(*key, F.lit(True).alias("_new")).union(old.select(*key, F.lit(False)))

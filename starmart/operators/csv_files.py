@@ -76,7 +76,7 @@ def sound_records(files: DataFrame, schema: StructType) -> tuple[DataFrame, Data
 
     Columns are taken by header name: others are dropped and absent ones are null. One misshapen
     record, unfit value or gap in a non-nullable column rejects its whole file, and so does a
-    missing CSV or a missing, unreadable or stale sidecar. ``record_number`` orders a file's records.
+    missing CSV or a missing, unreadable or stale sidecar. ``record_number`` keeps a file's order.
     """
     texts = _checked_records(files).select(
         *_details(files),
@@ -102,7 +102,7 @@ def _breaks_column(column: StructField) -> Column:
 
 
 def profile_files(files: DataFrame) -> DataFrame:
-    """Size up each file without a schema: ``nr_records``, ``nr_columns``, ``pk``, ``pk_uniqueness``.
+    """Each file's ``nr_records``, ``nr_columns``, ``pk`` and ``pk_uniqueness``, without a schema.
 
     The key is guessed to be the first column whose name ends in "id". Its values are compared as
     text, and an empty field is a value.

@@ -117,7 +117,7 @@ def scd2_merge(
 
 
 def merge_activity(dimensions: Mapping[str, DataFrame], runs: Sequence[datetime]) -> DataFrame:
-    """Per ``dimension`` and ``run_at``: members ``inserted`` and ``updated``, and ``open_rows`` after.
+    """Per ``dimension`` and ``run_at``: members ``inserted`` and ``updated``, and ``open_rows``.
 
     Members never close, so the open rows are the running total of the inserts.
     """
@@ -126,7 +126,9 @@ def merge_activity(dimensions: Mapping[str, DataFrame], runs: Sequence[datetime]
         for name, rows in dimensions.items()
     ]
     every_run = small_frame(
-        openings[0].sparkSession, product(dimensions, runs), "dimension string, run_at timestamp_ntz"
+        openings[0].sparkSession,
+        product(dimensions, runs),
+        "dimension string, run_at timestamp_ntz",
     )
     activity = (
         union_all([*openings, every_run])
@@ -140,6 +142,28 @@ def merge_activity(dimensions: Mapping[str, DataFrame], runs: Sequence[datetime]
     return activity.withColumn("open_rows", F.sum("inserted").over(so_far))
 
 
+def history_faults(dimension: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """One row: the number of ``versions``, and how many break each rule of a sound history.
+
+    A member's versions count up from 1, each lasts some time and differs from the one before, and
+    each ends exactly when the next begins. Only the last is open.
+    """
+    history = Window.partitionBy(spec.business_key).orderBy("date_from", "version")
+    attributes, end = F.struct(*spec.attributes), F.col("date_to")
+    next_start = F.lead("date_from").over(history)
+    faults = {
+        "misnumbered": ~F.col("version").eqNullSafe(F.row_number().over(history)),
+        "zero_length": end <= F.col("date_from"),
+        "unchanged": attributes.eqNullSafe(F.lag(attributes).over(history)),
+        "gaps": end.isNotNull() & (next_start.isNull() | (end < next_start)),
+        "overlaps": next_start.isNotNull() & (end.isNull() | (end > next_start)),
+    }
+    flagged = dimension.where(F.col(spec.business_key).isNotNull()).withColumns(faults)
+    return flagged.agg(
+        F.count("*").alias("versions"), *[F.count_if(name).alias(name) for name in faults]
+    )
+
+
 def with_current_key(
     facts: DataFrame, dimension: DataFrame, spec: DimensionSpec, business_id: str, key: str
 ) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Measurements behind the data quality checks. Each reads its table once and returns few rows."""
+"""Measurements behind the data quality checks. Each reads its table once."""
 
 import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import or_zero, percent
@@ -18,8 +18,8 @@ MAX_NULL_PERCENT = 5
 MAX_COUNT_GAP_PERCENT = 1
 
 
-def dangling_counts(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """For each ``column_name`` in ``parents``, the rows whose value is ``dangling``.
+def dangling_values(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Each ``value`` that dangles in a ``column_name`` of ``parents``, and its ``row_count``.
 
     A value dangles if it is not null and its parent, a one-column DataFrame, lacks it. Equal
     values are counted before the shuffle, so a hot key reaches the join as one row.
@@ -30,20 +30,25 @@ def dangling_counts(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFr
         parent.toDF("value").withColumn("place", F.lit(place))
         for place, parent in enumerate(parents.values())
     )
-    unknown = (
+    return (
         uses.where(F.col("value").isNotNull())
         .groupBy("place", "value")
-        .count()
+        .agg(F.count("*").alias("row_count"))
         .join(known, ["place", "value"], "left_anti")
+        .select(F.get(F.lit(columns), "place").alias("column_name"), "value", "row_count")
     )
+
+
+def dangling_counts(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """For each ``column_name`` in ``parents``, the number of rows whose value is ``dangling``."""
+
+    def rows_in(column: str) -> Column:
+        count = F.when(F.col("column_name") == column, F.col("row_count"))
+        return or_zero(F.sum(count)).alias(column)
+
     # A global aggregate gives a row even for no input, so clean columns report their zero.
-    totals = unknown.agg(
-        *[
-            or_zero(F.sum(F.when(F.col("place") == place, F.col("count")))).alias(column)
-            for place, column in enumerate(columns)
-        ]
-    )
-    return totals.unpivot([], columns, "column_name", "dangling")
+    totals = dangling_values(rows, parents).agg(*map(rows_in, parents))
+    return totals.unpivot([], list(parents), "column_name", "dangling")
 
 
 def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -130,7 +135,7 @@ def date_coverage(calendar: DataFrame, facts: Mapping[str, DataFrame]) -> DataFr
 
 
 def key_profile(rows: DataFrame, column: str) -> DataFrame:
-    """One row with the table's size and the exact nulls, distinct values and uniqueness of a key."""
+    """One row with the table's size and a key's exact nulls, distinct values and uniqueness."""
     values = rows.groupBy(F.col(column).alias("value")).count()
     counts = values.agg(
         or_zero(F.sum("count")).alias("row_count"),

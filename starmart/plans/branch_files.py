@@ -1,15 +1,15 @@
 """Taking in the CSV extracts that branch systems drop, where any file may be damaged.
 
 The files are rows of a table with ``file_id``, ``table_name``, ``source_db``, ``landed_at``,
-``schema_json`` and ``csv_text``. Branches number their invoices themselves, so their files belong
-in a warehouse of their own.
+``schema_json`` and ``csv_text``, such as ``read_dropped_files`` gives. Branches number their
+invoices themselves, so their files belong in a warehouse of their own.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from starmart.operators.columns import LOADED_AT, SOURCE
+from starmart.operators.columns import LOADED_AT, SOURCE, align_to_schema
 from starmart.operators.csv_files import audit_files, sound_records
 from starmart.plans.bronze import append_new_rows
 from starmart.plans.extract import SKIPPED
@@ -57,6 +57,7 @@ def record_file_outcomes(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Validate each invoice and line file, enter the outcomes in the ledger and return them.
 
     A file without its CSV or sidecar is skipped, which is no attempt and gets no ledger row.
+    Outcomes that the ledger already holds are not entered again.
     """
     incremental = files.where(F.col("table_name").isin(*INCREMENTAL_TABLES)).drop("source_db")
     status = F.when(~F.col("complete"), SKIPPED).when(F.col("sound"), SUCCESS).otherwise(ERROR)
@@ -72,5 +73,8 @@ def record_file_outcomes(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     )
     unstored = dict.fromkeys(("rows_inserted", "rows_updated", "rows_deleted"), F.lit(0))
     attempts = outcomes.where(F.col("status") != SKIPPED)
-    warehouse.append(LEDGER, attempts.withColumns({"strategy": F.lit(INCREMENTAL), **unstored}))
+    entries = attempts.withColumns({"strategy": F.lit(INCREMENTAL), **unstored})
+    if warehouse.exists(LEDGER):
+        entries = align_to_schema(entries, LEDGER.schema).exceptAll(warehouse.read(LEDGER))
+    warehouse.append(LEDGER, entries)
     return outcomes

@@ -166,7 +166,7 @@ def staging_orphans(sales: DataFrame, customers: DataFrame) -> DataFrame:
 def verify(warehouse: Warehouse) -> DataFrame:
     """Save what an operator looks at after a load, and return its key figures as one row.
 
-    The reports are ``recent_loads``, ``layer_counts``, ``constraints`` and that of the quality gate,
+    The reports are ``recent_loads``, ``layer_counts``, ``constraints`` and the quality gate's,
     whose verdict is in ``gate_passed``. No finding fails this job.
     """
     spark = warehouse.spark

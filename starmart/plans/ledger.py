@@ -66,7 +66,7 @@ def read_positions(warehouse: Warehouse, tables: Collection[str]) -> dict[str, P
 
 
 def invoice_position(warehouse: Warehouse) -> Position:
-    """The position of the incremental load. Lines follow their invoices and have none of their own."""
+    """The position of the incremental load. Lines follow their invoices and need none."""
     return read_positions(warehouse, [INVOICES.name])[INVOICES.name]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.columns import labelled, union_all
-from starmart.operators.dimensions import open_rows
+from starmart.operators.dimensions import history_faults, open_rows
 from starmart.operators.quality import FAIL, PASS, WARN, dangling_counts, dimension_health
 from starmart.plans import model
 from starmart.plans.ledger import ERROR
@@ -27,6 +27,16 @@ def orphan_report(warehouse: Warehouse) -> DataFrame:
     return counts.withColumn("failed", F.col("orphans") > 0)
 
 
+def history_report(warehouse: Warehouse) -> DataFrame:
+    """Per ``dimension``: its ``history_faults``, and whether it ``failed`` by having any."""
+    faults = union_all(
+        labelled(history_faults(warehouse.read(each.table), each.spec), dimension=each.table.name)
+        for each in model.DIMENSIONS
+    )
+    counts = faults.drop("dimension", "versions").columns
+    return faults.withColumn("failed", F.greatest(*counts) > 0)
+
+
 def layer_counts(warehouse: Warehouse, tables: Sequence[Table] = model.ALL_TABLES) -> DataFrame:
     """Each table's ``row_count`` and ``status``: missing fails; empty warns, except the ledger."""
 

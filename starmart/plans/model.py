@@ -206,7 +206,7 @@ CALENDAR = Table(GOLD, "dimdate", _schema(datekey=INT, date=DATE, year=INT, mont
 
 @dataclass(frozen=True)
 class Role:
-    """One way in which a fact points at a dimension: by ``key`` in gold, ``staged_id`` in silver."""
+    """One way for a fact to point at a dimension: by ``key`` in gold, ``staged_id`` in silver."""
 
     key: str
     staged_id: str

@@ -56,7 +56,7 @@ def repair_double_load(warehouse: Warehouse, source: Source, run_at: datetime) -
 def fact_path_status(warehouse: Warehouse) -> dict[str, int | date]:
     """The sizes of the six tables and of the ledger, and the watermark."""
     tables = {**FACT_PATH, "ledger_rows": LEDGER}
-    sizes = concurrently(warehouse.spark, lambda each: warehouse.read(each).count(), tables.values())
+    sizes = concurrently(warehouse.spark, lambda name: warehouse.read(tables[name]).count(), tables)
     position = ledger.invoice_position(warehouse)
     return {**dict(zip(tables, sizes, strict=True)), "watermark": position.watermark}
 

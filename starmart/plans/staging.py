@@ -106,7 +106,7 @@ def stage_invoices(
 
 
 def invoice_headers(invoices: DataFrame) -> DataFrame:
-    """The invoice columns that the mart uses. The delivery method is null if the source has none."""
+    """The invoice columns that the mart uses. The delivery method is null if there is none."""
     if "deliverymethodid" not in invoices.columns:
         invoices = invoices.withColumn("deliverymethodid", F.lit(None).cast("bigint"))
     return invoices.select(*HEADER_COLUMNS)

@@ -33,7 +33,7 @@ def customer_pareto(
 def category_brand_mix(
     spark: SparkSession, location: Location, filters: Filters = NO_FILTERS
 ) -> DataFrame:
-    """Revenue by customer category and brand, where it is positive and so can be drawn as an area."""
+    """Revenue by customer category and brand, where it is positive and so can fill an area."""
     mix = _positive_mix(spark, location, filters)
     return mix.orderBy(*largest_first("revenue", "category", "brand"))
 

@@ -1,13 +1,20 @@
 """What has been invoiced, and who still owes how much of it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import mean, mean_to_cents, or_zero, percent
+from starmart.functions.dates import date_literal
+from starmart.functions.numbers import mean, mean_to_cents, money_sum, or_zero, percent
 from starmart.operators.ordering import top_rows
 from starmart.reports.filters import NO_FILTERS, Filters
 from starmart.reports.ranking import largest_first
 from starmart.reports.star import Location, open_star
+from starmart.session import checkpoint_and_measure
+
+# The ages in days at which the bands of the aging report end. A last band takes all the rest.
+AGE_LIMITS = (30, 60, 90, 365)
 
 INVOICE_COLUMNS = (
     "invoiceid",
@@ -64,6 +71,30 @@ def outstanding_by_territory(
     return territories.orderBy(*largest_first("outstanding", "salesterritory"))
 
 
+def receivables_aging(
+    spark: SparkSession,
+    location: Location,
+    filters: Filters = NO_FILTERS,
+    as_of: date | None = None,
+) -> DataFrame:
+    """Each territory's outstanding balance by the age of the invoices in days.
+
+    Ages are taken on the day ``as_of``, by default that of the newest invoice. A band runs from
+    ``min_age`` to ``max_age``, which is null for the oldest. Later invoices count as new.
+    """
+    daily, dates = checkpoint_and_measure(
+        open_star(spark, location).invoice_totals(["salesterritory", "invoicedate"], filters),
+        newest=F.max(F.unix_date("invoicedate")),
+    )
+    today = date_literal(as_of) if as_of else F.date_from_unix_date(F.lit(dates["newest"]))
+    age, limits = F.datediff(today, "invoicedate"), F.lit(list(AGE_LIMITS))
+    min_age = or_zero(F.array_max(F.filter(limits, lambda limit: limit < age)) + 1)
+    max_age = F.array_min(F.filter(limits, lambda limit: limit >= age))
+    return daily.groupBy("salesterritory", min_age.alias("min_age"), max_age.alias("max_age")).agg(
+        F.sum("invoices").alias("invoices"), money_sum("outstanding").alias("outstanding")
+    )
+
+
 def outstanding_by_customer(
     spark: SparkSession, location: Location, filters: Filters = NO_FILTERS, n: int = 30
 ) -> DataFrame:

@@ -34,7 +34,9 @@ SALES_LINE_COLUMNS = (
 )
 
 
-def sales_lines(spark: SparkSession, location: Location, filters: Filters = NO_FILTERS) -> DataFrame:
+def sales_lines(
+    spark: SparkSession, location: Location, filters: Filters = NO_FILTERS
+) -> DataFrame:
     """Every sales line with the names of its customer, place, product and salesperson."""
     return open_star(spark, location).sales(SALES_LINE_COLUMNS, filters)
 
@@ -84,7 +86,8 @@ def top_products_per_period(
     spark: SparkSession, location: Location, filters: Filters = NO_FILTERS, n: int = 20
 ) -> DataFrame:
     """The ``n`` products with the highest revenue in every month, quarter and year."""
-    monthly = open_star(spark, location).sales_totals(["year", "month", "product", "brand"], filters)
+    star = open_star(spark, location)
+    monthly = star.sales_totals(["year", "month", "product", "brand"], filters)
     periods = [
         F.struct(F.lit(grain).alias("grain"), F.trunc(month_start(), grain).alias("period"))
         for grain in ("month", "quarter", "year")
@@ -134,7 +137,8 @@ def revenue_growth(
 
     Growth is null after a year without sales or without positive revenue; a gap is not bridged.
     """
-    totals = open_star(spark, location).sales_totals(["year", "category", "salesterritory"], filters)
+    star = open_star(spark, location)
+    totals = star.sales_totals(["year", "category", "salesterritory"], filters)
     yearly = (
         totals.withColumnRenamed("salesterritory", "territory")
         .unpivot(["year", "revenue"], ["category", "territory"], "axis", "member")
@@ -165,7 +169,11 @@ def approx_active_customers(
     The lines are sketched once, by month. Years and the total merge those HyperLogLog sketches, so
     an id that is active in several months still counts once.
     """
-    ids = {"active_customers": "customerkey", "products_sold": "productkey", "invoices": "invoiceid"}
+    ids = {
+        "active_customers": "customerkey",
+        "products_sold": "productkey",
+        "invoices": "invoiceid",
+    }
     sales = open_star(spark, location).sales(["year", "month", *ids.values()], filters)
     monthly = sales.groupBy("year", "month").agg(
         F.count("*").alias("lines"),

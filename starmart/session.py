@@ -42,6 +42,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this process, as they do in trials and tests."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -50,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_process(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="starmart-")
     if context.getCheckpointDir() is None:
@@ -76,7 +81,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Have the next action on ``rows`` also compute ``metrics``, which saves a second pass.
 
     The figures are exact, also after task retries, as long as no shuffle follows.
@@ -86,7 +91,7 @@ def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation
     return rows.observe(observation, *named), observation
 
 
-def checkpoint_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_and_measure(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
     """Checkpoint ``rows`` and compute aggregate ``metrics`` over them in the same pass."""
     rows, observation = observed(rows, **metrics)
     return checkpoint(rows), observation.get

@@ -2,30 +2,47 @@
 
 import json
 from collections.abc import Collection
+from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.csv_text import parse_field, render_field
+from starmart.session import small_frame
 from starmart.sources import MissingTableError, Source
-from starmart.sources.files import Version, VersionedFolder
+from starmart.sources.files import Folder, VersionedFolder
 from starmart.sources.sidecar import describe_columns, sidecar_schema
 
-# RFC 4180 with LF line ends, keeping every character of every value.
+# RFC 4180, keeping every character of every value.
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_LINE_END = "\n"
+
+# Where other exporters put the sidecar ``<table>.json`` of their ``<table>.csv``.
+SIDECAR_FOLDER = "_schema"
+
+
+@dataclass(frozen=True)
+class _Extract:
+    """Where a table's CSV lies, and its sidecar. Without a ``line_end``, it is detected."""
+
+    path: str
+    sidecar: str
+    line_end: str | None = None
 
 
 class LandingFolder(Source):
     """Holds the latest extract of each table: CSV part files, and the sidecar as ``_schema.json``.
 
-    CSV cannot tell empty text from null, so both read back as null. All else survives.
+    A table that has none may instead be a single ``<table>.csv`` with ``_schema/<table>.json``, as
+    other exporters leave it. CSV cannot tell empty text from null, so both read back as null. All
+    else survives.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -33,7 +50,7 @@ class LandingFolder(Source):
         self.path = path.rstrip("/")
 
     def write(self, name: str, rows: DataFrame, required: Collection[str] = ()) -> None:
-        """Replace the table's extract. Every part file has a header, also when there are no rows."""
+        """Replace the table's extract. Every part file has a header, even without rows."""
         texts = rows.select(
             *[render_field(rows[f.name], f.dataType).alias(f.name) for f in rows.schema]
         )
@@ -41,36 +58,79 @@ class LandingFolder(Source):
             # A lone null would give an empty line, which is no record; empty text is quoted.
             texts = texts.fillna("")
         sidecar = json.dumps(describe_columns(rows.schema, required), indent=2)
-        self._versions(name).publish(sidecar, texts.write.options(**_CSV_OPTIONS).csv)
+        writer = texts.write.options(**_CSV_OPTIONS, lineSep=_LINE_END)
+        self._versions(name).publish(sidecar, writer.csv)
 
     def has(self, name: str) -> bool:
         """Whether a complete extract of the table has landed."""
-        return self._versions(name).current() is not None
+        return self._find(name) is not None
 
     def sidecar(self, name: str) -> list[dict[str, str]]:
         """The entries of the extract's sidecar."""
-        return json.loads(self._current(name).description)
+        return json.loads(self._current(name).sidecar)
 
     def read(self, name: str) -> DataFrame:
         """The extract with its sidecar's types. A wrong header or an unfit value fails the job."""
-        version = self._current(name)
-        schema = sidecar_schema(version.description)
+        extract = self._current(name)
+        schema = sidecar_schema(extract.sidecar)
         texts = (
             self.spark.read.options(**_CSV_OPTIONS)
             .options(multiLine="true", enforceSchema="false", mode="FAILFAST")
             .schema(T.StructType([T.StructField(each, T.StringType()) for each in schema.names]))
-            .csv(version.path)
+            .csv(extract.path, lineSep=extract.line_end)
         )
         return texts.select(*[_typed(texts[field.name], field) for field in schema])
 
     def _versions(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.path}/{name}")
 
-    def _current(self, name: str) -> Version:
+    def _find(self, name: str) -> _Extract | None:
         version = self._versions(name).current()
-        if version is None:
+        if version is not None:
+            return _Extract(version.path, version.description, _LINE_END)
+        folder, sidecar = Folder(self.spark, self.path), f"{SIDECAR_FOLDER}/{name}.json"
+        if folder.contains(f"{name}.csv") and folder.contains(sidecar):
+            return _Extract(f"{self.path}/{name}.csv", folder.read_text(sidecar))
+        return None
+
+    def _current(self, name: str) -> _Extract:
+        extract = self._find(name)
+        if extract is None:
             raise MissingTableError(f"No extract of {name} has landed in {self.path}")
-        return version
+        return extract
+
+
+def read_dropped_files(spark: SparkSession, folders: str) -> DataFrame:
+    """One row for each ``<table>.csv`` and its sidecar in the folders that match a glob pattern.
+
+    This is the table of unchecked files that ``operators.csv_files`` works on. A folder's name is
+    taken as its ``source_db``, and a file has landed once both of its parts have.
+    """
+    texts = _whole_files(spark, folders, "", "csv").toDF("stem", "csv_at", "csv_text")
+    sidecars = _whole_files(spark, folders, f"/{SIDECAR_FOLDER}", "json")
+    files = texts.join(sidecars.toDF("stem", "sidecar_at", "schema_json"), "stem", "full_outer")
+    landed_at = F.greatest("csv_at", "sidecar_at").cast("timestamp_ntz")
+    names = F.split("stem", "/")
+    return files.select(
+        F.xxhash64("stem").alias("file_id"),
+        F.element_at(names, -1).alias("table_name"),
+        F.element_at(names, -2).alias("source_db"),
+        F.convert_timezone(None, F.lit("UTC"), landed_at).alias("landed_at"),
+        "schema_json",
+        "csv_text",
+    )
+
+
+def _whole_files(spark: SparkSession, folders: str, subfolder: str, suffix: str) -> DataFrame:
+    """Each file's path without the subfolder and suffix, its time and its text."""
+    try:
+        files = spark.read.format("binaryFile").load(f"{folders}{subfolder}/*.{suffix}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        files = small_frame(spark, [], "path string, modificationTime timestamp, content binary")
+    stem = F.regexp_replace("path", rf"{subfolder}(/[^/]+)\.{suffix}\z", "$1")
+    return files.select(stem, "modificationTime", F.col("content").cast("string"))
 
 
 def _typed(text: Column, field: T.StructField) -> Column:

@@ -21,7 +21,7 @@ from starmart.streaming.batches import FileFeed, start
 def stream_to_bronze(
     warehouse: Warehouse, feed: FileFeed, table: SourceTable, every: str | None = None
 ) -> StreamingQuery:
-    """Append landed rows to an incremental bronze table, each id once, with a ledger row a batch."""
+    """Append landed rows to an incremental bronze table, each id once, and record every batch."""
 
     def load(batch: DataFrame, _batch_id: int) -> None:
         now = datetime.now(UTC).replace(tzinfo=None)

@@ -20,6 +20,12 @@ from starmart.streaming.batches import FileFeed, start
 
 BATCH = "_batch_id"
 
+# The least that the two feeds must declare.
+INVOICE_SCHEMA = "invoiceid bigint, invoicedate date"
+LINE_SCHEMA = """
+    invoicelineid bigint, invoiceid bigint, extendedprice decimal(10,2), lineprofit decimal(10,2)
+"""
+
 SEEN_INVOICES = Table(SILVER, "streamed_invoices")
 SEEN_LINES = Table(SILVER, "streamed_lines")
 MONTHLY_REVENUE = Table(GOLD, "monthly_revenue")
@@ -28,7 +34,7 @@ MONTHLY_REVENUE = Table(GOLD, "monthly_revenue")
 def stream_monthly_revenue(
     warehouse: Warehouse, invoices: FileFeed, lines: FileFeed, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``gold.monthly_revenue`` equal to the totals of all lines whose dated invoice is known."""
+    """Keep ``gold.monthly_revenue`` at the totals of all lines whose dated invoice is known."""
     spark = warehouse.spark
     invoice_columns = ["invoiceid", "invoicedate"]
     line_columns = ["invoicelineid", "invoiceid", "extendedprice", "lineprofit"]

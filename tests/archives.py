@@ -132,7 +132,7 @@ AWKWARD_TEXTS = [
     'say "hi", \\ then\r\nleave',
     "Café",
     "Café",
-    "​zero",
+    "\u200bzero",
     "\U0001f600",
     "～",
     "long " * 60,
@@ -210,12 +210,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     for invoice in invoices:
         if invoice["invoicedate"] and chance.random() < 0.97:
             midnight = datetime.combine(invoice["invoicedate"], datetime.min.time())
-            invoice["arrived_at"] = midnight + timedelta(days=chance.choice([-3, 0, 0, 0, 1, 20, 90]))
+            days_late = chance.choice([-3, 0, 0, 0, 1, 20, 90])
+            invoice["arrived_at"] = midnight + timedelta(days=days_late)
     lists = ("customercategories", "deliverymethods", "paymentmethods", "transactiontypes", "other")
     entries = [{"lookupid": number, "listname": name} for name in lists for number in range(1, 9)]
     return {
         "invoices": with_repeats(invoices),
-        "invoicelines": with_repeats([row("invoicelines", invoicelineid=n * n) for n in range(500)]),
+        "invoicelines": with_repeats([row("invoicelines", invoicelineid=n**2) for n in range(500)]),
         "customertransactions": numbered("customertransactions", 260, RUNS[::2]),
         "customers": numbered("customers", 25, RUNS),
         "people": numbered("people", 9, RUNS),

@@ -1,4 +1,5 @@
 import os
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -23,7 +24,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = build_session("local[*]", settings)
+    # Every task gets two attempts, so that tests can make the first one fail.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -89,3 +91,10 @@ def sound_warehouse(spark, tmp_path_factory, sound_archive):
     loaded = Warehouse(spark, str(tmp_path_factory.mktemp("sound_warehouse")))
     assert refresh(ExtractArchive(spark, sound_archive), loaded, datetime(2024, 3, 1)).succeeded
     return loaded
+
+
+@pytest.fixture
+def copy(sound_warehouse, warehouse):
+    """A private copy of the sound warehouse, to damage."""
+    shutil.copytree(sound_warehouse.root, warehouse.root)
+    return warehouse

@@ -69,6 +69,12 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def write_file(path: Path, text: str) -> None:
+    """Write text exactly as it is, creating folders as needed."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+
+
 class Tables(Source):
     """A source made of the given DataFrames."""
 

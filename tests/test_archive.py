@@ -23,7 +23,8 @@ def test_an_earlier_run_sees_only_the_extracts_and_rows_of_its_time(spark, tmp_p
     assert rows_of(archive.as_of(T2).read("people"), "personid") == [(1,)]
     assert rows_of(archive.as_of(T2).read("invoices"), "invoiceid") == [(1,)]
     assert rows_of(archive.read("people"), "personid") == [(2,)]
-    assert (archive.as_of(T2).change_times("people"), archive.run_times("people")) == ([T2], [T2, T3])
+    assert archive.as_of(T2).change_times("people") == [T2]
+    assert archive.run_times("people") == [T2, T3]
 
 
 @pytest.mark.parametrize(

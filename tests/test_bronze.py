@@ -86,7 +86,8 @@ def test_a_failing_table_is_recorded_and_the_others_load(frame, warehouse, items
 
 def test_columns_that_the_source_adds_later_are_neither_stored_nor_changes(frame, warehouse, items):
     load_snapshots(warehouse, items((1, "a")), T1)
-    wider = Tables(stockitems=frame("stockitemid bigint, colour string, brand string", (1, "red", "a")))
+    columns = "stockitemid bigint, colour string, brand string"
+    wider = Tables(stockitems=frame(columns, (1, "red", "a")))
     assert load_snapshots(warehouse, wider, T2)[0].snapshot_id is None
     assert "colour" not in warehouse.read(ITEM_LOG).columns
 
@@ -97,7 +98,8 @@ def test_only_a_look_back_catches_a_late_invoice(warehouse, sales, lookback_days
     later = sales((1, DAY1), (2, DAY2), (3, DAY2), (4, DAY3), (5, None))
     load_increment(warehouse, later, T2, lookback_days)
     assert stored_ids(warehouse, model.INVOICES) == loaded
-    assert stored_ids(warehouse, model.INVOICE_LINES) == [i * 10 + n for i in loaded for n in (1, 2)]
+    their_lines = [invoice * 10 + n for invoice in loaded for n in (1, 2)]
+    assert stored_ids(warehouse, model.INVOICE_LINES) == their_lines
     assert ledger.invoice_position(warehouse).watermark == DAY3
 
 

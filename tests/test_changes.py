@@ -84,11 +84,16 @@ def test_change_log_equals_diffing_one_by_one_and_replays_to_the_last_extract(sp
         snapshot_id += extract != before
         for key in extract.keys() | before.keys():
             if extract.get(key) != before.get(key):
-                operation = "INSERT" if key not in before else "UPDATE" if key in extract else "DELETE"
+                operation = "UPDATE" if key in extract else "DELETE"
+                operation = operation if key in before else "INSERT"
                 expected.append((key, *(before | extract)[key], snapshot_id, moment, operation))
         before = extract
 
-    stacked = [(k, *v, t) for t, extract in zip(times, series, strict=True) for k, v in extract.items()]
+    stacked = [
+        (key, *values, moment)
+        for moment, extract in zip(times, series, strict=True)
+        for key, values in extract.items()
+    ]
     extracts = small_frame(spark, stacked, f"{ITEM}, taken_at timestamp_ntz")
     eventful = changes.eventful_times(extracts, "taken_at")
     log = changes.change_log(extracts, ["id"], "taken_at", eventful)

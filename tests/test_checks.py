@@ -1,6 +1,5 @@
 """Each check must pass a sound warehouse and find the fault that is planted for it."""
 
-import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -21,15 +20,9 @@ from tests.support import Tables, rows_of
 LATER = datetime(2024, 6, 1)
 
 
-@pytest.fixture
-def copy(sound_warehouse, warehouse):
-    """A private copy of the sound warehouse, to damage."""
-    shutil.copytree(sound_warehouse.root, warehouse.root)
-    return warehouse
-
-
 def failures(warehouse, *families):
-    report = checks.run_checks(warehouse, {name: checks.VALIDATION[name] for name in families}, "test")
+    chosen = {name: checks.VALIDATION[name] for name in families}
+    report = checks.run_checks(warehouse, chosen, "test")
     return {(f.check_name, f.subject): f.value for f in report.with_status("FAIL")}
 
 
@@ -90,7 +83,7 @@ def test_a_check_that_cannot_run_fails_and_the_others_still_report(copy):
         part.write_text("made-up corruption for this test")
     report = checks.run_gate(copy)
     failed = report.with_status("FAIL")
-    assert [(finding.subject, finding.value) for finding in failed] == [("dimpaymentmethod", None)] * 3
+    assert [(each.subject, each.value) for each in failed] == [("dimpaymentmethod", None)] * 3
     assert all(finding.error for finding in failed)
     assert len(report.with_status("PASS")) == 26
 

@@ -1,14 +1,18 @@
+from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.cli import main
 from starmart.plans import model
+from starmart.plans.staging import stage_list
 from starmart.session import concurrently
 from starmart.sources.archive import ExtractArchive
 from starmart.sources.database import Database
 from starmart.sources.json_reports import read_report
-from tests.support import rows_of
+from starmart.streaming.revenue import INVOICE_SCHEMA, LINE_SCHEMA, MONTHLY_REVENUE
+from tests.support import rows_of, write_file
 
 
 def test_from_a_database_through_a_landing_folder_to_a_report(
@@ -18,9 +22,10 @@ def test_from_a_database_through_a_landing_folder_to_a_report(
     for name in model.SOURCE_TABLES:
         database.append(name, archive.read(name))
     landing, report = str(tmp_path / "landing"), str(tmp_path / "report")
+    from_the_ledger = ["--watermark-from", warehouse.root]
     commands = [
         ["setup", warehouse.root, "--catalog-prefix", "cli_"],
-        ["extract", "--jdbc-url", database.url, "--to", landing, "--watermark-from", warehouse.root],
+        ["extract", "--jdbc-url", database.url, "--to", landing, *from_the_ledger],
         ["refresh", warehouse.root, "--landing", landing, "--run-at", "2024-03-01T01:00+01:00"],
         ["report", "revenue_by_month", warehouse.root, "--category", "Kiosk", "--to", report],
     ]
@@ -44,9 +49,71 @@ def test_a_restored_warehouse_carries_on_with_ordinary_refreshes(spark, warehous
         main(["restore", warehouse.root, *source], spark)
 
 
-def test_a_failing_gate_fails_the_refresh_but_keeps_the_load(spark, warehouse, awkward_archive, caplog):
+def test_a_failing_gate_fails_the_refresh_but_keeps_the_load(
+    spark, warehouse, awkward_archive, caplog
+):
     assert main(["refresh", warehouse.root, "--archive", awkward_archive], spark) == 1
     assert not warehouse.read(model.SALES_FACT.table).isEmpty()
     assert "gold.factsales.productkey is null in" in caplog.text
     assert main(["verify", warehouse.root], spark) == 0
-    assert read_report(spark, warehouse.report_path("layer_counts")).count() == len(model.ALL_TABLES)
+    counted = read_report(spark, warehouse.report_path("layer_counts"))
+    assert counted.count() == len(model.ALL_TABLES)
+
+
+def test_a_source_with_one_table_per_list_loads_straight_from_its_database(
+    spark, warehouse, sound_archive, sound_warehouse
+):
+    database, archive = Database.in_memory(spark), ExtractArchive(spark, sound_archive)
+    for name in model.SOURCE_TABLES.keys() - {"lookups"}:
+        database.append(name, archive.read(name))
+    for name in model.LOOKUP_LISTS:
+        database.append(name, stage_list(archive.read("lookups"), name))
+    source = ["--jdbc-url", database.url, "--connections", "2"]
+    assert main(["refresh", warehouse.root, *source, "--run-at", "2024-03-01"], spark) == 0
+    for fact in model.FACTS:
+        assert rows_of(warehouse.read(fact.table)) == rows_of(sound_warehouse.read(fact.table))
+    chosen = ["--dimensions", "dimlocation", "--text-type", "CLOB"]
+    assert main(["publish", warehouse.root, *source, *chosen], spark) == 0
+    assert rows_of(database.read("dimlocation"), "city", "country") == [("Port", "Isle")]
+
+
+def test_a_broken_history_fails_the_constraints_command(spark, copy):
+    assert main(["constraints", copy.root], spark) == 0
+    table = model.PAYMENT_METHOD.table
+    copy.replace(table, copy.read(table).withColumn("version", F.lit(2)))
+    assert main(["constraints", copy.root], spark) == 1
+
+
+def test_a_job_stores_in_its_target_and_saves_its_result(spark, tmp_path, warehouse, sound_archive):
+    command = ["job", "customer_change_log", "--archive", sound_archive, "--target", warehouse.root]
+    assert main(command, spark) == 0
+    assert main([*command, "--to", f"{tmp_path}/result"], spark) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/result"), "_change_op") == [("INSERT",)]
+    with pytest.raises(SystemExit, match="no --target"):
+        main(["job", "row_hash", *command[2:]], spark)
+
+
+def test_dropped_files_load_and_a_bad_one_fails_the_command(spark, tmp_path, warehouse):
+    sidecar = '[{"column_name": "invoiceid", "data_type": "bigint", "is_nullable": "NO"}]'
+    command = ["branch-files", warehouse.root, "--folders", f"{tmp_path}/drops/*"]
+    statuses = []
+    # The second file is damaged on purpose.
+    for branch, csv_text in {"north": "invoiceid\n1\n", "south": "invoiceid\n2\nx\n"}.items():
+        write_file(tmp_path / "drops" / branch / "invoices.csv", csv_text)
+        write_file(tmp_path / "drops" / branch / "_schema/invoices.json", sidecar)
+        statuses.append(main(command, spark))
+    assert statuses == [0, 1]
+    assert rows_of(warehouse.read(model.INVOICES.bronze), "invoiceid", "_source") == [(1, "north")]
+
+
+def test_streams_catch_up_and_stop(spark, frame, tmp_path, warehouse):
+    invoices, lines = f"{tmp_path}/invoices", f"{tmp_path}/lines"
+    frame(INVOICE_SCHEMA, (1, date(2024, 1, 5))).write.parquet(invoices)
+    frame(LINE_SCHEMA, (7, 1, Decimal(3), None)).write.parquet(lines)
+    commands = [
+        ["stream", warehouse.root, "invoices", "--folder", invoices, "--schema", INVOICE_SCHEMA],
+        ["stream-revenue", warehouse.root, "--invoices", invoices, "--lines", lines],
+    ]
+    assert [main(command, spark) for command in commands] == [0, 0]
+    assert rows_of(warehouse.read(model.INVOICES.bronze), "invoiceid") == [(1,)]
+    assert rows_of(warehouse.read(MONTHLY_REVENUE), "month", "revenue") == [(1, 3)]

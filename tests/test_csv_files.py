@@ -30,7 +30,9 @@ def sidecar(**types):
     )
 
 
-SIDECAR = sidecar(invoiceid="BIGINT", invoicedate="date", deliveryinstructions="text", weight="numeric")
+SIDECAR = sidecar(
+    invoiceid="BIGINT", invoicedate="date", deliveryinstructions="text", weight="numeric"
+)
 
 # Each case: sidecar, CSV, and the status and record count that the ledger should show.
 CASES = [
@@ -82,8 +84,10 @@ def landed(folder, *files):
     return write_archive(folder, landing_files=rows)
 
 
-def test_each_fault_is_judged_and_only_attempts_reach_the_ledger(spark, tmp_path, warehouse):
-    outcomes = extracts.landing_load_ledger(spark, landed(tmp_path, *CASES), warehouse.root)
+def test_each_fault_is_judged_and_attempts_reach_the_ledger_once(spark, tmp_path, warehouse):
+    archive = landed(tmp_path, *CASES)
+    extracts.landing_load_ledger(spark, archive, warehouse.root)
+    outcomes = extracts.landing_load_ledger(spark, archive, warehouse.root)
     expected = [(number, *case[2:]) for number, case in enumerate(CASES)]
     assert rows_of(outcomes, "file_id", "status", "rows_total") == expected
     recorded = rows_of(warehouse.read(model.LEDGER), "status", "rows_total")
@@ -155,7 +159,8 @@ def checked_records(file, rules=None):
         entries = json.loads(file["schema_json"])
         names = [entry["column_name"] for entry in entries]
         header, *records = read_csv(file["csv_text"]) or [names]
-        rules = rules or {e["column_name"]: (e["data_type"].lower(), e["is_nullable"]) for e in entries}
+        declared = {e["column_name"]: (e["data_type"].lower(), e["is_nullable"]) for e in entries}
+        rules = rules or declared
         texts = [dict(zip(header, record, strict=True)) for record in records]
         typed = [{n: convert(t.get(n, ""), kind) for n, (kind, _) in rules.items()} for t in texts]
     except ValueError:
@@ -196,7 +201,8 @@ def test_bronze_of_the_sample_equals_a_file_by_file_load(spark, larger_archive,
     expected = {}
     for file in filter(is_complete, sample_files):
         for row in (file["table_name"] == "invoices" and checked_records(file, rules)) or []:
-            expected.setdefault(row["invoiceid"], (*row.values(), file["source_db"], file["landed_at"]))
+            audit = (file["source_db"], file["landed_at"])
+            expected.setdefault(row["invoiceid"], (*row.values(), *audit))
     bronze = extracts.landing_invoices_to_bronze(spark, larger_archive)
     assert_same_rows(bronze.collect(), expected.values())
 

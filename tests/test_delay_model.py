@@ -25,7 +25,7 @@ def test_the_model_beats_customer_medians_on_later_invoices(spark, larger_archiv
         elif delay is not None:
             history[customer].append(delay)
     overall = median(delay for delays in history.values() for delay in delays)
-    medians = {customer: median(delays) for customer, delays in history.items() if customer is not None}
+    medians = {each: median(delays) for each, delays in history.items() if each is not None}
     baseline = mean(abs(medians.get(c, overall) - d) for c, d in later.values() if d is not None)
 
     predictions = rows_of(payment_delay_model(spark, larger_archive, warehouse.root))
@@ -38,7 +38,8 @@ def test_the_model_beats_customer_medians_on_later_invoices(spark, larger_archiv
 
 def test_predictions_ignore_how_the_predicted_invoices_were_paid(spark, tmp_path, awkward_archive):
     tables = awkward_tables(seed=1)
-    later = {row["invoiceid"] for row in tables["invoices"] if (row["invoicedate"] or date.min) >= CUTOFF}
+    dated = [row for row in tables["invoices"] if row["invoicedate"]]
+    later = {row["invoiceid"] for row in dated if row["invoicedate"] >= CUTOFF}
     for transaction in tables["customertransactions"]:
         if transaction["invoiceid"] in later:
             transaction["finalizationdate"] = CUTOFF + timedelta(days=999)

@@ -9,6 +9,7 @@ from starmart.functions.dates import time_literal
 from starmart.operators.dimensions import (
     DimensionSpec,
     calendar,
+    history_faults,
     new_versions,
     scd2_merge,
     valid_at,
@@ -27,7 +28,8 @@ T1, T2, T3, T4 = (datetime(2020, month, 1) for month in (1, 2, 3, 4))
 
 @pytest.fixture
 def history(frame):
-    return frame(DIMENSION, (1, 1, 1, "a", T1, T2), (2, 1, 2, "b", T2, None), (3, 2, 1, None, T2, None))
+    versions = [(1, 1, 1, "a", T1, T2), (2, 1, 2, "b", T2, None), (3, 2, 1, None, T2, None)]
+    return frame(DIMENSION, *versions)
 
 
 def test_merge_versions_changes_and_leaves_absent_members_open(frame, history):
@@ -78,6 +80,26 @@ def test_history_does_not_depend_on_how_runs_are_batched(frame, batches):
     assert rows_of(dimension) == in_order(expected)
 
 
+@pytest.mark.parametrize(
+    ("versions", "fault"),
+    [
+        ([(1, "a", T1, T2), (2, None, T2, T3), (3, "a", T3, None)], None),
+        ([(1, "a", T1, T2), (3, "b", T2, None)], "misnumbered"),
+        ([(1, "a", T1, T1), (2, "b", T1, None)], "zero_length"),
+        ([(1, None, T1, T2), (2, None, T2, None)], "unchanged"),
+        ([(1, "a", T1, T2), (2, "b", T3, None)], "gaps"),
+        ([(1, "a", T1, T2)], "gaps"),
+        ([(1, "a", T1, T3), (2, "b", T2, None)], "overlaps"),
+        ([(1, "a", T1, None), (2, "b", T2, None)], "overlaps"),
+    ],
+)
+def test_each_fault_in_a_history_is_counted_under_its_own_name(frame, versions, fault):
+    dimension = frame(DIMENSION, *[(key, 7, *version) for key, version in enumerate(versions)])
+    counts = history_faults(dimension, SPEC).first().asDict()
+    assert counts.pop("versions") == len(versions)
+    assert counts == {name: int(name == fault) for name in counts}
+
+
 def test_lookup_takes_the_open_version_and_keeps_unmatched_rows(frame, history):
     facts = frame("buyer bigint", [1], [9], [None])
     keyed = with_current_key(facts, history, SPEC, "buyer", "buyerkey")
@@ -90,6 +112,7 @@ def test_exactly_one_version_is_valid_at_any_time(history, moment, keys):
 
 
 def test_calendar_spans_whole_years_with_leap_days(frame):
-    days = rows_of(calendar(frame("day date", [date(2023, 7, 1)], [date(2024, 2, 1)], [None]), "day"))
+    dated = frame("day date", [date(2023, 7, 1)], [date(2024, 2, 1)], [None])
+    days = rows_of(calendar(dated, "day"))
     assert (len(days), days[0][0], days[-1][0]) == (731, 20230101, 20241231)
     assert (20240229, date(2024, 2, 29), 2024, 2, 29) in days

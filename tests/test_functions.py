@@ -21,7 +21,8 @@ def test_white_space_is_what_python_strips():
 def test_clean_text_strips_only_outer_white_space(frame):
     texts = AWKWARD_TEXTS + [f"{space}a {space} b{space}" for space in WHITE_SPACE]
     rows = frame("text string", *zip(texts))
-    for text, once, twice in rows.select("text", clean_text("text"), clean_text(clean_text("text"))).collect():
+    cleaned = rows.select("text", clean_text("text"), clean_text(clean_text("text")))
+    for text, once, twice in cleaned.collect():
         assert once == twice == ((text or "").strip() or None)
 
 
@@ -57,7 +58,8 @@ def test_number_formats_agree_with_python_on_ties_and_negative_zero(frame):
 def test_means_go_away_from_zero_on_exact_halves(frame):
     values = [(1, "1.00"), (1, "1.01"), (2, "-1.00"), (2, "-1.01"), (2, None), (3, None)]
     rows = frame("id int, value decimal(10,2)", *[(i, v and Decimal(v)) for i, v in values])
-    totals = rows.groupBy("id").agg(mean_to_cents(F.sum("value"), F.count("value")), money_sum("value"), money_total("value"))
+    mean = mean_to_cents(F.sum("value"), F.count("value"))
+    totals = rows.groupBy("id").agg(mean, money_sum("value"), money_total("value"))
     assert rows_of(totals) == [
         (1, Decimal("1.01"), Decimal("2.01"), Decimal("2.01")),
         (2, Decimal("-1.01"), Decimal("-2.01"), Decimal("-2.01")),

@@ -14,7 +14,8 @@ def test_large_dimensions_change_the_route_of_the_sales_load_but_not_its_result(
     spark, warehouse, awkward_archive, settings
 ):
     fact = model.SALES_FACT
-    with mock.patch.object(gold, "load_sales_by_invoice", wraps=gold.load_sales_by_invoice) as route:
+    route = mock.Mock(wraps=gold.load_sales_by_invoice)
+    with mock.patch.object(gold, "load_sales_by_invoice", route):
         restore_mart(ExtractArchive(spark, awkward_archive), warehouse, DEFAULT_RUN_AT)
         directly = rows_of(warehouse.read(fact.table))
         assert not route.called

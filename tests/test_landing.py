@@ -1,4 +1,5 @@
 import json
+import os
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -10,9 +11,13 @@ import pytest
 from starmart.jobs.extracts import snapshot_extract_to_landing
 from starmart.plans import model
 from starmart.plans.extract import land_snapshots
-from starmart.sources.landing import LandingFolder
+from starmart.sources.landing import LandingFolder, read_dropped_files
 from tests.archives import AWKWARD_TEXTS
-from tests.support import Tables, assert_same_rows, rows_of
+from tests.support import Tables, assert_same_rows, rows_of, write_file
+
+SIDECAR = json.dumps(
+    [{"column_name": name, "data_type": "integer", "is_nullable": "YES"} for name in "AB"]
+)
 
 
 @pytest.fixture
@@ -20,18 +25,26 @@ def landing(spark, tmp_path):
     return LandingFolder(spark, str(tmp_path))
 
 
-def drop_by_hand(folder, csv_text, with_sidecar=True):
-    version = folder / "items" / "v000001"
-    version.mkdir(parents=True)
-    (version / "items.csv").write_text(csv_text)
-    if with_sidecar:
-        entries = [{"column_name": n, "data_type": "integer", "is_nullable": "YES"} for n in "AB"]
-        (version / "_schema.json").write_text(json.dumps(entries))
+@pytest.fixture(params=["part files", "single file"])
+def drop_by_hand(request, tmp_path):
+    """Lands an ``items`` extract without the library, in each of the two layouts that it reads."""
+    layouts = {
+        "part files": ("items/v000001/items.csv", "items/v000001/_schema.json"),
+        "single file": ("items.csv", "_schema/items.json"),
+    }
+
+    def drop(*texts):
+        for name, text in zip(layouts[request.param], texts):
+            write_file(tmp_path / name, text)
+
+    return drop
 
 
 def test_any_text_survives_except_that_empty_becomes_null(frame, landing):
-    texts = [*AWKWARD_TEXTS, "\r", "a\rb", "\r\n", "#hash", "﻿mark", "nul\0", '"', "\\", '\\"', "null"]
-    landing.write("notes", frame("first string, id int, last string", *zip(texts, range(99), texts)))
+    breaks, marks = ["\r", "a\rb", "\r\n"], ["#hash", "\N{BYTE ORDER MARK}mark", "nul\0"]
+    texts = [*AWKWARD_TEXTS, *breaks, *marks, '"', "\\", '\\"', "null"]
+    notes = frame("first string, id int, last string", *zip(texts, range(99), texts))
+    landing.write("notes", notes)
     expected = [(number, text or None, text or None) for number, text in enumerate(texts)]
     assert rows_of(landing.read("notes"), "id", "first", "last") == expected
 
@@ -60,23 +73,47 @@ def test_an_empty_extract_replaces_the_earlier_one_and_has_a_header(frame, landi
     assert [each.read_text() for each in tmp_path.glob("items/v000002/*.csv")] == ["id,name\n"]
 
 
-def test_integers_written_as_floats_are_read(landing, tmp_path):
-    drop_by_hand(tmp_path, "A,B\n12.0,\n")
+def test_integers_written_as_floats_are_read(landing, drop_by_hand):
+    drop_by_hand("A,B\n12.0,\n", SIDECAR)
     assert [row.asDict() for row in landing.read("items").collect()] == [{"a": 12, "b": None}]
 
 
+# Made-up damage for this test.
 @pytest.mark.parametrize("csv_text", ["A,B\n12.5,1\n", "B,A\n1,2\n", "A,B\n1\n"])
-def test_unfit_values_wrong_headers_and_short_records_fail(landing, tmp_path, csv_text):
-    drop_by_hand(tmp_path, csv_text)
+def test_unfit_values_wrong_headers_and_short_records_fail(landing, drop_by_hand, csv_text):
+    drop_by_hand(csv_text, SIDECAR)
     with pytest.raises(Exception, match="12.5|items.csv"):
         landing.read("items").collect()
 
 
-def test_an_extract_without_its_sidecar_has_not_landed(landing, tmp_path):
-    drop_by_hand(tmp_path, "A,B\n1,2\n", with_sidecar=False)
+def test_an_extract_without_its_sidecar_has_not_landed(landing, drop_by_hand):
+    drop_by_hand("A,B\n1,2\n")
     assert not landing.has("items")
 
 
+def test_a_single_file_may_have_windows_line_ends(landing, tmp_path):
+    write_file(tmp_path / "items.csv", "A,B\r\n1,2\r\n")
+    write_file(tmp_path / "_schema/items.json", SIDECAR)
+    assert rows_of(landing.read("items")) == [(1, 2)]
+
+
+def test_dropped_files_are_paired_with_the_sidecars_of_their_own_folder(spark, tmp_path, settings):
+    settings({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    write_file(tmp_path / "south/items.csv", "south items")
+    assert rows_of(read_dropped_files(spark, f"{tmp_path}/*"), "schema_json") == [(None,)]
+    for name in ("items.csv", "_schema/items.json", "_schema/lost.json"):
+        write_file(tmp_path / "north" / name, name)
+        os.utime(tmp_path / "north" / name, (0, 86_400 if "items.csv" in name else 0))
+    files = read_dropped_files(spark, f"{tmp_path}/*")
+    assert rows_of(files, "source_db", "table_name", "schema_json", "csv_text") == [
+        ("north", "items", "_schema/items.json", "items.csv"),
+        ("north", "lost", "_schema/lost.json", None),
+        ("south", "items", None, "south items"),
+    ]
+    assert rows_of(files, "landed_at")[:2] == [(datetime(1970, 1, 1),), (datetime(1970, 1, 2),)]
+    assert len(set(rows_of(files, "file_id"))) == 3
+
+
 def test_one_failing_table_does_not_stop_the_others(spark, frame, landing):
     broken = spark.range(1).selectExpr("cast(raise_error('connection lost') AS int) AS personid")
     source = Tables(people=broken, cities=frame("cityid int", [1]))
@@ -97,6 +134,7 @@ def test_landed_snapshots_read_back_with_every_value_and_character(spark, archiv
                 kind = str(field.type)
                 data_type = type_names.get(kind, "date" if "date" in kind else "numeric")
                 nullable = "NO" if field.name in table.key else "YES"
-                counts = (len(newest), len(values), sum(map(len, values)) if kind == "string" else None)
+                characters = sum(map(len, values)) if kind == "string" else None
+                counts = (len(newest), len(values), characters)
                 expected.append((name, field.name, position, data_type, nullable, *counts))
         assert_same_rows(snapshot_extract_to_landing(spark, archive).collect(), expected, archive)

@@ -50,7 +50,8 @@ def test_packed_numbering_equals_sorting_the_distinct_ids(frame):
 
 def test_running_total_spreads_a_value_that_most_rows_share(frame):
     chance = random.Random(2)
-    values = [Decimal("5.00")] * 900 + [Decimal(chance.randrange(-999, 999)) / 100 for _ in range(99)]
+    others = [Decimal(chance.randrange(-999, 999)) / 100 for _ in range(99)]
+    values = [Decimal("5.00")] * 900 + others
     rows = frame("id int, value decimal(20,2)", *enumerate([*values, None]))
     result = with_running_total(rows, [F.desc_nulls_last("value"), "id"], "value")
     running = list(accumulate([*sorted(values, reverse=True), 0]))
@@ -61,6 +62,6 @@ def test_running_total_spreads_a_value_that_most_rows_share(frame):
 
 
 def test_group_total_reaches_every_row_of_a_salted_group(spark):
-    rows = spark.range(3000).withColumn("head", F.when(F.col("id") < 2990, 0).otherwise(F.col("id")))
+    rows = spark.range(3000).selectExpr("id", "if(id < 2990, 0, id) AS head")
     totals = dict(rows_of(with_group_total(rows, "head", "id", "total", "id"), "id", "total"))
     assert totals == {n: sum(range(2990)) if n < 2990 else n for n in range(3000)}

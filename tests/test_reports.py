@@ -1,20 +1,27 @@
 import json
 import math
-from datetime import datetime
+import re
+from datetime import date, datetime
 
 import pytest
 
-from starmart.cli import REPORTS
+from starmart.cli.commands import REPORTS
 from starmart.jobs.loads import dashboard_pages_refresh
 from starmart.plain_sql import plain_sql
+from starmart.plans.model import SALES_FACT
 from starmart.reports import dashboard, finance, operations, sales
 from starmart.reports.filters import Filters
 from starmart.reports.star import GoldStar, SourceStar, open_star
+from starmart.reports.star.summaries import SummaryStar, rebuild_summaries
 from starmart.session import concurrently
+from starmart.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, final_plan, in_order, rows_of, run_sql
 
 EVERY_FILTER = Filters(
-    (2022, 2024), ["Corner Shop", "Cash | Carry"], ["Amber Coast", "Lake Belt", "High Moors"], ["Own Van"]
+    years=(2022, 2024),
+    categories=["Corner Shop", "Cash | Carry"],
+    territories=["Amber Coast", "Lake Belt", "High Moors"],
+    delivery_methods=["Own Van"],
 )
 
 
@@ -28,26 +35,50 @@ def stored(spark, tmp_path_factory, larger_archive):
 
 @pytest.fixture(scope="module")
 def stars(spark, stored, larger_archive):
-    gold, source = open_star(spark, stored[0]), open_star(spark, larger_archive)
-    assert (type(gold), type(source)) == (GoldStar, SourceStar)
-    return gold, source
+    summaries, source = open_star(spark, stored[0]), open_star(spark, larger_archive)
+    assert (type(summaries), type(source)) == (SummaryStar, SourceStar)
+    return GoldStar(Warehouse(spark, stored[0])), source, summaries
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_stored_gold_and_the_source_give_the_same_report(spark, stars, name):
+def test_gold_its_summaries_and_the_source_give_the_same_report(spark, stars, name):
     runs = [(star, filters) for filters in (Filters(), EVERY_FILTER) for star in stars]
     results = concurrently(spark, lambda run: REPORTS[name](spark, *run).collect(), runs)
     exact = {"approx_active_customers": 4, "approx_invoice_quantiles": 3}.get(name)
-    for from_gold, from_source in (results[:2], results[2:]):
+    for from_gold, *others in (results[:3], results[3:]):
         assert from_gold
-        assert_same_rows([row[:exact] for row in from_gold], [row[:exact] for row in from_source])
+        for other in others:
+            assert_same_rows([row[:exact] for row in from_gold], [row[:exact] for row in other])
 
 
 def test_stored_gold_and_the_source_offer_the_same_filters(spark, stars):
-    from_gold, from_source = (rows_of(dashboard.filter_options(spark, star)) for star in stars)
+    from_gold, from_source = (rows_of(dashboard.filter_options(spark, star)) for star in stars[:2])
     assert from_gold == from_source
 
 
+@pytest.mark.parametrize(
+    "name", ["sales_kpis", "top_products", "customers_ranking", "revenue_growth"]
+)
+def test_summaries_serve_filtered_reports_without_the_line_fact(spark, stars, settings, name):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    plan = final_plan(REPORTS[name](spark, stars[2], EVERY_FILTER))
+    assert "sales_by_" in plan
+    assert not re.search("factsales|Join", plan)
+
+
+def test_summaries_are_passed_over_once_the_fact_is_reloaded(spark, copy):
+    rebuild_summaries(copy)
+    assert type(open_star(spark, copy.root)) is SummaryStar
+    copy.replace(SALES_FACT.table, copy.read(SALES_FACT.table).where("invoiceid = 2"))
+    assert sales.sales_kpis(spark, copy.root).first().lines == 1
+
+
+@pytest.mark.parametrize(("day", "band"), [(4, (0, 30)), (5, (31, 60))])
+def test_a_balance_ages_into_the_next_band_after_its_limit(spark, sound_warehouse, day, band):
+    bands = finance.receivables_aging(spark, sound_warehouse.root, as_of=date(2024, 2, day))
+    assert rows_of(bands.where("outstanding > 0"), "min_age", "max_age") == [band]
+
+
 def test_every_page_is_refreshed_under_the_shared_filters(spark, stored, stars):
     datasets = {(page, name) for page, reports in dashboard.PAGES.items() for name in reports}
     assert {(row.page, row.dataset) for row in stored[1]} == datasets
@@ -91,7 +122,7 @@ def test_the_length_of_a_ranking_can_be_chosen(spark, stars):
     assert (len(longer), sales.top_products(spark, stars[0], n=3).collect()) == (25, longer[:3])
 
 
-def test_a_year_report_on_gold_reads_only_the_fact_and_pushes_the_years_down(spark, stars, settings):
+def test_a_year_report_on_gold_reads_only_the_fact_and_pushes_years_down(spark, stars, settings):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
     plan = final_plan(sales.revenue_by_month(spark, stars[0], Filters(years=(2022, 2022))))
     assert "Join" not in plan

@@ -13,7 +13,9 @@ from starmart.streaming.batches import FileFeed
 from tests.support import rows_of
 
 INVOICE = "invoiceid bigint, invoicedate date"
-LINE = "invoicelineid bigint, invoiceid bigint, extendedprice decimal(10,2), lineprofit decimal(10,2)"
+LINE = """
+    invoicelineid bigint, invoiceid bigint, extendedprice decimal(10,2), lineprofit decimal(10,2)
+"""
 PERSON = "personid bigint, fullname string, issalesperson int, extracted_at timestamp_ntz"
 T1, T2, T3, T4 = (datetime(2020, month, 1) for month in (1, 2, 3, 4))
 
@@ -85,7 +87,8 @@ def test_monthly_revenue_equals_the_batch_result_in_any_order(tmp_path, warehous
     chance = random.Random(8)
     days = {n: chance.choice([None, date(2024, 1, 31), date(2024, 2, 1)]) for n in range(30)}
     lines = [(n, chance.choice([None, 77, *days]), Decimal(n), None) for n in range(200)]
-    invoice_feed, line_feed = FileFeed(f"{tmp_path}/invoices", INVOICE), FileFeed(f"{tmp_path}/lines", LINE)
+    invoice_feed = FileFeed(f"{tmp_path}/invoices", INVOICE)
+    line_feed = FileFeed(f"{tmp_path}/lines", LINE)
 
     def start():
         return revenue.stream_monthly_revenue(warehouse, invoice_feed, line_feed)

@@ -11,7 +11,8 @@ from tests.support import assert_same_rows, rows_of
 def test_five_number_summary_interpolates_like_numpy(frame):
     chance = random.Random(4)
     groups = {size: [chance.randrange(-5, 30) for _ in range(size)] for size in (1, 2, 7, 500)}
-    rows = frame("g int, v int", (1, None), *[(g, v) for g, values in groups.items() for v in values])
+    pairs = [(group, value) for group, values in groups.items() for value in values]
+    rows = frame("g int, v int", (1, None), *pairs)
     expected = [
         (size, size, min(values), *np.quantile(values, [0.25, 0.5, 0.75]), max(values))
         for size, values in groups.items()
@@ -55,7 +56,8 @@ def test_subtotals_tell_a_null_member_from_a_total(frame):
 
 def test_forecast_continues_a_straight_line(frame):
     months = [(None, date(2023, month, 1), 10 * month) for month in (10, 11, 12)]
-    forecast = summaries.seasonal_forecast(frame("s string, p date, v int", *months), "s", "p", "v", 2)
+    monthly = frame("s string, p date, v int", *months)
+    forecast = summaries.seasonal_forecast(monthly, "s", "p", "v", 2)
     expected = [(None, date(2024, 1, 1), 10.0, 130.0), (None, date(2024, 2, 1), 10.0, 140.0)]
     assert_same_rows(forecast.collect(), expected)
 
