@@ -23,9 +23,9 @@ def year_span(first: int, last: int) -> tuple[Column, Column]:
 
 def date_literal(day: date) -> Column:
     """A constant date."""
-    return F.lit(day.isoformat()).cast("date")
+    return F.expr(f"DATE '{day.isoformat()}'")
 
 
 def time_literal(moment: datetime) -> Column:
     """A constant ``timestamp_ntz``. All times in the warehouse are UTC and carry no zone."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")

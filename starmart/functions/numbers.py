@@ -1,5 +1,7 @@
 """Exact money arithmetic and guarded ratios."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,16 +15,27 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def money_sum(amount: Column | str) -> Column:
-    """The exact sum of the amounts; null when there is none."""
-    return F.sum(amount).cast(MONEY_TOTAL)
+def money_sum(amount: str) -> Column:
+    """The exact sum of a column or SQL expression; null when it has no value.
+
+    It is taken in whole cents, which Spark adds about twice as fast as wide decimals. That allows
+    totals up to 9e16.
+    """
+    cents = f"bigint(CAST({amount} AS {MONEY_TOTAL}) * 100)"
+    return F.expr(f"CAST(sum({cents}) * 0.01 AS {MONEY_TOTAL})")
 
 
-def money_total(amount: Column | str) -> Column:
-    """The exact sum of the amounts; zero when there is none."""
+def money_total(amount: str) -> Column:
+    """``money_sum``, but zero when there is no value."""
     return or_zero(money_sum(amount))
 
 
+def sums_of(money: Sequence[str], counts: Sequence[str]) -> list[Column]:
+    """Aggregates that add up these columns under their own names."""
+    amounts = [money_sum(name).alias(name) for name in money]
+    return amounts + [F.expr(f"sum({name}) AS {name}") for name in counts]
+
+
 def mean(total: Column | str, count: Column | str) -> Column:
     """The mean as a double. It starts from an exact total, so partitioning cannot change it."""
     return F.try_divide(as_column(total).cast("double"), count)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import time_literal
-from starmart.functions.numbers import money_total, or_zero
+from starmart.functions.numbers import money_sum, money_total, or_zero
 from starmart.operators.joins import join_to_one
 from starmart.plans.ledger import INITIAL_WATERMARK
 from starmart.plans.state import ArchiveState
@@ -28,26 +28,24 @@ def star_totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     people = archive.read("people").select(
         F.col("personid").alias("salespersonpersonid"), F.lit(True).alias("has_salesperson")
     )
-    price = F.col("extendedprice")
     amounts = (
         join_to_one(ArchiveState(archive).read("invoicelines"), products, "stockitemid")
         .groupBy("invoiceid")
         .agg(
-            money_total(price).alias("amount"),
-            money_total(F.when(F.col("has_product"), price)).alias("stocked"),
+            money_total("extendedprice").alias("amount"),
+            money_total("if(has_product, extendedprice, 0)").alias("stocked"),
         )
     )
     columns = ["invoiceid", "year", "month", "salespersonpersonid"]
     star = SourceStar(spark, archive).invoices(columns)
     invoices = join_to_one(star, people, "salespersonpersonid").join(amounts, "invoiceid", "left")
-    amount, stocked, sold = F.col("amount"), F.col("stocked"), F.col("has_salesperson").isNotNull()
     return invoices.groupBy("year", "month").agg(
         F.count("*").alias("invoices"),
-        F.count_if(amount.isNull()).alias("without_lines"),
-        money_total(amount).alias("invoiced"),
-        money_total(F.when(~sold, amount)).alias("lost_to_salesperson"),
-        money_total(F.when(sold, amount - stocked)).alias("lost_to_product"),
-        money_total(F.when(sold, stocked)).alias("revenue"),
+        F.count_if(F.isnull("amount")).alias("without_lines"),
+        money_total("amount").alias("invoiced"),
+        money_total("if(has_salesperson, 0, amount)").alias("lost_to_salesperson"),
+        money_total("if(has_salesperson, amount - stocked, 0)").alias("lost_to_product"),
+        money_total("if(has_salesperson, stocked, 0)").alias("revenue"),
     )
 
 
@@ -70,7 +68,7 @@ def watermark_loss_audit(spark: SparkSession, folder: str) -> DataFrame:
     arrivals = (
         state.read("invoicelines")
         .groupBy("invoiceid", first_run.alias("line_run_at"))
-        .agg(F.count("*").alias("lines"), F.sum("extendedprice").alias("revenue"))
+        .agg(F.count("*").alias("lines"), money_sum("extendedprice").alias("revenue"))
         .where(F.col("line_run_at").isNotNull())
     )
     day, watermark = F.col("invoicedate"), F.col("watermark")
@@ -81,14 +79,14 @@ def watermark_loss_audit(spark: SparkSession, folder: str) -> DataFrame:
         .otherwise("late_lines")
     )
     never_loaded = F.col("reason") != "late_lines"
-    lost = never_loaded | (F.col("line_run_at") > F.col("run_at"))
     return (
         invoices.join(arrivals, "invoiceid", "left")
         .withColumn("reason", reason)
+        .withColumn("lost", never_loaded | (F.col("line_run_at") > F.col("run_at")))
         .groupBy("invoiceid", "invoicedate", "run_at", "watermark", "reason")
         .agg(
-            or_zero(F.sum(F.when(lost, F.col("lines")))).alias("lines_lost"),
-            money_total(F.when(lost, F.col("revenue"))).alias("revenue_lost"),
+            or_zero(F.sum(F.when(F.col("lost"), F.col("lines")))).alias("lines_lost"),
+            money_total("if(lost, revenue, 0)").alias("revenue_lost"),
         )
         .where(never_loaded | (F.col("lines_lost") > 0))
     )

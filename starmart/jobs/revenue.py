@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.formats import format_decimal, format_integer, format_money
-from starmart.functions.numbers import money_total
+from starmart.functions.numbers import money_sum, money_total, sums_of
 from starmart.operators.columns import union_all
 from starmart.operators.dimensions import new_versions, valid_at
 from starmart.plans.model import CUSTOMER
@@ -31,7 +31,7 @@ def revenue_by_historic_category(spark: SparkSession, folder: str) -> DataFrame:
     daily = (
         state.read("invoicelines")
         .groupBy("invoiceid")
-        .agg(F.count("*").alias("lines"), F.sum("extendedprice").alias("revenue"))
+        .agg(F.count("*").alias("lines"), money_sum("extendedprice").alias("revenue"))
         .join(state.read("invoices").where(F.col("invoicedate").isNotNull()), "invoiceid")
         .groupBy("customerid", "invoicedate")
         .agg(*totals)
@@ -47,7 +47,7 @@ def revenue_by_historic_category(spark: SparkSession, folder: str) -> DataFrame:
 def format_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, quantity and profit as display text, for each stock item and for all lines."""
     measures = ("extendedprice", "quantity", "lineprofit")
-    sums = [F.sum(name).alias(name) for name in measures]
+    sums = sums_of(money=["extendedprice", "lineprofit"], counts=["quantity"])
     lines = ArchiveState(ExtractArchive(spark, folder)).read("invoicelines")
     levels = F.expr("stack(2, false, stockitemid, true, null)").alias("is_total", "stockitemid")
     contributions = lines.groupBy("stockitemid").agg(*sums).select(levels, *measures)

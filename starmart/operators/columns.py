@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -16,16 +16,18 @@ SOURCE = "_source"
 
 def align_to_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give ``rows`` exactly the columns of ``schema``: others are dropped, absent ones are null."""
-    present = {field.name.lower(): field for field in rows.schema}
+    present = {name.lower(): _quoted(name) for name in rows.columns}
 
-    def fitted(target: StructField) -> Column | str:
-        found = present.get(target.name.lower())
-        if found is not None and (found.name, found.dataType) == (target.name, target.dataType):
-            return target.name
-        value = F.lit(None) if found is None else F.col(found.name)
-        return value.cast(target.dataType).alias(target.name)
+    def fitted(target: StructField) -> str:
+        value = present.get(target.name.lower(), "NULL")
+        return f"CAST({value} AS {target.dataType.simpleString()}) AS {_quoted(target.name)}"
 
-    return rows.select(*[fitted(field) for field in schema])
+    return rows.selectExpr(*map(fitted, schema))
+
+
+def _quoted(name: str) -> str:
+    escaped = name.replace("`", "``")
+    return f"`{escaped}`"
 
 
 def with_audit_columns(rows: DataFrame, run_at: datetime, source_name: str) -> DataFrame:

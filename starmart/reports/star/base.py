@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import money_sum
+from starmart.functions.numbers import money_sum, sums_of
 from starmart.plans import model
 from starmart.plans.model import Role
 from starmart.reports.filters import NO_FILTERS, Filters
@@ -49,14 +49,9 @@ class Star(ABC):
         partial = self._partial_sales_totals(by, filters)
         return partial.groupBy(*by).agg(*sums_of(money=["revenue", "profit"], counts=counts))
 
+    @abstractmethod
     def sales_headline(self, filters: Filters = NO_FILTERS) -> DataFrame:
         """One row of totals over all sales, with ``active_customers`` and ``products_sold``."""
-        columns = ["customerkey", "productkey", "quantity", "extendedprice", "lineprofit"]
-        return self.sales(columns, filters).agg(
-            *line_sums(),
-            F.count_distinct("customerkey").alias("active_customers"),
-            F.count_distinct("productkey").alias("products_sold"),
-        )
 
     def invoice_totals(self, by: Sequence[str], filters: Filters = NO_FILTERS) -> DataFrame:
         """Each group's ``invoices``, and the sums ``invoiced``, ``outstanding`` and ``delay_days``.
@@ -105,9 +100,3 @@ def invoice_sums() -> list[Column]:
         money_sum("outstandingbalance").alias("outstanding"),
         F.sum("paymentdelay_days").alias("delay_days"),
     ]
-
-
-def sums_of(money: Sequence[str], counts: Sequence[str]) -> list[Column]:
-    """Aggregates that add up partial totals under their own names."""
-    amounts = [money_sum(name).alias(name) for name in money]
-    return amounts + [F.sum(name).alias(name) for name in counts]

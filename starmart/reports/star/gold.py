@@ -5,6 +5,8 @@ from collections.abc import Collection, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.numbers import sums_of
+from starmart.operators.columns import side_by_side
 from starmart.operators.dimensions import open_rows
 from starmart.operators.joins import join_to_one
 from starmart.plans import model
@@ -36,6 +38,17 @@ class GoldStar(Star):
     def invoices(self, columns: Sequence[str], filters: Filters = NO_FILTERS) -> DataFrame:
         return _FactQuery(self._warehouse, INVOICE_FACT, columns, filters).rows()
 
+    def sales_headline(self, filters: Filters = NO_FILTERS) -> DataFrame:
+        # Two narrow scans cost less than the threefold copy of every row that two distinct
+        # counts in one aggregate would take.
+        sums = sums_of(money=["revenue", "profit"], counts=["quantity", "lines"])
+        customers = self.sales_totals(["customerkey"], filters)
+        products = self.sales_totals(["productkey"], filters)
+        return side_by_side(
+            customers.agg(*sums, F.count("*").alias("active_customers")),
+            products.agg(F.count("*").alias("products_sold")),
+        )
+
     def filter_values(self) -> dict[str, DataFrame]:
         warehouse = self._warehouse
         days = warehouse.read(SALES_FACT.table).select("datekey").distinct()
@@ -122,6 +135,6 @@ def _members(warehouse: Warehouse, role: Role) -> DataFrame:
 
 def _with_date_parts(rows: DataFrame) -> DataFrame:
     """Read the date from the date key, which spares every report a join to the calendar."""
-    year, month = F.expr("int(datekey div 10000)"), F.expr("int(datekey div 100 % 100)")
-    day = F.make_date(year, month, F.col("datekey") % 100)
-    return rows.withColumns({"year": year, "month": month, "invoicedate": day})
+    year, month = "int(datekey div 10000)", "int(datekey div 100 % 100)"
+    day = f"make_date({year}, {month}, datekey % 100)"
+    return rows.selectExpr("*", f"{year} AS year", f"{month} AS month", f"{day} AS invoicedate")

@@ -7,17 +7,11 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import year_span
+from starmart.functions.numbers import sums_of
 from starmart.operators.joins import join_to_one
 from starmart.plans import model, staging
 from starmart.reports.filters import NO_FILTERS, Filters
-from starmart.reports.star.base import (
-    Star,
-    invoice_sums,
-    is_by_product,
-    line_sums,
-    sums_of,
-    with_labels,
-)
+from starmart.reports.star.base import Star, invoice_sums, is_by_product, line_sums, with_labels
 from starmart.session import concurrently
 from starmart.sources import Source
 
@@ -55,6 +49,14 @@ class SourceStar(Star):
         parts = self._parts(columns, filters)
         return parts.with_customer(parts.measured_invoices()).select(*columns)
 
+    def sales_headline(self, filters: Filters = NO_FILTERS) -> DataFrame:
+        columns = ["customerkey", "productkey", "quantity", "extendedprice", "lineprofit"]
+        return self.sales(columns, filters).agg(
+            *line_sums(),
+            F.count_distinct("customerkey").alias("active_customers"),
+            F.count_distinct("productkey").alias("products_sold"),
+        )
+
     def filter_values(self) -> dict[str, DataFrame]:
         parts = self._parts(["category", "salesterritory", "invoiceamount"], NO_FILTERS)
         tables = parts.tables

@@ -22,7 +22,7 @@ class Folder:
         if not self._file_system.exists(self._root):
             return []
         entries = self._file_system.listStatus(self._root)
-        return sorted(entry.getPath().getName() for entry in entries)
+        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
     def contains(self, name: str) -> bool:
         """Whether a file or folder exists at this relative path."""

@@ -80,7 +80,8 @@ class Warehouse:
         version = self._current(table)
         layout = _Layout.of(version)
         rows = self.spark.read.schema(layout.schema).parquet(version.path)
-        return rows.select(*layout.schema.names) if layout.partition_by else rows
+        # Spark moves partition columns to the end.
+        return align_to_schema(rows, layout.schema) if layout.partition_by else rows
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, fitted to the table's columns: others are dropped and absent ones are null.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.functions.numbers import money_total
+from starmart.functions.numbers import money_sum, money_total
 from starmart.operators.columns import union_all
 from starmart.operators.increments import key_range
 from starmart.plans.aggregates import merge_totals
@@ -88,6 +88,6 @@ def batch_share(invoices: DataFrame, lines: DataFrame, batch_id: int) -> DataFra
 def _per_invoice(lines: DataFrame) -> DataFrame:
     return lines.groupBy("invoiceid").agg(
         F.count("*").alias("lines"),
-        F.sum("extendedprice").alias("revenue"),
-        F.sum("lineprofit").alias("profit"),
+        money_sum("extendedprice").alias("revenue"),
+        money_sum("lineprofit").alias("profit"),
     )
