@@ -156,7 +156,11 @@ def run_superseded(spark: SparkSession, arguments: Arguments) -> bool:
 
 def run_profile(spark: SparkSession, arguments: Arguments) -> bool:
     """Profile source tables and save the profile as JSON."""
-    profile = inspection.profile_source(spark, _source(spark, arguments), arguments.tables)
+    names = arguments.tables
+    if not names and arguments.jdbc_url:
+        names = _database(spark, arguments).table_names()
+    source = _source(spark, arguments)
+    profile = inspection.profile_source(spark, source, names or model.SOURCE_TABLES)
     _show(save_report(profile, arguments.to).drop("columns"))
     return True
 
@@ -169,7 +173,9 @@ def run_dashboard(spark: SparkSession, arguments: Arguments) -> bool:
 
 def run_report(spark: SparkSession, arguments: Arguments) -> bool:
     """Show one report, or save all its rows as JSON."""
-    rows = REPORTS[arguments.name](spark, arguments.location, _filters(arguments))
+    report = REPORTS[arguments.name]
+    options = _if_given(report, "n", arguments.top, "--top")
+    rows = report(spark, arguments.location, _filters(arguments), **options)
     if arguments.to:
         save_report(rows, arguments.to)
     else:
@@ -180,10 +186,7 @@ def run_report(spark: SparkSession, arguments: Arguments) -> bool:
 def run_job(spark: SparkSession, arguments: Arguments) -> bool:
     """Run one ready-made job on an extract archive, and show its result or save it as Parquet."""
     job = JOBS[arguments.name]
-    if arguments.target and "target" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{arguments.name} stores nothing and takes no --target")
-    options = {"target": arguments.target} if arguments.target else {}
-    rows = job(spark, arguments.archive, **options)
+    rows = job(spark, arguments.archive, **_if_given(job, "target", arguments.target, "--target"))
     if arguments.to:
         rows.write.parquet(arguments.to)
     else:
@@ -231,6 +234,15 @@ def run_stream_revenue(spark: SparkSession, arguments: Arguments) -> bool:
     return True
 
 
+def _if_given(function: Callable, parameter: str, value: object, option: str) -> dict:
+    """The keyword argument for an option that only some reports or jobs take."""
+    if value is None:
+        return {}
+    if parameter not in inspect.signature(function).parameters:
+        raise SystemExit(f"{function.__name__} takes no {option}")
+    return {parameter: value}
+
+
 def _source(spark: SparkSession, arguments: Arguments) -> Source:
     if arguments.archive:
         return ExtractArchive(spark, arguments.archive).as_of(arguments.run_at)

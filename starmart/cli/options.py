@@ -6,7 +6,6 @@ from datetime import UTC, date, datetime
 
 from starmart.cli import commands
 from starmart.plans.ledger import INITIAL_WATERMARK
-from starmart.plans.model import SOURCE_TABLES
 
 
 def build_parser(description: str) -> ArgumentParser:
@@ -119,7 +118,7 @@ def _publication(parser: ArgumentParser) -> None:
 
 
 def _profile(parser: ArgumentParser) -> None:
-    parser.add_argument("--tables", nargs="+", default=list(SOURCE_TABLES))
+    parser.add_argument("--tables", nargs="+", help="the tables to profile; by default all")
     parser.add_argument("--to", required=True, help="folder of the saved profile")
 
 
@@ -132,6 +131,7 @@ def _filters(parser: ArgumentParser) -> None:
 def _report(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=commands.REPORTS, metavar="name", help="%(choices)s")
     parser.add_argument("location", help="a warehouse or an extract archive")
+    parser.add_argument("--top", type=int, help="length of a ranking")
     parser.add_argument("--to", help="folder of the saved report")
 
 

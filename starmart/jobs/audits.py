@@ -11,7 +11,7 @@ from starmart.functions.dates import time_literal
 from starmart.functions.numbers import money_sum, money_total, or_zero
 from starmart.operators.joins import join_to_one
 from starmart.plans.ledger import INITIAL_WATERMARK
-from starmart.plans.state import ArchiveState
+from starmart.plans.state import ArchiveState, invoiced_lines
 from starmart.reports.star import SourceStar
 from starmart.session import small_frame
 from starmart.sources.archive import ARRIVED_AT, ExtractArchive
@@ -28,13 +28,12 @@ def star_totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     people = archive.read("people").select(
         F.col("personid").alias("salespersonpersonid"), F.lit(True).alias("has_salesperson")
     )
-    amounts = (
-        join_to_one(ArchiveState(archive).read("invoicelines"), products, "stockitemid")
-        .groupBy("invoiceid")
-        .agg(
-            money_total("extendedprice").alias("amount"),
-            money_total("if(has_product, extendedprice, 0)").alias("stocked"),
-        )
+    lines = invoiced_lines(
+        archive.read("invoicelines"), lambda rows: join_to_one(rows, products, "stockitemid")
+    )
+    amounts = lines.groupBy("invoiceid").agg(
+        money_total("extendedprice").alias("amount"),
+        money_total("if(has_product, extendedprice, 0)").alias("stocked"),
     )
     columns = ["invoiceid", "year", "month", "salespersonpersonid"]
     star = SourceStar(spark, archive).invoices(columns)
@@ -66,7 +65,7 @@ def watermark_loss_audit(spark: SparkSession, folder: str) -> DataFrame:
     watermarks = _watermarks(with_run(archive.read("invoices")), runs)
     invoices = with_run(state.read("invoices")).join(F.broadcast(watermarks), "run_at")
     arrivals = (
-        state.read("invoicelines")
+        invoiced_lines(archive.read("invoicelines"))
         .groupBy("invoiceid", first_run.alias("line_run_at"))
         .agg(F.count("*").alias("lines"), money_sum("extendedprice").alias("revenue"))
         .where(F.col("line_run_at").isNotNull())

@@ -16,7 +16,7 @@ from starmart.plans.bronze import load_increment, load_snapshots
 from starmart.plans.gold import load_gold_from_source
 from starmart.plans.inspection import catalog_inventory
 from starmart.plans.refresh import ARCHIVED_LEDGER, refresh, set_up
-from starmart.plans.state import ArchiveState
+from starmart.plans.state import ArchiveState, invoiced_lines
 from starmart.reports.dashboard import refresh_pages
 from starmart.reports.filters import NO_FILTERS, Filters
 from starmart.session import checkpoint
@@ -166,16 +166,13 @@ def monthly_aggregate_upsert(
     second step did to each row: kept, inserted or updated.
     """
     warehouse = open_target(spark, target)
-    state = ArchiveState(ExtractArchive(spark, folder).prefetch(*model.INCREMENTAL_TABLES))
-    invoices = state.read("invoices").select(
-        "invoiceid", "invoicedate", F.col(ARRIVED_AT).alias("invoice_arrived_at")
-    )
-    dated = invoices.where(F.col("invoicedate").isNotNull())
-    ready_at = F.greatest(ARRIVED_AT, "invoice_arrived_at")
-    lines = join_to_one(state.read("invoicelines"), dated, "invoiceid", "inner").withColumn(
-        "batch", F.when(ready_at < time_literal(cutoff), 1).otherwise(2)
-    )
-    totals = checkpoint(aggregates.monthly_product_totals(lines, per=["batch"]))
+    archive = ExtractArchive(spark, folder).prefetch(*model.INCREMENTAL_TABLES)
+    invoices = ArchiveState(archive).read("invoices").where(F.col("invoicedate").isNotNull())
+    dated = invoices.select("invoiceid", "invoicedate", F.col(ARRIVED_AT).alias("invoice_arrived"))
+    lines = join_to_one(invoiced_lines(archive.read("invoicelines")), dated, "invoiceid", "inner")
+    is_early = F.greatest(ARRIVED_AT, "invoice_arrived") < time_literal(cutoff)
+    batched = lines.withColumn("batch", F.when(is_early, 1).otherwise(2))
+    totals = checkpoint(aggregates.monthly_product_totals(batched, per=["batch"]))
 
     table = aggregates.MONTHLY_PRODUCT_SALES
     for batch in (1, 2):

@@ -9,7 +9,7 @@ from starmart.operators.columns import union_all
 from starmart.operators.dimensions import new_versions, valid_at
 from starmart.plans.model import CUSTOMER
 from starmart.plans.silver import stage_every_run
-from starmart.plans.state import ArchiveState
+from starmart.plans.state import ArchiveState, invoiced_lines
 from starmart.session import small_frame
 from starmart.sources.archive import RUN_AT, ExtractArchive
 
@@ -29,7 +29,7 @@ def revenue_by_historic_category(spark: SparkSession, folder: str) -> DataFrame:
     )
     totals = [F.sum("lines").alias("lines"), money_total("revenue").alias("revenue")]
     daily = (
-        state.read("invoicelines")
+        invoiced_lines(archive.read("invoicelines"))
         .groupBy("invoiceid")
         .agg(F.count("*").alias("lines"), money_sum("extendedprice").alias("revenue"))
         .join(state.read("invoices").where(F.col("invoicedate").isNotNull()), "invoiceid")
@@ -48,7 +48,7 @@ def format_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, quantity and profit as display text, for each stock item and for all lines."""
     measures = ("extendedprice", "quantity", "lineprofit")
     sums = sums_of(money=["extendedprice", "lineprofit"], counts=["quantity"])
-    lines = ArchiveState(ExtractArchive(spark, folder)).read("invoicelines")
+    lines = ExtractArchive(spark, folder).read("invoicelines").dropDuplicates(["invoicelineid"])
     levels = F.expr("stack(2, false, stockitemid, true, null)").alias("is_total", "stockitemid")
     contributions = lines.groupBy("stockitemid").agg(*sums).select(levels, *measures)
     total_without_lines = small_frame(spark, [(True,)], "is_total boolean")

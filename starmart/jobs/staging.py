@@ -9,7 +9,7 @@ from starmart.jobs.common import DEFAULT_RUN_AT, open_target
 from starmart.operators.columns import labelled, union_all
 from starmart.plans import model, staging
 from starmart.plans.silver import inputs_of, rebuild_silver, stage, stage_with_audit
-from starmart.plans.state import ArchiveState
+from starmart.plans.state import ArchiveState, invoiced_lines
 from starmart.sources.archive import ExtractArchive
 from starmart.sources.warehouse import Table
 
@@ -86,7 +86,8 @@ def stg_fact_invoices(spark: SparkSession, folder: str) -> DataFrame:
 
 def invoice_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """The summed price of the lines of every invoice id, also where that invoice never came."""
-    return staging.invoice_amounts(ArchiveState(ExtractArchive(spark, folder)).read("invoicelines"))
+    lines = ExtractArchive(spark, folder).read("invoicelines")
+    return staging.invoice_amounts(invoiced_lines(lines))
 
 
 def transaction_rollup(spark: SparkSession, folder: str) -> DataFrame:

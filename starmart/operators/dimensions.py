@@ -17,8 +17,8 @@ from starmart.functions.dates import date_key
 from starmart.functions.numbers import or_zero
 from starmart.operators.columns import labelled, union_all
 from starmart.operators.joins import join_to_one
-from starmart.operators.ordering import number_checkpoint
-from starmart.session import checkpoint, small_frame
+from starmart.operators.ordering import number_in_place, with_serial_numbers
+from starmart.session import checkpoint_and_measure, small_frame, together
 
 # The first and last year of the calendar while there is no dated row to take them from.
 DEFAULT_CALENDAR_YEARS = (2013, 2016)
@@ -39,6 +39,14 @@ class DimensionSpec:
         return [*identity, *self.attributes, "date_from", "date_to"]
 
 
+@dataclass(frozen=True)
+class MergeCounts:
+    """How many members a merge saw for the first time, and how many later versions it opened."""
+
+    inserted: int
+    updated: int
+
+
 def open_rows(dimension: DataFrame) -> DataFrame:
     """The current version of every member."""
     return dimension.where(F.col("date_to").isNull())
@@ -87,33 +95,41 @@ def new_versions(
     )
 
 
-def highest_key(dimension: DataFrame, spec: DimensionSpec) -> int:
-    """The highest surrogate key given so far; 0 for an empty dimension."""
-    return dimension.agg(F.max(spec.surrogate_key)).first()[0] or 0
-
+def scd2_merge(
+    dimension: DataFrame, members: DataFrame, spec: DimensionSpec, seen_at: Column
+) -> tuple[DataFrame, MergeCounts]:
+    """The dimension after merging ``members``, and what the merge did.
 
-def with_surrogate_keys(versions: DataFrame, spec: DimensionSpec, after: int) -> DataFrame:
-    """Key checkpointed new versions consecutively from ``after + 1``, by time and business key."""
-    return number_checkpoint(versions, ["date_from", spec.business_key], spec.surrogate_key, after)
+    Unchanged and absent members stay open. New versions get consecutive keys above all existing
+    ones, in the order of their time and business key.
+    """
+    (versions, measured), last_key = together(
+        dimension.sparkSession,
+        lambda: checkpoint_and_measure(
+            new_versions(dimension, members, spec, seen_at),
+            inserted=F.count_if(F.col("version") == 1),
+            updated=F.count_if(F.col("version") > 1),
+            first_partition=F.min(F.spark_partition_id()),
+            last_partition=F.max(F.spark_partition_id()),
+        ),
+        lambda: dimension.agg(F.max(spec.surrogate_key)).first()[0] or 0,
+    )
+    # Most runs change so little that adaptive execution leaves their versions in one partition.
+    is_spread = measured["first_partition"] != measured["last_partition"]
+    number = with_serial_numbers if is_spread else number_in_place
+    keyed = number(versions, ["date_from", spec.business_key], spec.surrogate_key, last_key)
+    counts = MergeCounts(measured["inserted"], measured["updated"])
+    closes_any = last_key > 0 and counts.updated > 0
+    kept = _close_superseded(dimension, versions, spec) if closes_any else dimension
+    return union_all([kept, keyed]).select(*dimension.columns), counts
 
 
-def apply_versions(dimension: DataFrame, versions: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """The dimension with keyed ``versions`` added, each closing the version before it."""
+def _close_superseded(dimension: DataFrame, versions: DataFrame, spec: DimensionSpec) -> DataFrame:
     endings = versions.where(F.col("version") > 1).select(
         spec.business_key, (F.col("version") - 1).alias("version"), F.col("date_from").alias("_end")
     )
-    kept = dimension.join(endings, [spec.business_key, "version"], "left")
-    kept = kept.withColumn("date_to", F.coalesce("date_to", "_end"))
-    return union_all([kept, versions]).select(*dimension.columns)
-
-
-def scd2_merge(
-    dimension: DataFrame, members: DataFrame, spec: DimensionSpec, seen_at: Column
-) -> DataFrame:
-    """The dimension after merging ``members``. Unchanged and absent members stay open."""
-    versions = checkpoint(new_versions(dimension, members, spec, seen_at))
-    keyed = with_surrogate_keys(versions, spec, after=highest_key(dimension, spec))
-    return apply_versions(dimension, keyed, spec)
+    ended = dimension.join(endings, [spec.business_key, "version"], "left")
+    return ended.withColumn("date_to", F.coalesce("date_to", "_end")).drop("_end")
 
 
 def merge_activity(dimensions: Mapping[str, DataFrame], runs: Sequence[datetime]) -> DataFrame:

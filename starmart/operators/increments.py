@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_literal
 from starmart.operators.joins import join_to_one
-from starmart.operators.ordering import top_rows_per_group
 
-IS_NEW = "_is_new"
 FIRST_BATCH = "_first_batch"
 LAST_BATCH = "_last_batch"
 
@@ -39,21 +37,6 @@ def key_range(batch: DataFrame, key: str) -> Column:
     return F.lit(False) if least is None else F.col(key).between(least, greatest)
 
 
-def one_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """Any one row for each key. Every task drops its own copies before the shuffle.
-
-    On wide rows with text columns this takes about half the time of ``dropDuplicates``.
-    """
-    return top_rows_per_group(rows, [key], [key], 1, "_copy").drop("_copy")
-
-
-def mark_new_rows(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """One row per key of ``batch``, with ``_is_new`` true unless the key is in ``stored``."""
-    known = stored.select(key).distinct().withColumn("_known", F.lit(True))
-    marked = one_per_key(batch, key).join(known, key, "left")
-    return marked.select(*batch.columns, F.col("_known").isNull().alias(IS_NEW))
-
-
 def add_to_totals(
     totals: DataFrame | None, batch_totals: DataFrame, group: Sequence[str], batch_id: int
 ) -> DataFrame:

@@ -44,13 +44,8 @@ def with_serial_numbers(rows: DataFrame, order: Order, name: str, after: int = 0
     return _in_ranges(rows, order).select(*rows.columns, (F.col("_position") + after).alias(name))
 
 
-def number_checkpoint(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
-    """``with_serial_numbers`` for checkpointed rows, whose number of partitions is known.
-
-    If adaptive execution found them few enough for one partition, they are sorted where they lie.
-    """
-    if rows.rdd.getNumPartitions() > 1:
-        return with_serial_numbers(rows, order, name, after)
+def number_in_place(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
+    """``with_serial_numbers`` without a shuffle, for rows that all lie in the same partition."""
     return rows.sortWithinPartitions(*order).withColumn(name, _position_in_partition() + after)
 
 

@@ -21,13 +21,8 @@ from starmart.operators.changes import (
     current_state,
 )
 from starmart.operators.columns import with_audit_columns, without_audit_columns
-from starmart.operators.increments import (
-    IS_NEW,
-    children_of,
-    key_range,
-    mark_new_rows,
-    rows_after_watermark,
-)
+from starmart.operators.copies import IS_NEW, has_hot_key, mark_new_rows
+from starmart.operators.increments import children_of, key_range, rows_after_watermark
 from starmart.plans import ledger
 from starmart.plans.ledger import ERROR, INCREMENTAL, SNAPSHOT, LoadEntry
 from starmart.plans.model import (
@@ -126,11 +121,16 @@ def last_snapshot_id(warehouse: Warehouse, table: SourceTable) -> int:
 
 @dataclass(frozen=True)
 class Increment:
-    """A batch of invoices, their lines and, if known, the ``key_range`` of their invoice ids."""
+    """A batch of invoices and their lines, which may both hold copies.
+
+    ``invoice_ids`` is the batch's ``key_range``, if known. ``lines_by`` is the column by which the
+    lines can safely be shuffled, if there is one.
+    """
 
     invoices: DataFrame
     lines: DataFrame
     invoice_ids: Column | None = None
+    lines_by: str | None = None
 
 
 def extract_increment(source: Source, watermark: date, lookback_days: int = 0) -> Increment:
@@ -144,8 +144,9 @@ def extract_increment(source: Source, watermark: date, lookback_days: int = 0) -
     if source.is_live:
         invoices = checkpoint(invoices)
     ids = key_range(invoices, "invoiceid")
-    lines = children_of(invoices, source.read(INVOICE_LINES.name).where(ids), "invoiceid")
-    return Increment(invoices, lines, ids)
+    lines = source.read(INVOICE_LINES.name).where(ids)
+    lines_by = None if has_hot_key(lines, "invoiceid") else "invoiceid"
+    return Increment(invoices, children_of(invoices, lines, "invoiceid"), ids, lines_by)
 
 
 def load_increment(
@@ -179,17 +180,17 @@ def store_increment(
     A line never changes its invoice, so the range of invoice ids narrows both stored tables.
     """
 
-    def store(table: SourceTable, batch: DataFrame, **measures: Column) -> LoadEntry:
+    def store(table: SourceTable, batch: DataFrame, **options: Column | str | None) -> LoadEntry:
         stamped = with_audit_columns(batch, run_at, SOURCE_NAME)
         counts = append_new_rows(
-            warehouse, table.bronze, stamped, *table.key, within=increment.invoice_ids, **measures
+            warehouse, table.bronze, stamped, *table.key, within=increment.invoice_ids, **options
         )
         return LoadEntry(table.name, INCREMENTAL, run_at, **counts)
 
     return together(
         warehouse.spark,
         lambda: store(INVOICES, increment.invoices, watermark_date=F.max("invoicedate")),
-        lambda: store(INVOICE_LINES, increment.lines),
+        lambda: store(INVOICE_LINES, increment.lines, parent=increment.lines_by),
     )
 
 
@@ -199,19 +200,20 @@ def append_new_rows(
     batch: DataFrame,
     key: str,
     within: Column | None = None,
+    parent: str | None = None,
     **measures: Column,
 ) -> dict:
     """Append one row for each key that ``table`` lacks, creating it on first use.
 
-    Only the stored rows ``within`` a condition are searched, by default the batch's key range.
-    Returns the batch's distinct keys as ``rows_total``, the appended ones as ``rows_inserted``,
-    and any further aggregate ``measures`` of the batch.
+    Only the stored rows ``within`` a condition are searched, by default the batch's key range. For
+    ``parent`` see ``operators.copies``. Returns the batch's distinct keys as ``rows_total``, the
+    appended ones as ``rows_inserted``, and any further aggregate ``measures`` of the batch.
     """
     stored = batch.limit(0)
     if warehouse.exists(table):
         stored = warehouse.read(table).where(key_range(batch, key) if within is None else within)
     marked, observation = observed(
-        mark_new_rows(batch, stored, key),
+        mark_new_rows(batch, stored, key, parent),
         rows_total=F.count("*"),
         rows_inserted=F.count_if(IS_NEW),
         **measures,

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
@@ -10,15 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, time_literal
-from starmart.operators.columns import union_all
-from starmart.operators.dimensions import (
-    apply_versions,
-    calendar,
-    highest_key,
-    new_versions,
-    with_current_key,
-    with_surrogate_keys,
-)
+from starmart.operators.dimensions import MergeCounts, calendar, scd2_merge, with_current_key
 from starmart.operators.joins import join_to_one
 from starmart.plans.model import (
     CALENDAR,
@@ -35,13 +26,7 @@ from starmart.plans.model import (
 )
 from starmart.plans.silver import stage
 from starmart.plans.staging import invoice_headers, line_items, with_delivery_city
-from starmart.session import (
-    checkpoint_and_measure,
-    concurrently,
-    is_broadcast_size,
-    observed,
-    together,
-)
+from starmart.session import concurrently, is_broadcast_size, observed, together
 from starmart.sources import Source
 from starmart.sources.warehouse import Table, Warehouse
 
@@ -51,14 +36,6 @@ log = logging.getLogger(__name__)
 _HEADER_ROLES = tuple(role for role in SALES_FACT.roles if role != ITEM_SOLD)
 
 
-@dataclass(frozen=True)
-class MergeCounts:
-    """How many members a merge saw for the first time, and how many later versions it opened."""
-
-    inserted: int
-    updated: int
-
-
 def load_gold(warehouse: Warehouse, run_at: datetime) -> None:
     """Bring all of gold up to date with silver.
 
@@ -114,23 +91,10 @@ def merge_dimension(
     Old versions close and new ones open in one atomic replacement, so a failure cannot leave a
     member without an open version. If nothing changed, nothing is written.
     """
-    table, spec = dimension.table, dimension.spec
+    table = dimension.table
     warehouse.create(table)
-    stored = warehouse.read(table)
-    (versions, measured), last_key = together(
-        warehouse.spark,
-        lambda: checkpoint_and_measure(
-            new_versions(stored, members, spec, seen_at),
-            inserted=F.count_if(F.col("version") == 1),
-            updated=F.count_if(F.col("version") > 1),
-        ),
-        lambda: highest_key(stored, spec),
-    )
-    counts = MergeCounts(**measured)
+    merged, counts = scd2_merge(warehouse.read(table), members, dimension.spec, seen_at)
     if counts.inserted or counts.updated:
-        keyed = with_surrogate_keys(versions, spec, after=last_key)
-        closes_any = last_key > 0 and counts.updated > 0
-        merged = apply_versions(stored, keyed, spec) if closes_any else union_all([stored, keyed])
         warehouse.replace(table, merged)
     log.info("%s: %d inserted, %d updated", table, counts.inserted, counts.updated)
     return counts

@@ -1,17 +1,21 @@
 """The live state of the source tables, one row per key: the input of staging."""
 
+from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from starmart.operators.changes import current_state
 from starmart.operators.columns import without_audit_columns
+from starmart.operators.copies import has_hot_key, one_per_key
 from starmart.plans.bronze import last_snapshot_id
-from starmart.plans.model import SNAPSHOT_TABLES, SOURCE_TABLES
+from starmart.plans.model import INVOICE_LINES, SNAPSHOT_TABLES, SOURCE_TABLES
 from starmart.sources import Source
 from starmart.sources.archive import ExtractArchive
 from starmart.sources.warehouse import Warehouse
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class LiveState(Source, Protocol):
     """A source whose tables hold each key once, and which knows how often they have changed."""
@@ -54,7 +58,24 @@ class ArchiveState(LiveState):
         rows = self._archive.read(name)
         if name in SNAPSHOT_TABLES:
             return rows
+        if name == INVOICE_LINES.name:
+            return distinct_lines(rows)
         return rows.dropDuplicates(list(SOURCE_TABLES[name].key))
 
     def snapshot_id(self, name: str) -> int:
         return len(self._archive.change_times(name))
+
+
+def distinct_lines(lines: DataFrame, prepare: Step = lambda rows: rows) -> DataFrame:
+    """Every line once and, unless an invoice is hot, already shuffled by invoice.
+
+    ``prepare`` is a join or filter by some other column. It is applied where it does not undo that.
+    """
+    if has_hot_key(lines, "invoiceid"):
+        return prepare(lines.dropDuplicates(["invoicelineid"]))
+    return one_per_key(prepare(lines), "invoicelineid", parent="invoiceid")
+
+
+def invoiced_lines(lines: DataFrame, prepare: Step = lambda rows: rows) -> DataFrame:
+    """The ``distinct_lines`` that name an invoice. Those that do not could make null a hot key."""
+    return distinct_lines(lines.where("invoiceid IS NOT NULL"), prepare)

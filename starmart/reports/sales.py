@@ -99,7 +99,7 @@ def top_products_per_period(
         .agg(money_sum("revenue").alias("revenue"))
     )
     order = largest_first("revenue", "product", "brand")
-    leaders = top_rows_per_group(totals, ["grain", "period"], order, n)
+    leaders = top_rows_per_group(totals, ["period", "grain"], order, n)
     return leaders.select("grain", "period", "position", "product", "brand", "revenue")
 
 

@@ -10,6 +10,7 @@ from starmart.functions.dates import year_span
 from starmart.functions.numbers import sums_of
 from starmart.operators.joins import join_to_one
 from starmart.plans import model, staging
+from starmart.plans.state import invoiced_lines
 from starmart.reports.filters import NO_FILTERS, Filters
 from starmart.reports.star.base import Star, invoice_sums, is_by_product, line_sums, with_labels
 from starmart.session import concurrently
@@ -76,9 +77,10 @@ class SourceStar(Star):
         if is_by_product(by):
             lines = parts.lines_of_sales_invoices()
             return parts.with_product(_grouped(lines, "productkey", by).agg(*line_sums()))
+        stocked = invoiced_lines(parts.lines(), prepare=parts.with_product)
+        per_invoice = stocked.groupBy("invoiceid").agg(*line_sums())
         # Both sides are unique by invoice and already shuffled by it, so this join is free.
-        stocked = parts.with_product(parts.lines()).groupBy("invoiceid").agg(*line_sums())
-        invoices = parts.with_salesperson(stocked.join(parts.dated_invoices(), "invoiceid"))
+        invoices = parts.with_salesperson(per_invoice.join(parts.dated_invoices(), "invoiceid"))
         sums = sums_of(money=["revenue", "profit"], counts=["quantity", "lines"])
         totals = _grouped(invoices, "customerkey", by).agg(*sums, F.count("*").alias("invoices"))
         return parts.with_customer(totals)
@@ -107,9 +109,9 @@ class _Parts:
     filters: Filters
 
     def lines(self) -> DataFrame:
-        """Every line once."""
-        distinct = self.tables["invoicelines"].dropDuplicates(["invoicelineid"])
-        return staging.line_items(distinct).withColumnRenamed("stockitemid", "productkey")
+        """The lines as they were delivered, copies included."""
+        keys = {"saleskey": F.col("invoicelineid"), "productkey": F.col("stockitemid")}
+        return self.tables["invoicelines"].withColumns(keys)
 
     def dated_invoices(self) -> DataFrame:
         """Every invoice of the chosen years once."""
@@ -125,7 +127,7 @@ class _Parts:
         """The dated invoices with all that is wanted of them, apart from the customer's columns."""
         invoices = self.dated_invoices()
         if "invoicelines" in self.tables:
-            invoices = staging.with_amount(invoices, self.lines())
+            invoices = staging.with_amount(invoices, invoiced_lines(self.lines()))
         invoices = staging.with_settlement(invoices, self.tables.get("customertransactions"))
         if "delivery_method" in self.wanted:
             names = staging.stage_list(self.tables["lookups"], "deliverymethods")
@@ -137,7 +139,7 @@ class _Parts:
     def lines_of_sales_invoices(self) -> DataFrame:
         """The lines that are sales if their stock item is known, with their invoice's columns."""
         invoices = self.with_salesperson(self.with_customer(self.dated_invoices()))
-        return join_to_one(self.lines(), invoices, "invoiceid", "inner")
+        return join_to_one(invoiced_lines(self.lines()), invoices, "invoiceid", "inner")
 
     def with_product(self, rows: DataFrame) -> DataFrame:
         """The rows whose stock item exists, with its names."""

@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -19,11 +20,22 @@ def stated_queries(package):
         members = vars(importlib.import_module(found.name)).items()
         functions |= {n: f for n, f in members if getattr(f, "__module__", None) == found.name}
     names = {path.name.removesuffix(".sql") for path in files(package).joinpath("sql").iterdir()}
-    return [pytest.param(package, functions[name], id=name) for name in sorted(names - YARDSTICKS)]
+    return {name: (functions[name], plain_sql(package, name)) for name in names - YARDSTICKS}
 
 
-@pytest.mark.parametrize(
-    ("package", "query"), stated_queries("starmart.reports") + stated_queries("starmart.jobs")
-)
-def test_result_equals_plain_sql(spark, archives, package, query):
-    assert_matches_sql(spark, query, plain_sql(package, query.__name__), archives)
+STATED = stated_queries("starmart.reports") | stated_queries("starmart.jobs")
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, archives):
+    """Runs the selected comparisons a few at a time, since a single one leaves most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(3)
+    yield {name: pool.submit(assert_matches_sql, spark, *STATED[name], archives) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", sorted(STATED))
+def test_result_equals_plain_sql(comparisons, name):
+    comparisons[name].result()

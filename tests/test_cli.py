@@ -117,3 +117,17 @@ def test_streams_catch_up_and_stop(spark, frame, tmp_path, warehouse):
     assert [main(command, spark) for command in commands] == [0, 0]
     assert rows_of(warehouse.read(model.INVOICES.bronze), "invoiceid") == [(1,)]
     assert rows_of(warehouse.read(MONTHLY_REVENUE), "month", "revenue") == [(1, 3)]
+
+
+def test_a_ranking_is_cut_to_the_requested_length(spark, tmp_path, sound_archive):
+    command = ["report", "top_products", sound_archive, "--top", "1", "--to", str(tmp_path)]
+    assert main(command, spark) == 0
+    assert rows_of(read_report(spark, str(tmp_path)), "product") == [("Mug",)]
+
+
+def test_a_database_is_profiled_with_all_its_tables(spark, frame, tmp_path):
+    database = Database.in_memory(spark)
+    database.append("colors", frame("colorid int", [1], [1]))
+    assert main(["profile", "--jdbc-url", database.url, "--to", str(tmp_path)], spark) == 0
+    profile = read_report(spark, str(tmp_path))
+    assert rows_of(profile, "table_name", "pk_uniqueness_pct") == [("colors", 50)]

@@ -34,7 +34,9 @@ def history(frame):
 
 def test_merge_versions_changes_and_leaves_absent_members_open(frame, history):
     members = frame(MEMBER, (2, ""), (0, None), (None, "no id"))
-    assert rows_of(scd2_merge(history, members, SPEC, time_literal(T3))) == [
+    merged, counts = scd2_merge(history, members, SPEC, time_literal(T3))
+    assert (counts.inserted, counts.updated) == (1, 1)
+    assert rows_of(merged) == [
         (1, 1, 1, "a", T1, T2),
         (2, 1, 2, "b", T2, None),
         (3, 2, 1, None, T2, T3),
@@ -55,7 +57,9 @@ def test_a_member_seen_twice_in_one_run_is_rejected(frame, history):
 
 
 @pytest.mark.parametrize("batches", [[[T1, T2, T3, T4]], [[T1], [T2, T3], [T2, T3, T4]]])
-def test_history_does_not_depend_on_how_runs_are_batched(frame, batches):
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_history_depends_on_neither_batching_nor_partitioning(frame, settings, batches, coalesce):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": coalesce})
     chance = random.Random(3)
     sightings = [
         (member, chance.choice([None, "a", "b"]), moment)
@@ -76,7 +80,7 @@ def test_history_does_not_depend_on_how_runs_are_batched(frame, batches):
     members, dimension = frame(f"{MEMBER}, seen timestamp_ntz", *sightings), frame(DIMENSION)
     for runs in batches:
         batch = members.where(F.col("seen").isin(*map(time_literal, runs)))
-        dimension = checkpoint(scd2_merge(dimension, batch, SPEC, F.col("seen")))
+        dimension = checkpoint(scd2_merge(dimension, batch, SPEC, F.col("seen"))[0])
     assert rows_of(dimension) == in_order(expected)
 
 

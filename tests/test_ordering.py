@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import with_group_total
 from starmart.operators.ordering import (
-    number_checkpoint,
     number_distinct_ids,
+    number_in_place,
     with_running_total,
     with_serial_numbers,
 )
-from starmart.session import checkpoint
 from tests.support import rows_of
 
 
@@ -30,11 +29,10 @@ def test_serial_numbers_follow_the_order_whatever_the_layout(frame, size, partit
     assert rows_of(numbered, "serial", "id") == list(enumerate(sorted(ids), start=41))
 
 
-@pytest.mark.parametrize("partitions", [1, 5])
-def test_a_checkpoint_gets_the_same_numbers_in_one_partition_as_in_many(spark, partitions):
-    rows = checkpoint(spark.range(100, numPartitions=partitions))
-    numbered = number_checkpoint(rows, [F.desc("id")], "serial", after=7)
-    assert rows_of(numbered) == [(number, 107 - number) for number in range(100)]
+def test_rows_that_share_a_partition_are_numbered_where_they_lie(spark):
+    in_the_last_partition = spark.range(100, numPartitions=4).where("id >= 80")
+    numbered = number_in_place(in_the_last_partition, [F.desc("id")], "serial", after=7)
+    assert rows_of(numbered) == [(number, 107 - number) for number in range(80, 100)]
 
 
 def test_packed_numbering_equals_sorting_the_distinct_ids(frame):

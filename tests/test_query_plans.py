@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.jobs import gold, staging
-from starmart.operators.increments import one_per_key
+from starmart.operators.copies import one_per_key
 from starmart.operators.joins import join_to_one
 from starmart.plans.bronze import extract_increment
+from starmart.plans.state import distinct_lines
 from starmart.reports import customers, sales
 from starmart.reports.filters import Filters
 from starmart.sources.archive import ExtractArchive
@@ -76,3 +77,17 @@ def test_an_increment_scans_only_the_lines_in_the_id_range_of_its_invoices(spark
 def test_copies_are_dropped_before_the_shuffle(spark):
     copies = spark.range(1000, numPartitions=4).selectExpr("id % 2 AS key", "string(id) AS text")
     assert re.search(r"WindowGroupLimit .* 1, Partial", final_plan(one_per_key(copies, "key")))
+
+
+@pytest.mark.parametrize("query", [sales.revenue_by_month, staging.stg_fact_sales])
+def test_without_a_hot_invoice_the_lines_need_no_shuffle_by_their_id(spark, sample_archive, query):
+    assert "hashpartitioning(invoicelineid" not in final_plan(query(spark, sample_archive))
+
+
+@pytest.mark.parametrize("line_id", ["id", "if(id % 3 = 0, 0, id)"], ids=["lines", "copies"])
+def test_a_hot_invoice_is_never_gathered_in_one_task(spark, line_id):
+    invoice_id = "if(id % 3 = 0, 0, id div 5)"
+    lines = spark.range(90_000).selectExpr(f"{line_id} invoicelineid", f"{invoice_id} invoiceid")
+    plan = final_plan(distinct_lines(lines))
+    assert "hashpartitioning(invoiceid" not in plan
+    assert "partial_first" in plan

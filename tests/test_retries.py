@@ -6,9 +6,10 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import time_literal
+from starmart.operators.dimensions import MergeCounts
 from starmart.plans import model
 from starmart.plans.bronze import append_new_rows
-from starmart.plans.gold import MergeCounts, merge_dimension
+from starmart.plans.gold import merge_dimension
 from starmart.session import checkpoint_and_measure, observed
 from starmart.sources.warehouse import Table
 from tests.support import rows_of
