@@ -186,7 +186,9 @@ def run_report(spark: SparkSession, arguments: Arguments) -> bool:
 def run_job(spark: SparkSession, arguments: Arguments) -> bool:
     """Run one ready-made job on an extract archive, and show its result or save it as Parquet."""
     job = JOBS[arguments.name]
-    rows = job(spark, arguments.archive, **_if_given(job, "target", arguments.target, "--target"))
+    options = _if_given(job, "target", arguments.target, "--target")
+    options |= _if_given(job, "run_at", arguments.run_at, "--run-at")
+    rows = job(spark, arguments.archive, **options)
     if arguments.to:
         rows.write.parquet(arguments.to)
     else:

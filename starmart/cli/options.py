@@ -138,4 +138,5 @@ def _report(parser: ArgumentParser) -> None:
 def _job(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=commands.JOBS, metavar="name", help="%(choices)s")
     parser.add_argument("--target", help="folder for the tables that the job stores")
+    parser.add_argument("--run-at", type=_utc_time, help="run time; by default a fixed one")
     parser.add_argument("--to", help="new folder for the result")

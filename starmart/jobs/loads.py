@@ -3,11 +3,10 @@
 import uuid
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import time_literal
-from starmart.functions.numbers import money_total, or_zero
 from starmart.jobs.common import DEFAULT_RUN_AT, open_target
 from starmart.operators.increments import FIRST_BATCH, LAST_BATCH
 from starmart.operators.joins import join_to_one
@@ -15,13 +14,13 @@ from starmart.plans import aggregates, model
 from starmart.plans.bronze import load_increment, load_snapshots
 from starmart.plans.gold import load_gold_from_source
 from starmart.plans.inspection import catalog_inventory
+from starmart.plans.overviews import facts_by_month
 from starmart.plans.refresh import ARCHIVED_LEDGER, refresh, set_up
 from starmart.plans.state import ArchiveState, invoiced_lines
 from starmart.reports.dashboard import refresh_pages
 from starmart.reports.filters import NO_FILTERS, Filters
 from starmart.session import checkpoint
 from starmart.sources.archive import ARRIVED_AT, ExtractArchive
-from starmart.sources.warehouse import Warehouse
 
 _LOAD_COLUMNS = ("table_name", "loaded_at")
 
@@ -89,7 +88,7 @@ def warehouse_first_load(
     """Refresh a warehouse from the newest source rows, and summarise its facts by month."""
     warehouse = open_target(spark, target)
     refresh(ExtractArchive(spark, folder).prefetch(*model.SOURCE_TABLES), warehouse, run_at)
-    return _monthly_facts(warehouse).drop("unplaced")
+    return facts_by_month(warehouse).drop("unplaced")
 
 
 def warehouse_repeated_refresh(
@@ -101,7 +100,7 @@ def warehouse_repeated_refresh(
     set_up(warehouse)
     for run_at in archive.run_times(*model.SNAPSHOT_TABLES):
         refresh(archive.as_of(run_at), warehouse, run_at)
-    return _monthly_facts(warehouse).drop("profit", "customers", "lines_without_product")
+    return facts_by_month(warehouse).drop("profit", "customers", "lines_without_product")
 
 
 def dashboard_pages_refresh(
@@ -118,42 +117,6 @@ def dashboard_pages_refresh(
     return refresh_pages(warehouse, filters)
 
 
-def _monthly_facts(warehouse: Warehouse) -> DataFrame:
-    """The sizes, totals and unresolved keys of both stored facts, for each month with invoices."""
-    month = F.expr("int(datekey div 100)").alias("yearmonth")
-    of_invoices = {
-        "invoices": F.count("*"),
-        "outstanding": money_total("outstandingbalance"),
-        "customers": F.count_distinct("customerkey"),
-        "unplaced": F.count_if(F.col("locationkey").isNull()),
-    }
-    of_lines = {
-        "lines": F.count("*"),
-        "revenue": money_total("extendedprice"),
-        "profit": money_total("lineprofit"),
-        "lines_without_product": F.count_if(F.col("productkey").isNull()),
-    }
-
-    def by_month(fact: model.Fact, figures: dict[str, Column]) -> DataFrame:
-        named = [figure.alias(name) for name, figure in figures.items()]
-        return warehouse.read(fact.table).groupBy(month).agg(*named)
-
-    sales = by_month(model.SALES_FACT, of_lines)
-    months = by_month(model.INVOICE_FACT, of_invoices).join(sales, "yearmonth", "left")
-    return months.withColumns({name: or_zero(name) for name in of_lines}).select(
-        F.expr("int(yearmonth div 100)").alias("year"),
-        (F.col("yearmonth") % 100).alias("month"),
-        "invoices",
-        "lines",
-        "revenue",
-        "profit",
-        "outstanding",
-        "customers",
-        "lines_without_product",
-        "unplaced",
-    )
-
-
 def monthly_aggregate_upsert(
     spark: SparkSession,
     folder: str,

@@ -24,7 +24,8 @@ def rows_after_watermark(
 
 def children_of(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """The rows of ``children`` that belong to one of ``parents``."""
-    return join_to_one(children, parents.select(key), key, "left_semi").select(*children.columns)
+    keys = parents.select(key).distinct()
+    return join_to_one(children, keys, key, "left_semi").select(*children.columns)
 
 
 def key_range(batch: DataFrame, key: str) -> Column:

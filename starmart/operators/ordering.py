@@ -34,7 +34,7 @@ def top_rows(rows: DataFrame, order: Order, n: int, position: str = "position")
 def top_rows_per_group(
     rows: DataFrame, group: Sequence[str], order: Order, n: int, position: str = "position"
 ) -> DataFrame:
-    """The first ``n`` rows of every group. Spark trims each group to ``n`` before the shuffle."""
+    """The first ``n`` rows of every group. Up to 1000, Spark trims groups before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(position, rank).where(F.col(position) <= n)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import or_zero, percent
 from starmart.operators.columns import side_by_side, union_all
+from starmart.operators.dimensions import open_rows
 
 PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
 
@@ -61,6 +62,13 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def duplicate_open_rows(dimension: DataFrame, business_key: str) -> DataFrame:
+    """One row: the ``open_rows``, the ``duplicate_keys`` among them, and if that ``failed``."""
+    counts = duplicate_keys(open_rows(dimension), [business_key])
+    failed = (F.col("duplicate_keys") > 0).alias("failed")
+    return counts.select(F.col("row_count").alias("open_rows"), "duplicate_keys", failed)
+
+
 def null_shares(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``column_name``: ``row_count``, ``null_count``, ``null_pct`` and if that ``failed``."""
     nulls = [F.count_if(F.col(name).isNull()).alias(name) for name in columns]
@@ -119,7 +127,7 @@ def _with_gap_verdicts(counts: DataFrame) -> DataFrame:
 
 
 def date_coverage(calendar: DataFrame, facts: Mapping[str, DataFrame]) -> DataFrame:
-    """Per ``fact``: the calendar's extent, and the rows whose ``datekey`` it is ``missing``."""
+    """Per ``fact``: the calendar's extent, the rows it is ``missing`` and if that ``failed``."""
     extent = calendar.agg(
         F.min("date").alias("first_day"),
         F.max("date").alias("last_day"),
@@ -131,7 +139,8 @@ def date_coverage(calendar: DataFrame, facts: Mapping[str, DataFrame]) -> DataFr
         for name, rows in facts.items()
     ]
     coverage = side_by_side(extent, *gaps).unpivot(extent.columns, list(facts), "fact", "missing")
-    return coverage.select("fact", *extent.columns, "missing")
+    failed = (F.col("missing") > 0).alias("failed")
+    return coverage.select("fact", *extent.columns, "missing", failed)
 
 
 def key_profile(rows: DataFrame, column: str) -> DataFrame:

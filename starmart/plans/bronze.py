@@ -21,7 +21,7 @@ from starmart.operators.changes import (
     current_state,
 )
 from starmart.operators.columns import with_audit_columns, without_audit_columns
-from starmart.operators.copies import IS_NEW, has_hot_key, mark_new_rows
+from starmart.operators.copies import IS_NEW, has_hot_key, mark_new_rows, one_per_key
 from starmart.operators.increments import children_of, key_range, rows_after_watermark
 from starmart.plans import ledger
 from starmart.plans.ledger import ERROR, INCREMENTAL, SNAPSHOT, LoadEntry
@@ -146,6 +146,9 @@ def extract_increment(source: Source, watermark: date, lookback_days: int = 0) -
     ids = key_range(invoices, "invoiceid")
     lines = source.read(INVOICE_LINES.name).where(ids)
     lines_by = None if has_hot_key(lines, "invoiceid") else "invoiceid"
+    if lines_by is None and has_hot_key(lines, "invoicelineid"):
+        # Copies compress so well that adaptive execution would not see them pile up in the join.
+        lines = one_per_key(lines, "invoicelineid")
     return Increment(invoices, children_of(invoices, lines, "invoiceid"), ids, lines_by)
 
 
@@ -212,6 +215,8 @@ def append_new_rows(
     stored = batch.limit(0)
     if warehouse.exists(table):
         stored = warehouse.read(table).where(key_range(batch, key) if within is None else within)
+        if parent is not None and has_hot_key(stored, parent):
+            parent = None
     marked, observation = observed(
         mark_new_rows(batch, stored, key, parent),
         rows_total=F.count("*"),

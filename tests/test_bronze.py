@@ -3,8 +3,8 @@ from unittest import mock
 
 import pytest
 
-from starmart.plans import ledger, model
-from starmart.plans.bronze import load_increment, load_snapshots
+from starmart.plans import bronze, ledger, model
+from starmart.plans.bronze import append_new_rows, load_increment, load_snapshots
 from starmart.plans.state import BronzeState
 from tests.support import Tables, rows_of
 
@@ -119,3 +119,13 @@ def test_the_watermark_stays_until_the_lines_are_stored_too(warehouse, sales):
     load_increment(warehouse, sales((1, DAY1)), T2)
     assert stored_ids(warehouse, model.INVOICES) == [1]
     assert stored_ids(warehouse, model.INVOICE_LINES) == [11, 12]
+
+
+def test_a_hot_invoice_in_bronze_is_not_gathered_to_look_for_stored_lines(spark, warehouse):
+    table = model.INVOICE_LINES.bronze
+    warehouse.replace(table, spark.range(50_000).selectExpr("id * 2 invoicelineid", "1L invoiceid"))
+    batch = spark.range(1, 100_000, 1000).selectExpr("id AS invoicelineid", "2L AS invoiceid")
+    with mock.patch.object(bronze, "mark_new_rows", wraps=bronze.mark_new_rows) as mark:
+        counts = append_new_rows(warehouse, table, batch, "invoicelineid", parent="invoiceid")
+    assert mark.call_args.args[2:] == ("invoicelineid", None)
+    assert counts == {"rows_total": 100, "rows_inserted": 100}

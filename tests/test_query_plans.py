@@ -14,7 +14,7 @@ from starmart.plans.state import distinct_lines
 from starmart.reports import customers, sales
 from starmart.reports.filters import Filters
 from starmart.sources.archive import ExtractArchive
-from tests.support import final_plan
+from tests.support import Tables, final_plan
 
 
 @pytest.fixture(autouse=True)
@@ -91,3 +91,12 @@ def test_a_hot_invoice_is_never_gathered_in_one_task(spark, line_id):
     plan = final_plan(distinct_lines(lines))
     assert "hashpartitioning(invoiceid" not in plan
     assert "partial_first" in plan
+
+
+def test_hot_copies_are_dropped_before_the_lines_meet_their_invoices(spark):
+    lines = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS invoicelineid")
+    source = Tables(
+        invoices=spark.range(90_000).selectExpr("id invoiceid", "DATE '2024-01-01' invoicedate"),
+        invoicelines=lines.selectExpr("*", "invoicelineid div 5 AS invoiceid"),
+    )
+    assert extract_increment(source, date(2023, 1, 1)).lines.count() == 60_001
