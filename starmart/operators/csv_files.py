@@ -32,7 +32,7 @@ CHECKED_TYPES = ("bigint", "integer", "date", "numeric")
 
 
 def audit_files(files: DataFrame, date_column: str) -> DataFrame:
-    """Judge each file by its sidecar: whether it is ``complete`` and whether it is ``sound``.
+    """Check each file by its sidecar: whether it is ``complete`` and whether it is ``sound``.
 
     A sound file has a readable sidecar that lists its header, and records that are well formed,
     fill the required columns and hold valid integers, numbers and dates. The result also has the

@@ -27,8 +27,8 @@ _LAST_PLACE = (1 << _WORD_SHIFT) - 1
 
 def top_rows(rows: DataFrame, order: Order, n: int, position: str = "position") -> DataFrame:
     """The first ``n`` rows in ``order``, numbered from 1. Each task passes on at most ``n``."""
-    rank = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(n).select(rank.alias(position), "*")
+    leaders = number_in_place(rows.orderBy(*order).limit(n), order, position)
+    return leaders.select(F.col(position).cast("int"), *rows.columns)
 
 
 def top_rows_per_group(
@@ -45,7 +45,7 @@ def with_serial_numbers(rows: DataFrame, order: Order, name: str, after: int = 0
 
 
 def number_in_place(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
-    """``with_serial_numbers`` without a shuffle, for rows that all lie in the same partition."""
+    """``with_serial_numbers`` without a shuffle, for rows in one partition, as after a limit."""
     return rows.sortWithinPartitions(*order).withColumn(name, _position_in_partition() + after)
 
 

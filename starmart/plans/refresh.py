@@ -27,7 +27,7 @@ from starmart.plans.model import (
 from starmart.plans.silver import rebuild_silver, stage_every_run
 from starmart.plans.state import ArchiveState, BronzeState, LiveState
 from starmart.session import concurrently, together
-from starmart.sources import Source
+from starmart.sources import MissingTableError, Source
 from starmart.sources.archive import EXTRACTED_AT, RUN_AT, ExtractArchive
 from starmart.sources.warehouse import Warehouse
 
@@ -61,6 +61,8 @@ def refresh(
     Every step can be repeated, so a refresh that stopped is run again with the same arguments. A
     failing gate is reported and does not undo the load.
     """
+    if not any(source.has(name) for name in SOURCE_TABLES):
+        raise MissingTableError("The source has none of the tables that the warehouse loads")
     set_up(warehouse)
     loads = load_bronze(warehouse, source, run_at, lookback_days)
     rebuild_silver(warehouse, BronzeState(warehouse), run_at)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import mean_to_cents
@@ -32,9 +32,8 @@ def top_salespeople(
     """The ``n`` salespeople with the highest revenue, ranked again among themselves by quantity."""
     totals = _salesperson_totals(spark, location, filters)
     leaders = top_rows(totals, largest_first("revenue", "salesperson"), n, "revenue_rank")
-    by_quantity = Window.orderBy(F.desc_nulls_last("quantity"), "revenue_rank")
-    quantity_rank = F.row_number().over(by_quantity).alias("quantity_rank")
-    return leaders.select(*totals.columns, "revenue_rank", quantity_rank)
+    ranked = top_rows(leaders, [F.desc_nulls_last("quantity"), "revenue_rank"], n, "quantity_rank")
+    return ranked.select(*totals.columns, "revenue_rank", "quantity_rank").orderBy("revenue_rank")
 
 
 def _salesperson_totals(spark: SparkSession, location: Location, filters: Filters) -> DataFrame:

@@ -45,8 +45,8 @@ class _Layout:
     def to_json(self) -> str:
         return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        writer = align_to_schema(rows, self.schema).write.mode("append")
+    def write(self, rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+        writer = align_to_schema(rows, self.schema).write.mode(mode)
         writer.partitionBy(*self.partition_by).parquet(path)
 
 
@@ -94,7 +94,7 @@ class Warehouse:
             if version is None:
                 self.replace(table, rows)
             else:
-                _Layout.of(version).write(rows, version.path)
+                _Layout.of(version).write(rows, version.path, mode="append")
 
     def replace(self, table: Table, rows: DataFrame, built_from: Iterable[Table] = ()) -> None:
         """Replace all rows at once. ``rows`` may be computed from the table itself.

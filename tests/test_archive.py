@@ -3,6 +3,7 @@ from datetime import datetime
 import pytest
 
 from starmart.jobs import gold, loads
+from starmart.plans.refresh import refresh
 from starmart.reports import sales
 from starmart.sources import MissingTableError
 from starmart.sources.archive import ExtractArchive
@@ -33,3 +34,8 @@ def test_an_earlier_run_sees_only_the_extracts_and_rows_of_its_time(spark, tmp_p
 def test_a_mistyped_folder_is_an_error_and_not_an_empty_result(spark, tmp_path, job):
     with pytest.raises(MissingTableError, match="holds no"):
         job(spark, str(tmp_path / "mistyped"))
+
+
+def test_a_refresh_from_a_mistyped_folder_does_not_pass_for_a_quiet_day(spark, tmp_path, copy):
+    with pytest.raises(MissingTableError, match="none of the tables"):
+        refresh(ExtractArchive(spark, str(tmp_path / "mistyped")), copy, datetime(2030, 1, 1))

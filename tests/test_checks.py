@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from starmart.cli import main
 from starmart.functions.dates import time_literal
 from starmart.jobs.checks import warehouse_constraints
-from starmart.operators.quality import null_shares, reconcile_counts
+from starmart.operators.quality import (
+    date_coverage,
+    duplicate_open_rows,
+    null_shares,
+    reconcile_counts,
+)
 from starmart.plans import checks, inspection, ledger, model
 from starmart.plans.gold import merge_dimension
 from starmart.plans.repair import fact_path_status, rebuild_facts, reset_fact_path
@@ -124,6 +129,20 @@ def test_count_gaps_warn_strictly_above_one_percent(spark, staged, current, stat
     assert rows_of(compared) == [(staged, current, *statuses)]
 
 
+def test_three_open_rows_of_one_member_are_one_duplicate(frame):
+    dimension = frame("id int, date_to int", *[(1, None)] * 3, (2, None), (2, 7), (None, None))
+    assert rows_of(duplicate_open_rows(dimension, "id")) == [(5, 1, True)]
+
+
+def test_only_dated_rows_can_be_missing_from_the_calendar(frame):
+    day = date(2024, 1, 1)
+    facts = {"stale": frame("datekey int", [1], [2], [2], [None]), "empty": frame("datekey int")}
+    assert rows_of(date_coverage(frame("datekey int, date date", (1, day)), facts)) == [
+        ("empty", day, day, 1, 0, False),
+        ("stale", day, day, 1, 2, True),
+    ]
+
+
 def test_a_profile_notes_a_failing_table_and_goes_on(spark, frame):
     source = Tables(colors=frame("id int, name string", (1, "a"), (1, "b"), (2, "c"), (None, "d")))
     colors, orders = inspection.profile_source(spark, source, ["colors", "orders"]).collect()

@@ -77,3 +77,9 @@ def test_literals_ignore_the_session_time_zone(spark, settings):
     skipped_by_summer_time = datetime(2023, 3, 26, 2, 30, 0, 5)
     literals = [time_literal(skipped_by_summer_time), date_key(date_literal(date(1900, 1, 1)))]
     assert tuple(spark.range(1).select(*literals).first()) == (skipped_by_summer_time, 19000101)
+
+
+def test_money_stays_exact_far_beyond_the_precision_of_a_double(frame):
+    amounts = [Decimal("40000000000000000.01"), Decimal("40000000000000000.02"), Decimal("-0.04")]
+    rows = frame("value decimal(20,2)", *zip(amounts))
+    assert rows_of(rows.agg(money_sum("value"))) == [(sum(amounts),)]

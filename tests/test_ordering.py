@@ -9,6 +9,7 @@ from starmart.operators.joins import with_group_total
 from starmart.operators.ordering import (
     number_distinct_ids,
     number_in_place,
+    top_rows,
     with_running_total,
     with_serial_numbers,
 )
@@ -29,6 +30,11 @@ def test_serial_numbers_follow_the_order_whatever_the_layout(frame, size, partit
     assert rows_of(numbered, "serial", "id") == list(enumerate(sorted(ids), start=41))
 
 
+def test_top_rows_keep_their_positions_under_later_filters_and_sorts(spark):
+    leaders = top_rows(spark.range(1000, numPartitions=7), [F.desc("id")], 5)
+    assert rows_of(leaders.where("id % 2 = 0").orderBy("id")) == [(2, 998), (4, 996)]
+
+
 def test_rows_that_share_a_partition_are_numbered_where_they_lie(spark):
     in_the_last_partition = spark.range(100, numPartitions=4).where("id >= 80")
     numbered = number_in_place(in_the_last_partition, [F.desc("id")], "serial", after=7)
