@@ -32,7 +32,7 @@ def key_range(batch: DataFrame, key: str) -> Column:
     """The condition that ``key`` lies between the batch's least and greatest.
 
     Only such rows of another table can match the batch. Ids mostly grow with time, so Parquet
-    statistics or a database index skip nearly all history, and a load costs what its batch costs.
+    statistics or a database index let a scan skip most of the others.
     """
     least, greatest = batch.agg(F.min(key), F.max(key)).first()
     return F.lit(False) if least is None else F.col(key).between(least, greatest)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import year_span
 from starmart.functions.numbers import sums_of
+from starmart.operators.increments import key_range
 from starmart.operators.joins import join_to_one
 from starmart.plans import model, staging
 from starmart.plans.state import invoiced_lines
@@ -109,20 +110,24 @@ class _Parts:
     filters: Filters
 
     def lines(self) -> DataFrame:
-        """The lines as they were delivered, copies included."""
+        """The lines as delivered, copies included, in the range of the chosen years' invoices."""
+        lines = self.tables["invoicelines"]
+        if self.filters.years:
+            lines = lines.where(key_range(self._of_the_chosen_years(), "invoiceid"))
         keys = {"saleskey": F.col("invoicelineid"), "productkey": F.col("stockitemid")}
-        return self.tables["invoicelines"].withColumns(keys)
+        return lines.withColumns(keys)
 
     def dated_invoices(self) -> DataFrame:
         """Every invoice of the chosen years once."""
-        day = F.col("invoicedate")
-        invoices = staging.invoice_headers(self.tables["invoices"]).where(day.isNotNull())
-        if self.filters.years:
-            invoices = invoices.where(day.between(*year_span(*self.filters.years)))
-        distinct = invoices.dropDuplicates(["invoiceid"])
+        day, distinct = "invoicedate", self._of_the_chosen_years().dropDuplicates(["invoiceid"])
         dated = distinct.withColumns({"year": F.year(day), "month": F.month(day)})
         return dated.withColumnRenamed("customerid", "customerkey")
 
+    def _of_the_chosen_years(self) -> DataFrame:
+        day, years = F.col("invoicedate"), self.filters.years
+        chosen = day.between(*year_span(*years)) if years else day.isNotNull()
+        return staging.invoice_headers(self.tables["invoices"]).where(chosen)
+
     def measured_invoices(self) -> DataFrame:
         """The dated invoices with all that is wanted of them, apart from the customer's columns."""
         invoices = self.dated_invoices()

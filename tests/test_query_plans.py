@@ -63,6 +63,7 @@ def test_per_period_rankings_are_trimmed_before_their_shuffle(spark, sample_arch
 def test_a_report_reads_only_the_tables_rows_and_columns_that_it_needs(spark, sample_archive):
     plan = final_plan(sales.revenue_by_month(spark, sample_archive, Filters(years=(2022, 2023))))
     assert "GreaterThanOrEqual(invoicedate,2022-01-01)" in plan
+    assert re.search(r"invoicelines.*GreaterThanOrEqual\(invoiceid,\d+\)", plan)
     assert "EqualTo(extracted_at," in plan
     assert not re.search("lookups|stateprovinces|description|customername|quantity", plan)
 
