@@ -26,7 +26,7 @@ from starmart.plans.model import (
 )
 from starmart.plans.silver import rebuild_silver, stage_every_run
 from starmart.plans.state import ArchiveState, BronzeState, LiveState
-from starmart.session import concurrently, together
+from starmart.session import concurrently, shared_folder, together
 from starmart.sources import MissingTableError, Source
 from starmart.sources.archive import EXTRACTED_AT, RUN_AT, ExtractArchive
 from starmart.sources.warehouse import Warehouse
@@ -63,6 +63,8 @@ def refresh(
     """
     if not any(source.has(name) for name in SOURCE_TABLES):
         raise MissingTableError("The source has none of the tables that the warehouse loads")
+    # The merges need the shared folder; without one, fail now rather than hours into the load.
+    shared_folder(warehouse.spark)
     set_up(warehouse)
     loads = load_bronze(warehouse, source, run_at, lookback_days)
     rebuild_silver(warehouse, BronzeState(warehouse), run_at)
