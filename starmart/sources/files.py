@@ -4,8 +4,14 @@ import re
 from collections.abc import Callable
 from contextlib import closing
 from dataclasses import dataclass
+from itertools import count
+from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from starmart.session import overridden, scratch_folder
+
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Folder:
@@ -28,6 +34,10 @@ class Folder:
         """Whether a file or folder exists at this relative path."""
         return self._file_system.exists(self._child(name))
 
+    def url(self, name: str) -> str:
+        """The address of an entry with its file system spelled out, as any process can use it."""
+        return self._file_system.makeQualified(self._child(name)).toUri().toString()
+
     def size_in_bytes(self) -> int:
         """The total size of all files in the folder and below it."""
         return self._file_system.getContentSummary(self._root).getLength()
@@ -39,9 +49,13 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small metadata file, which appears either whole or not at all."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
+        """``create_text`` for content that is no text."""
         draft = self._child(f"{name}.draft")
         with closing(self._file_system.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if not self._file_system.rename(draft, self._child(name)):
             raise OSError(f"Could not create {self.path}/{name}")
 
@@ -49,6 +63,33 @@ class Folder:
         return self._hadoop_path(self._root, name)
 
 
+class Scratch(Folder):
+    """A new folder in shared storage for the intermediate tables of one job.
+
+    A stored table outlives any executor, and Spark plans with its true size. The folder is made
+    when the ``with`` block begins and removed when it ends, so a result that is built from its
+    tables must be checkpointed inside the block.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        super().__init__(spark, scratch_folder(spark, purpose))
+        self._numbers = count()
+
+    def __enter__(self) -> Self:
+        self._file_system.mkdirs(self._root)
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._file_system.delete(self._root, True)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, free the disk that their shuffles took, and read them back."""
+        path = f"{self.path}/{next(self._numbers)}"
+        with overridden(rows.sparkSession, _RELEASE_SHUFFLES):
+            rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Version:
     """One complete set of data files, and the text of the file that describes them."""
