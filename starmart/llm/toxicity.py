@@ -1,6 +1,6 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over the words and word stems that tell the labels apart. Over all words,
+Texts are TF-IDF vectors over the words and word stems that mark toxic examples. Over all words,
 the few insults in a text would drown in what it shares by chance. The examples with the greatest
 cosine vote by their closeness, and the vote is calibrated on examples held out in turn.
 """
@@ -61,7 +61,7 @@ class Neighbours(NamedTuple):
 
 
 class ExampleSearch:
-    """Some of the examples, indexed over the terms that tell their labels apart."""
+    """Some of the examples, indexed over the terms that mark the toxic ones among them."""
 
     def __init__(
         self,
@@ -170,7 +170,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def association(toxic: np.ndarray, having: np.ndarray, all_toxic: int, total: int) -> np.ndarray:
-    """The G statistic of terms that so many of ``total`` examples have, so many of them toxic."""
+    """The G statistic of terms that so many of ``total`` examples have, so many of them toxic.
+
+    It is 0 for a term that leans to the clean examples: harmless words must not cancel an insult.
+    """
 
     def entropy(*parts: np.ndarray | int) -> np.ndarray:
         whole = np.maximum(sum(parts), 1)
@@ -178,7 +181,7 @@ def association(toxic: np.ndarray, having: np.ndarray, all_toxic: int, total: in
 
     clean, all_clean = having - toxic, total - all_toxic
     split = entropy(toxic, clean) + entropy(all_toxic - toxic, all_clean - clean)
-    return 2 * (entropy(all_toxic, all_clean) - split)
+    return 2 * (entropy(all_toxic, all_clean) - split) * (toxic * total > having * all_toxic)
 
 
 def count_terms(texts: pa.Array, vocabulary: np.ndarray, settings: ToxicitySettings) -> TermCounts:
