@@ -58,15 +58,20 @@ def sidecar_schema(sidecar: str) -> T.StructType:
 def sidecar_entries(sidecar: Column) -> Column:
     """The entries of a sidecar held in a column, as an array of structs; see ``is_readable``."""
     entries = "array<struct<column_name: string, data_type: string, is_nullable: string>>"
-
-    def entries_in(document: Column) -> Column:
+    # The parser ignores whatever follows the first value. So the text is parsed as the first of two
+    # array elements, and is whole only if the second is its own hash, which it cannot contain.
+    seal = F.sha2(sidecar, 256)
+    sealed = F.try_parse_json(F.concat(F.lit("["), sidecar, F.lit(',"'), seal, F.lit('"]')))
+
+    def entries_in(pair: Column) -> Column:
+        is_whole = F.try_variant_get(pair, "$[1]", "string") == seal
+        document = F.try_variant_get(pair, "$[0]", "variant")
         # The cast would turn a number into a name.
         only_text = ~F.schema_of_variant(document).rlike(r"\b(?:column_name|data_type): (?!STRING)")
-        return F.when(only_text, F.try_variant_get(document, "$", entries))
+        return F.when(is_whole & only_text, F.try_variant_get(document, "$", entries))
 
-    # The parser ignores trailing text. As an array's one element, the text is parsed just once.
-    parsed = F.when(sidecar.rlike(r"\]\s*+\z"), F.try_parse_json(sidecar))
-    return F.get(F.transform(F.array(parsed), entries_in), 0)
+    # As an array's one element, the text is parsed just once.
+    return F.get(F.transform(F.array(sealed), entries_in), 0)
 
 
 def is_readable(entries: Column) -> Column:
