@@ -4,16 +4,28 @@ import argparse
 import inspect
 import os
 from collections.abc import Callable
+from datetime import UTC, datetime
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.jobs import audits, changes, extracts, gold, loads, receivables, revenue, staging
+from starmart.jobs import (
+    audits,
+    changes,
+    extracts,
+    gold,
+    loads,
+    receivables,
+    refreshes,
+    revenue,
+    staging,
+)
 from starmart.jobs import checks as check_jobs
 from starmart.operators.csv_files import profile_files
 from starmart.plans import (
     branch_files,
     checks,
+    deliveries,
     extract,
     inspection,
     ledger,
@@ -62,7 +74,7 @@ REPORTS = _functions_taking(
 )
 JOBS = _functions_taking(
     ("spark", "folder"),
-    *(audits, changes, check_jobs, extracts, gold, loads, receivables, revenue, staging),
+    *(audits, changes, check_jobs, extracts, gold, loads, receivables, refreshes, revenue, staging),
 )
 DIMENSIONS = {dimension.table.name: dimension for dimension in model.DIMENSIONS}
 STREAMED_TABLES = [
@@ -72,7 +84,7 @@ STREAMED_TABLES = [
 
 
 def run_setup(spark: SparkSession, arguments: Arguments) -> bool:
-    """Create the ledger and the gold tables, and list all tables in the session's catalog."""
+    """Create the ledger and the gold tables, and keep all tables in the catalog from now on."""
     warehouse = Warehouse(spark, arguments.warehouse)
     refresh.set_up(warehouse)
     warehouse.register(arguments.catalog_prefix)
@@ -94,7 +106,8 @@ def run_extract(spark: SparkSession, arguments: Arguments) -> bool:
 def run_refresh(spark: SparkSession, arguments: Arguments) -> bool:
     """Load bronze, silver and gold from a source, then run the quality gate."""
     warehouse, source = Warehouse(spark, arguments.warehouse), _source(spark, arguments)
-    return refresh.refresh(source, warehouse, arguments.run_at, arguments.lookback_days).succeeded
+    options = arguments.lookback_days, arguments.incremental, arguments.despite_errors
+    return refresh.refresh(source, warehouse, arguments.run_at, *options).succeeded
 
 
 def run_restore(spark: SparkSession, arguments: Arguments) -> bool:
@@ -160,7 +173,8 @@ def run_profile(spark: SparkSession, arguments: Arguments) -> bool:
     if not names and arguments.jdbc_url:
         names = _database(spark, arguments).table_names()
     source = _source(spark, arguments)
-    profile = inspection.profile_source(spark, source, names or model.SOURCE_TABLES)
+    loaded = [name for table in model.SOURCE_TABLES for name in deliveries.expected(source, table)]
+    profile = inspection.profile_source(spark, source, names or loaded)
     _show(save_report(profile, arguments.to).drop("columns"))
     return True
 
@@ -188,6 +202,8 @@ def run_job(spark: SparkSession, arguments: Arguments) -> bool:
     job = JOBS[arguments.name]
     options = _if_given(job, "target", arguments.target, "--target")
     options |= _if_given(job, "run_at", arguments.run_at, "--run-at")
+    if "run_at" in inspect.signature(job).parameters:
+        options.setdefault("run_at", datetime.now(UTC).replace(tzinfo=None))
     rows = job(spark, arguments.archive, **options)
     if arguments.to:
         rows.write.parquet(arguments.to)
@@ -197,13 +213,12 @@ def run_job(spark: SparkSession, arguments: Arguments) -> bool:
 
 
 def run_branch_files(spark: SparkSession, arguments: Arguments) -> bool:
-    """Profile and validate dropped CSV files, and load the invoices of the sound ones."""
+    """Load the sound invoice and line files that branches dropped, and profile all files."""
     warehouse = Warehouse(spark, arguments.warehouse)
     files = read_dropped_files(spark, arguments.folders)
+    outcomes = branch_files.load_files(warehouse, files)
     save_report(profile_files(files), warehouse.report_path("landing_profile"))
-    branch_files.load_invoice_files(warehouse, files)
-    outcomes = branch_files.record_file_outcomes(warehouse, files)
-    _show(outcomes.groupBy("table_name", "status").count())
+    _show(outcomes.groupBy("table_name", "status").sum("rows_total", "rows_inserted"))
     return outcomes.where(outcomes.status == ledger.ERROR).isEmpty()
 
 
@@ -249,8 +264,8 @@ def _source(spark: SparkSession, arguments: Arguments) -> Source:
     if arguments.archive:
         return ExtractArchive(spark, arguments.archive).as_of(arguments.run_at)
     if arguments.landing:
-        return extract.WithCombinedLookups(LandingFolder(spark, arguments.landing))
-    return extract.WithCombinedLookups(_database(spark, arguments))
+        return LandingFolder(spark, arguments.landing)
+    return _database(spark, arguments)
 
 
 def _database(spark: SparkSession, arguments: Arguments) -> Database:

@@ -22,7 +22,7 @@ def build_parser(description: str) -> ArgumentParser:
 
     command(commands.run_setup, _warehouse, _catalog)
     command(commands.run_extract, _source, _run_time, _lookback, _extraction)
-    command(commands.run_refresh, _warehouse, _source, _run_time, _lookback)
+    command(commands.run_refresh, _warehouse, _source, _run_time, _lookback, _refresh_mode)
     command(commands.run_restore, _warehouse, _archive, _run_time)
     command(commands.run_repair, _warehouse, _source, _run_time)
     command(commands.run_branch_files, _warehouse, _dropped_files)
@@ -78,6 +78,13 @@ def _lookback(parser: ArgumentParser) -> None:
     parser.add_argument("--lookback-days", type=int, default=0, help="days to read again")
 
 
+def _refresh_mode(parser: ArgumentParser) -> None:
+    parser.add_argument("--incremental", action="store_true", help="rewrite only what changed")
+    parser.add_argument(
+        "--despite-errors", action="store_true", help="load gold although a bronze table failed"
+    )
+
+
 def _extraction(parser: ArgumentParser) -> None:
     parser.add_argument("--to", required=True, help="landing folder")
     start = parser.add_mutually_exclusive_group()
@@ -138,5 +145,5 @@ def _report(parser: ArgumentParser) -> None:
 def _job(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=commands.JOBS, metavar="name", help="%(choices)s")
     parser.add_argument("--target", help="folder for the tables that the job stores")
-    parser.add_argument("--run-at", type=_utc_time, help="run time; by default a fixed one")
+    parser.add_argument("--run-at", type=_utc_time, help="run time, by default now")
     parser.add_argument("--to", help="new folder for the result")

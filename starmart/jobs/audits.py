@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import time_literal
 from starmart.functions.numbers import money_sum, money_total, or_zero
-from starmart.operators.joins import join_to_one
+from starmart.operators.joins import join_to_one, unknown_keys
 from starmart.plans.ledger import INITIAL_WATERMARK
 from starmart.plans.state import ArchiveState, invoiced_lines
 from starmart.reports.star import SourceStar
@@ -24,16 +24,18 @@ def star_totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """
     archive = ExtractArchive(spark, folder)
     archive.prefetch("invoices", "invoicelines", "customers", "cities", "stockitems", "people")
-    products = archive.read("stockitems").select("stockitemid", F.lit(True).alias("has_product"))
+    unknown = unknown_keys(archive.read("invoicelines"), archive.read("stockitems"), "stockitemid")
     people = archive.read("people").select(
         F.col("personid").alias("salespersonpersonid"), F.lit(True).alias("has_salesperson")
     )
-    lines = invoiced_lines(
-        archive.read("invoicelines"), lambda rows: join_to_one(rows, products, "stockitemid")
+    lines = join_to_one(
+        invoiced_lines(archive.read("invoicelines")),
+        unknown.withColumn("is_unknown", F.lit(True)),
+        "stockitemid",
     )
     amounts = lines.groupBy("invoiceid").agg(
         money_total("extendedprice").alias("amount"),
-        money_total("if(has_product, extendedprice, 0)").alias("stocked"),
+        money_total("if(is_unknown OR stockitemid IS NULL, 0, extendedprice)").alias("stocked"),
     )
     columns = ["invoiceid", "year", "month", "salespersonpersonid"]
     star = SourceStar(spark, archive).invoices(columns)

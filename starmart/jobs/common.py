@@ -1,5 +1,6 @@
 """Defaults that the jobs share."""
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -14,3 +15,8 @@ DEFAULT_RUN_AT = datetime(2025, 2, 1)
 def open_target(spark: SparkSession, target: str | None) -> Warehouse:
     """The warehouse in ``target``, or a new and empty one in the shared folder."""
     return Warehouse(spark, target or scratch_folder(spark, "warehouse"))
+
+
+def new_catalog_prefix() -> str:
+    """A prefix for the layers' names in the catalog that no other warehouse has."""
+    return f"starmart_{uuid.uuid4().hex[:8]}_"

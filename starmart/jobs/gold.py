@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.jobs.common import open_target
+from starmart.jobs.common import DEFAULT_RUN_AT, open_target
 from starmart.operators.dimensions import merge_activity, with_business_id
+from starmart.operators.joins import join_to_one
 from starmart.operators.ordering import number_distinct_ids
-from starmart.plans import model
+from starmart.plans import model, payments
 from starmart.plans.gold import load_calendar, load_dimensions, load_fact_from_source
 from starmart.plans.model import Dimension, Fact, Role
 from starmart.plans.refresh import restore_dimensions
@@ -76,7 +77,13 @@ def gold_fact_sales_load(spark: SparkSession, folder: str, target: str | None =
         model.ITEM_SOLD: "stockitemid",
         model.DELIVERED_TO: "locationid",
     }
-    rows = _load_and_resolve(spark, folder, target, model.SALES_FACT, ids)
+    warehouse = _load(spark, folder, target, model.SALES_FACT)
+    lines, item = warehouse.read(model.SALES_FACT.table), {model.ITEM_SOLD: ids[model.ITEM_SOLD]}
+    shared = {role: name for role, name in ids.items() if role not in item}
+    # All lines of an invoice have its keys, so those are resolved once for each invoice.
+    shared_keys = [role.key for role in shared]
+    invoices = _resolved(warehouse, lines.select("invoiceid", *shared_keys).distinct(), shared)
+    rows = join_to_one(_resolved(warehouse, lines, item), invoices.drop(*shared_keys), "invoiceid")
     keys = [role.key for role in ids]
     return rows.select("saleskey", "invoiceid", "datekey", *keys, *ids.values(), *LINE_MEASURES)
 
@@ -92,21 +99,44 @@ def gold_fact_invoices_load(
         model.DELIVERED_TO: "locationid",
         model.DELIVERED_BY: "deliverymethodid",
     }
-    rows = _load_and_resolve(spark, folder, target, model.INVOICE_FACT, ids)
+    warehouse = _load(spark, folder, target, model.INVOICE_FACT)
+    rows = _resolved(warehouse, warehouse.read(model.INVOICE_FACT.table), ids)
     return rows.select("invoiceid", "datekey", *ids.values(), *INVOICE_MEASURES)
 
 
-def _load_and_resolve(
-    spark: SparkSession, folder: str, target: str | None, fact: Fact, ids: Mapping[Role, str]
+def gold_fact_payments_load(
+    spark: SparkSession, folder: str, target: str | None = None, run_at: datetime = DEFAULT_RUN_AT
 ) -> DataFrame:
-    """Store a fact's dimensions and the fact, then read the business ``ids`` back by its keys."""
+    """Load the payments fact and return it, with the ids and names behind its surrogate keys."""
+    warehouse = open_target(spark, target)
+    archive = ExtractArchive(spark, folder).prefetch(*payments.INPUTS)
+    restore_dimensions(archive, warehouse, [model.CUSTOMER, model.PAYMENT_METHOD])
+    payments.load_payments(warehouse, ArchiveState(archive), run_at)
+
+    fact = warehouse.read(model.PAYMENT_FACT.table)
+    rows = _resolved(warehouse, fact, {model.SOLD_TO: "customerid"})
+    names = {model.PAID_WITH: "payment_method", model.BOOKED_AS: "transaction_type"}
+    for role, name in names.items():
+        label = F.col(*role.dimension.spec.attributes).alias(name)
+        members = warehouse.read(role.dimension.table).select(role.key, role.staged_id, label)
+        rows = join_to_one(rows, members, role.key)
+    ids = [role.staged_id for role in model.PAYMENT_FACT.roles]
+    return rows.select(*fact.drop("amount").columns, *ids, *names.values(), "amount")
+
+
+def _load(spark: SparkSession, folder: str, target: str | None, fact: Fact) -> Warehouse:
+    """Store a fact's dimensions with their history, and then the fact."""
     warehouse = open_target(spark, target)
     dimensions = {role.dimension for role in fact.roles}
     inputs = inputs_of(fact.staging, *[dimension.staging for dimension in dimensions])
     archive = ExtractArchive(spark, folder).prefetch(*inputs)
     restore_dimensions(archive, warehouse, dimensions)
     load_fact_from_source(warehouse, ArchiveState(archive), fact)
-    rows = warehouse.read(fact.table)
+    return warehouse
+
+
+def _resolved(warehouse: Warehouse, rows: DataFrame, ids: Mapping[Role, str]) -> DataFrame:
+    """Read the business ``ids`` back by the surrogate keys of ``rows``."""
     for role, name in ids.items():
         dimension = warehouse.read(role.dimension.table)
         rows = with_business_id(rows, dimension, role.dimension.spec, role.key, name)

@@ -1,24 +1,27 @@
 """Jobs that load bronze or the whole warehouse, once or for every archived run."""
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import time_literal
-from starmart.jobs.common import DEFAULT_RUN_AT, open_target
+from starmart.jobs.common import DEFAULT_RUN_AT, new_catalog_prefix, open_target
 from starmart.operators.increments import FIRST_BATCH, LAST_BATCH
 from starmart.operators.joins import join_to_one
 from starmart.plans import aggregates, model
 from starmart.plans.bronze import load_increment, load_snapshots
+from starmart.plans.fiscal import CUMULATIVE_SALES, FiscalRules, load_cumulative_sales
 from starmart.plans.gold import load_gold_from_source
 from starmart.plans.inspection import catalog_inventory
 from starmart.plans.overviews import facts_by_month
 from starmart.plans.refresh import ARCHIVED_LEDGER, refresh, set_up
 from starmart.plans.state import ArchiveState, invoiced_lines
-from starmart.reports.dashboard import refresh_pages
+from starmart.reports.dashboard import refresh_pages, sales_overview
 from starmart.reports.filters import NO_FILTERS, Filters
+from starmart.reports.saved_views import WATERSIDE_RETAIL
+from starmart.reports.star import open_star
+from starmart.reports.star.summaries import SummaryStar, rebuild_summaries
 from starmart.session import checkpoint
 from starmart.sources.archive import ARRIVED_AT, ExtractArchive
 
@@ -31,7 +34,7 @@ def warehouse_setup(spark: SparkSession, folder: str, target: str | None = None)
     Setting up is harmless on a warehouse that holds data, so it is done again after the import.
     The catalog databases get a prefix of their own and so cannot clash with another warehouse's.
     """
-    warehouse, prefix = open_target(spark, target), f"starmart_{uuid.uuid4().hex[:8]}_"
+    warehouse, prefix = open_target(spark, target), new_catalog_prefix()
     set_up(warehouse)
     earlier_loads = ExtractArchive(spark, folder).stored(ARCHIVED_LEDGER)
     recorded = warehouse.read(model.LEDGER)
@@ -117,6 +120,35 @@ def dashboard_pages_refresh(
     return refresh_pages(warehouse, filters)
 
 
+def dashboard_summaries(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    run_at: datetime = DEFAULT_RUN_AT,
+    filters: Filters = WATERSIDE_RETAIL,
+) -> DataFrame:
+    """Store summaries of all sales, and answer the sales reports from them under ``filters``.
+
+    Any report on ``target`` then takes its totals from the same summaries, whatever its filters.
+    """
+    warehouse = open_target(spark, target)
+    state = ArchiveState(ExtractArchive(spark, folder).prefetch(*model.SOURCE_TABLES))
+    load_gold_from_source(warehouse, state, run_at, [model.SALES_FACT])
+    rebuild_summaries(warehouse)
+    return sales_overview(spark, SummaryStar(warehouse), filters)
+
+
+def fiscal_cumulative_sales(
+    spark: SparkSession, folder: str, target: str | None = None, rules: FiscalRules | None = None
+) -> DataFrame:
+    """Store a fiscal calendar, and each territory's daily and year-to-date revenue along it."""
+    warehouse = open_target(spark, target)
+    totals = open_star(spark, folder).sales_totals(["salesterritory", "invoicedate"])
+    daily = totals.select("salesterritory", F.col("invoicedate").alias("date"), "revenue")
+    load_cumulative_sales(warehouse, daily, rules or FiscalRules())
+    return warehouse.read(CUMULATIVE_SALES)
+
+
 def monthly_aggregate_upsert(
     spark: SparkSession,
     folder: str,

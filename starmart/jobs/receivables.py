@@ -12,6 +12,7 @@ from starmart.functions.numbers import MONEY_TOTAL, money_total, or_zero
 from starmart.jobs.common import open_target
 from starmart.operators.hierarchy import chain_heads
 from starmart.operators.joins import join_to_one, with_group_total
+from starmart.plans.balances import BALANCE_HISTORY, extend_balance_history
 from starmart.plans.staging import settlements, stage_list
 from starmart.plans.state import ArchiveState
 from starmart.session import checkpoint, checkpoint_and_measure, small_frame
@@ -24,6 +25,16 @@ log = logging.getLogger(__name__)
 PRIOR_WEIGHT = 1
 
 
+def receivables_rollforward(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
+    """Store every customer's balance as of each extract, with how it moved, and return it all."""
+    archive, warehouse = ExtractArchive(spark, folder), open_target(spark, target)
+    name = "customertransactions"
+    extend_balance_history(warehouse, archive.stored(name), archive.run_times(name))
+    return warehouse.read(BALANCE_HISTORY)
+
+
 def payments_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Customer transactions by year, payment method and transaction type."""
     archive = ExtractArchive(spark, folder).prefetch("customertransactions", "lookups")

@@ -1,17 +1,7 @@
-WITH loads AS (
-    SELECT run_at, greatest(
-        DATE '1900-01-01', (SELECT max(invoicedate) FROM headers WHERE arrived_at <= previous_at)
-    ) AS watermark
-    FROM (
-        SELECT run_at, lag(run_at) OVER (ORDER BY run_at) AS previous_at
-        FROM (SELECT run_at FROM runs UNION SELECT extracted_at FROM customertransactions)
-    )
-),
-loaded AS (
-    SELECT h.invoiceid, count(invoicelineid) AS n, sum(extendedprice) AS price
-    FROM loads JOIN headers h ON h.arrived_at <= run_at AND invoicedate > watermark
-    LEFT JOIN lines l ON l.invoiceid = h.invoiceid AND l.arrived_at <= run_at
-    GROUP BY h.invoiceid
+WITH loaded AS (
+    SELECT invoiceid, count(invoicelineid) AS n, sum(extendedprice) AS price
+    FROM refreshed_headers LEFT JOIN refreshed_lines USING (invoiceid)
+    GROUP BY invoiceid
 )
 SELECT year(invoicedate)::INT AS year, month(invoicedate)::INT AS month, count(*) AS invoices,
        sum(n)::BIGINT AS lines, coalesce(sum(price), 0)::DECIMAL(20, 2) AS revenue,

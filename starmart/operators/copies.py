@@ -1,61 +1,29 @@
 """Dropping the copies of rows that a source delivered more than once, or that are stored already.
 
-Rows are shuffled by their key, after each task has dropped its own copies. That is safe under any
-skew. A caller may instead name a ``parent``: a column that all copies share, such as a line's
-invoice. The rows are then shuffled by that, so a join or sum by it needs no second shuffle. As this
-brings all rows of a parent into one task, it is only for columns that ``has_hot_key`` has cleared.
+A row is identified by its key alone, and a row without one fails the job. Rows are shuffled by
+their key after each task has dropped its own copies, which is safe under any skew.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.columns import union_all
 from starmart.operators.ordering import top_rows_per_group
 
 IS_NEW = "_is_new"
 
-# A value is hot with this many rows or this share of all rows, whichever is less.
-HOT_ROWS = 1_000_000
-HOT_SHARE = 0.02
 
-_SAMPLED_SHARE = 0.001
-# Fewer sampled rows of one value than this may well be chance.
-_LEAST_EVIDENCE = 5
+def with_required_key(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, but reading a null ``key`` fails the job."""
+    return rows.withColumn(key, F.coalesce(key, F.raise_error(f"A row has no {key}")))
 
 
-def has_hot_key(rows: DataFrame, column: str) -> bool:
-    """Whether one value of ``column``, null included, has more rows than one task should get.
-
-    This scans the one column and counts a sample of it. The answer picks a plan, never a result.
-    """
-    counts = rows.select(column).sample(_SAMPLED_SHARE, seed=1).groupBy(column).count()
-    largest, sampled = counts.agg(F.max("count"), F.sum("count")).first()
-    if (largest or 0) < _LEAST_EVIDENCE:
-        return False
-    return largest >= min(HOT_ROWS * _SAMPLED_SHARE, HOT_SHARE * sampled)
-
-
-def one_per_key(rows: DataFrame, key: str, parent: str | None = None) -> DataFrame:
+def one_per_key(rows: DataFrame, key: str) -> DataFrame:
     """Any one row for each key. On wide rows with text, this is faster than ``dropDuplicates``."""
-    if parent is None:
-        return top_rows_per_group(rows, [key], [key], 1, "_copy").drop("_copy")
-    is_copy = F.lag(key).over(Window.partitionBy(parent).orderBy(key)) == F.col(key)
-    return rows.withColumn("_copy", is_copy).where("_copy IS NOT TRUE").drop("_copy")
+    return top_rows_per_group(with_required_key(rows, key), [key], [key], 1, "_copy").drop("_copy")
 
 
-def mark_new_rows(
-    batch: DataFrame, stored: DataFrame, key: str, parent: str | None = None
-) -> DataFrame:
+def mark_new_rows(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """One row per key of ``batch``, with ``_is_new`` true unless the key is in ``stored``."""
-    is_stored = F.lit(True).alias("_is_stored")
-    if parent is None:
-        marked = one_per_key(batch, key).join(stored.select(key, is_stored).distinct(), key, "left")
-        return marked.select(*batch.columns, F.isnull("_is_stored").alias(IS_NEW))
-
-    # A stored key sorts just before the batch's copies of it.
-    order = Window.partitionBy(parent).orderBy(key, F.asc_nulls_last("_is_stored"))
-    is_new = F.coalesce(F.lag(key).over(order) != F.col(key), F.lit(True))
-    marked = union_all([batch, stored.select(parent, key, is_stored)]).withColumns(
-        {IS_NEW: is_new, "_is_first": is_new | F.lag("_is_stored").over(order)}
-    )
-    return marked.where("_is_first AND _is_stored IS NULL").select(*batch.columns, IS_NEW)
+    known = stored.select(key, F.lit(True).alias("_is_stored")).distinct()
+    marked = one_per_key(batch, key).join(known, key, "left")
+    return marked.select(*batch.columns, F.isnull("_is_stored").alias(IS_NEW))

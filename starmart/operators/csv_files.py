@@ -41,8 +41,7 @@ def audit_files(files: DataFrame, date_column: str) -> DataFrame:
     complete = F.col("csv_text").isNotNull() & F.col("schema_json").isNotNull()
     details = [*_details(files), "complete"]
     records = _checked_records(files.withColumn("complete", complete))
-    unfit = F.array_contains(F.zip_with("fields", "rules", _breaks_rule), True)
-    faulty = F.col("misshapen") | F.coalesce(unfit, F.lit(False))
+    faulty = F.col("misshapen") | _breaks_sidecar()
     verdicts = records.select(
         *details,
         faulty.alias("faulty"),
@@ -62,6 +61,11 @@ def _rule(entry: Column) -> Column:
     return F.struct(checked_type.alias("type"), (entry["is_nullable"] == "NO").alias("required"))
 
 
+def _breaks_sidecar() -> Column:
+    unfit = F.array_contains(F.zip_with("fields", "rules", _breaks_rule), True)
+    return F.coalesce(unfit, F.lit(False))
+
+
 def _breaks_rule(field: Column, rule: Column) -> Column:
     verdict = F.when(field == "", rule["required"])
     for number, name in enumerate(CHECKED_TYPES, start=1):
@@ -71,28 +75,37 @@ def _breaks_rule(field: Column, rule: Column) -> Column:
     return verdict.otherwise(False)
 
 
-def sound_records(files: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
-    """The records of the files that fit ``schema``, and the ids of the files that do not.
+def sound_records(
+    files: DataFrame, schema: StructType, by_sidecar: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The records of the sound files, and for every file its ``records`` and if it is ``sound``.
 
     Columns are taken by header name: others are dropped and absent ones are null. One misshapen
     record, unfit value or gap in a non-nullable column rejects its whole file, and so does a
     missing CSV or a missing, unreadable or stale sidecar. ``record_number`` keeps a file's order.
+    Values must fit ``schema``, or ``by_sidecar`` their own sidecar; an optional one that then does
+    not fit ``schema`` is null.
     """
+    details = _details(files)
     texts = _checked_records(files).select(
-        *_details(files),
+        *details,
         "record_number",
-        "misshapen",
+        (F.col("misshapen") | (_breaks_sidecar() & by_sidecar)).alias("faulty"),
         *[_field(F.lit(name)).alias(name) for name in schema.names],
     )
     is_record = F.col("record_number") > 0
-    unfit = reduce(operator.or_, [_breaks_column(column) for column in schema])
+    checked = [column for column in schema if not (by_sidecar and column.nullable)]
+    unfit = reduce(operator.or_, map(_breaks_column, checked), F.lit(False))
     typed = {column.name: parse_field(F.col(column.name), column.dataType) for column in schema}
     records = checkpoint(
-        texts.withColumns({**typed, "misshapen": F.col("misshapen") | (is_record & unfit)})
+        texts.withColumns({**typed, "faulty": F.col("faulty") | (is_record & unfit)})
+    )
+    verdicts = records.groupBy(*details).agg(
+        (~F.bool_or("faulty")).alias("sound"), F.count_if(is_record).alias("records")
     )
-    rejected = records.where("misshapen").select("file_id").distinct()
+    rejected = records.where("faulty").select("file_id").distinct()
     kept = join_to_one(records.where(is_record), rejected, "file_id", "left_anti")
-    return kept.drop("misshapen"), rejected
+    return kept.drop("faulty"), verdicts
 
 
 def _breaks_column(column: StructField) -> Column:

@@ -5,8 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.session import checkpoint_and_measure
+
 SALT_VALUES = 1024
 
+# The most integer keys that are broadcast by a hint, at some 30 bytes each.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def join_to_one(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -23,6 +28,17 @@ def join_to_one(
     return rows.join(lookup.withColumn(keys[0], F.greatest(keys[0], keys[0])), keys, how)
 
 
+def unknown_keys(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """The distinct keys of ``rows`` that ``lookup`` lacks, counted and if few marked for broadcast.
+
+    They are usually few even where ``lookup`` is huge. Joining them instead of ``lookup`` then
+    tells which rows are known without shuffling a single row by its key.
+    """
+    used = rows.select(key).dropna().distinct()
+    unknown, found = checkpoint_and_measure(used.join(lookup, key, "left_anti"), keys=F.count("*"))
+    return F.broadcast(unknown) if found["keys"] <= MAX_BROADCAST_KEYS else unknown
+
+
 def with_group_total(
     rows: DataFrame, group: str, value: Column | str, name: str, spread_by: str
 ) -> DataFrame:

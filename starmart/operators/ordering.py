@@ -61,11 +61,14 @@ def number_distinct_ids(
     own_place = value.bitwiseAND(_LAST_PLACE).cast("int")
     packed = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), own_place))
     words = rows.groupBy(batch, F.shiftright(value, _WORD_SHIFT).alias("_word")).agg(
-        packed.alias("_bits"), F.bit_count(packed).alias("_ids")
+        packed.alias("_bits"),
+        F.bit_count(packed).alias("_ids"),
+        F.min(own_place).alias("_lowest"),
+        F.max(own_place).alias("_highest"),
     )
     unpacked = (
         with_running_total(words, [batch, "_word"], "_ids")
-        .withColumn("_place", F.explode(F.sequence(F.lit(0), F.lit(_LAST_PLACE))))
+        .withColumn("_place", F.explode(F.sequence("_lowest", "_highest")))
         .where(F.getbit(bits, place) == 1)
     )
     later_in_word = F.bit_count(F.call_function("shiftrightunsigned", bits, place)) - 1

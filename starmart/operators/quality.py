@@ -127,17 +127,22 @@ def _with_gap_verdicts(counts: DataFrame) -> DataFrame:
 
 
 def date_coverage(calendar: DataFrame, facts: Mapping[str, DataFrame]) -> DataFrame:
-    """Per ``fact``: the calendar's extent, the rows it is ``missing`` and if that ``failed``."""
+    """Per ``fact``: the calendar's extent, the rows it is ``missing`` and if that ``failed``.
+
+    A fact has a ``datekey``, and a ``row_count`` if each of its rows stands for several.
+    """
     extent = calendar.agg(
         F.min("date").alias("first_day"),
         F.max("date").alias("last_day"),
         F.count("*").alias("days"),
     )
-    days = {"datekey": calendar.select("datekey")}
-    gaps = [
-        dangling_counts(rows, days).select(F.col("dangling").alias(name))
-        for name, rows in facts.items()
-    ]
+
+    def gap(name: str, rows: DataFrame) -> DataFrame:
+        size = F.sum("row_count") if "row_count" in rows.columns else F.count("*")
+        daily = rows.dropna(subset="datekey").groupBy("datekey").agg(size.alias("size"))
+        return daily.join(calendar, "datekey", "left_anti").agg(or_zero(F.sum("size")).alias(name))
+
+    gaps = [gap(name, rows) for name, rows in facts.items()]
     coverage = side_by_side(extent, *gaps).unpivot(extent.columns, list(facts), "fact", "missing")
     failed = (F.col("missing") > 0).alias("failed")
     return coverage.select("fact", *extent.columns, "missing", failed)

@@ -2,63 +2,139 @@
 
 The files are rows of a table with ``file_id``, ``table_name``, ``source_db``, ``landed_at``,
 ``schema_json`` and ``csv_text``, such as ``read_dropped_files`` gives. Branches number their
-invoices themselves, so their files belong in a warehouse of their own.
+invoices themselves, so their files go to a warehouse of their own, and any other is refused.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from starmart.operators.columns import LOADED_AT, SOURCE, align_to_schema
+from starmart.functions.numbers import MONEY_TOTAL, or_zero
+from starmart.operators.columns import LOADED_AT, SOURCE, align_to_schema, union_all
 from starmart.operators.csv_files import audit_files, sound_records
 from starmart.plans.bronze import append_new_rows
-from starmart.plans.extract import SKIPPED
-from starmart.plans.ledger import ERROR, INCREMENTAL, SUCCESS
-from starmart.plans.model import DATE, ID, INCREMENTAL_TABLES, INVOICES, LEDGER, TEXT
-from starmart.session import checkpoint, together
-from starmart.sources.json_reports import save_report
-from starmart.sources.warehouse import Warehouse
-
-BRANCH_INVOICE = StructType(
-    [
-        StructField("invoiceid", ID, nullable=False),
-        StructField("customerid", ID),
-        StructField("deliverymethodid", ID),
-        StructField("invoicedate", DATE),
-        StructField("deliveryinstructions", TEXT),
-    ]
+from starmart.plans.ledger import ERROR, INCREMENTAL, SKIPPED, SUCCESS
+from starmart.plans.model import (
+    BRANCH_FILES,
+    DATE,
+    ID,
+    INCREMENTAL_TABLES,
+    INT,
+    INVOICE_LINES,
+    INVOICES,
+    LEDGER,
+    TEXT,
+    SourceTable,
 )
+from starmart.session import checkpoint, concurrently, together
+from starmart.sources.json_reports import save_report
+from starmart.sources.sidecar import SPARK_TYPES
+from starmart.sources.warehouse import BRONZE, Warehouse
 
+FILE_ID = "_file_id"
 
-def load_invoice_files(warehouse: Warehouse, files: DataFrame) -> int:
-    """Append the invoices of all sound files to bronze, and return how many were new.
+# The strategy of ledger rows about files that were checked but not loaded.
+VALIDATION = "validation"
+
+BRANCH_COLUMNS = {
+    INVOICES: StructType(
+        [
+            StructField("invoiceid", ID, nullable=False),
+            StructField("customerid", ID),
+            StructField("deliverymethodid", ID),
+            StructField("invoicedate", DATE),
+            StructField("deliveryinstructions", TEXT),
+        ]
+    ),
+    INVOICE_LINES: StructType(
+        [
+            StructField("invoicelineid", ID, nullable=False),
+            StructField("invoiceid", ID),
+            StructField("stockitemid", ID),
+            StructField("description", TEXT),
+            StructField("quantity", INT),
+            StructField("unitprice", SPARK_TYPES["numeric"]),
+            StructField("extendedprice", SPARK_TYPES["numeric"]),
+        ]
+    ),
+}
+
+# A file that is dropped again under the same name is a new delivery.
+_DELIVERY = ["file_id", "loaded_at"]
 
-    An invoice comes from the first file that holds it, so resending a file changes nothing. A file
-    with any fault loads nothing and is listed in the ``rejected_files`` report.
+
+def load_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Load the invoice and line files that are new, and return the outcome of every complete one.
+
+    A file that breaks its sidecar's rules or has a record without its id is an error and stores
+    nothing. An id comes from its first record in a sound file. ``rows_inserted`` and ``amount``
+    are read back from bronze, and reach the ledger last, so the watermark never passes an invoice
+    that is not stored. Loading the same files again, also after a crash, adds only what is missing.
     """
-    invoice_files = files.where(F.col("table_name") == INVOICES.name).drop("table_name")
-    records, rejected = sound_records(invoice_files, BRANCH_INVOICE)
-    invoice = F.struct(
-        *BRANCH_INVOICE.names[1:],
-        F.col("source_db").alias(SOURCE),
-        F.col("landed_at").alias(LOADED_AT),
+    _claim(warehouse)
+    complete = files.where(F.col("table_name").isin(*INCREMENTAL_TABLES))
+    complete = complete.dropna(subset=["csv_text", "schema_json"])
+    complete = complete.withColumnRenamed("landed_at", "loaded_at")
+    new = complete.join(warehouse.read(BRANCH_FILES), _DELIVERY, "left_anti")
+    outcomes = concurrently(warehouse.spark, partial(_load, warehouse, new), BRANCH_COLUMNS)
+    warehouse.append(BRANCH_FILES, union_all(outcomes))
+
+    taken = warehouse.read(BRANCH_FILES)
+    _enter_in_ledger(warehouse, taken, INCREMENTAL)
+    return taken.join(complete, _DELIVERY, "left_semi").select(*taken.columns)
+
+
+def _load(warehouse: Warehouse, files: DataFrame, table: SourceTable) -> DataFrame:
+    """Store the sound files of one table, and return a row of ``BRANCH_FILES`` for each file."""
+    own = files.where(F.col("table_name") == table.name)
+    records, verdicts = sound_records(own, BRANCH_COLUMNS[table], by_sidecar=True)
+    _append_first_records(warehouse, table, records)
+
+    amount = F.sum("extendedprice") if table == INVOICE_LINES else F.lit(0)
+    latest = F.max("invoicedate") if table == INVOICES else F.lit(None).cast("date")
+    stored = (
+        warehouse.read(table.bronze)
+        .groupBy(F.col(FILE_ID).alias("file_id"), F.col(LOADED_AT).alias("loaded_at"))
+        .agg(F.count("*").alias("stored"), amount.alias("total"), latest.alias("watermark_date"))
     )
-    first = F.min_by(invoice, F.struct("landed_at", "file_id", "record_number"))
-    invoices = records.groupBy("invoiceid").agg(first.alias("first")).select("invoiceid", "first.*")
-    counts, _ = together(
+    return verdicts.join(stored, _DELIVERY, "left").withColumns(
+        {
+            "status": F.when(F.col("sound"), SUCCESS).otherwise(ERROR),
+            "rows_total": F.when(F.col("sound"), F.col("records")).otherwise(0),
+            "rows_inserted": or_zero("stored"),
+            "amount": or_zero("total").cast(MONEY_TOTAL),
+        }
+    )
+
+
+def load_invoice_files(warehouse: Warehouse, files: DataFrame) -> int:
+    """Append the invoices of all files whose bronze columns are sound, and count the new ones.
+
+    This is more lenient than ``load_files``, as faults in other columns do not matter, and it
+    keeps no ledger. The files that load nothing are listed in the ``rejected_files`` report.
+    """
+    _claim(warehouse)
+    own = files.where(F.col("table_name") == INVOICES.name)
+    own = own.withColumnRenamed("landed_at", "loaded_at")
+    records, verdicts = sound_records(own, BRANCH_COLUMNS[INVOICES])
+    rejected = verdicts.where("NOT sound").select("file_id")
+    inserted, _ = together(
         warehouse.spark,
-        lambda: append_new_rows(warehouse, INVOICES.bronze, invoices, "invoiceid"),
+        lambda: _append_first_records(warehouse, INVOICES, records),
         lambda: save_report(rejected, warehouse.report_path("rejected_files")),
     )
-    return counts["rows_inserted"]
+    return inserted
 
 
 def record_file_outcomes(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Validate each invoice and line file, enter the outcomes in the ledger and return them.
+    """Validate each invoice and line file without loading it, and enter and return the outcomes.
 
-    A file without its CSV or sidecar is skipped, which is no attempt and gets no ledger row.
-    Outcomes that the ledger already holds are not entered again.
+    A file without its CSV or sidecar is skipped, which is no attempt and gets no ledger row. As no
+    row is stored, a file's latest date is returned but moves no watermark.
     """
+    _claim(warehouse)
     incremental = files.where(F.col("table_name").isin(*INCREMENTAL_TABLES)).drop("source_db")
     status = F.when(~F.col("complete"), SKIPPED).when(F.col("sound"), SUCCESS).otherwise(ERROR)
     outcomes = checkpoint(
@@ -71,10 +147,31 @@ def record_file_outcomes(warehouse: Warehouse, files: DataFrame) -> DataFrame:
             F.when(status == SUCCESS, F.col("latest_date")).alias("watermark_date"),
         )
     )
-    unstored = dict.fromkeys(("rows_inserted", "rows_updated", "rows_deleted"), F.lit(0))
-    attempts = outcomes.where(F.col("status") != SKIPPED)
-    entries = attempts.withColumns({"strategy": F.lit(INCREMENTAL), **unstored})
-    if warehouse.exists(LEDGER):
-        entries = align_to_schema(entries, LEDGER.schema).exceptAll(warehouse.read(LEDGER))
-    warehouse.append(LEDGER, entries)
+    attempts = outcomes.where(F.col("status") != SKIPPED).drop("watermark_date")
+    _enter_in_ledger(warehouse, attempts.withColumn("rows_inserted", F.lit(0)), VALIDATION)
     return outcomes
+
+
+def _claim(warehouse: Warehouse) -> None:
+    """Mark the warehouse as one for branch files, unless something else has loaded its bronze."""
+    if not warehouse.exists(BRANCH_FILES):
+        if not all(warehouse.read(table).isEmpty() for table in warehouse.tables([BRONZE])):
+            raise ValueError(f"Another source loads {warehouse.root}; branch files need their own")
+        warehouse.create(BRANCH_FILES)
+
+
+def _append_first_records(warehouse: Warehouse, table: SourceTable, records: DataFrame) -> int:
+    key, *others = BRANCH_COLUMNS[table].names
+    audit = {SOURCE: "source_db", LOADED_AT: "loaded_at", FILE_ID: "file_id"}
+    row = F.struct(*others, *[F.col(column).alias(name) for name, column in audit.items()])
+    first = F.min_by(row, F.struct("loaded_at", "file_id", "record_number"))
+    rows = records.groupBy(key).agg(first.alias("first")).select(key, "first.*")
+    return append_new_rows(warehouse, table.bronze, rows, key)["rows_inserted"]
+
+
+def _enter_in_ledger(warehouse: Warehouse, outcomes: DataFrame, strategy: str) -> None:
+    """Append the outcomes that the ledger does not hold yet."""
+    warehouse.create(LEDGER)
+    fixed = {"strategy": F.lit(strategy), "rows_updated": F.lit(0), "rows_deleted": F.lit(0)}
+    entries = align_to_schema(outcomes.withColumns(fixed), LEDGER.schema)
+    warehouse.append(LEDGER, entries.exceptAll(warehouse.read(LEDGER)))

@@ -18,13 +18,12 @@ from starmart.operators.changes import (
     SNAPSHOT_ID,
     change_counts,
     compare_snapshots,
-    current_state,
 )
-from starmart.operators.columns import with_audit_columns, without_audit_columns
-from starmart.operators.copies import IS_NEW, has_hot_key, mark_new_rows, one_per_key
+from starmart.operators.columns import with_audit_columns
+from starmart.operators.copies import IS_NEW, mark_new_rows
 from starmart.operators.increments import children_of, key_range, rows_after_watermark
-from starmart.plans import ledger
-from starmart.plans.ledger import ERROR, INCREMENTAL, SNAPSHOT, LoadEntry
+from starmart.plans import deliveries, ledger
+from starmart.plans.ledger import ERROR, INCREMENTAL, SNAPSHOT, LoadEntry, Position
 from starmart.plans.model import (
     INCREMENTAL_TABLES,
     INVOICE_LINES,
@@ -33,6 +32,7 @@ from starmart.plans.model import (
     SOURCE_NAME,
     SourceTable,
 )
+from starmart.plans.state import keep_live_state, last_snapshot_id, live_rows
 from starmart.session import checkpoint, concurrently, observed, together
 from starmart.sources import Source
 from starmart.sources.warehouse import Table, Warehouse
@@ -43,12 +43,13 @@ log = logging.getLogger(__name__)
 def load_bronze(
     warehouse: Warehouse, source: Source, run_at: datetime, lookback_days: int = 0
 ) -> list[LoadEntry]:
-    """Load every bronze table and return the new ledger entries."""
+    """Load every bronze table, keep the live state, and return the new ledger entries."""
     snapshots, increments = together(
         warehouse.spark,
         lambda: load_snapshots(warehouse, source, run_at),
         lambda: load_increment(warehouse, source, run_at, lookback_days),
     )
+    keep_live_state(warehouse)
     return snapshots + increments
 
 
@@ -58,43 +59,48 @@ def load_snapshots(
     """Log what changed in each snapshot table and record every attempt.
 
     A table that fails is recorded as an error and does not hold up the others. A table is passed
-    over if the source lacks it, or if this run or a later one has loaded it already.
+    over if the source lacks it, or if this run or a later one has loaded it already. Lookup lists
+    that the source keeps apart are each loaded, recorded or passed over by themselves.
     """
-    positions = ledger.read_positions(warehouse, list(names))
+    positions = ledger.read_positions(warehouse, deliveries.ALL_NAMES)
 
-    def attempt(name: str) -> LoadEntry | None:
+    def attempt(name: str, first_id: int) -> LoadEntry | None:
         try:
-            if positions[name].covers(run_at) or not _is_offered(source, name):
+            if _is_loaded(positions[name], name, run_at) or not _is_offered(source, name):
                 return None
-            table, first_free_id = SNAPSHOT_TABLES[name], positions[name].next_snapshot_id
-            return _log_changes(warehouse, table, source.read(name), run_at, first_free_id)
+            return _log_changes(warehouse, deliveries.read(source, name), run_at, first_id)
         except Exception:
             log.exception("Could not load the snapshot of %s", name)
             return LoadEntry(name, SNAPSHOT, run_at, ERROR)
 
-    entries = [entry for entry in concurrently(warehouse.spark, attempt, positions) if entry]
+    def load(table: str) -> list[LoadEntry | None]:
+        first_id = max(positions[name].next_snapshot_id for name in deliveries.possible(table))
+        return [attempt(name, first_id) for name in deliveries.expected(source, table)]
+
+    attempts = concurrently(warehouse.spark, load, names)
+    entries = [entry for of_table in attempts for entry in of_table if entry]
     ledger.record(warehouse, entries)
     return entries
 
 
 def _log_changes(
-    warehouse: Warehouse, table: SourceTable, extract: DataFrame, run_at: datetime, first_id: int
+    warehouse: Warehouse, delivery: deliveries.Delivery, run_at: datetime, first_id: int
 ) -> LoadEntry:
-    """Append the difference between ``extract`` and the live rows of the table's change log.
+    """Append the difference between a delivery and the live rows that it stands for.
 
     Logged changes from ``first_id`` on were left by an attempt that never reached the ledger. They
     are part of the live rows, so they are not appended again, and this entry accounts for them.
     """
-    live, last_id, unrecorded = extract.limit(0), 0, {}
+    table, live, last_id, unrecorded = delivery.table, delivery.rows.limit(0), 0, {}
     if warehouse.exists(table.bronze):
-        change_log, last_id = warehouse.read(table.bronze), last_snapshot_id(warehouse, table)
-        live = without_audit_columns(current_state(change_log, table.key))
+        live = live_rows(warehouse, table).where(delivery.scope)
+        last_id = last_snapshot_id(warehouse, table)
         if last_id >= first_id:
-            unrecorded = _counts_from(change_log, first_id)
+            unrecorded = _counts_from(warehouse.read(table.bronze).where(delivery.scope), first_id)
     snapshot_id = max(first_id, last_id + 1)
 
     compared, observation = observed(
-        compare_snapshots(extract, live, table.key),
+        compare_snapshots(delivery.rows, live, table.key),
         rows_total=F.count_if(~F.col(CHANGE_OP).eqNullSafe(DELETE)),
         changes=F.count(CHANGE_OP),
         **change_counts(),
@@ -105,51 +111,36 @@ def _log_changes(
 
     counts = {name: count + unrecorded.get(name, 0) for name, count in observation.get.items()}
     if not counts.pop("changes"):
-        snapshot_id = last_id if unrecorded else None
-    return LoadEntry(table.name, SNAPSHOT, run_at, snapshot_id=snapshot_id, **counts)
-
+        snapshot_id = unrecorded.get("last_id")
+    return LoadEntry(delivery.name, SNAPSHOT, run_at, snapshot_id=snapshot_id, **counts)
 
-def _counts_from(change_log: DataFrame, first_id: int) -> dict[str, int]:
-    counts = [count.alias(name) for name, count in change_counts().items()]
-    return change_log.where(F.col(SNAPSHOT_ID) >= first_id).agg(*counts).first().asDict()
 
-
-def last_snapshot_id(warehouse: Warehouse, table: SourceTable) -> int:
-    """The number of the latest load in a table's change log; 0 while the log is empty."""
-    return max(map(int, warehouse.partition_values(table.bronze)), default=0)
+def _counts_from(change_log: DataFrame, first_id: int) -> dict[str, int | None]:
+    figures = {**change_counts(), "last_id": F.max(SNAPSHOT_ID)}
+    named = [figure.alias(name) for name, figure in figures.items()]
+    return change_log.where(F.col(SNAPSHOT_ID) >= first_id).agg(*named).first().asDict()
 
 
 @dataclass(frozen=True)
 class Increment:
-    """A batch of invoices and their lines, which may both hold copies.
-
-    ``invoice_ids`` is the batch's ``key_range``, if known. ``lines_by`` is the column by which the
-    lines can safely be shuffled, if there is one.
-    """
+    """A batch of invoices and their lines, which may both hold copies."""
 
     invoices: DataFrame
     lines: DataFrame
-    invoice_ids: Column | None = None
-    lines_by: str | None = None
 
 
 def extract_increment(source: Source, watermark: date, lookback_days: int = 0) -> Increment:
     """The invoices dated after the watermark, less any look-back, and their lines.
 
-    Both conditions reach the source, the second as a range of ids. Invoices from a live source are
-    checkpointed, so that none can appear after its lines were read.
+    Both conditions reach the source, the second as a range of ids. Rows from a live source are
+    checkpointed, so that no invoice can appear after its lines were read, and every pass over
+    the batch sees the same rows.
     """
+    hold = checkpoint if source.is_live else lambda rows: rows
     invoices = source.read(INVOICES.name)
-    invoices = rows_after_watermark(invoices, "invoicedate", watermark, lookback_days)
-    if source.is_live:
-        invoices = checkpoint(invoices)
-    ids = key_range(invoices, "invoiceid")
-    lines = source.read(INVOICE_LINES.name).where(ids)
-    lines_by = None if has_hot_key(lines, "invoiceid") else "invoiceid"
-    if lines_by is None and has_hot_key(lines, "invoicelineid"):
-        # Copies compress so well that adaptive execution would not see them pile up in the join.
-        lines = one_per_key(lines, "invoicelineid")
-    return Increment(invoices, children_of(invoices, lines, "invoiceid"), ids, lines_by)
+    invoices = hold(rows_after_watermark(invoices, "invoicedate", watermark, lookback_days))
+    lines = source.read(INVOICE_LINES.name).where(key_range(invoices, "invoiceid"))
+    return Increment(invoices, hold(children_of(invoices, lines, "invoiceid")))
 
 
 def load_increment(
@@ -158,12 +149,13 @@ def load_increment(
     """Append the invoices after the ledger's watermark and their lines, and record the attempt.
 
     The strict watermark misses invoices that show up late and lines added to loaded invoices.
-    ``lookback_days`` reads that many days again to catch them; no id is ever stored twice.
+    ``lookback_days`` reads that many days again to catch them. No id is ever stored twice, and a
+    row of the batch without its id makes the attempt an error.
     """
     position = ledger.invoice_position(warehouse)
     try:
         offered = all(_is_offered(source, name) for name in INCREMENTAL_TABLES)
-        if position.covers(run_at) or not offered:
+        if _is_loaded(position, INVOICES.name, run_at) or not offered:
             return []
         increment = extract_increment(source, position.watermark, lookback_days)
         entries = store_increment(warehouse, increment, run_at)
@@ -180,45 +172,34 @@ def store_increment(
     """Append what is new in a batch, and return the entries for the caller to record.
 
     The watermark comes from the whole batch, stored before or not, so that a retry moves it too.
-    A line never changes its invoice, so the range of invoice ids narrows both stored tables.
     """
 
-    def store(table: SourceTable, batch: DataFrame, **options: Column | str | None) -> LoadEntry:
+    def store(table: SourceTable, batch: DataFrame, **measures: Column) -> LoadEntry:
         stamped = with_audit_columns(batch, run_at, SOURCE_NAME)
-        counts = append_new_rows(
-            warehouse, table.bronze, stamped, *table.key, within=increment.invoice_ids, **options
-        )
+        counts = append_new_rows(warehouse, table.bronze, stamped, *table.key, **measures)
         return LoadEntry(table.name, INCREMENTAL, run_at, **counts)
 
     return together(
         warehouse.spark,
         lambda: store(INVOICES, increment.invoices, watermark_date=F.max("invoicedate")),
-        lambda: store(INVOICE_LINES, increment.lines, parent=increment.lines_by),
+        lambda: store(INVOICE_LINES, increment.lines),
     )
 
 
 def append_new_rows(
-    warehouse: Warehouse,
-    table: Table,
-    batch: DataFrame,
-    key: str,
-    within: Column | None = None,
-    parent: str | None = None,
-    **measures: Column,
+    warehouse: Warehouse, table: Table, batch: DataFrame, key: str, **measures: Column
 ) -> dict:
     """Append one row for each key that ``table`` lacks, creating it on first use.
 
-    Only the stored rows ``within`` a condition are searched, by default the batch's key range. For
-    ``parent`` see ``operators.copies``. Returns the batch's distinct keys as ``rows_total``, the
-    appended ones as ``rows_inserted``, and any further aggregate ``measures`` of the batch.
+    Each file gets one range of keys, and only the stored rows in the batch's range are searched,
+    so most files are skipped. Returns the batch's distinct keys as ``rows_total``, the appended
+    ones as ``rows_inserted``, and any further aggregate ``measures`` of the batch.
     """
     stored = batch.limit(0)
     if warehouse.exists(table):
-        stored = warehouse.read(table).where(key_range(batch, key) if within is None else within)
-        if parent is not None and has_hot_key(stored, parent):
-            parent = None
+        stored = warehouse.read(table).where(key_range(batch, key))
     marked, observation = observed(
-        mark_new_rows(batch, stored, key, parent),
+        mark_new_rows(batch, stored, key).repartitionByRange(key).sortWithinPartitions(key),
         rows_total=F.count("*"),
         rows_inserted=F.count_if(IS_NEW),
         **measures,
@@ -227,6 +208,13 @@ def append_new_rows(
     return observation.get
 
 
+def _is_loaded(position: Position, name: str, run_at: datetime) -> bool:
+    loaded = position.covers(run_at)
+    if loaded:
+        log.warning("%s was loaded at %s; skipping it at %s", name, position.last_success, run_at)
+    return loaded
+
+
 def _is_offered(source: Source, name: str) -> bool:
     offered = source.has(name)
     if not offered:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, time_literal
@@ -20,6 +20,7 @@ from starmart.plans.model import (
     SALES_FACT,
     STG_INVOICES,
     STG_SALES,
+    YEAR,
     Dimension,
     Fact,
     Role,
@@ -49,8 +50,10 @@ def load_gold(warehouse: Warehouse, run_at: datetime) -> None:
     load_facts(warehouse)
 
 
-def load_gold_from_source(warehouse: Warehouse, state: Source, run_at: datetime) -> None:
-    """Load all of gold from the live source tables, staging their rows on the way.
+def load_gold_from_source(
+    warehouse: Warehouse, state: Source, run_at: datetime, facts: Iterable[Fact] = FACTS
+) -> None:
+    """Load gold from the live source tables, staging their rows on the way.
 
     This is for a mart that needs no audit trail: neither bronze nor silver is written.
     """
@@ -59,7 +62,7 @@ def load_gold_from_source(warehouse: Warehouse, state: Source, run_at: datetime)
         lambda: load_calendar(warehouse, state.read("invoices")),
         lambda: load_dimensions(warehouse, partial(stage, state), run_at),
     )
-    concurrently(warehouse.spark, partial(load_fact_from_source, warehouse, state), FACTS)
+    concurrently(warehouse.spark, partial(load_fact_from_source, warehouse, state), facts)
 
 
 def load_calendar(warehouse: Warehouse, invoices: DataFrame) -> None:
@@ -67,6 +70,14 @@ def load_calendar(warehouse: Warehouse, invoices: DataFrame) -> None:
     warehouse.replace(CALENDAR, calendar(invoices, "invoicedate"))
 
 
+def extend_calendar(warehouse: Warehouse, rows: DataFrame, day: str) -> None:
+    """Widen the calendar by whole years until it covers ``rows``; if it does, write nothing."""
+    warehouse.create(CALENDAR)
+    known, needed = warehouse.read(CALENDAR).select("date"), rows.select(F.col(day).alias("date"))
+    if not needed.dropna().distinct().subtract(known).isEmpty():
+        warehouse.replace(CALENDAR, calendar(known.union(needed), "date"))
+
+
 def load_dimensions(
     warehouse: Warehouse,
     staged: Callable[[Table], DataFrame],
@@ -133,7 +144,7 @@ def load_fact(warehouse: Warehouse, fact: Fact, staged: DataFrame) -> dict[str,
     A business id without an open dimension row gets a null key and its row stays. Such rows are
     counted by key during the write, logged as warnings and returned.
     """
-    return _store_fact(warehouse, fact, _with_keys(warehouse, staged, fact.roles))
+    return _store_fact(warehouse, fact, with_keys(warehouse, staged, fact.roles))
 
 
 def load_sales_by_invoice(
@@ -144,32 +155,41 @@ def load_sales_by_invoice(
     However large the dimensions are, the lines are shuffled twice at most instead of four times.
     """
     shared = ["invoicedate", *[role.staged_id for role in _HEADER_ROLES]]
-    headers = _with_keys(warehouse, invoices.select("invoiceid", *shared), _HEADER_ROLES)
-    items = _with_keys(warehouse, lines.drop(*shared), [ITEM_SOLD])
+    headers = with_keys(warehouse, invoices.select("invoiceid", *shared), _HEADER_ROLES)
+    items = with_keys(warehouse, lines.drop(*shared), [ITEM_SOLD])
     return _store_fact(warehouse, SALES_FACT, join_to_one(items, headers, "invoiceid"))
 
 
-def _with_keys(warehouse: Warehouse, rows: DataFrame, roles: Iterable[Role]) -> DataFrame:
+def with_keys(warehouse: Warehouse, rows: DataFrame, roles: Iterable[Role]) -> DataFrame:
+    """Add the open surrogate key of each role to staged rows; null where there is none."""
     for role in roles:
         dimension = warehouse.read(role.dimension.table)
         rows = with_current_key(rows, dimension, role.dimension.spec, role.staged_id, role.key)
     return rows
 
 
-def _store_fact(warehouse: Warehouse, fact: Fact, keyed: DataFrame) -> dict[str, int]:
-    rows, observation = observed(
-        keyed.withColumns({fact.key: F.col(fact.staged_key), "datekey": date_key("invoicedate")}),
+def fact_rows(fact: Fact, keyed: DataFrame) -> tuple[DataFrame, Observation]:
+    """Complete ``keyed`` rows for a fact. Writing them counts the unmapped ids of each key."""
+    return observed(
+        keyed.withColumns({fact.key: F.col(fact.staged_key), "datekey": date_key(fact.day)}),
         **{
             role.key: F.count_if(F.col(role.staged_id).isNotNull() & F.col(role.key).isNull())
             for role in fact.roles
         },
     )
-    # Date order within each file lets a year filter skip most Parquet pages, at no extra shuffle.
-    dimensions = [role.dimension.table for role in fact.roles]
-    warehouse.replace(fact.table, rows.sortWithinPartitions("datekey"), built_from=dimensions)
 
-    unmapped = observation.get
-    for key, count in unmapped.items():
+
+def warn_unmapped(fact: Fact, observation: Observation) -> dict[str, int]:
+    """Log and return what the observation of ``fact_rows`` counted."""
+    for key, count in observation.get.items():
         if count:
             log.warning("%s.%s is null in %d rows whose id is unmapped", fact.table, key, count)
-    return unmapped
+    return observation.get
+
+
+def _store_fact(warehouse: Warehouse, fact: Fact, keyed: DataFrame) -> dict[str, int]:
+    # A task then writes to one year, and adaptive execution cuts a year into files of even size.
+    by_year = keyed.withColumn(YEAR, F.year(fact.day)).hint("rebalance", YEAR)
+    rows, observation = fact_rows(fact, by_year)
+    warehouse.replace(fact.table, rows, built_from=fact.dimension_tables)
+    return warn_unmapped(fact, observation)

@@ -1,7 +1,7 @@
 """Looking over a warehouse and its source without judging: inventory, rules and profiles."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,23 +23,13 @@ from starmart.sources.warehouse import LAYERS, Table, Warehouse
 log = logging.getLogger(__name__)
 
 # Source tables that record business events; all others describe objects.
-EVENT_TABLES = ("orders", "orderlines", "invoices", "invoicelines", "customertransactions")
+EVENT_TABLES = ("invoices", "invoicelines", "customertransactions")
 
 # How a profile labels source tables. Any other is labelled with its capitalised name.
 TABLE_LABELS = {
     "people": "Employees and contacts",
-    "customercategories": "Customer categories",
-    "buyinggroups": "Buying groups",
     "stockitems": "Products / stock items",
-    "stockgroups": "Stock groups",
-    "packagetypes": "Package types",
-    "specialdeals": "Special deals",
     "stateprovinces": "State provinces",
-    "deliverymethods": "Delivery methods",
-    "paymentmethods": "Payment methods",
-    "transactiontypes": "Transaction types",
-    "orders": "Customer orders",
-    "orderlines": "Order lines",
     "invoices": "Customer invoices",
     "invoicelines": "Invoice lines",
     "customertransactions": "Customer transactions",
@@ -57,7 +47,12 @@ _PROFILE_SCHEMA = """
 """
 
 
-def profile_source(spark: SparkSession, source: Source, names: Iterable[str]) -> DataFrame:
+def profile_source(
+    spark: SparkSession,
+    source: Source,
+    names: Iterable[str],
+    labels: Mapping[str, str] = TABLE_LABELS,
+) -> DataFrame:
     """One row per table: its size, its ``columns`` and how unique the first of them is.
 
     A table that cannot be profiled gets its ``error`` noted and does not stop the others.
@@ -66,7 +61,7 @@ def profile_source(spark: SparkSession, source: Source, names: Iterable[str]) ->
     def profile(name: str) -> dict:
         known = {
             "table_name": name,
-            "label": TABLE_LABELS.get(name, name.capitalize()),
+            "label": labels.get(name, name.capitalize()),
             "kind": "event" if name in EVENT_TABLES else "object",
         }
         try:

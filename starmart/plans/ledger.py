@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import date_literal
+from starmart.functions.dates import date_literal, time_literal
 from starmart.functions.numbers import or_zero
 from starmart.operators.columns import union_all
 from starmart.operators.ordering import top_rows
@@ -18,6 +18,9 @@ from starmart.sources.warehouse import Warehouse
 SNAPSHOT, INCREMENTAL = "snapshot", "incremental"
 SUCCESS, ERROR = "SUCCESS", "ERROR"
 
+# The status of what was not delivered. That is no attempt, so it never reaches the ledger.
+SKIPPED = "SKIPPED"
+
 # The watermark of a table that has never been loaded.
 INITIAL_WATERMARK = date(1900, 1, 1)
 
@@ -58,6 +61,12 @@ def record(warehouse: Warehouse, entries: Sequence[LoadEntry]) -> None:
         warehouse.append(LEDGER, small_frame(warehouse.spark, rows, LEDGER.schema).coalesce(1))
 
 
+def has_entry(warehouse: Warehouse, table: str, loaded_at: datetime) -> bool:
+    """Whether the ledger holds an attempt at the table with exactly this time."""
+    matches = (F.col("table_name") == table) & (F.col("loaded_at") == time_literal(loaded_at))
+    return warehouse.exists(LEDGER) and not warehouse.read(LEDGER).where(matches).isEmpty()
+
+
 def read_positions(warehouse: Warehouse, tables: Collection[str]) -> dict[str, Position]:
     """The stored position of each of ``tables``."""
     if not warehouse.exists(LEDGER):
@@ -95,6 +104,14 @@ def positions(ledger: DataFrame, expected: Collection[str] = ()) -> DataFrame:
     )
 
 
+def failing_tables(warehouse: Warehouse, tables: Collection[str]) -> list[str]:
+    """Those of ``tables`` whose latest attempt failed. A retry at the same run time is later."""
+    latest = F.max(F.struct("loaded_at", (F.col("status") != ERROR).alias("sound")))
+    attempts = warehouse.read(LEDGER).where(F.col("table_name").isin(*tables))
+    failing = attempts.groupBy("table_name").agg(latest["sound"].alias("sound")).where("NOT sound")
+    return sorted(row.table_name for row in failing.collect())
+
+
 def newest_entries(ledger: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` newest attempts, numbered in ``position``, without the watermark."""
     return top_rows(ledger.drop("watermark_date"), [F.desc("loaded_at"), "table_name"], n)

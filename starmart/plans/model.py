@@ -19,6 +19,11 @@ TIME = T.TimestampNTZType()
 MONEY = T.DecimalType(10, 2)
 MONEY_TOTAL = T.DecimalType(20, 2)
 
+# The hidden column by which staged and gold facts are partitioned. It is 0 for undated rows.
+YEAR = "_year"
+_BY_INVOICE_YEAR = {YEAR: "coalesce(year(invoicedate), 0)"}
+_BY_KEY_YEAR = {YEAR: "coalesce(int(datekey div 10000), 0)"}
+
 
 def _schema(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in columns.items()])
@@ -36,8 +41,10 @@ class SourceTable:
     bronze: Table
 
 
-def _snapshot(name: str, *key: str) -> SourceTable:
-    return SourceTable(name, key, Table(BRONZE, name, partition_by=(SNAPSHOT_ID,)))
+def _snapshot(name: str, *key: str, **columns: T.DataType) -> SourceTable:
+    """Without declared ``columns``, the change log takes those of the first extract."""
+    logged = _schema(**columns, _change_op=TEXT, _snapshot_id=ID, _loaded_at=TIME, _source=TEXT)
+    return SourceTable(name, key, Table(BRONZE, name, logged if columns else None, (SNAPSHOT_ID,)))
 
 
 def _incremental(name: str, key: str) -> SourceTable:
@@ -54,7 +61,7 @@ SNAPSHOT_TABLES = {
         _snapshot("stateprovinces", "stateprovinceid"),
         _snapshot("countries", "countryid"),
         _snapshot("stockitems", "stockitemid"),
-        _snapshot("lookups", "lookupid", "listname"),
+        _snapshot("lookups", "lookupid", "listname", lookupid=ID, listname=TEXT, lookupname=TEXT),
         _snapshot("customertransactions", "customertransactionid"),
     )
 }
@@ -91,6 +98,22 @@ LEDGER = Table(
     ),
 )
 
+# One row for each file that a warehouse of branch files has taken in. No other warehouse has it.
+BRANCH_FILES = Table(
+    BRONZE,
+    "_branch_files",
+    _schema(
+        file_id=ID,
+        table_name=TEXT,
+        loaded_at=TIME,
+        status=TEXT,
+        rows_total=COUNT,
+        rows_inserted=COUNT,
+        amount=MONEY_TOTAL,
+        watermark_date=DATE,
+    ),
+)
+
 
 # Silver
 
@@ -136,6 +159,7 @@ STG_SALES = Table(
         lineprofit=MONEY,
         _loaded_at=TIME,
     ),
+    hidden=_BY_INVOICE_YEAR,
 )
 STG_INVOICES = Table(
     SILVER,
@@ -153,6 +177,7 @@ STG_INVOICES = Table(
         outstandingbalance=MONEY_TOTAL,
         _loaded_at=TIME,
     ),
+    hidden=_BY_INVOICE_YEAR,
 )
 
 SILVER_TABLES = (
@@ -230,6 +255,12 @@ class Fact:
     key: str
     staged_key: str
     roles: tuple[Role, ...]
+    day: str = "invoicedate"
+
+    @property
+    def dimension_tables(self) -> set[Table]:
+        """The dimensions that the fact points at."""
+        return {role.dimension.table for role in self.roles}
 
     @property
     def foreign_keys(self) -> tuple[str, ...]:
@@ -255,6 +286,7 @@ SALES_FACT = Fact(
             extendedprice=MONEY,
             lineprofit=MONEY,
         ),
+        hidden=_BY_KEY_YEAR,
     ),
     STG_SALES,
     key="saleskey",
@@ -278,6 +310,7 @@ INVOICE_FACT = Fact(
             paymentdelay_days=INT,
             outstandingbalance=MONEY_TOTAL,
         ),
+        hidden=_BY_KEY_YEAR,
     ),
     STG_INVOICES,
     key="invoicefactkey",
@@ -289,3 +322,47 @@ FACTS = (SALES_FACT, INVOICE_FACT)
 GOLD_TABLES = (CALENDAR, *[each.table for each in (*DIMENSIONS, *FACTS)])
 BRONZE_TABLES = (*[table.bronze for table in SOURCE_TABLES.values()], LEDGER)
 ALL_TABLES = (*BRONZE_TABLES, *SILVER_TABLES, *GOLD_TABLES)
+
+
+# Payments, which a warehouse has only if they are asked for
+
+STG_PAYMENTS = Table(
+    SILVER,
+    "stg_fact_payments",
+    _schema(
+        customertransactionid=ID,
+        invoiceid=ID,
+        transactiondate=DATE,
+        customerid=ID,
+        paymentmethodid=ID,
+        transactiontypeid=ID,
+        amount=MONEY,
+        _loaded_at=TIME,
+    ),
+)
+TRANSACTION_TYPE = _dimension(
+    "transactiontype", STG_TRANSACTION_TYPES, "transactiontypeid", "transactiontypename"
+)
+PAID_WITH = Role("paymentmethodkey", "paymentmethodid", PAYMENT_METHOD)
+BOOKED_AS = Role("transactiontypekey", "transactiontypeid", TRANSACTION_TYPE)
+PAYMENT_FACT = Fact(
+    Table(
+        GOLD,
+        "factpayments",
+        _schema(
+            customertransactionid=ID,
+            invoiceid=ID,
+            datekey=INT,
+            customerkey=ID,
+            paymentmethodkey=ID,
+            transactiontypekey=ID,
+            amount=MONEY,
+        ),
+        hidden=_BY_KEY_YEAR,
+    ),
+    STG_PAYMENTS,
+    key="customertransactionid",
+    staged_key="customertransactionid",
+    roles=(SOLD_TO, PAID_WITH, BOOKED_AS),
+    day="transactiondate",
+)

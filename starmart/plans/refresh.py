@@ -1,6 +1,7 @@
 """Whole-warehouse operations: set up, refresh from a source, and restore from an archive."""
 
-from collections.abc import Callable, Iterable
+import logging
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -8,11 +9,14 @@ from pyspark.sql import functions as F
 
 from starmart.operators.changes import SNAPSHOT_ID, change_log
 from starmart.operators.columns import SOURCE
-from starmart.plans.bronze import Increment, last_snapshot_id, load_bronze, store_increment
+from starmart.plans import deliveries
+from starmart.plans.bronze import Increment, load_bronze, store_increment
 from starmart.plans.checks import QualityReport, run_gate
-from starmart.plans.gold import load_calendar, load_facts, load_gold, merge_dimension
-from starmart.plans.ledger import ERROR, LoadEntry
+from starmart.plans.gold import load_calendar, load_facts, merge_dimension
+from starmart.plans.ledger import ERROR, LoadEntry, failing_tables
+from starmart.plans.mart import rebuild_mart, update_mart
 from starmart.plans.model import (
+    BRANCH_FILES,
     DIMENSIONS,
     GOLD_TABLES,
     INVOICE_LINES,
@@ -25,27 +29,31 @@ from starmart.plans.model import (
     Dimension,
 )
 from starmart.plans.silver import rebuild_silver, stage_every_run
-from starmart.plans.state import ArchiveState, BronzeState, LiveState
+from starmart.plans.state import ArchiveState, BronzeState, LiveState, last_snapshot_id
 from starmart.session import concurrently, shared_folder, together
 from starmart.sources import MissingTableError, Source
 from starmart.sources.archive import EXTRACTED_AT, RUN_AT, ExtractArchive
 from starmart.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # The name under which an archive keeps the ledger of earlier loads.
 ARCHIVED_LEDGER = "load_control"
 
 
 @dataclass(frozen=True)
 class RefreshResult:
-    """What a refresh loaded, and what the quality gate made of it."""
+    """What a refresh loaded, and either the gate's report or the tables that blocked it."""
 
     loads: list[LoadEntry]
-    gate: QualityReport
+    gate: QualityReport | None
+    blocked_by: Sequence[str] = ()
 
     @property
     def succeeded(self) -> bool:
         """Whether every table loaded and the gate passed."""
-        return self.gate.passed and all(entry.status != ERROR for entry in self.loads)
+        all_loaded = all(entry.status != ERROR for entry in self.loads)
+        return all_loaded and not self.blocked_by and self.gate.passed
 
 
 def set_up(warehouse: Warehouse) -> None:
@@ -54,21 +62,33 @@ def set_up(warehouse: Warehouse) -> None:
 
 
 def refresh(
-    source: Source, warehouse: Warehouse, run_at: datetime, lookback_days: int = 0
+    source: Source,
+    warehouse: Warehouse,
+    run_at: datetime,
+    lookback_days: int = 0,
+    incremental: bool = False,
+    despite_errors: bool = False,
 ) -> RefreshResult:
     """Take the warehouse, empty or not, from ``source`` through bronze and silver to checked gold.
 
-    Every step can be repeated, so a refresh that stopped is run again with the same arguments. A
-    failing gate is reported and does not undo the load.
+    Silver and the facts are rebuilt whole, or if ``incremental`` changed only where bronze did.
+    While the latest load of any bronze table is an error they keep their last good state, unless
+    they are wanted ``despite_errors``. A failing gate is reported and does not undo the load. Every
+    step can be repeated, so a refresh that stopped is run again with the same arguments.
     """
     if not any(source.has(name) for name in SOURCE_TABLES):
         raise MissingTableError("The source has none of the tables that the warehouse loads")
+    if warehouse.exists(BRANCH_FILES):
+        raise ValueError(f"{warehouse.root} holds branch files, whose ids are not the source's")
     # The merges need the shared folder; without one, fail now rather than hours into the load.
     shared_folder(warehouse.spark)
     set_up(warehouse)
     loads = load_bronze(warehouse, source, run_at, lookback_days)
-    rebuild_silver(warehouse, BronzeState(warehouse), run_at)
-    load_gold(warehouse, run_at)
+    failing = [] if despite_errors else failing_tables(warehouse, deliveries.ALL_NAMES)
+    if failing:
+        log.error("Silver and gold wait until these tables load again: %s", ", ".join(failing))
+        return RefreshResult(loads, None, failing)
+    (update_mart if incremental else rebuild_mart)(warehouse, run_at)
     return RefreshResult(loads, run_gate(warehouse))
 
 

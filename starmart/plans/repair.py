@@ -5,8 +5,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.plans import ledger
-from starmart.plans.bronze import load_increment
+from starmart.operators.copies import with_required_key
+from starmart.operators.increments import rows_after_watermark
+from starmart.plans import ledger, payments
+from starmart.plans.bronze import extract_increment, load_increment
 from starmart.plans.gold import load_calendar, load_facts
 from starmart.plans.model import (
     INCREMENTAL_TABLES,
@@ -17,11 +19,12 @@ from starmart.plans.model import (
     SALES_FACT,
     STG_INVOICES,
     STG_SALES,
+    SourceTable,
 )
 from starmart.plans.silver import rebuild_silver
 from starmart.plans.state import BronzeState
 from starmart.session import concurrently, small_frame, together
-from starmart.sources import Source
+from starmart.sources import MissingTableError, Source
 from starmart.sources.warehouse import Warehouse
 
 # The tables that invoices and lines pass through, by the name of their count in the status.
@@ -36,7 +39,11 @@ FACT_PATH = {
 
 
 def repair_double_load(warehouse: Warehouse, source: Source, run_at: datetime) -> DataFrame:
-    """Empty the fact path and reload it, and report its status in each ``phase`` of the repair."""
+    """Empty the fact path and reload it, and report its status in each ``phase`` of the repair.
+
+    Nothing is changed unless the source can give back every stored invoice.
+    """
+    _require_whole_source(warehouse, source)
     before = fact_path_status(warehouse)
     reset_fact_path(warehouse)
     after = fact_path_status(warehouse)
@@ -53,6 +60,28 @@ def repair_double_load(warehouse: Warehouse, source: Source, run_at: datetime) -
     )
 
 
+def _require_whole_source(warehouse: Warehouse, source: Source) -> None:
+    """Read all that the reload will read, and make sure that it is more than a recent extract."""
+    for name in INCREMENTAL_TABLES:
+        if not source.has(name):
+            raise MissingTableError(f"The source has no table {name} to repair from")
+    everything = extract_increment(source, ledger.INITIAL_WATERMARK)
+
+    def read_through(table: SourceTable, rows: DataFrame) -> None:
+        with_required_key(rows, *table.key).write.format("noop").mode("overwrite").save()
+
+    stored = warehouse.read(INVOICES.bronze)
+    stored = rows_after_watermark(stored, "invoicedate", ledger.INITIAL_WATERMARK)
+    lost, *_ = together(
+        warehouse.spark,
+        stored.select("invoiceid").subtract(everything.invoices.select("invoiceid")).count,
+        lambda: read_through(INVOICES, everything.invoices),
+        lambda: read_through(INVOICE_LINES, everything.lines),
+    )
+    if lost:
+        raise ValueError(f"The source lacks {lost} stored invoices, which a repair would lose")
+
+
 def fact_path_status(warehouse: Warehouse) -> dict[str, int | date]:
     """The sizes of the six tables and of the ledger, and the watermark."""
     tables = {**FACT_PATH, "ledger_rows": LEDGER}
@@ -79,3 +108,4 @@ def rebuild_facts(warehouse: Warehouse, run_at: datetime) -> None:
         lambda: load_calendar(warehouse, warehouse.read(STG_INVOICES)),
         lambda: load_facts(warehouse),
     )
+    payments.reload_if_present(warehouse, BronzeState(warehouse), run_at)

@@ -47,6 +47,7 @@ RECIPES = {
     model.STG_INVOICES: Recipe(
         staging.stage_invoices, ("invoices", "invoicelines", "customers", "customertransactions")
     ),
+    model.STG_PAYMENTS: Recipe(staging.stage_payments, ("customertransactions",)),
 }
 
 

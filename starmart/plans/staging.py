@@ -14,7 +14,7 @@ from starmart.functions.numbers import MONEY_TOTAL, money_total, or_zero
 from starmart.functions.text import clean_text
 from starmart.operators.columns import align_to_schema, without_audit_columns
 from starmart.operators.joins import join_to_one
-from starmart.plans.model import LOOKUP_LISTS, STG_INVOICES, STG_SALES
+from starmart.plans.model import LOOKUP_LISTS, STG_INVOICES, STG_PAYMENTS, STG_SALES
 from starmart.sources.warehouse import Table
 
 HEADER_COLUMNS = (
@@ -105,6 +105,11 @@ def stage_invoices(
     return _shaped_like(STG_INVOICES, with_delivery_city(measured, customers))
 
 
+def stage_payments(transactions: DataFrame) -> DataFrame:
+    """Every customer transaction, whether it is a charge or a receipt."""
+    return _shaped_like(STG_PAYMENTS, transactions.withColumnRenamed("transactionamount", "amount"))
+
+
 def invoice_headers(invoices: DataFrame) -> DataFrame:
     """The invoice columns that the mart uses. The delivery method is null if there is none."""
     if "deliverymethodid" not in invoices.columns:

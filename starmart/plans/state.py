@@ -1,20 +1,18 @@
 """The live state of the source tables, one row per key: the input of staging."""
 
-from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starmart.operators.changes import current_state
+from starmart.operators.changes import SNAPSHOT_ID, current_state
 from starmart.operators.columns import without_audit_columns
-from starmart.operators.copies import has_hot_key, one_per_key
-from starmart.plans.bronze import last_snapshot_id
-from starmart.plans.model import INVOICE_LINES, SNAPSHOT_TABLES, SOURCE_TABLES
+from starmart.operators.copies import with_required_key
+from starmart.plans.model import INVOICE_LINES, SNAPSHOT_TABLES, SOURCE_TABLES, SourceTable
+from starmart.session import concurrently
 from starmart.sources import Source
 from starmart.sources.archive import ExtractArchive
-from starmart.sources.warehouse import Warehouse
-
-Step = Callable[[DataFrame], DataFrame]
+from starmart.sources.warehouse import WORKING, Table, Warehouse
 
 
 class LiveState(Source, Protocol):
@@ -34,12 +32,9 @@ class BronzeState(LiveState):
         return self._warehouse.exists(SOURCE_TABLES[name].bronze)
 
     def read(self, name: str) -> DataFrame:
-        table = SOURCE_TABLES[name]
-        rows = self._warehouse.read(table.bronze)
-        # A log that holds only its first load is all inserts, and so already is the live table.
-        if name in SNAPSHOT_TABLES and self.snapshot_id(name) > 1:
-            rows = current_state(rows, table.key)
-        return without_audit_columns(rows)
+        if name in SNAPSHOT_TABLES:
+            return live_rows(self._warehouse, SNAPSHOT_TABLES[name])
+        return without_audit_columns(self._warehouse.read(SOURCE_TABLES[name].bronze))
 
     def snapshot_id(self, name: str) -> int:
         return last_snapshot_id(self._warehouse, SNAPSHOT_TABLES[name])
@@ -56,26 +51,63 @@ class ArchiveState(LiveState):
 
     def read(self, name: str) -> DataFrame:
         rows = self._archive.read(name)
-        if name in SNAPSHOT_TABLES:
-            return rows
-        if name == INVOICE_LINES.name:
-            return distinct_lines(rows)
-        return rows.dropDuplicates(list(SOURCE_TABLES[name].key))
+        return rows if name in SNAPSHOT_TABLES else _distinct(rows, SOURCE_TABLES[name])
 
     def snapshot_id(self, name: str) -> int:
         return len(self._archive.change_times(name))
 
 
-def distinct_lines(lines: DataFrame, prepare: Step = lambda rows: rows) -> DataFrame:
-    """Every line once and, unless an invoice is hot, already shuffled by invoice.
+def invoiced_lines(lines: DataFrame) -> DataFrame:
+    """Every line that names an invoice, once. Those that do not could make null a hot key."""
+    return _distinct(lines.where("invoiceid IS NOT NULL"), INVOICE_LINES)
+
+
+def last_snapshot_id(warehouse: Warehouse, table: SourceTable) -> int:
+    """The number of the latest load in a table's change log; 0 while the log is empty."""
+    return max(_logged_ids(warehouse, table), default=0)
+
+
+def live_rows(warehouse: Warehouse, table: SourceTable) -> DataFrame:
+    """The live rows of a change log: its kept state, and the changes that were logged since."""
+    rows, as_of = _kept_state(warehouse, table)
+    if as_of == last_snapshot_id(warehouse, table):
+        return rows
+    later = warehouse.read(table.bronze).where(F.col(SNAPSHOT_ID) > as_of)
+    untouched = rows.join(later, list(table.key), "left_anti").select(*rows.columns)
+    return untouched.unionByName(without_audit_columns(current_state(later, table.key)))
+
 
-    ``prepare`` is a join or filter by some other column. It is applied where it does not undo that.
+def keep_live_state(warehouse: Warehouse) -> None:
+    """Store the live rows of every change log that has grown.
+
+    All readers then share one computation, and none has to go through the whole log again.
     """
-    if has_hot_key(lines, "invoiceid"):
-        return prepare(lines.dropDuplicates(["invoicelineid"]))
-    return one_per_key(prepare(lines), "invoicelineid", parent="invoiceid")
+
+    def keep(table: SourceTable) -> None:
+        newest = last_snapshot_id(warehouse, table)
+        if _kept_state(warehouse, table)[1] < newest:
+            kept = Table(WORKING, table.name, hidden={"_as_of": str(newest)})
+            warehouse.replace(kept, live_rows(warehouse, table), built_from=[table.bronze])
+
+    logged = [table for table in SNAPSHOT_TABLES.values() if warehouse.exists(table.bronze)]
+    concurrently(warehouse.spark, keep, logged)
+
+
+def _kept_state(warehouse: Warehouse, table: SourceTable) -> tuple[DataFrame, int]:
+    """The live rows as of some load, and that load's number."""
+    kept = Table(WORKING, table.name)
+    if warehouse.exists(kept) and warehouse.unchanged_inputs(kept):
+        for as_of in warehouse.partition_values(kept):
+            return warehouse.read(kept), int(as_of)
+    # The first load in a log is all inserts, and so already is a live table.
+    first = min(_logged_ids(warehouse, table), default=0)
+    inserts = warehouse.read(table.bronze).where(F.col(SNAPSHOT_ID) == first)
+    return without_audit_columns(inserts), first
+
+
+def _logged_ids(warehouse: Warehouse, table: SourceTable) -> list[int]:
+    return [int(value) for value in warehouse.partition_values(table.bronze)]
 
 
-def invoiced_lines(lines: DataFrame, prepare: Step = lambda rows: rows) -> DataFrame:
-    """The ``distinct_lines`` that name an invoice. Those that do not could make null a hot key."""
-    return distinct_lines(lines.where("invoiceid IS NOT NULL"), prepare)
+def _distinct(rows: DataFrame, table: SourceTable) -> DataFrame:
+    return with_required_key(rows, *table.key).dropDuplicates(list(table.key))

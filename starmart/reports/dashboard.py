@@ -5,7 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import month_start
 from starmart.functions.formats import format_integer, format_money
+from starmart.functions.numbers import or_zero
 from starmart.operators.columns import labelled, side_by_side, union_all
 from starmart.reports import customers, finance, operations, sales
 from starmart.reports.filters import NO_FILTERS, Filters
@@ -54,6 +56,42 @@ def dashboard_home(
     )
 
 
+def sales_overview(
+    spark: SparkSession, location: Location, filters: Filters = NO_FILTERS
+) -> DataFrame:
+    """The totals behind all sales pages in one table: a row per ``report`` and group, uncut.
+
+    A group is named by ``member`` and ``detail``. With fresh summaries no line is read.
+    """
+    star = open_star(spark, location)
+
+    def totals(member: str, detail: str | None = None, *others: str) -> DataFrame:
+        by = [name for name in (member, detail, *others) if name]
+        second = F.col(detail) if detail else F.lit(None)
+        names = {"member": F.col(member).cast("string"), "detail": second.cast("string")}
+        return star.sales_totals(by, filters).withColumns(names)
+
+    month = F.date_format(month_start(), "yyyy-MM")
+    sums = ["lines", "revenue", "profit", "quantity"]
+    with_invoices = {
+        "customer": totals("customer", "category"),
+        "salesperson": totals("salesperson", None, "issalesperson").where("issalesperson = 1"),
+    }
+    others = {
+        "month": totals("year", None, "month").withColumn("member", month),
+        "category_year": totals("category", "year"),
+        "territory": totals("salesterritory"),
+        "country": totals("country", "salesterritory"),
+        "product": totals("product", "brand"),
+        "mix": totals("category", "brand").where("revenue > 0"),
+        "total": star.sales_headline(filters).withColumns({name: or_zero(name) for name in sums}),
+    }
+    reports = with_invoices | {name: rows.drop("invoices") for name, rows in others.items()}
+    return union_all(labelled(rows, report=name) for name, rows in reports.items()).select(
+        "report", "member", "detail", *sums, "invoices", "active_customers", "products_sold"
+    )
+
+
 def filter_options(spark: SparkSession, location: Location) -> DataFrame:
     """The choices of the four filters, each numbered in the order in which they are offered."""
     choices = union_all(

@@ -19,6 +19,11 @@ VAN_AND_RAIL = Filters(years=(2022, 2024), delivery_methods=("Own Van", "Night V
 RECENT_WATERSIDE = Filters(
     years=(2023, 2024), territories=("Amber Coast", "Lake Belt", "Twin Rivers")
 )
+WATERSIDE_RETAIL = Filters(
+    years=(2022, 2024),
+    categories=RECENT_RETAIL.categories,
+    territories=RECENT_WATERSIDE.territories,
+)
 
 
 def star_sales_filtered(

@@ -81,13 +81,13 @@ def with_labels(members: DataFrame, role: Role, *keys: Column | str) -> DataFram
     return members.select(*keys, *labels)
 
 
-def line_sums() -> list[Column]:
-    """The additive totals of sales lines."""
+def line_sums(counting: str = "*") -> list[Column]:
+    """The additive totals of sales lines, which are counted by a column that is never null."""
     return [
         money_sum("extendedprice").alias("revenue"),
         money_sum("lineprofit").alias("profit"),
         F.sum("quantity").alias("quantity"),
-        F.count("*").alias("lines"),
+        F.count(counting).alias("lines"),
     ]
 
 

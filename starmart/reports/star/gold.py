@@ -104,11 +104,12 @@ class _FactQuery:
         return self._joined(rows.groupBy(*sorted(keys)).agg(*sums), later)
 
     def _facts(self) -> DataFrame:
-        rows = self._warehouse.read(self._fact.table)
+        years = self._filters.years
+        rows = self._warehouse.read(self._fact.table, years and F.col(model.YEAR).between(*years))
         keys = ["datekey", *[role.key for role in self._required]]
         rows = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-        if self._filters.years:
-            first, last = self._filters.years
+        if years:
+            first, last = years
             rows = rows.where(F.col("datekey").between(first * 10_000, last * 10_000 + 9_999))
         return _with_date_parts(rows)
 

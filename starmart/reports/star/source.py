@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import year_span
 from starmart.functions.numbers import sums_of
+from starmart.operators.columns import side_by_side
 from starmart.operators.increments import key_range
-from starmart.operators.joins import join_to_one
+from starmart.operators.joins import join_to_one, unknown_keys
 from starmart.plans import model, staging
 from starmart.plans.state import invoiced_lines
 from starmart.reports.filters import NO_FILTERS, Filters
-from starmart.reports.star.base import Star, invoice_sums, is_by_product, line_sums, with_labels
+from starmart.reports.star.base import (
+    LABELS,
+    Star,
+    invoice_sums,
+    is_by_product,
+    line_sums,
+    with_labels,
+)
 from starmart.session import concurrently
 from starmart.sources import Source
 
@@ -45,18 +53,26 @@ class SourceStar(Star):
 
     def sales(self, columns: Sequence[str], filters: Filters = NO_FILTERS) -> DataFrame:
         parts = self._parts(["saleskey", *columns], filters)
-        return parts.with_product(parts.lines_of_sales_invoices()).select(*columns)
+        if set(columns).isdisjoint(LABELS[model.ITEM_SOLD]):
+            return parts.of_sales_invoices(parts.stocked_lines()).select(*columns)
+        return parts.with_product(parts.of_sales_invoices(parts.lines())).select(*columns)
 
     def invoices(self, columns: Sequence[str], filters: Filters = NO_FILTERS) -> DataFrame:
         parts = self._parts(columns, filters)
         return parts.with_customer(parts.measured_invoices()).select(*columns)
 
     def sales_headline(self, filters: Filters = NO_FILTERS) -> DataFrame:
-        columns = ["customerkey", "productkey", "quantity", "extendedprice", "lineprofit"]
-        return self.sales(columns, filters).agg(
-            *line_sums(),
-            F.count_distinct("customerkey").alias("active_customers"),
-            F.count_distinct("productkey").alias("products_sold"),
+        parts = self._parts(["saleskey"], filters)
+        sales = parts.of_sales_invoices(parts.stocked_lines())
+        sums = sums_of(money=["revenue", "profit"], counts=["quantity", "lines"])
+        # Two distinct counts in one aggregate would triple every line. These two aggregates use
+        # the same columns, so Spark shuffles the lines only once for both.
+        totals = line_sums(counting="productkey")
+        customers = sales.groupBy("customerkey").agg(*totals)
+        products = sales.groupBy("productkey").agg(*totals)
+        return side_by_side(
+            customers.agg(*sums, F.count("*").alias("active_customers")),
+            products.agg(*sums, F.count("*").alias("products_sold")),
         )
 
     def filter_values(self) -> dict[str, DataFrame]:
@@ -76,10 +92,9 @@ class SourceStar(Star):
     def _partial_sales_totals(self, by: Sequence[str], filters: Filters) -> DataFrame:
         parts = self._parts(["saleskey", *by], filters)
         if is_by_product(by):
-            lines = parts.lines_of_sales_invoices()
+            lines = parts.of_sales_invoices(parts.lines())
             return parts.with_product(_grouped(lines, "productkey", by).agg(*line_sums()))
-        stocked = invoiced_lines(parts.lines(), prepare=parts.with_product)
-        per_invoice = stocked.groupBy("invoiceid").agg(*line_sums())
+        per_invoice = invoiced_lines(parts.stocked_lines()).groupBy("invoiceid").agg(*line_sums())
         # Both sides are unique by invoice and already shuffled by it, so this join is free.
         invoices = parts.with_salesperson(per_invoice.join(parts.dated_invoices(), "invoiceid"))
         sums = sums_of(money=["revenue", "profit"], counts=["quantity", "lines"])
@@ -141,10 +156,16 @@ class _Parts:
             invoices = invoices.where(self.filters.keeps("delivery_method"))
         return self.with_salesperson(invoices, "left") if "people" in self.tables else invoices
 
-    def lines_of_sales_invoices(self) -> DataFrame:
-        """The lines that are sales if their stock item is known, with their invoice's columns."""
+    def stocked_lines(self) -> DataFrame:
+        """The ``lines`` whose stock item exists, found without shuffling them by product."""
+        lines = self.lines()
+        unknown = unknown_keys(lines, self.tables["stockitems"], "stockitemid")
+        return join_to_one(lines.dropna(subset="stockitemid"), unknown, "stockitemid", "left_anti")
+
+    def of_sales_invoices(self, lines: DataFrame) -> DataFrame:
+        """Each of ``lines`` once, if its invoice counts for sales, with that invoice's columns."""
         invoices = self.with_salesperson(self.with_customer(self.dated_invoices()))
-        return join_to_one(invoiced_lines(self.lines()), invoices, "invoiceid", "inner")
+        return join_to_one(invoiced_lines(lines), invoices, "invoiceid", "inner")
 
     def with_product(self, rows: DataFrame) -> DataFrame:
         """The rows whose stock item exists, with its names."""

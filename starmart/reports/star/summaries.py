@@ -33,7 +33,7 @@ _ROLLED_UP = {
 }
 SUMMARIES = {**_ROLLED_UP, **_FROM_THE_FACT}
 
-_INPUTS = {SALES_FACT.table, *[role.dimension.table for role in SALES_FACT.roles]}
+_INPUTS = {SALES_FACT.table, *SALES_FACT.dimension_tables}
 
 
 def rebuild_summaries(warehouse: Warehouse) -> None:

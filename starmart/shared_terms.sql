@@ -205,6 +205,29 @@ unmapped_ids AS (
     GROUP BY ALL
 ),
 
+-- What refreshes at every run load behind a strict watermark.
+refreshes AS (
+    SELECT run_at, previous_at,
+           greatest(DATE '1900-01-01',
+                    (SELECT max(invoicedate) FROM headers WHERE arrived_at <= previous_at))
+               AS after,
+           (SELECT max(extracted_at) FROM customers WHERE extracted_at <= run_at) AS customers_at,
+           (SELECT max(extracted_at) FROM customertransactions WHERE extracted_at <= run_at)
+               AS transactions_at
+    FROM (
+        SELECT run_at, lag(run_at) OVER (ORDER BY run_at) AS previous_at
+        FROM (SELECT run_at FROM runs UNION SELECT extracted_at FROM customertransactions)
+    )
+),
+refreshed_headers AS (
+    SELECT headers.*, run_at AS loaded_at
+    FROM refreshes JOIN headers ON arrived_at <= run_at AND invoicedate > after
+),
+refreshed_lines AS (
+    SELECT l.*, loaded_at
+    FROM refreshed_headers h JOIN lines l ON l.invoiceid = h.invoiceid AND l.arrived_at <= loaded_at
+),
+
 invoice_watermark AS (
     SELECT coalesce(max(watermark_date), DATE '1900-01-01') AS watermark
     FROM load_control WHERE table_name = 'invoices' AND status = 'SUCCESS'

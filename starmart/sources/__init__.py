@@ -11,6 +11,9 @@ class Source(Protocol):
     # Whether a table can change between two reads of the same DataFrame.
     is_live: bool = False
 
+    # Whether an extract is known to be whole, so that a list which it lacks was really emptied.
+    has_whole_extracts: bool = False
+
     def has(self, name: str) -> bool:
         """Whether the table exists."""
 

@@ -3,9 +3,11 @@
 import copy
 from collections.abc import Iterable
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from starmart.functions.dates import time_literal
 from starmart.operators.changes import eventful_times
@@ -23,12 +25,17 @@ class ExtractArchive(Source):
 
     A snapshot table stacks full copies of its source, told apart by ``extracted_at``. An
     append-only table notes in ``arrived_at`` when each row first showed, and may repeat rows.
+    A large snapshot table should be partitioned by ``extracted_at``: its extracts are then found
+    by listing folders, and reading one opens no file of another.
     """
 
+    has_whole_extracts = True
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
         self._cutoff: datetime | None = None
+        self._offers_old_extracts = True
         self._tables: dict[str, DataFrame] = {}
         self._extract_times: dict[str, list[datetime]] = {}
 
@@ -43,15 +50,29 @@ class ExtractArchive(Source):
         earlier._cutoff = moment
         return earlier
 
+    def delivered_at(self, moment: datetime) -> "ExtractArchive":
+        """``as_of``, but without the snapshot tables whose latest extract is older than that."""
+        delivery = self.as_of(moment)
+        delivery._offers_old_extracts = False
+        return delivery
+
     def has(self, name: str) -> bool:
-        """Whether the archive holds the table."""
-        return self._folder.contains(f"{name}.parquet")
+        """Whether the archive offers the table."""
+        if not self._holds(name):
+            return False
+        return self._offers_old_extracts or self._latest_extract(name) in (self._cutoff, None)
 
     def stored(self, name: str) -> DataFrame:
         """The table as it is stored, with all extracts and repeated rows."""
         if name not in self._tables:
             self._require_any(name)
-            self._tables[name] = self.spark.read.parquet(f"{self._folder.path}/{name}.parquet")
+            path = f"{self._folder.path}/{name}.parquet"
+            rows = self.spark.read.parquet(path)
+            if EXTRACTED_AT in rows.columns and self._partition_times(name):
+                # From a folder name, Spark would take the time to be in the session's zone.
+                schema = rows.drop(EXTRACTED_AT).schema.add(EXTRACTED_AT, TimestampNTZType())
+                rows = self.spark.read.schema(schema).parquet(path)
+            self._tables[name] = rows
         return self._tables[name]
 
     def read(self, name: str) -> DataFrame:
@@ -90,8 +111,11 @@ class ExtractArchive(Source):
         )
         return self.stored(name).join(F.broadcast(seen), EXTRACTED_AT).drop(EXTRACTED_AT)
 
+    def _holds(self, name: str) -> bool:
+        return name in self._tables or self._folder.contains(f"{name}.parquet")
+
     def _require_any(self, *names: str) -> None:
-        if not any(name in self._tables or self.has(name) for name in names):
+        if not any(map(self._holds, names)):
             raise MissingTableError(f"{self._folder.path} holds no {' or '.join(names)} table")
 
     def _so_far(self, times: Iterable[datetime]) -> list[datetime]:
@@ -102,6 +126,12 @@ class ExtractArchive(Source):
 
     def _find_extracts(self, name: str) -> None:
         """Note when the table's extracts were taken: one value per run of the source."""
-        stacked = self.has(name) and EXTRACTED_AT in self.stored(name).columns
-        found = self.stored(name).select(EXTRACTED_AT).distinct().collect() if stacked else []
-        self._extract_times[name] = [row[0] for row in found]
+        times = []
+        if self._holds(name) and EXTRACTED_AT in self.stored(name).columns:
+            distinct = self.stored(name).select(EXTRACTED_AT).distinct()
+            times = self._partition_times(name) or [row[0] for row in distinct.collect()]
+        self._extract_times[name] = times
+
+    def _partition_times(self, name: str) -> list[datetime]:
+        parts = (each.partition("=") for each in self._folder.names(f"{name}.parquet"))
+        return [datetime.fromisoformat(unquote(at)) for by, _, at in parts if by == EXTRACTED_AT]

@@ -23,11 +23,12 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._file_system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The entries directly inside the folder; none if it does not exist."""
-        if not self._file_system.exists(self._root):
+    def names(self, subfolder: str | None = None) -> list[str]:
+        """The entries directly inside the folder or a subfolder; none if it does not exist."""
+        folder = self._child(subfolder) if subfolder else self._root
+        if not self._file_system.exists(folder):
             return []
-        entries = self._file_system.listStatus(self._root)
+        entries = self._file_system.listStatus(folder)
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
     def contains(self, name: str) -> bool:
@@ -54,7 +55,7 @@ class Folder:
     def create_bytes(self, name: str, content: bytes) -> None:
         """``create_text`` for content that is no text."""
         draft = self._child(f"{name}.draft")
-        with closing(self._file_system.create(draft, False)) as stream:
+        with closing(self._file_system.create(draft, True)) as stream:
             stream.write(content)
         if not self._file_system.rename(draft, self._child(name)):
             raise OSError(f"Could not create {self.path}/{name}")
@@ -97,6 +98,12 @@ class Version:
     number: int
     path: str
     description: str
+    revision: int = 0
+
+    @property
+    def edition(self) -> str:
+        """A mark that differs for every version and revision."""
+        return f"{self.number}.{self.revision}"
 
 
 class VersionedFolder:
@@ -109,6 +116,7 @@ class VersionedFolder:
     """
 
     DESCRIPTION = "_schema.json"
+    REVISIONS = "_revisions"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
@@ -116,9 +124,10 @@ class VersionedFolder:
     def current(self) -> Version | None:
         """The newest complete version, if there is one."""
         for number in sorted(self._numbers(), reverse=True):
-            description = f"{_folder_name(number)}/{self.DESCRIPTION}"
-            if self._folder.contains(description):
-                return Version(number, self._path(number), self._folder.read_text(description))
+            if self._folder.contains(self._description_file(number, 0)):
+                revision = self._last_revision(number)
+                description = self._folder.read_text(self._description_file(number, revision))
+                return Version(number, self._path(number), description, revision)
         return None
 
     def publish(self, description: str, write: Callable[[str], None] | None = None) -> Version:
@@ -126,9 +135,15 @@ class VersionedFolder:
         number = max(self._numbers(), default=0) + 1
         if write is not None:
             write(self._path(number))
-        self._folder.create_text(f"{_folder_name(number)}/{self.DESCRIPTION}", description)
+        self._folder.create_text(self._description_file(number, 0), description)
         return Version(number, self._path(number), description)
 
+    def revise(self, description: str) -> None:
+        """Describe the current version anew, because its files are being changed in place."""
+        version = self.current()
+        name = self._description_file(version.number, version.revision + 1)
+        self._folder.create_text(name, description)
+
     def superseded(self) -> list[str]:
         """The paths of the versions before the current one."""
         current = self.current()
@@ -138,6 +153,14 @@ class VersionedFolder:
     def _numbers(self) -> list[int]:
         return [int(name[1:]) for name in self._folder.names() if re.fullmatch(r"v\d{6,}", name)]
 
+    def _last_revision(self, number: int) -> int:
+        names = self._folder.names(f"{_folder_name(number)}/{self.REVISIONS}")
+        return max((int(name) for name in names if name.isdigit()), default=0)
+
+    def _description_file(self, number: int, revision: int) -> str:
+        name = f"{self.REVISIONS}/{revision}" if revision else self.DESCRIPTION
+        return f"{_folder_name(number)}/{name}"
+
     def _path(self, number: int) -> str:
         return f"{self._folder.path}/{_folder_name(number)}"
 

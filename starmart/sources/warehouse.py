@@ -2,31 +2,47 @@
 
 import json
 import threading
-from collections.abc import Iterable
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.operators.columns import align_to_schema
-from starmart.sources import MissingTableError
+from starmart.sources import MissingTableError, catalog
 from starmart.sources.files import Folder, Version, VersionedFolder
 
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
 
+# Beside the layers: what loads keep only to save work, and can always compute again.
+WORKING = "working"
+
+_CATALOGS = "catalogs"
+
 
 @dataclass(frozen=True)
 class Table:
-    """A warehouse table. Without a declared ``schema``, its first load fixes the columns."""
+    """A warehouse table. Without a declared ``schema``, its first load fixes the columns.
+
+    A table is partitioned by some of its columns, or by ``hidden`` ones: integers that are computed
+    from a SQL expression when rows are written, and that readers do not see.
+    """
 
     layer: str
     name: str
     schema: StructType | None = field(default=None, compare=False, repr=False)
     partition_by: tuple[str, ...] = field(default=(), compare=False)
+    hidden: Mapping[str, str] = field(default_factory=dict, compare=False)
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
 
+    def with_hidden(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the hidden partition columns that they would be stored under."""
+        return _with_computed(rows, self.hidden)
+
 
 @dataclass(frozen=True)
 class _Layout:
@@ -34,20 +50,20 @@ class _Layout:
 
     schema: StructType
     partition_by: tuple[str, ...] = ()
-    built_from: dict[str, int] = field(default_factory=dict)
+    hidden: Mapping[str, str] = field(default_factory=dict)
+    built_from: dict[str, str] = field(default_factory=dict)
 
     @classmethod
     def of(cls, version: Version) -> "_Layout":
         saved = json.loads(version.description)
-        schema = StructType.fromJson(saved["schema"])
-        return cls(schema, tuple(saved["partition_by"]), saved["built_from"])
+        return cls(**saved | {"schema": StructType.fromJson(saved["schema"])})
 
     def to_json(self) -> str:
         return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
 
-    def write(self, rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-        writer = align_to_schema(rows, self.schema).write.mode(mode)
-        writer.partitionBy(*self.partition_by).parquet(path)
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        fitted = _with_computed(align_to_schema(rows, self.schema), self.hidden)
+        return fitted.write.partitionBy(*self.partition_by, *self.hidden)
 
 
 class Warehouse:
@@ -69,17 +85,23 @@ class Warehouse:
     def create(self, table: Table) -> None:
         """Create an empty table with its declared schema, unless it exists."""
         if not self.exists(table):
-            self._versions(table).publish(_Layout(table.schema, table.partition_by).to_json())
+            self._publish(table, _Layout(table.schema, table.partition_by, table.hidden))
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows stored now. Later writes do not change the returned DataFrame.
+    def read(self, table: Table, partitions: Column | None = None) -> DataFrame:
+        """The rows stored now, if given only those of the hidden ``partitions`` that qualify.
 
-        Reads from before and after an append must not meet in one plan: they share a folder, and
-        Spark would take them for the same scan.
+        Later appends and replacements do not change the returned DataFrame. Reads from before and
+        after an append must not meet in one plan: they share a folder, and Spark would take them
+        for the same scan.
         """
         version = self._current(table)
         layout = _Layout.of(version)
-        rows = self.spark.read.schema(layout.schema).parquet(version.path)
+        stored = StructType([*layout.schema])
+        for name in layout.hidden:
+            stored.add(name, "integer")
+        rows = self.spark.read.schema(stored).parquet(version.path)
+        if layout.hidden:
+            return (rows if partitions is None else rows.where(partitions)).drop(*layout.hidden)
         # Spark moves partition columns to the end.
         return align_to_schema(rows, layout.schema) if layout.partition_by else rows
 
@@ -94,21 +116,39 @@ class Warehouse:
             if version is None:
                 self.replace(table, rows)
             else:
-                _Layout.of(version).write(rows, version.path, mode="append")
+                _Layout.of(version).writer(rows).mode("append").parquet(version.path)
+                self._update_catalogs(table)
 
     def replace(self, table: Table, rows: DataFrame, built_from: Iterable[Table] = ()) -> None:
         """Replace all rows at once. ``rows`` may be computed from the table itself.
 
-        The current versions of the tables in ``built_from`` are noted for ``unchanged_inputs``.
+        The editions of the tables in ``built_from`` are noted for ``unchanged_inputs``.
         """
-        inputs = {str(source): self._current(source).number for source in built_from}
-        layout = _Layout(table.schema or rows.schema, table.partition_by, inputs)
-        self._versions(table).publish(layout.to_json(), lambda path: layout.write(rows, path))
+        schema, inputs = table.schema or rows.schema, self.editions(built_from)
+        self._publish(table, _Layout(schema, table.partition_by, table.hidden, inputs), rows)
+
+    def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
+        """Replace just the partitions that ``rows`` fall in. Use it while ``revising``."""
+        version = self._current(table)
+        writer = _Layout.of(version).writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(version.path)
+        self._update_catalogs(table)
+
+    @contextmanager
+    def revising(self, table: Table, built_from: Iterable[Table] = ()) -> Iterator[None]:
+        """Change a table in place, which is not atomic.
+
+        It gets a new edition first, so that nothing built from it passes for fresh if the change
+        stops halfway. Its inputs are noted only once the change is complete.
+        """
+        versions, layout = self._versions(table), _Layout.of(self._current(table))
+        versions.revise(replace(layout, built_from={}).to_json())
+        yield
+        versions.revise(replace(layout, built_from=self.editions(built_from)).to_json())
 
     def truncate(self, table: Table) -> None:
         """Empty the table and keep its columns."""
-        layout = _Layout.of(self._current(table))
-        self._versions(table).publish(_Layout(layout.schema, layout.partition_by).to_json())
+        self._publish(table, replace(_Layout.of(self._current(table)), built_from={}))
 
     def partition_values(self, table: Table) -> list[str]:
         """The stored values of the table's first partition column, found without reading a file."""
@@ -119,53 +159,66 @@ class Warehouse:
         """The size of the table's files, which is also what Spark bases its join plans on."""
         return Folder(self.spark, self._current(table).path).size_in_bytes()
 
+    def editions(self, tables: Iterable[Table]) -> dict[str, str]:
+        """By table name, a mark that changes whenever the table is replaced or revised."""
+        return {str(table): self._current(table).edition for table in tables}
+
     def unchanged_inputs(self, *tables: Table) -> set[Table]:
-        """The tables that all of ``tables`` were built from and that are not replaced since."""
+        """The tables that all of ``tables`` were built from and that have that edition still."""
         noted = [set(_Layout.of(self._current(table)).built_from.items()) for table in tables]
-        inputs = {Table(*name.split(".")): number for name, number in set.intersection(*noted)}
-        return {each for each, number in inputs.items() if self._current(each).number == number}
+        inputs = {Table(*name.split(".")): edition for name, edition in set.intersection(*noted)}
+        return {each for each, edition in inputs.items() if self._current(each).edition == edition}
 
-    def tables(self) -> list[Table]:
+    def tables(self, layers: Iterable[str] = LAYERS) -> list[Table]:
         """Every table that exists, layer by layer."""
         found = [
             Table(layer, name)
-            for layer in LAYERS
+            for layer in layers
             for name in Folder(self.spark, f"{self.root}/{layer}").names()
         ]
         return [table for table in found if self.exists(table)]
 
     def superseded(self) -> list[str]:
         """The folders of replaced table versions, which no new reader needs."""
-        return [path for table in self.tables() for path in self._versions(table).superseded()]
+        tables = self.tables([*LAYERS, WORKING])
+        return [path for table in tables for path in self._versions(table).superseded()]
 
     def report_path(self, name: str) -> str:
         """Where the report of this name is kept."""
         return f"{self.root}/reports/{name}"
 
     def register(self, prefix: str = "") -> None:
-        """Expose the current tables to SQL, in the catalog databases ``<prefix><layer>``.
+        """Expose the tables to SQL, in the catalog databases ``<prefix><layer>``.
 
-        The catalog entries are external tables and own no data. Register again after a load.
+        The warehouse remembers the prefix, and every later write keeps its table's entry current.
         """
         for layer in LAYERS:
-            location = _sql_text(f"{self.root}/{layer}")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{prefix}{layer}` LOCATION {location}")
+            catalog.create_database(self.spark, f"{prefix}{layer}", f"{self.root}/{layer}")
+        if prefix not in self._catalog_prefixes():
+            Folder(self.spark, f"{self.root}/{_CATALOGS}").create_text(f"prefix-{prefix}", "")
         for table in self.tables():
-            self._register_table(table, f"`{prefix}{table.layer}`.`{table.name}`")
+            self._expose(table, prefix)
 
-    def _register_table(self, table: Table, name: str) -> None:
-        version = self._current(table)
+    def _publish(self, table: Table, layout: _Layout, rows: DataFrame | None = None) -> None:
+        write = None if rows is None else layout.writer(rows).parquet
+        self._versions(table).publish(layout.to_json(), write)
+        self._update_catalogs(table)
+
+    def _catalog_prefixes(self) -> list[str]:
+        names = Folder(self.spark, f"{self.root}/{_CATALOGS}").names()
+        return [name.removeprefix("prefix-") for name in names if "." not in name]
+
+    def _update_catalogs(self, table: Table) -> None:
+        for prefix in self._catalog_prefixes() if table.layer in LAYERS else ():
+            self._expose(table, prefix)
+
+    def _expose(self, table: Table, prefix: str) -> None:
+        database, version = f"{prefix}{table.layer}", self._current(table)
         layout = _Layout.of(version)
-        location = _sql_text(version.path)
-        partition_columns = ", ".join(layout.partition_by)
-        partitioning = f"PARTITIONED BY ({partition_columns})" if partition_columns else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({layout.schema.toNullable().toDDL()}) "
-            f"USING parquet {partitioning} LOCATION {location}"
+        catalog.create_database(self.spark, database, f"{self.root}/{table.layer}")
+        catalog.point_at(
+            self.spark, database, table.name, version.path, layout.schema, layout.partition_by
         )
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-        if layout.partition_by:
-            self.spark.catalog.recoverPartitions(name)
 
     def _versions(self, table: Table) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.root}/{table.layer}/{table.name}")
@@ -177,6 +230,5 @@ class Warehouse:
         return version
 
 
-def _sql_text(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+def _with_computed(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from starmart.sources.files import Folder
 from starmart.sources.warehouse import Warehouse
 
 
@@ -39,4 +41,21 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(load).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}").start()
+    return writer.option("checkpointLocation", _progress_path(warehouse, name)).start()
+
+
+def load_time(warehouse: Warehouse, name: str, batch_id: int) -> tuple[datetime, bool]:
+    """When a stream first took up a batch, and whether this is a replay.
+
+    The time is saved with the stream's progress before anything else is written. All attempts at a
+    batch thus stamp their rows and their ledger entry alike.
+    """
+    times, file = Folder(warehouse.spark, _progress_path(warehouse, name)), f"load_times/{batch_id}"
+    is_replay = times.contains(file)
+    if not is_replay:
+        times.create_text(file, datetime.now(UTC).replace(tzinfo=None).isoformat())
+    return datetime.fromisoformat(times.read_text(file)), is_replay
+
+
+def _progress_path(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.root}/streams/{name}"

@@ -1,12 +1,12 @@
 """The incremental load and the dimension merge, applied to files as they land."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.operators.columns import with_audit_columns
+from starmart.functions.dates import time_literal
+from starmart.operators.columns import LOADED_AT, with_audit_columns
+from starmart.operators.increments import key_range
 from starmart.plans import ledger
 from starmart.plans.bronze import append_new_rows
 from starmart.plans.gold import merge_dimension
@@ -15,19 +15,27 @@ from starmart.plans.model import SOURCE_NAME, Dimension, SourceTable
 from starmart.plans.silver import RECIPES
 from starmart.sources.archive import EXTRACTED_AT
 from starmart.sources.warehouse import Warehouse
-from starmart.streaming.batches import FileFeed, start
+from starmart.streaming.batches import FileFeed, load_time, start
 
 
 def stream_to_bronze(
     warehouse: Warehouse, feed: FileFeed, table: SourceTable, every: str | None = None
 ) -> StreamingQuery:
-    """Append landed rows to an incremental bronze table, each id once, and record every batch."""
+    """Append landed rows to an incremental bronze table, each id once, and record each batch once.
 
-    def load(batch: DataFrame, _batch_id: int) -> None:
-        now = datetime.now(UTC).replace(tzinfo=None)
-        stamped = with_audit_columns(batch, now, SOURCE_NAME)
+    Wherever a batch stopped, its replay completes it, and its entry counts all that it stored.
+    """
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        loaded_at, is_replay = load_time(warehouse, table.name, batch_id)
+        if is_replay and ledger.has_entry(warehouse, table.name, loaded_at):
+            return
+        stamped = with_audit_columns(batch, loaded_at, SOURCE_NAME)
         counts = append_new_rows(warehouse, table.bronze, stamped, *table.key)
-        ledger.record(warehouse, [LoadEntry(table.name, INCREMENTAL, now, **counts)])
+        if is_replay:
+            is_own = key_range(batch, *table.key) & (F.col(LOADED_AT) == time_literal(loaded_at))
+            counts = counts | {"rows_inserted": warehouse.read(table.bronze).where(is_own).count()}
+        ledger.record(warehouse, [LoadEntry(table.name, INCREMENTAL, loaded_at, **counts)])
 
     return start(feed.stream(warehouse.spark), load, warehouse, table.name, every)
 

@@ -69,6 +69,17 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def files_read(result: DataFrame, table: str) -> int:
+    """How many files of a table are left to scan once its partitions are pruned."""
+    scans = result._jdf.queryExecution().sparkPlan().collectLeaves()
+    found = (scans.apply(index) for index in range(scans.size()))
+    return sum(
+        scan.selectedPartitions().totalNumberOfFiles()
+        for scan in found
+        if table in scan.relation().location().rootPaths().toString()
+    )
+
+
 def write_file(path: Path, text: str) -> None:
     """Write text exactly as it is, creating folders as needed."""
     path.parent.mkdir(parents=True, exist_ok=True)

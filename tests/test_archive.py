@@ -8,7 +8,7 @@ from starmart.reports import sales
 from starmart.sources import MissingTableError
 from starmart.sources.archive import ExtractArchive
 from tests.archives import write_archive
-from tests.support import rows_of
+from tests.support import files_read, rows_of
 
 T1, T2, T3 = (datetime(2020, month, 1) for month in (1, 2, 3))
 
@@ -28,6 +28,16 @@ def test_an_earlier_run_sees_only_the_extracts_and_rows_of_its_time(spark, tmp_p
     assert archive.run_times("people") == [T2, T3]
 
 
+def test_an_archive_partitioned_by_extract_opens_only_the_one_that_is_read(spark, frame, tmp_path):
+    last = datetime(2020, 3, 29, 2, 30, 0, 123456)
+    people = frame("personid bigint, extracted_at timestamp_ntz", (1, T1), (2, T2), (3, last))
+    people.write.partitionBy("extracted_at").parquet(f"{tmp_path}/people.parquet")
+    archive = ExtractArchive(spark, str(tmp_path))
+    newest = archive.read("people")
+    assert (archive.run_times("people"), rows_of(newest)) == ([T1, T2, last], [(3,)])
+    assert files_read(newest, "people") == 1
+
+
 @pytest.mark.parametrize(
     "job", [gold.dim_customer_history, loads.bronze_incremental_load, sales.revenue_by_month]
 )

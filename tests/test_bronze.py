@@ -1,10 +1,12 @@
 from datetime import date, datetime
+from itertools import pairwise
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from starmart.plans import bronze, ledger, model
-from starmart.plans.bronze import append_new_rows, load_increment, load_snapshots
+from starmart.plans import ledger, model
+from starmart.plans.bronze import append_new_rows, load_bronze, load_increment, load_snapshots
 from starmart.plans.state import BronzeState
 from tests.support import Tables, rows_of
 
@@ -57,10 +59,11 @@ def test_successive_snapshots_log_only_changes_and_keep_the_whole_table_live(war
     assert warehouse.read(ITEM_LOG).count() == 7
 
 
-def test_a_repeated_or_older_run_is_passed_over(warehouse, items):
+def test_a_repeated_or_older_run_is_passed_over_with_a_warning(warehouse, items, caplog):
     load_snapshots(warehouse, items((1, "new")), T2)
     assert load_snapshots(warehouse, items((1, "new")), T2) == []
     assert load_snapshots(warehouse, items((1, "old")), T1) == []
+    assert "stockitems was loaded at 2020-03-01" in caplog.text
 
 
 @pytest.mark.parametrize(
@@ -121,11 +124,21 @@ def test_the_watermark_stays_until_the_lines_are_stored_too(warehouse, sales):
     assert stored_ids(warehouse, model.INVOICE_LINES) == [11, 12]
 
 
-def test_a_hot_invoice_in_bronze_is_not_gathered_to_look_for_stored_lines(spark, warehouse):
+def test_each_file_of_an_increment_holds_its_own_range_of_ids(spark, warehouse, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     table = model.INVOICE_LINES.bronze
-    warehouse.replace(table, spark.range(50_000).selectExpr("id * 2 invoicelineid", "1L invoiceid"))
-    batch = spark.range(1, 100_000, 1000).selectExpr("id AS invoicelineid", "2L AS invoiceid")
-    with mock.patch.object(bronze, "mark_new_rows", wraps=bronze.mark_new_rows) as mark:
-        counts = append_new_rows(warehouse, table, batch, "invoicelineid", parent="invoiceid")
-    assert mark.call_args.args[2:] == ("invoicelineid", None)
-    assert counts == {"rows_total": 100, "rows_inserted": 100}
+    append_new_rows(warehouse, table, spark.range(5_000).repartition(4), "id")
+    files = warehouse.read(table).groupBy(F.input_file_name())
+    ranges = rows_of(files.agg(F.min("id").alias("low"), F.max("id").alias("high")), "low", "high")
+    assert len(ranges) > 4 and all(one[1] < other[0] for one, other in pairwise(ranges))
+
+
+def test_the_kept_live_state_spares_readers_the_log_and_is_rolled_forward(warehouse, items):
+    load_bronze(warehouse, items((1, "a"), (2, "b")), T1)
+    load_bronze(warehouse, items((1, "c"), (2, "b")), T2)
+    live = BronzeState(warehouse).read("stockitems")
+    assert all("/working/" in path for path in live.inputFiles())
+    load_snapshots(warehouse, items((1, "c"), (3, "d")), T3)
+    assert rows_of(BronzeState(warehouse).read("stockitems")) == [(1, "c"), (3, "d")]
+    load_bronze(warehouse, items(), T4)
+    assert BronzeState(warehouse).read("stockitems").isEmpty()

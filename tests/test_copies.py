@@ -1,62 +1,58 @@
 import random
-from unittest import mock
+from datetime import datetime
 
 import pytest
 
-from starmart.jobs import audits, extracts, loads, staging
-from starmart.operators.copies import has_hot_key, mark_new_rows, one_per_key
-from starmart.plain_sql import plain_sql
-from starmart.plans import bronze, state
-from starmart.reports import dashboard, sales
-from tests.support import assert_matches_sql, rows_of
+from starmart.operators.copies import mark_new_rows, one_per_key
+from starmart.plans import ledger, model
+from starmart.plans.bronze import load_increment
+from starmart.plans.state import invoiced_lines
+from tests.support import Tables, rows_of
 
 LINE = "id bigint, invoice bigint, note string"
+T1, T2 = datetime(2020, 2, 1), datetime(2020, 3, 1)
 
 
 def lines_with_ids(ids):
     return [(each, each // 4 or None, f"line {each}") for each in ids]
 
 
-@pytest.mark.parametrize("parent", [None, "invoice"])
-def test_copies_are_dropped_and_stored_keys_marked(frame, parent):
+@pytest.fixture
+def source(spark, frame):
+    """Invoices 1 to n on as many days, the given lines, and any number of others on invoice 1."""
+
+    def tables(invoices, lines, others=0):
+        days = spark.range(1, invoices + 1).selectExpr("id", "make_date(2020, 1, int(id))")
+        crowd = spark.range(100, 100 + others).selectExpr("id", "1L")
+        return Tables(
+            invoices=days.toDF("invoiceid", "invoicedate"),
+            invoicelines=frame("invoicelineid bigint, invoiceid bigint", *lines).union(crowd),
+        )
+
+    return tables
+
+
+def test_copies_are_dropped_and_stored_keys_marked(frame):
     chance = random.Random(5)
     delivered, stored = chance.choices(range(80), k=150), chance.choices(range(100), k=50)
     batch, distinct = frame(LINE, *lines_with_ids(delivered)), lines_with_ids(sorted({*delivered}))
-    assert rows_of(one_per_key(batch, "id", parent)) == distinct
-    marked = mark_new_rows(batch, frame(LINE, *lines_with_ids(stored)), "id", parent)
+    assert rows_of(one_per_key(batch, "id")) == distinct
+    marked = mark_new_rows(batch, frame(LINE, *lines_with_ids(stored)), "id")
     assert rows_of(marked) == [(*line, line[0] not in stored) for line in distinct]
 
 
-@pytest.mark.parametrize(
-    ("rows", "key", "is_hot"),
-    [
-        (0, "id", False),
-        (300_000, "id div 5", False),
-        (300_000, "if(id < 500, 0, id)", False),
-        (300_000, "if(id % 10 = 0, 0, id)", True),
-        (300_000, "if(id >= 200000, null, id)", True),
-        (150_000_000, "if(id % 100 = 0, 0, id)", True),
-    ],
-)
-def test_a_key_is_hot_by_its_share_or_by_its_size(spark, rows, key, is_hot):
-    assert has_hot_key(spark.range(rows).selectExpr(f"{key} AS key"), "key") == is_hot
-
-
-@pytest.mark.parametrize(
-    "query",
-    [
-        sales.revenue_by_month,
-        dashboard.dashboard_home,
-        staging.stg_fact_sales,
-        audits.star_totals_reconciliation,
-        extracts.incremental_extract_to_landing,
-        loads.incremental_load_lookback,
-    ],
-)
-def test_the_plan_for_hot_invoices_gives_the_same_result(spark, awkward_archive, query):
-    statement = plain_sql(query.__module__.rpartition(".")[0], query.__name__)
-    with (
-        mock.patch.object(state, "has_hot_key", return_value=True),
-        mock.patch.object(bronze, "has_hot_key", return_value=True),
-    ):
-        assert_matches_sql(spark, query, statement, [awkward_archive])
+@pytest.mark.parametrize("others", [0, 50_000], ids=["even", "hot invoice"])
+def test_a_line_under_several_invoices_is_stored_once(warehouse, source, others):
+    first = source(2, [(7, 1), (7, 2)], others)
+    load_increment(warehouse, first, T1)
+    load_increment(warehouse, source(3, [(7, 3), (8, 3)], others), T2)
+    stored = warehouse.read(model.INVOICE_LINES.bronze).where("invoicelineid < 100")
+    assert rows_of(stored, "invoicelineid") == [(7,), (8,)]
+    assert invoiced_lines(first.read("invoicelines")).count() == 1 + others
+
+
+def test_a_line_without_its_id_is_an_error_and_holds_the_watermark(warehouse, source):
+    entries = load_increment(warehouse, source(1, [(7, 1), (None, 1)]), T1)
+    assert {entry.status for entry in entries} == {"ERROR"}
+    assert not warehouse.exists(model.INVOICE_LINES.bronze)
+    assert ledger.invoice_position(warehouse).watermark == ledger.INITIAL_WATERMARK

@@ -6,6 +6,8 @@ import json
 import random
 import re
 from datetime import date, datetime
+from decimal import ROUND_HALF_UP, Decimal
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +15,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.csv_text import split_fields, split_records
 from starmart.jobs import extracts
-from starmart.plans import model
+from starmart.plans import branch_files, ledger, model
+from starmart.plans.refresh import refresh
+from starmart.sources.archive import ExtractArchive
 from starmart.sources.json_reports import read_report
 from tests.archives import write_archive
 from tests.support import assert_same_rows, rows_of
@@ -34,6 +38,8 @@ SIDECAR = sidecar(
     invoiceid="BIGINT", invoicedate="date", deliveryinstructions="text", weight="numeric"
 )
 
+TRAILING_TEXTS = [" and more", SIDECAR, "]", " junk ]", ',"x"', ',"x"]']
+
 # Each case: sidecar, CSV, and the status and record count that the ledger should show.
 CASES = [
     (SIDECAR, HEADER + '1,2023-01-31," a,""b""\n\nc ",1.5\n\n2.0,2023-02-01,NA,\n', "SUCCESS", 2),
@@ -58,7 +64,7 @@ CASES = [
     (SIDECAR, "invoicedate,invoiceid,deliveryinstructions,weight\n,30,,\n", "ERROR", 0),
     (sidecar(customerid="integer"), "customerid\n3000000000\n", "ERROR", 0),
     (SIDECAR[:-9], HEADER + "31,,,\n", "ERROR", 0),
-    (SIDECAR + " and more", "", "ERROR", 0),
+    *[(SIDECAR + rest, HEADER + "37,,,\n", "ERROR", 0) for rest in TRAILING_TEXTS],
     (SIDECAR.replace("YES", "yes"), HEADER + "32,,,\n", "ERROR", 0),
     (SIDECAR.replace('"', "'"), HEADER + "33,,,\n", "ERROR", 0),
     (SIDECAR.replace('"text"', "5"), HEADER + "34,,,\n", "ERROR", 0),
@@ -92,6 +98,7 @@ def test_each_fault_is_judged_and_attempts_reach_the_ledger_once(spark, tmp_path
     assert rows_of(outcomes, "file_id", "status", "rows_total") == expected
     recorded = rows_of(warehouse.read(model.LEDGER), "status", "rows_total")
     assert recorded == sorted(case[2:] for case in CASES if case[2] != "SKIPPED")
+    assert ledger.invoice_position(warehouse).watermark == ledger.INITIAL_WATERMARK
 
 
 def test_sound_files_load_once_and_faulty_ones_not_at_all(spark, tmp_path, warehouse):
@@ -131,6 +138,7 @@ def test_first_sidecar_freezes_the_columns_and_their_types(spark, tmp_path):
     archive = landed(
         tmp_path,
         ("[{", None),
+        *[(SIDECAR + rest, None) for rest in TRAILING_TEXTS],
         (sidecar(Id="INTEGER", tags="ARRAY"), None),
         (sidecar(seen="timestamp with time zone", id="bigint", ID="text"), None),
     )
@@ -207,6 +215,60 @@ def test_bronze_of_the_sample_equals_a_file_by_file_load(spark, larger_archive,
     assert_same_rows(bronze.collect(), expected.values())
 
 
+def loaded_file_by_file(files):
+    """The outcome of each file, and the ids that each table ends up with."""
+    outcomes, stored = [], {name: set() for name in model.INCREMENTAL_TABLES}
+    for file in (file for file in files if is_complete(file) and file["table_name"] in stored):
+        name, records, new = file["table_name"], checked_records(file), {}
+        for row in records or []:
+            new.setdefault(row[model.INCREMENTAL_TABLES[name].key[0]], row.get("extendedprice"))
+        prices = [Decimal(str(new[key] or 0)) for key in new.keys() - stored[name]]
+        stored[name] |= new.keys()
+        amount = sum(prices, Decimal()).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        status, size = ("ERROR", 0) if records is None else ("SUCCESS", len(records))
+        figures = (size, len(prices), amount)
+        outcomes.append((file["file_id"], name, file["landed_at"], status, *figures))
+    return outcomes, stored
+
+
+def test_a_load_of_the_sample_stores_and_records_each_id_once_despite_a_crash(
+    spark, warehouse, larger_archive, sample_files
+):
+    expected, stored = loaded_file_by_file(sample_files)
+    with mock.patch.object(branch_files, "_enter_in_ledger", side_effect=OSError):
+        with pytest.raises(OSError):
+            extracts.branch_files_load(spark, larger_archive, warehouse.root)
+    assert ledger.invoice_position(warehouse).watermark == ledger.INITIAL_WATERMARK
+    for _ in range(2):
+        outcomes = extracts.branch_files_load(spark, larger_archive, warehouse.root)
+        assert_same_rows(outcomes.collect(), expected)
+    entries = warehouse.read(model.LEDGER).collect()
+    assert len(entries) == len(expected)
+    for name, table in model.INCREMENTAL_TABLES.items():
+        recorded = sum(entry.rows_inserted for entry in entries if entry.table_name == name)
+        assert recorded == warehouse.read(table.bronze).count() == len(stored[name])
+
+
+def test_a_load_judges_files_by_their_sidecars_and_needs_every_id(spark, tmp_path, warehouse):
+    outcomes = extracts.branch_files_load(spark, landed(tmp_path, *CASES), warehouse.root)
+    loaded = rows_of(outcomes.where("status = 'SUCCESS'"), "file_id", "rows_total", "rows_inserted")
+    assert loaded == [(0, 2, 2), (1, 3, 1), (2, 1, 1), (3, 0, 0), (4, 0, 0), (5, 0, 0), (6, 1, 1)]
+    assert outcomes.count() == len(CASES) - 2
+    assert ledger.invoice_position(warehouse).watermark == date(2023, 2, 1)
+
+
+def test_branch_files_and_the_main_source_never_share_a_warehouse(
+    spark, tmp_path, sound_warehouse, sound_archive, warehouse
+):
+    archive, tables = landed(tmp_path, CASES[0]), sound_warehouse.tables()
+    with pytest.raises(ValueError, match="Another source loads"):
+        extracts.branch_files_load(spark, archive, sound_warehouse.root)
+    assert sound_warehouse.tables() == tables
+    extracts.branch_files_load(spark, archive, warehouse.root)
+    with pytest.raises(ValueError, match="holds branch files"):
+        refresh(ExtractArchive(spark, sound_archive), warehouse, datetime(2025, 1, 1))
+
+
 def test_profiles_equal_a_file_by_file_count(spark, tmp_path, larger_archive):
     odd_keys = (None, 'name,ItemID,id\na,12,1\nb,"12",2\nc,12.0,3\nd,,4\ne\n')
     for archive in (larger_archive, landed(tmp_path, odd_keys, (None, "a,b\n1,2\n"), *CASES)):

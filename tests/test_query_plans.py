@@ -2,19 +2,23 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.jobs import gold, staging
+from starmart.jobs import audits, gold, staging
+from starmart.jobs.common import DEFAULT_RUN_AT
+from starmart.operators import joins
 from starmart.operators.copies import one_per_key
 from starmart.operators.joins import join_to_one
-from starmart.plans.bronze import extract_increment
-from starmart.plans.state import distinct_lines
-from starmart.reports import customers, sales
+from starmart.plans.bronze import extract_increment, load_increment
+from starmart.plans.gold import load_gold_from_source
+from starmart.plans.state import ArchiveState, invoiced_lines
+from starmart.reports import customers, finance, sales
 from starmart.reports.filters import Filters
 from starmart.sources.archive import ExtractArchive
-from tests.support import Tables, final_plan
+from tests.support import Tables, files_read, final_plan, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -80,24 +84,46 @@ def test_copies_are_dropped_before_the_shuffle(spark):
     assert re.search(r"WindowGroupLimit .* 1, Partial", final_plan(one_per_key(copies, "key")))
 
 
-@pytest.mark.parametrize("query", [sales.revenue_by_month, staging.stg_fact_sales])
-def test_without_a_hot_invoice_the_lines_need_no_shuffle_by_their_id(spark, sample_archive, query):
-    assert "hashpartitioning(invoicelineid" not in final_plan(query(spark, sample_archive))
+@pytest.mark.parametrize(
+    "query", [sales.revenue_by_month, sales.sales_kpis, audits.star_totals_reconciliation]
+)
+def test_single_lines_are_neither_shuffled_by_product_nor_multiplied(spark, sample_archive, query):
+    plan = final_plan(query(spark, sample_archive))
+    assert not re.search(r"hashpartitioning\((productkey|stockitemid).*\n(?!.*Aggregate)", plan)
+    assert "Expand" not in plan
+    assert len(re.findall(r"FileScan.*invoicelines", plan)) == 1
+
+
+def test_too_many_unknown_products_are_not_broadcast(spark, awkward_archive, monkeypatch):
+    usual = rows_of(sales.revenue_by_month(spark, awkward_archive))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    shuffled = sales.revenue_by_month(spark, awkward_archive)
+    assert "Broadcast" not in final_plan(shuffled) and rows_of(shuffled) == usual
+
+
+def test_a_report_on_one_year_reads_only_that_years_files(spark, warehouse, awkward_archive):
+    state = ArchiveState(ExtractArchive(spark, awkward_archive))
+    load_gold_from_source(warehouse, state, DEFAULT_RUN_AT)
+    reports = {"factsales": sales.revenue_by_month, "factinvoices": finance.invoice_kpis}
+    for fact, report in reports.items():
+        files = [str(path) for path in Path(warehouse.root, "gold", fact).rglob("*.parquet")]
+        read = files_read(report(spark, warehouse.root, Filters(years=(2023, 2023))), fact)
+        assert 0 < read == sum("_year=2023" in path for path in files) < len(files)
 
 
 @pytest.mark.parametrize("line_id", ["id", "if(id % 3 = 0, 0, id)"], ids=["lines", "copies"])
 def test_a_hot_invoice_is_never_gathered_in_one_task(spark, line_id):
     invoice_id = "if(id % 3 = 0, 0, id div 5)"
     lines = spark.range(90_000).selectExpr(f"{line_id} invoicelineid", f"{invoice_id} invoiceid")
-    plan = final_plan(distinct_lines(lines))
+    plan = final_plan(invoiced_lines(lines))
     assert "hashpartitioning(invoiceid" not in plan
     assert "partial_first" in plan
 
 
-def test_hot_copies_are_dropped_before_the_lines_meet_their_invoices(spark):
+def test_hot_copies_of_a_line_are_stored_once(spark, warehouse):
     lines = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS invoicelineid")
     source = Tables(
         invoices=spark.range(90_000).selectExpr("id invoiceid", "DATE '2024-01-01' invoicedate"),
         invoicelines=lines.selectExpr("*", "invoicelineid div 5 AS invoiceid"),
     )
-    assert extract_increment(source, date(2023, 1, 1)).lines.count() == 60_001
+    assert load_increment(warehouse, source, DEFAULT_RUN_AT)[1].rows_inserted == 60_001

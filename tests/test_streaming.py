@@ -41,7 +41,8 @@ def crash_after(module, step, start):
             start().awaitTermination()
 
 
-def test_lines_are_stored_once_across_repeats_restarts_and_replays(tmp_path, warehouse, land):
+@pytest.mark.parametrize("last_step", [(loads, "append_new_rows"), (ledger, "record")])
+def test_lines_and_batches_are_recorded_once_across_replays(tmp_path, warehouse, land, last_step):
     feed = FileFeed(str(tmp_path / "lines"), "invoicelineid bigint", max_files_per_batch=1)
 
     def start():
@@ -51,12 +52,12 @@ def test_lines_are_stored_once_across_repeats_restarts_and_replays(tmp_path, war
     land(feed, [9], [5])
     start().awaitTermination()
     land(feed, [1], [2])
-    crash_after(ledger, "record", start)
+    crash_after(*last_step, start)
     start().awaitTermination()
     stored = warehouse.read(model.INVOICE_LINES.bronze)
     assert rows_of(stored, "invoicelineid", "_source") == [(n, "wholesale") for n in (1, 2, 5, 9)]
     entries = rows_of(warehouse.read(model.LEDGER), "loaded_at", "rows_total", "rows_inserted")
-    assert [entry[1:] for entry in entries] == [(2, 2), (2, 1), (2, 1), (2, 0)]
+    assert [entry[1:] for entry in entries] == [(2, 2), (2, 1), (2, 1)]
 
 
 def test_history_survives_a_replayed_batch_of_several_extracts(tmp_path, warehouse, land):

@@ -55,7 +55,6 @@ def test_the_catalog_follows_replacements_and_new_partitions(spark, frame, wareh
     assert spark.table("followed_gold.items").count() == 1
     warehouse.append(log, frame("_snapshot_id int, id int", (2, 1)))
     warehouse.replace(ITEMS, frame("id int", [1], [2], [3]))
-    warehouse.register("followed_")
     inventory = catalog_inventory(spark, "followed_")
     assert rows_of(inventory) == [("bronze", "log", 2, 2), ("gold", "items", 1, 3)]
 
