@@ -1,6 +1,7 @@
-"""The two halves of an edit-distance join: segment keys that filter, and a distance that verifies."""
+"""The two halves of an edit-distance join: keys that filter, and a distance that verifies."""
 
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 
@@ -11,6 +12,7 @@ from starmart.llm.support.words import Characters, SpanHasher
 MAX_EDITS = 15
 
 _LENGTH_CLASS_BITS = 4
+_MAX_PIECES, _LEAST_PIECE = 16, 4
 _CELLS_AT_ONCE = 1 << 19
 
 # Two values that are no code points, to pad strings with before their start and after their end.
@@ -35,42 +37,67 @@ class EditRule:
         """The threshold of pairs whose shorter string is so long."""
         return np.minimum(lengths // self.chars_per_edit, self.max_edits)
 
-    def keys(self, strings: Characters) -> np.ndarray:
-        """A row of keys for each string: first its own segments, then its probes. 0 is no key.
+    def segment_keys(self, strings: Characters) -> tuple[np.ndarray, np.ndarray]:
+        """For each string a row of keys to index it by, and one of all it probes. 0 is no key.
 
         A string with threshold t is split into t + 1 segments. In any match at least as long, some
         segment i is untouched with at most i edits before and t - i after it (Li, Deng, Wang and
         Feng, 2011), so few substrings need probing. Strings of nearly one length share a segment
         width, and segments are placed from the nearer end, so one probe serves several lengths.
         """
-        most = self.max_edits
-        layout = [(number, 0) for number in range(most + 1)] + [
-            (number, sign * shift)
-            for number in range(most + 1)
-            for shift in range(1, min(number, most - number) + 1)
-            for sign in (-1, 1)
-        ]
-        number, shift = np.array(layout).T
-
-        shorter_by = np.arange(most + 1)
+        most, indexes = self.max_edits, _Indexes(self, strings)
+        shifts = product(range(most + 1), range(-most, most + 1))
+        number, shift = np.array([(i, by) for i, by in shifts if abs(by) <= min(i, most - i)]).T
+        after = indexes.threshold - number
+        width = indexes.length // (indexes.threshold + 1)
+        from_end = strings.lengths[indexes.owner] - (after + 1) * width
+        offsets = np.where(number <= after, number * width, from_end)
+        return indexes.keys(number, offsets, shift, width, np.abs(shift) <= after)
+
+    def piece_keys(self, strings: Characters) -> tuple[np.ndarray, np.ndarray]:
+        """``segment_keys`` for a finer split, of which a match holds one of any t + 1 pieces."""
+        most, indexes = self.max_edits, _Indexes(self, strings)
+        number, shift = np.array([*product(range(_MAX_PIECES), range(-most, most + 1))]).T
+        pieces = np.clip(indexes.length // _LEAST_PIECE, indexes.threshold + 1, _MAX_PIECES)
+        offsets, ends = (each * indexes.length // pieces for each in (number, number + 1))
+        used = (number < pieces) & (np.abs(shift) <= indexes.threshold)
+        return indexes.keys(-1 - number, offsets, shift, ends - offsets, used)
+
+
+class _Indexes:
+    """The indexes that strings probe: one for each class of the lengths that they could match.
+
+    ``owner``, ``threshold`` and the least ``length`` of the class have a row for each such probe.
+    """
+
+    def __init__(self, rule: EditRule, strings: Characters) -> None:
+        shorter_by = np.arange(rule.max_edits + 1)
         partners = np.maximum(strings.lengths[:, None] - shorter_by, 0)
-        thresholds = self.allowed(partners)
         coarse = np.maximum(np.frexp(partners)[1] - _LENGTH_CLASS_BITS, 0)
-        widths = (partners >> coarse << coarse) // (thresholds + 1)
-        indexes = widths * (most + 1) + thresholds
+        lengths, thresholds = partners >> coarse << coarse, rule.allowed(partners)
         probed = thresholds >= np.maximum(shorter_by, 1)
-        probed[:, 1:] &= indexes[:, 1:] != indexes[:, :-1]
-
-        owner = np.nonzero(probed)[0][:, None]
-        threshold, width, index = (each[probed][:, None] for each in (thresholds, widths, indexes))
-        from_end = strings.lengths[owner] - (threshold + 1 - number) * width
-        offsets = np.where(2 * number <= threshold, number * width, from_end) + shift
-        used = np.abs(shift) <= np.minimum(number, threshold - number)
-        starts = strings.starts[owner] + offsets * used
-        contents = SpanHasher(strings.points)(starts, starts + width)
-        keys = np.zeros((*probed.shape, len(layout)), np.uint64)
-        keys[probed] = (mix(contents + mix(index * (most + 1) + number)) | 1) * used
-        return keys.reshape(len(probed), -1).view(np.int64)
+        probed[:, 1:] &= (np.diff(lengths) != 0) | (np.diff(thresholds) != 0)
+        self._strings, self._probed = strings, probed
+        self.owner = np.nonzero(probed)[0][:, None]
+        self.threshold, self.length = thresholds[probed][:, None], lengths[probed][:, None]
+
+    def keys(
+        self,
+        number: np.ndarray,
+        offsets: np.ndarray,
+        shift: np.ndarray,
+        widths: np.ndarray,
+        used: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Hash the ``used`` substrings. The unshifted ones in a string's own index are its own."""
+        strings, starts = self._strings, offsets + shift
+        used = used & (starts >= 0) & (starts + widths <= strings.lengths[self.owner])
+        starts = strings.starts[self.owner] + starts * used
+        contents = SpanHasher(strings.points)(starts, starts + widths * used)
+        places = mix(mix(self.length * (MAX_EDITS + 1) + self.threshold) + mix(number))
+        keys = np.zeros((*self._probed.shape, len(number)), np.int64)
+        keys[self._probed] = (mix(contents + places) | 1).view(np.int64) * used
+        return keys[:, 0, shift == 0], keys.reshape(len(keys), -1)
 
 
 def banded_distances(

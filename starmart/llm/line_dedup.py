@@ -3,22 +3,32 @@
 Equal lines are merged first. Each distinct line is then indexed by its segments and probes the
 indexes of the lengths it could match. Lines that meet under a key are verified by their edit
 distance, in tiles of bounded size. A tile returns counts and a spanning forest rather than its
-pairs, so the output stays linear however many lines are alike.
+pairs, so the output stays linear however many lines are alike. Lines whose segment is boilerplate
+are indexed by their rarest finer pieces instead.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.edit_distance import EditRule, banded_distances
 from starmart.llm.support import tiles
-from starmart.llm.support.arrays import GOLDEN, as_lists, as_structs, parity_sketches
+from starmart.llm.support.arrays import (
+    GOLDEN,
+    as_lists,
+    as_structs,
+    enumerate_runs,
+    find_sorted,
+    mix,
+    parity_sketches,
+)
 from starmart.llm.support.batches import per_text
 from starmart.llm.support.components import connected_components, merge_sets
+from starmart.llm.support.crowding import OFFER, relieve_crowded
 from starmart.llm.support.documents import key_of, text_of
 from starmart.llm.support.skew import join_summary, narrow_to, summarize, with_summary
 from starmart.llm.support.words import Characters
@@ -33,6 +43,8 @@ _SKETCH_WORDS = 4
 # An edit takes away at most two pairs of neighbouring characters and adds at most two.
 _PAIRS_PER_EDIT = 4
 
+Split = Callable[[Characters], tuple[np.ndarray, np.ndarray]]
+
 
 def repeated_lines(
     docs: DataFrame, rule: EditRule | None = None, tile_side: int = TILE_SIDE
@@ -93,7 +105,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _repeats(docs: DataFrame, rule: EditRule, tile_side: int) -> DataFrame:
     lines = _lines(docs)
-    keys = per_text(partial(_keys, rule=rule), "segments int, keys array<long>", "line")
+    keys = per_text(partial(_offer, rule=rule, split=rule.segment_keys), OFFER, "line")
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
         distinct = scratch.store(
             summarize(
@@ -134,32 +146,20 @@ def _matches(
     lines: DataFrame, distinct: DataFrame, rule: EditRule, tile_side: int, scratch: Scratch
 ) -> DataFrame:
     """Rows (node, root, links) that connect all matching lines and count each match once."""
-    entries = distinct.select(
-        "node", "index.segments", F.posexplode("index.keys").alias("number", "bucket")
-    ).select("bucket", "node", (F.col("number") < F.col("segments")).alias("active"))
-    shared = scratch.store(
-        entries.groupBy("bucket")
-        .agg(F.count("*").alias("lines"), F.bool_or("active").alias("indexed"))
-        .where((F.col("lines") > 1) & F.col("indexed"))
-        .select("bucket")
-    )
-    members = narrow_to(entries, shared, "bucket").join(shared, "bucket", "left_semi")
-    members = scratch.store(members)
-
+    members = scratch.store(_in_shared_buckets(distinct, scratch))
     nodes = narrow_to(distinct.select("node", "digest"), members, "node")
     wanted = scratch.store(nodes.join(members, "node", "left_semi"))
     texts = narrow_to(lines.drop("place"), wanted, "digest").dropDuplicates(["digest"])
     load = tiles.load_of(F.octet_length("line"), tile_side).alias("own_load")
     texts = scratch.store(texts.join(wanted, "digest").select("node", "line", load))
 
-    loads = summarize(
-        members.join(texts.drop("line"), "node"),
-        ["bucket"],
-        "node",
-        load=F.sum("own_load"),
-        active_load=F.sum(F.when(F.col("active"), F.col("own_load"))),
-    )
-    members = join_summary(members, loads, ["bucket"], "node").join(texts.drop("own_load"), "node")
+    def with_pieces(crowd: DataFrame) -> DataFrame:
+        pieces = per_text(partial(_offer, rule=rule, split=rule.piece_keys), OFFER, "line")
+        return crowd.join(texts.select("node", "line"), "node").withColumn("offer", pieces)
+
+    members = tiles.with_loads(members.join(texts.drop("line"), "node"))
+    members = relieve_crowded(members, with_pieces, tile_side, scratch)
+    members = _with_other_buckets(members).join(texts.drop("own_load"), "node")
     return tiles.compare_in_tiles(
         tiles.into_tiles(members, tile_side),
         partial(_verify, rule=rule),
@@ -167,28 +167,49 @@ def _matches(
     )
 
 
-def _keys(lines: pa.Array, rule: EditRule) -> pa.Array:
-    """The distinct keys of each line, of which the first so many are its own ``segments``."""
-    own, probes = np.hsplit(rule.keys(Characters.of(lines)), [rule.max_edits + 1])
+def _in_shared_buckets(distinct: DataFrame, scratch: Scratch) -> DataFrame:
+    """The lines under every key that one is indexed by, which makes it active, and another has."""
+    entries = distinct.select(
+        "node", "index.choices", F.posexplode("index.tokens").alias("number", "bucket")
+    ).select("bucket", "node", (F.col("number") < F.col("choices")).alias("active"))
+    sizes = summarize(entries, ["bucket"], "node", lines=F.count("*"), indexed=F.bool_or("active"))
+    shared = scratch.store(sizes.where("lines > 1 AND indexed").select("bucket", "salts"))
+    return join_summary(narrow_to(entries, shared, "bucket"), shared, ["bucket"], "node")
+
+
+def _with_other_buckets(members: DataFrame) -> DataFrame:
+    """Add all the buckets that a line is ``held_in``, and those it is ``indexed_earlier`` in."""
+    of_line = Window.partitionBy("node")
+    earlier = of_line.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    indexed = F.when(F.col("active"), F.col("bucket"))
+    return members.withColumns(
+        {
+            "held_in": F.collect_list("bucket").over(of_line),
+            "indexed_earlier": F.collect_list(indexed).over(earlier),
+        }
+    )
+
+
+def _offer(lines: pa.Array, rule: EditRule, split: Split) -> pa.Array:
+    """The distinct keys of each line, with its own first, and how many of those a match needs."""
+    characters = Characters.of(lines)
+    own, probes = split(characters)
     probes = np.sort(probes, axis=1)
     probes[:, 1:][probes[:, 1:] == probes[:, :-1]] = 0
-    for segment in own.T:
-        probes[probes == segment[:, None]] = 0
+    for key in own.T:
+        probes[probes == key[:, None]] = 0
     keys = np.hstack([own, probes])
     return as_structs(
-        segments=np.count_nonzero(own, axis=1).astype(np.int32),
-        keys=as_lists(keys[keys != 0], np.nonzero(keys)[0], len(lines)),
+        tokens=as_lists(keys[keys != 0], np.nonzero(keys)[0], len(lines)),
+        choices=np.count_nonzero(own, axis=1).astype(np.int32),
+        needed=rule.allowed(characters.lengths).astype(np.int32) + 1,
     )
 
 
 def _verify(rows: pa.RecordBatch, pairs: tiles.Pairs, rule: EditRule) -> Iterator[pa.RecordBatch]:
-    """Match indexed lines with the longer lines that probe them.
-
-    A pair may meet under several segments, and counts only under the first of them.
-    """
-    lines = Characters.of(rows["line"])
-    nodes, buckets = rows["node"].to_numpy(), rows["bucket"].to_numpy()
-    keys, sketches, allowed = rule.keys(lines), _pair_sketches(lines), rule.allowed(lines.lengths)
+    """Match indexed lines with the longer lines that probe them."""
+    lines, nodes = Characters.of(rows["line"]), rows["node"].to_numpy()
+    sketches, allowed = _pair_sketches(lines), rule.allowed(lines.lengths)
     roots, links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
     for left, right in pairs:
         excess = lines.lengths[right] - lines.lengths[left]
@@ -197,17 +218,22 @@ def _verify(rows: pa.RecordBatch, pairs: tiles.Pairs, rule: EditRule) -> Iterato
 
         differing = np.bitwise_count(sketches[left] ^ sketches[right]).sum(axis=1)
         left, right = _only(differing <= _PAIRS_PER_EDIT * allowed[left], left, right)
-
-        shared = keys[left, : rule.max_edits + 1, None] == keys[right, None, :]
-        first_shared = keys[left, shared.any(axis=2).argmax(axis=1)]
-        left, right = _only(first_shared == buckets[left], left, right)
+        left, right = _only(_meet_here_first(rows, left, right), left, right)
 
         distances = banded_distances(lines, left, right, rule.max_edits)
         left, right = _only(distances <= allowed[left], left, right)
         merge_sets(roots, left, right)
         links += np.bincount(np.concatenate([left, right]), minlength=len(rows))
-    found = links > 0
-    yield pa.record_batch({"node": nodes[found], "root": nodes[roots[found]], "links": links[found]})
+    yield pa.record_batch({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
+
+
+def _meet_here_first(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether each pair meets in no earlier bucket, so that it is verified and counted once."""
+    held, earlier = rows["held_in"], rows["indexed_earlier"].take(left)
+    holdings = mix(held.value_parent_indices().to_numpy()) ^ mix(held.flatten().to_numpy())
+    pair, _ = enumerate_runs(earlier.value_lengths().to_numpy())
+    met, _ = find_sorted(np.sort(holdings), mix(right[pair]) ^ mix(earlier.flatten().to_numpy()))
+    return np.bincount(pair[met], minlength=len(left)) == 0
 
 
 def _only(passed: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,8 @@ group. Every such pair ends in one group, although few are ever compared:
 
 1. Each text proposes its likeliest and one random partner. Once these are verified, few links
    between different groups can be left (Holm, King, Thorup, Zamir and Zwick, 2019).
-2. In buckets that still hold several groups, all pairs across groups are screened, in tiles.
+2. In buckets that still hold several groups, all pairs across groups are screened, in tiles. Texts
+   that only share boilerplate first leave such a bucket for those of their rarest shingles.
 
 Screening uses small parity sketches, which rule out only pairs that cannot be similar enough.
 Texts are fetched just for the pairs that pass it.
@@ -33,6 +34,7 @@ from starmart.llm.support.arrays import (
 )
 from starmart.llm.support.batches import per_text
 from starmart.llm.support.components import connected_components
+from starmart.llm.support.crowding import OFFER, relieve_crowded
 from starmart.llm.support.documents import keep_documents, key_of, text_of
 from starmart.llm.support.skew import join_summary, narrow_to, summarize, with_summary
 from starmart.operators.joins import join_to_one
@@ -61,7 +63,7 @@ class NearSettings:
 
 
 def near_duplicates(docs: DataFrame, settings: NearSettings | None = None) -> DataFrame:
-    """Per row: doc_id, the ``group_id`` and ``group_size`` of its group, and whether it is ``kept``.
+    """Per row: doc_id, its ``group_id`` and ``group_size``, and whether it is ``kept``.
 
     A group is named after its largest ``doc_id``, and that row alone is kept, even if repeated.
     Words are runs of letters, marks and digits in lower case. A text with fewer words than a
@@ -178,9 +180,10 @@ class _Search:
         )
         undecided = join_summary(labelled, mixed, ["bucket"], "node")
         undecided = undecided.withColumn("active", F.col("component") != F.col("largest"))
-        undecided = self._with_sketches(undecided.drop("own_load", "largest"))
+        side = self.settings.tile_side
+        undecided = relieve_crowded(undecided.drop("largest"), self._with_offer, side, self.scratch)
         return tiles.compare_in_tiles(
-            tiles.into_tiles(undecided, self.settings.tile_side),
+            tiles.into_tiles(self._with_sketches(undecided), side),
             partial(_screen, threshold=self.settings.threshold),
             "a long, b long",
         )
@@ -188,14 +191,21 @@ class _Search:
     def _with_sketches(self, members: DataFrame) -> DataFrame:
         return members.join(self.fingerprints.select("node", "shingles", "sketch"), "node")
 
+    def _with_offer(self, nodes: DataFrame) -> DataFrame:
+        offer = per_text(partial(_offer, settings=self.settings), OFFER, "text")
+        return self._with_texts(nodes).withColumn("offer", offer)
+
+    def _with_texts(self, nodes: DataFrame) -> DataFrame:
+        wanted = self.scratch.store(self.fingerprints.select("node", "key").join(nodes, "node"))
+        likely = narrow_to(self.texts, wanted, "key").dropDuplicates(["key"])
+        return likely.join(wanted, "key")
+
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The ``pairs`` (a, b) whose texts are similar enough."""
         ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         pairs = self.scratch.store(ordered.distinct())
         ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        wanted = self.scratch.store(self.fingerprints.select("node", "key").join(ends, "node"))
-        likely = narrow_to(self.texts, wanted, "key").dropDuplicates(["key"])
-        texts = self.scratch.store(likely.join(wanted, "key").select("node", "text"))
+        texts = self.scratch.store(self._with_texts(ends).select("node", "text"))
         for end in "ab":
             pairs = join_to_one(pairs, texts.toDF(end, f"text_{end}"), end, "inner")
         measure = partial(weighted_jaccard, shingle_words=self.settings.shingle_words)
@@ -224,6 +234,17 @@ def _fingerprint(texts: pa.Array, settings: NearSettings) -> pa.Array:
     )
 
 
+def _offer(texts: pa.Array, settings: NearSettings) -> pa.Array:
+    """A text's shingles, and one more of them than a near duplicate can lack."""
+    owners, hashes = Bags.of(texts, settings.shingle_words).occurrences()
+    sizes = np.bincount(owners, minlength=len(texts)).astype(np.int32)
+    return as_structs(
+        tokens=as_lists(hashes.view(np.int64), owners, len(texts)),
+        choices=sizes,
+        needed=sizes - (settings.threshold * sizes).astype(np.int32) + 1,
+    )
+
+
 class _Sketches:
     """Upper bounds on the similarity of rows, from their sizes and parity sketches."""
 
@@ -259,7 +280,9 @@ class _Sketches:
         return self._folded[width]
 
 
-def _propose(rows: pa.RecordBatch, pairs: tiles.Pairs, threshold: float) -> Iterator[pa.RecordBatch]:
+def _propose(
+    rows: pa.RecordBatch, pairs: tiles.Pairs, threshold: float
+) -> Iterator[pa.RecordBatch]:
     sketches, nodes = _Sketches(rows), rows["node"].to_numpy()
     for left, right in pairs:
         similarity = sketches.most_similar(left, right)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.support.arrays import enumerate_runs, portions
 from starmart.llm.support.batches import map_batches, whole_groups
+from starmart.llm.support.skew import join_summary, summarize
 
 _BYTES_PER_LOAD = 4096
 _PAIRS_AT_ONCE = 1 << 16
@@ -26,6 +27,16 @@ def load_of(size_in_bytes: Column, tile_side: int) -> Column:
     return F.least(F.floor(size_in_bytes / _BYTES_PER_LOAD) + 1, F.lit(tile_side)).cast("int")
 
 
+def with_loads(members: DataFrame) -> DataFrame:
+    """Add the bucket's ``load`` and ``active_load`` to members (bucket, node, active, own_load).
+
+    Buckets without an active member have no pairs and are left out. Reads ``members`` twice.
+    """
+    of_active = F.sum(F.when(F.col("active"), F.col("own_load")))
+    loads = summarize(members, ["bucket"], "node", load=F.sum("own_load"), active_load=of_active)
+    return join_summary(members, loads.where(F.col("active_load") > 0), ["bucket"], "node")
+
+
 def block_of(blocks: Column | str) -> Column:
     """One of so many blocks for a ``node``, drawn anew in each ``bucket``."""
     return F.pmod(F.xxhash64("bucket", "node"), blocks)
@@ -34,8 +45,7 @@ def block_of(blocks: Column | str) -> Column:
 def into_tiles(members: DataFrame, tile_side: int) -> DataFrame:
     """Repeat each member for every ``tile`` it is on the ``left`` or ``right`` side of.
 
-    ``members`` has ``bucket``, ``node``, ``active``, and the sums ``load`` and ``active_load`` of
-    the bucket. Its other columns travel along.
+    ``members`` are as ``with_loads`` gives them. Their other columns travel along.
     """
     rows, columns = (F.ceil(F.col(load) / tile_side) for load in ("active_load", "load"))
     row, column, tile = block_of(rows), block_of(columns), F.col("tile")
@@ -47,7 +57,7 @@ def into_tiles(members: DataFrame, tile_side: int) -> DataFrame:
         "right": tile % columns == column,
     }
     tiled = members.withColumn("tile", F.explode(own_tiles)).withColumns(sides)
-    return tiled.drop("active", "load", "active_load")
+    return tiled.drop("active", "own_load", "load", "active_load")
 
 
 def compare_in_tiles(

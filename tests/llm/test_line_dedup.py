@@ -18,14 +18,15 @@ def levenshtein(one, other):
     for row, letter in enumerate(one, start=1):
         above, costs = costs, [row]
         for place, against in enumerate(other):
-            costs.append(min(costs[-1] + 1, above[place + 1] + 1, above[place] + (letter != against)))
+            replacing = above[place] + (letter != against)
+            costs.append(min(costs[-1] + 1, above[place + 1] + 1, replacing))
     return costs[-1]
 
 
 def edited(text, edits, chance):
     for _ in range(edits):
-        place = chance.randrange(len(text) + 1)
-        text = text[:place] + chance.choice(["", "a", "b", "😀"]) + text[place + chance.randrange(2) :]
+        place, letter = chance.randrange(len(text) + 1), chance.choice(["", "a", "b", "😀"])
+        text = text[:place] + letter + text[place + chance.randrange(2) :]
     return text
 
 
@@ -48,20 +49,24 @@ def test_banded_distances_equal_the_full_table_within_the_band(band):
 
 
 @pytest.mark.parametrize("rule", [EditRule(), EditRule(1, 3), EditRule(2, 5), EditRule(6, 3)])
-def test_every_match_probes_a_segment_of_the_shorter_string(rule):
+def test_every_match_probes_a_segment_and_most_pieces_of_the_shorter_string(rule):
     strings, distances = similar_pairs(rule.max_edits)
     characters = Characters.of(pa.array(strings))
-    keys, allowed = rule.keys(characters), rule.allowed(characters.lengths)[::2]
-    for pair in np.flatnonzero((distances > 0) & (distances <= allowed)):
-        assert {*keys[2 * pair, : rule.max_edits + 1]} & {*keys[2 * pair + 1]} - {0}
+    allowed = rule.allowed(characters.lengths)[::2]
+    for own, probes in (rule.segment_keys(characters), rule.piece_keys(characters)):
+        for pair in np.flatnonzero((distances > 0) & (distances <= allowed)):
+            keys = {*own[2 * pair]} - {0}
+            assert len(keys - {*probes[2 * pair + 1]}) <= allowed[pair] < len(keys)
 
 
-@pytest.mark.parametrize("tile_side", [8, 256])
+@pytest.mark.parametrize("tile_side", [2, 256])
 def test_classes_and_links_equal_a_comparison_of_all_lines(frame, as_if_large, tile_side):
     chance = random.Random(5)
     stems = [prose(seed, words)[:45] for seed, words in enumerate([1, 2, 3, 3, 4, 5, 7])]
     lines = [edited(chance.choice(stems), chance.randrange(5), chance) for _ in range(220)]
     lines += [f"Page {number} of the index" for number in range(85, 135)]
+    posts = [f"Posted by a reader {prose(seed, 7)}"[:46] for seed in range(40)]
+    lines += posts + [edited(post, chance.randrange(5), chance) for post in posts[:20]]
     chance.shuffle(lines)
     places = [(divmod(index, 6), line) for index, line in enumerate(lines) if line.strip()]
 
@@ -77,7 +82,7 @@ def test_classes_and_links_equal_a_comparison_of_all_lines(frame, as_if_large, t
         if len(alike) > 1:
             expected.append((*place, *alike[0], degrees[line], place == alike[0]))
 
-    docs = frame(DOCS, *[(n, "\n".join(lines[6 * n : 6 * n + 6])) for n in range(45)])
+    docs = frame(DOCS, *[(n, "\n".join(lines[6 * n : 6 * n + 6])) for n in range(55)])
     assert rows_of(repeated_lines(docs, tile_side=tile_side)) == expected
 
 

@@ -47,7 +47,9 @@ def shingles(text):
 
 
 @pytest.mark.parametrize(
-    "search", [NearSettings(), NearSettings(proposal_block=1, tile_side=8)], ids=["usual", "tiled"]
+    "search",
+    [NearSettings(), *(NearSettings(proposal_block=1, tile_side=side) for side in (8, 1))],
+    ids=["usual", "tiled", "crowded"],
 )
 def test_groups_equal_a_comparison_of_all_pairs(frame, as_if_large, search):
     chance, texts = random.Random(6), []
@@ -58,6 +60,7 @@ def test_groups_equal_a_comparison_of_all_pairs(frame, as_if_large, search):
             texts.append(with_substitutions(text, changed, f"z{copy % 3}z"))
     texts += [with_substitutions(prose(9, 200), range(0, 20 * step, 10)) for step in range(10)]
     texts += [f"{prose(10, 30)} {prose(seed, 12)}" for seed in range(20, 50)]
+    texts += [f"{prose(10, 30)} {prose(seed, 15)}" for seed in range(20, 30)]
     texts += ["la " * count for count in (20, 100, 110, 300)]
 
     bags = dict(enumerate(map(shingles, texts)))

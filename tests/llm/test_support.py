@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starmart.llm.support import tiles
 from starmart.llm.support.calibration import Calibration, sigmoid
 from starmart.llm.support.components import connected_components
+from starmart.llm.support.crowding import relieve_crowded
 from starmart.llm.support.sampling import SampleBound, sample_labelled
 from starmart.llm.support.skew import narrow_to, with_summary
 from starmart.llm.support.words import Characters
@@ -83,6 +84,19 @@ def test_each_pair_with_an_active_member_meets_in_exactly_one_small_tile(frame,
     assert max(Counter(rows_of(tiled, "bucket", "tile")).values()) < 35
 
 
+def test_a_crowded_bucket_dissolves_into_the_rare_tokens_that_its_members_share(spark):
+    members = spark.range(3_000).selectExpr("-1L bucket", "id node", "true active", "1 own_load")
+
+    def with_offer(nodes):
+        """Two tokens that all have, one shared with a neighbour and one of the node's own."""
+        tokens = "array(-2L, -3L, node div 2, 10000 + node) AS tokens"
+        return nodes.withColumn("offer", F.expr(f"struct({tokens}, 4 AS choices, 2 AS needed)"))
+
+    with Scratch(spark, "test") as scratch:
+        relieved = relieve_crowded(tiles.with_loads(members), with_offer, 10, scratch)
+        assert rows_of(relieved, "bucket", "node", "load") == [(n // 2, n, 2) for n in range(3_000)]
+
+
 def test_a_sample_keeps_both_bounds_and_ignores_unusable_labels(frame):
     docs = frame(DOCS, *[(n, "x" * 10) for n in range(200)], (200, "x" * 999), (None, "x"))
     marks = [(n, n % 2) for n in range(3, 400)] + [(0, None), (1, 7), (2, 0), (2, 1), (None, 1)]
