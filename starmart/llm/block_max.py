@@ -22,9 +22,10 @@ class BlockMaxIndex:
         self, examples: np.ndarray, terms: np.ndarray, weights: np.ndarray, term_count: int
     ) -> None:
         shape = term_count, examples.max(initial=0) // BLOCK_SIZE + 1
-        cells = np.ravel_multi_index((terms, examples // BLOCK_SIZE), (term_count + 1, shape[1]))
+        cells = terms.astype(np.int64) * shape[1] + examples // BLOCK_SIZE
         order = np.argsort(cells, kind="stable")
-        self._places, self._weights = (examples % BLOCK_SIZE)[order].astype(np.uint8), weights[order]
+        self._places = (examples[order] % BLOCK_SIZE).astype(np.uint8)
+        self._weights = weights[order]
         lengths = np.bincount(cells, minlength=shape[0] * shape[1]).astype(np.int32)
         self._lengths = lengths.reshape(shape)
         self._starts = (np.cumsum(lengths, dtype=np.int32) - lengths).reshape(shape)
@@ -34,7 +35,7 @@ class BlockMaxIndex:
     def nearest(
         self, terms: np.ndarray, weights: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The up to ``k`` examples with the greatest positive products, and these. Ties go first."""
+        """The ``k`` greatest positive products and their examples; in a tie, the earlier ones."""
         bounds = weights @ self._maxima[terms]
         waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
         best, scores, at_once = np.empty(0, np.int64), np.empty(0), k

@@ -86,7 +86,7 @@ def _decide(docs: DataFrame, chunk_bytes: int, digest: Digest) -> DataFrame:
 
 
 def _recipes(cut: DataFrame, digest: Digest, scratch: Scratch) -> DataFrame:
-    """Each document's ``recipe``: its digests, and a variant number for those that are ambiguous."""
+    """Each document's ``recipe``: its digests, and a variant number for each ambiguous one."""
     chunks = cut.select("key", F.posexplode("chunks").alias("position", "chunk"))
     chunks = chunks.withColumn("digest", digest(F.col("chunk")))
     contents = chunks.select("digest", "chunk").distinct()

@@ -98,7 +98,7 @@ class LicenseModel:
         notices: Sequence[tuple[str, str]] | None = None,
         settings: LicenseSettings | None = None,
     ) -> Self:
-        """Train on ``notices`` (family, text) against a bounded sample of ``docs``, if it has any."""
+        """Train on ``notices`` (family, text) against a bounded sample of ``docs``."""
         settings = settings or LicenseSettings()
         sample = sample_documents(docs, docs.select("doc_id").distinct(), settings.sample)
         texts = sample.toArrow().sort_by("doc_id")["text"].combine_chunks()
@@ -235,7 +235,8 @@ def _examples(
             yield " ".join(words)
 
     for family in range(len(notices.family_names)):
-        for text in variants(notices.texts[notices.families == family], settings.variants_per_family):
+        own = notices.texts[notices.families == family]
+        for text in variants(own, settings.variants_per_family):
             # A grant outranks the reservation of rights that often stands before it.
             yield ("All rights reserved. " if random.random() < 0.15 else "") + text, family
     for text in [*variants(LOOKALIKES, 3 * settings.variants_per_family), *plain]:

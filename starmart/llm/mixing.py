@@ -124,7 +124,7 @@ def capped_shares(total: float, weights: Sequence[float], caps: Sequence[float])
 
 
 def schedule(spark: SparkSession, blocks: Sequence[int]) -> DataFrame:
-    """For every ``block`` of a mix: the ``number`` of its source, and its ``rank`` in that source."""
+    """For every ``block`` of a mix: the ``number`` of its source, and its ``rank`` there."""
     edges = np.cumsum([0, *blocks])
     bits = int(edges[-1] - 1).bit_length()
     assign = partial(_assign_slots, edges=edges, bits=bits)

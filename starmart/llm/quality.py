@@ -96,7 +96,7 @@ class QualityModel:
         return sigmoid(logits)
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a text is good. One without words gets the share of good examples."""
+        """How likely a text is good. One without words gets the share of good examples."""
         shared = SparkSession.active().sparkContext.broadcast(self)
         return per_text(lambda texts: pa.array(shared.value.probabilities(texts)), "double", text)
 

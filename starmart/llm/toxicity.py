@@ -95,7 +95,7 @@ class ExampleSearch:
         return Neighbours(*map(np.concatenate, zip(*found, strict=True)))
 
     def votes(self, found: Neighbours, texts: int) -> np.ndarray:
-        """The toxic share of the squared cosines. One more vote abstains, so weak ones count less."""
+        """The toxic share of the squared cosines. One vote abstains, so weak ones count less."""
         weights = found.cosines**2
         toxic = np.bincount(found.owners, weights * self._labels[found.examples], texts)
         return toxic / (1 + np.bincount(found.owners, weights, texts))

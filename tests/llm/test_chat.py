@@ -39,7 +39,7 @@ def test_each_reply_is_an_example_in_which_only_it_is_trainable(frame):
 )
 def test_any_conversation_reads_back_exactly(frame, template):
     chance = random.Random(7)
-    pieces = [*template.control_strings, "&", "&lt;", "&amp;", "lt;", "<", "/s>", "\n", "é", "😀", "["]
+    pieces = [*template.control_strings, "&lt;", "&amp;", "lt;", "/s>", *"&<[\né😀"]
 
     def text():
         return chance.choice([None, "", *["".join(chance.choices(pieces, k=6))] * 6])

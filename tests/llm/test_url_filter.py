@@ -22,6 +22,7 @@ def test_odd_urls_and_rules_have_defined_verdicts(frame):
         ("both.test", "", "block"),
         *[(None, "/", "block"), ("", "", "block"), ("test", "/", None), ("test/", "", "block")],
     )
+    long_host = "a." * 50_000 + "both.test"
     cases = [
         (None, "", "", None, "allow"),
         ("example.test/a", "", "", None, "allow"),
@@ -30,7 +31,7 @@ def test_odd_urls_and_rules_have_defined_verdicts(frame):
         ("x://example.test/A", "example.test", "/A", None, "allow"),
         ("x://notexample.test/a", "notexample.test", "/a", None, "allow"),
         ("x://É.both.test?/a", "É.both.test", "", "both.test", "block"),
-        ("x://" + "a." * 50_000 + "both.test", "a." * 50_000 + "both.test", "", "both.test", "block"),
+        (f"x://{long_host}", long_host, "", "both.test", "block"),
     ]
     pages = frame(PAGES, *[(None, url) for url, *_ in cases * 2])
     judged = judge_urls(with_clashing_columns(pages), RuleIndex.build(rules))
@@ -60,7 +61,8 @@ def test_the_longest_rule_wins_across_shards_and_despite_collisions(frame, diges
 
 def test_no_rules_allow_everything_and_no_pages_give_nothing(frame):
     index = RuleIndex.build(frame(RULES))
-    assert judge_urls(frame(PAGES, (1, "x://a/")), index).collect() == [(1, "a", "/", None, "allow")]
+    pages = frame(PAGES, (1, "x://a/"))
+    assert judge_urls(pages, index).collect() == [(1, "a", "/", None, "allow")]
     assert judge_urls(frame(PAGES), index).collect() == []
 
 
