@@ -5,6 +5,8 @@ All but the last return those documents' own columns. Nulls, empty texts, repeat
 tables have the results that the stage's operator states.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm.decontamination import drop_contaminated
@@ -13,7 +15,7 @@ from starmart.llm.jobs import SCORE_THRESHOLD, quality_model, read_table, rotati
 from starmart.llm.mixing import mix_sources
 from starmart.llm.near_dedup import drop_near_duplicates
 from starmart.llm.quality import drop_low_quality
-from starmart.session import scratch_folder
+from starmart.session import build_session, scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{target}/{name}")
         docs = spark.read.parquet(f"{target}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("target", help="new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus, arguments.target)
