@@ -62,7 +62,9 @@ class Mix:
         """
         piece = F.struct("block", "offset", "source", "epoch", "first_word", "words")
         wanted = self._pieces.groupBy("row", "key").agg(F.collect_list(piece).alias("pieces"))
-        keyed = self._docs.select(key_of().alias("key"), text_of().alias("text")).distinct()
+        keyed = self._docs.select(key_of().alias("key"), text_of().alias("text"))
+        if not self._sized.groupBy("key").count().where(F.col("count") > 1).isEmpty():
+            keyed = keyed.dropDuplicates(["key"])
         spelled = F.regexp_extract_all("text", F.lit(_WORD_AND_SPACE), 0).alias("spelled")
         part = F.slice("spelled", F.col("first_word").cast("int") + 1, F.col("words").cast("int"))
         return (
