@@ -2,9 +2,11 @@
 
 import numpy as np
 
-from starmart.llm.support.arrays import enumerate_runs
+# Small blocks have few terms each, which keeps their bounds tight.
+BLOCK_SIZE = 16
 
-BLOCK_SIZE = 64
+# Maxima are kept in one byte, rounded up to one of so many steps.
+_STEPS = 255
 
 # Sums in another order may differ in the last digits, which must not hide a tie.
 _ROUNDING = 1e-9
@@ -13,49 +15,65 @@ _ROUNDING = 1e-9
 class BlockMaxIndex:
     """Postings by term, cut into blocks of examples that each note their greatest weight.
 
-    A query's weights times these maxima bound what any example of a block can score. Blocks are
-    scored in the order of that bound, until none that is left could enter the top k (Ding and
-    Suel, 2011; Mallia, Suel and Tonellotto, 2024). Weights must be positive.
+    A query's weights times these maxima bound what any example of a block can score. The most
+    promising blocks are scored first, and then only those that could still enter the top k (Ding
+    and Suel, 2011; Mallia, Suel and Tonellotto, 2024). Weights must be positive.
     """
 
     def __init__(
         self, examples: np.ndarray, terms: np.ndarray, weights: np.ndarray, term_count: int
     ) -> None:
-        shape = term_count, examples.max(initial=0) // BLOCK_SIZE + 1
-        cells = terms.astype(np.int64) * shape[1] + examples // BLOCK_SIZE
+        self._examples, places = _alike_together(examples, terms, weights)
+        self._blocks = len(self._examples) // BLOCK_SIZE + 1
+        cells = terms.astype(np.int64) * self._blocks + places // BLOCK_SIZE
         order = np.argsort(cells, kind="stable")
-        self._places = (examples[order] % BLOCK_SIZE).astype(np.uint8)
-        self._weights = weights[order]
-        lengths = np.bincount(cells, minlength=shape[0] * shape[1]).astype(np.int32)
-        self._lengths = lengths.reshape(shape)
-        self._starts = (np.cumsum(lengths, dtype=np.int32) - lengths).reshape(shape)
-        self._maxima = np.zeros(shape)
-        np.maximum.at(self._maxima.reshape(-1), cells, weights)
+        self._places, self._weights = places[order], weights[order]
+        sizes = np.bincount(cells + 1, minlength=term_count * self._blocks + 1)
+        self._starts = np.cumsum(sizes, dtype=np.int32)
+        self._step = weights.max(initial=1) / _STEPS
+        self._maxima = np.zeros((term_count, self._blocks), np.uint8)
+        steps = np.minimum(np.ceil(weights / self._step), _STEPS).astype(np.uint8)
+        np.maximum.at(self._maxima.reshape(-1), cells, steps)
 
     def nearest(
         self, terms: np.ndarray, weights: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` greatest positive products and their examples; in a tie, the earlier ones."""
-        bounds = weights @ self._maxima[terms]
-        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-        best, scores, at_once = np.empty(0, np.int64), np.empty(0), k
-        while len(waiting):
-            found, products = self._score(terms, weights, waiting[:at_once])
-            best, scores = np.concatenate([best, found]), np.concatenate([scores, products])
-            top = np.lexsort([best, -scores])[:k]
-            best, scores, waiting, at_once = best[top], scores[top], waiting[at_once:], 8 * at_once
-            if len(best) == k:
-                waiting = waiting[bounds[waiting] >= scores[-1] - _ROUNDING]
-        return best, scores
-
-    def _score(
-        self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The examples of ``blocks`` that share a term with the query, and their products."""
-        cell, offset = enumerate_runs(self._lengths[terms[:, None], blocks].reshape(-1))
-        postings = self._starts[terms[:, None], blocks].reshape(-1)[cell] + offset
-        term, block = np.divmod(cell, len(blocks))
-        slots = block * BLOCK_SIZE + self._places[postings]
-        sums = np.bincount(slots, weights[term] * self._weights[postings])
-        touched = np.flatnonzero(sums)
-        return blocks[touched // BLOCK_SIZE] * BLOCK_SIZE + touched % BLOCK_SIZE, sums[touched]
+        """The ``k`` best examples that share a term, the earlier in a tie, and their scores."""
+        bounds = (weights * self._step) @ self._maxima[terms].astype(np.float64)
+        promising = np.argpartition(-bounds, min(k, self._blocks - 1))[:k]
+        scores = self._score(terms, weights, promising)
+
+        found = scores[scores > 0]
+        least = np.partition(found, -k)[-k] * (1 - _ROUNDING) if len(found) >= k else 0
+        bounds[promising] = 0
+        scores = scores + self._score(terms, weights, np.flatnonzero(bounds > least))
+
+        places = np.flatnonzero(scores > least)
+        top = places[np.lexsort([self._examples[places], -scores[places]])[:k]]
+        return self._examples[top], scores[top]
+
+    def _score(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """The product of every example in ``blocks``, and 0 for all others.
+
+        Neighbouring blocks have their postings side by side, and are read as one run.
+        """
+        chosen = np.zeros(self._blocks + 2, bool)
+        chosen[blocks + 1] = True
+        edges = np.flatnonzero(chosen[1:] != chosen[:-1])
+        limits = self._starts[terms[:, None] * np.int64(self._blocks) + edges]
+        starts, sizes = limits[:, 0::2].reshape(-1), limits[:, 1::2] - limits[:, 0::2]
+        runs = sizes.reshape(-1)
+        postings = np.repeat(starts - (np.cumsum(runs) - runs), runs)
+        postings += np.arange(len(postings))
+        products = np.repeat(weights, sizes.sum(axis=1)) * self._weights[postings]
+        return np.bincount(self._places[postings], products, len(self._examples))
+
+
+def _alike_together(
+    examples: np.ndarray, terms: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The examples in the order of their heaviest term, and each posting's place in that order."""
+    heavy_first = np.argsort(-weights, kind="stable")
+    distinct, heaviest = np.unique(examples[heavy_first], return_index=True)
+    order = np.argsort(terms[heavy_first[heaviest]] * np.int64(len(weights)) + heaviest)
+    return distinct[order], np.argsort(order)[np.searchsorted(distinct, examples)]
