@@ -145,7 +145,7 @@ def test_only_dated_rows_can_be_missing_from_the_calendar(frame):
 
 def test_a_profile_notes_a_failing_table_and_goes_on(spark, frame):
     source = Tables(colors=frame("id int, name string", (1, "a"), (1, "b"), (2, "c"), (None, "d")))
-    colors, orders = inspection.profile_source(spark, source, ["colors", "orders"]).collect()
+    colors, invoices = inspection.profile_source(spark, source, ["colors", "invoices"]).collect()
     assert tuple(colors)[:9] == ("colors", "Colors", "object", 4, 2, "id", 1, 2, 50)
     assert [column.data_type for column in colors.columns] == ["integer", "text"]
-    assert (orders.kind, orders.row_count, bool(orders.error)) == ("event", None, True)
+    assert (invoices.kind, invoices.row_count, bool(invoices.error)) == ("event", None, True)
