@@ -20,6 +20,10 @@ from starmart.sources.files import Folder
 
 SLICE_BYTES = 1 << 18
 
+# The JVM and its Python worker each hold a few batches outside the heap. Spark's default is 64 MB.
+BATCH_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # What a row costs besides its text, so that a slice of very short texts stays small too.
 _ROW_BYTES = 128
 
@@ -50,7 +54,7 @@ def per_batch(compute: Callable[..., pa.Array], result_type: str, *columns: Colu
     def on_batch(*arrays: pa.Array) -> pa.Array:
         return compute(*arrays)
 
-    _ship_library(SparkSession.active())
+    _prepare(SparkSession.active())
     return F.arrow_udf(on_batch, result_type).asNondeterministic()(*columns)
 
 
@@ -60,7 +64,7 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """``mapInArrow`` for functions of this library."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(compute, schema)
 
 
@@ -86,6 +90,13 @@ def whole_groups(
 
 
 @cache
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for the library's Python functions. Its own batch size, if any, stays."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, whether or not it is installed there."""
     root, archive = Path(starmart.__file__).parent, io.BytesIO()
