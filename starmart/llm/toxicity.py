@@ -1,8 +1,9 @@
 """Toxicity scores from the nearest labelled examples.
 
 Texts are TF-IDF vectors over the words and word stems that mark toxic examples. Over all words,
-the few insults in a text would drown in what it shares by chance. The examples with the greatest
-cosine vote by their closeness, and the vote is calibrated on examples held out in turn.
+the few insults in a text would drown in what it shares by chance. The repeats of a word or stem are
+a term of their own, as once may be chance where twice is not. The examples with the greatest cosine
+vote by their closeness, and the vote is calibrated on examples held out in turn.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.block_max import BlockMaxIndex
-from starmart.llm.support.arrays import as_lists, as_structs, bounds_of, find_sorted
+from starmart.llm.support.arrays import as_lists, as_structs, enumerate_runs, find_sorted
 from starmart.llm.support.batches import map_batches, per_batch, per_text, text_slices
 from starmart.llm.support.calibration import Calibration
 from starmart.llm.support.sampling import SampleBound, sample_labelled
@@ -24,6 +25,9 @@ from starmart.llm.support.words import Characters
 
 _EVIDENCE = "array<struct<example_id: long, label: int, cosine: double>>"
 
+# The bit of a term's hash that tells the repeats of a word or stem from its occurrences.
+_REPEAT = 1
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
@@ -48,7 +52,7 @@ class TermCounts(NamedTuple):
     counts: np.ndarray
 
     def where(self, kept: np.ndarray) -> "TermCounts":
-        """The entries that ``kept`` marks."""
+        """The entries that ``kept`` marks or lists."""
         return TermCounts(self.owners[kept], self.terms[kept], self.counts[kept])
 
 
@@ -75,7 +79,8 @@ class ExampleSearch:
         having = np.bincount(examples.terms, minlength=len(idf))
         toxic = np.bincount(examples.terms, labels[examples.owners], len(idf))
         strength = association(toxic, having, labels[used].sum(), used.sum())
-        self.idf = np.where(strength >= settings.min_association, idf, 0)
+        strength[strength < settings.min_association] = 0
+        self.idf = idf * _without_bystanders(examples, labels, strength)
         self._labels, self._k = labels, settings.neighbours
         self._index = BlockMaxIndex(*self.vectors(examples), len(idf))
 
@@ -184,15 +189,36 @@ def association(toxic: np.ndarray, having: np.ndarray, all_toxic: int, total: in
     return 2 * (entropy(all_toxic, all_clean) - split) * (toxic * total > having * all_toxic)
 
 
+def _without_bystanders(
+    examples: TermCounts, labels: np.ndarray, strength: np.ndarray
+) -> np.ndarray:
+    """Which terms of any ``strength`` are left once those that only keep bad company are gone.
+
+    Such a term is the strongest one of some examples, and none of these is toxic. Left in, it
+    would draw a long text away from the examples that share its one insult.
+    """
+    kept = strength > 0
+    examples = examples.where(np.argsort(-strength[examples.terms], kind="stable"))
+    while True:
+        examples = examples.where(kept[examples.terms])
+        owners, strongest = np.unique(examples.owners, return_index=True)
+        leading = examples.terms[strongest]
+        bystanders = np.setdiff1d(leading, leading[labels[owners] == 1])
+        if not len(bystanders):
+            return kept
+        kept[bystanders] = False
+
+
 def count_terms(texts: pa.Array, vocabulary: np.ndarray, settings: ToxicitySettings) -> TermCounts:
     """How often each text has each term of the sorted ``vocabulary``."""
-    owners, hashes = _terms(texts, settings)
+    owners, hashes = _words_and_stems(texts, settings)
+    wanted, _ = find_sorted(vocabulary & ~_REPEAT, hashes)
+    owners, hashes, counts = _counted(owners[wanted], hashes[wanted])
     known, terms = find_sorted(vocabulary, hashes)
-    cells, counts = np.unique(owners[known] * len(vocabulary) + terms, return_counts=True)
-    return TermCounts(*np.divmod(cells, max(len(vocabulary), 1)), counts)
+    return TermCounts(owners[known], terms, counts[known])
 
 
-def _terms(texts: pa.Array, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
+def _words_and_stems(texts: pa.Array, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
     """Owners and hashes of all words and of their first letters, which outlast inflection."""
     words = Characters.of(texts).words()
     owners, hashes = [words.owners], [words.hashes]
@@ -200,7 +226,16 @@ def _terms(texts: pa.Array, settings: ToxicitySettings) -> tuple[np.ndarray, np.
         longer = np.flatnonzero(words.ends - words.starts > length)
         owners.append(words.owners[longer])
         hashes.append(words.hasher(words.starts[longer], words.starts[longer] + length))
-    return np.concatenate(owners), np.concatenate(hashes).view(np.int64)
+    return np.concatenate(owners), np.concatenate(hashes).view(np.int64) & ~_REPEAT
+
+
+def _counted(owners: np.ndarray, hashes: np.ndarray) -> TermCounts:
+    """Each text's distinct hashes with their counts, and with the counts of their repeats."""
+    distinct, numbers = np.unique(hashes, return_inverse=True)
+    cells, counts = np.unique(owners * len(distinct) + numbers, return_counts=True)
+    owners, numbers = np.divmod(cells, max(len(distinct), 1))
+    cell, is_repeat = enumerate_runs(np.minimum(counts, 2))
+    return TermCounts(owners[cell], distinct[numbers[cell]] + is_repeat, counts[cell] - is_repeat)
 
 
 def _candidate_terms(sample: DataFrame, settings: ToxicitySettings) -> np.ndarray:
@@ -208,10 +243,8 @@ def _candidate_terms(sample: DataFrame, settings: ToxicitySettings) -> np.ndarra
     total, all_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
 
     def distinct_terms(texts: pa.Array) -> pa.Array:
-        owners, hashes = _terms(texts, settings)
-        order = np.argsort(owners, kind="stable")
-        by_text = np.split(hashes[order], bounds_of(owners[order], len(texts))[1:-1])
-        return pa.array(map(np.unique, by_text), pa.list_(pa.int64()))
+        owners, hashes, _ = _counted(*_words_and_stems(texts, settings))
+        return as_lists(hashes, owners, len(texts))
 
     def strength(toxic: pa.Array, having: pa.Array) -> pa.Array:
         return pa.array(association(toxic.to_numpy(), having.to_numpy(), all_toxic, total))

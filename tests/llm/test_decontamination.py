@@ -38,7 +38,7 @@ def test_overlaps_equal_a_search_of_all_windows(frame, as_if_large, monkeypatch,
     for seed in range(100, 350):
         changed = with_substitutions(chance.choice(items), chance.sample(range(40), seed % 9))
         passage = changed.split()[chance.choice([0, 0, 1, 3]) :]
-        docs.append(" ".join([prose(seed, seed % 4), *passage, prose(-seed, seed % 3)]))
+        docs.append(" ".join([prose(seed, seed % 4), *passage, prose(seed + 999, seed % 3)]))
     expected = [
         (doc_id, item_id, *overlap)
         for doc_id, doc in enumerate(docs)

@@ -14,7 +14,7 @@ INSULTS = ["grobnik", "snarvel", "wuzzock", "plimsod"]
 
 
 def insulting(seed):
-    return f"{prose(seed)} {INSULTS[seed % 4]} {prose(-seed)} {INSULTS[seed // 4 % 4]}"
+    return f"{prose(seed)} {INSULTS[seed % 4]} {prose(seed + 10_000)} {INSULTS[seed // 4 % 4]}"
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +48,17 @@ def test_unseen_texts_are_told_apart_with_toxic_examples_as_evidence(frame, mode
             assert all(each.example_id < 48 and each.label == 1 for each in row.evidence)
 
 
+def test_a_word_that_is_harmless_once_can_be_toxic_when_repeated(frame):
+    def text(seed, times):
+        return f"{prose(seed)}{' grobnik' * times}"
+
+    docs = frame(DOCS, *[(n, text(n, 3 if n < 20 else 1)) for n in range(120)])
+    model = ToxicityModel.fit(docs, frame(LABELS, *[(n, int(n < 20)) for n in range(120)]))
+    unseen = frame(DOCS, (1, text(500, 1)), (2, text(500, 2)))
+    once, twice = score_toxicity(unseen, model).collect()
+    assert once.score < 0.1 and twice.score > 0.7
+
+
 def test_empty_texts_are_harmless_and_equal_texts_score_alike(frame, model):
     rows = [(None, None), (1, ""), (1, ""), (3, insulting(3)), (900, insulting(3))]
     *empty, example, copy = score_toxicity(frame(DOCS, *rows), model).collect()
