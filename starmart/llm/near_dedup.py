@@ -34,7 +34,7 @@ from starmart.llm.support.arrays import (
 )
 from starmart.llm.support.batches import per_text
 from starmart.llm.support.components import connected_components
-from starmart.llm.support.crowding import OFFER, relieve_crowded
+from starmart.llm.support.crowding import CROWDED_ROWS, relieve_crowded
 from starmart.llm.support.documents import keep_documents, key_of, text_of
 from starmart.llm.support.skew import join_summary, narrow_to, summarize, with_summary
 from starmart.operators.joins import join_to_one
@@ -45,6 +45,9 @@ _FINGERPRINT = "shingles long, sketch array<long>, buckets array<long>"
 _PROPOSALS = "a long, likeliest long, similarity double, random long, lot double"
 _SKETCH_WORDS_AT_ONCE = 1 << 18
 
+# In a narrower sketch, so many differences cancel by chance that unlike pairs pass the screening.
+_LEAST_SKETCH_WORDS = 16
+
 
 @dataclass(frozen=True)
 class NearSettings:
@@ -139,7 +142,7 @@ class _Search:
         return connected_components(missed.union(found), self.scratch)
 
     def _in_shared_buckets(self, nodes: DataFrame) -> DataFrame:
-        load = tiles.load_of(F.col("shingles") / 2, self.settings.proposal_block)
+        load = tiles.load_of(F.col("shingles"), self.settings.proposal_block)
         entries = self.scratch.store(
             self.fingerprints.join(nodes, "node").select("node", load.alias("own_load"), "buckets")
         ).select("node", "own_load", F.explode("buckets").alias("bucket"))
@@ -167,19 +170,8 @@ class _Search:
         """
         labelled = members.drop("load").join(components, "node", "left")
         labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-        mixed = (
-            summarize(labelled, ["bucket", "component"], "node", part=F.sum("own_load"))
-            .groupBy("bucket")
-            .agg(
-                F.bit_or("salts").alias("salts"),
-                F.max(F.struct("part", "component"))["component"].alias("largest"),
-                F.sum("part").alias("load"),
-                (F.sum("part") - F.max("part")).alias("active_load"),
-            )
-            .where(F.col("active_load") > 0)
-        )
-        undecided = join_summary(labelled, mixed, ["bucket"], "node")
-        undecided = undecided.withColumn("active", F.col("component") != F.col("largest"))
+        undecided = join_summary(labelled, self._mixed_buckets(labelled), ["bucket"], "node")
+        undecided = undecided.withColumn("active", ~F.equal_null("component", "largest"))
         side = self.settings.tile_side
         undecided = relieve_crowded(undecided.drop("largest"), self._with_offer, side, self.scratch)
         return tiles.compare_in_tiles(
@@ -188,12 +180,40 @@ class _Search:
             "a long, b long",
         )
 
+    def _mixed_buckets(self, members: DataFrame) -> DataFrame:
+        """The summaries of buckets with several components: their loads, and the ``largest``.
+
+        A crowded bucket without a dominant component names none, which makes all its nodes active.
+        """
+        limit = CROWDED_ROWS * self.settings.tile_side
+        load, largest = F.sum("part"), F.max(F.struct("part", "component"))
+        passive = F.when((largest["part"] > limit) | (load - largest["part"] <= limit), largest)
+        return (
+            summarize(members, ["bucket", "component"], "node", part=F.sum("own_load"))
+            .groupBy("bucket")
+            .agg(
+                F.bit_or("salts").alias("salts"),
+                passive["component"].alias("largest"),
+                load.alias("load"),
+                (load - F.zeroifnull(passive["part"])).alias("active_load"),
+            )
+            .where(F.col("active_load") > 0)
+        )
+
     def _with_sketches(self, members: DataFrame) -> DataFrame:
         return members.join(self.fingerprints.select("node", "shingles", "sketch"), "node")
 
     def _with_offer(self, nodes: DataFrame) -> DataFrame:
-        offer = per_text(partial(_offer, settings=self.settings), OFFER, "text")
-        return self._with_texts(nodes).withColumn("offer", offer)
+        """Offer a text's shingles, of which it needs one more than a partner can lack.
+
+        Where all are active the shorter text of a pair finds it, and a longer partner lacks fewer.
+        """
+        least, size = self.settings.threshold, F.size("tokens")
+        shared = F.when(F.col("all_active"), 2 * least / (1 + least)).otherwise(least)
+        needed = (size - F.floor(shared * size) + 1).cast("int").alias("needed")
+        tokens = per_text(partial(_occurrences, settings=self.settings), "array<long>", "text")
+        texts = self._with_texts(nodes).withColumn("tokens", tokens)
+        return texts.withColumn("offer", F.struct("tokens", size.alias("choices"), needed))
 
     def _with_texts(self, nodes: DataFrame) -> DataFrame:
         wanted = self.scratch.store(self.fingerprints.select("node", "key").join(nodes, "node"))
@@ -214,11 +234,11 @@ class _Search:
 
 
 def _fingerprint(texts: pa.Array, settings: NearSettings) -> pa.Array:
-    """A text's number of shingles, a sketch of two to four bits for each, and its buckets."""
+    """A text's number of shingles, a sketch of at least four bits for each, and its buckets."""
     bags = Bags.of(texts, settings.shingle_words)
     owners, hashes = bags.occurrences()
     sizes = np.bincount(owners, minlength=len(texts))
-    widths = 1 << np.frexp(np.maximum(sizes // 32, 1))[1]
+    widths = np.maximum(1 << np.frexp(sizes // 16)[1], _LEAST_SKETCH_WORDS)
     sketches = parity_sketches(mix(hashes), owners, widths).view(np.int64)
 
     worded = np.flatnonzero(sizes)
@@ -234,15 +254,9 @@ def _fingerprint(texts: pa.Array, settings: NearSettings) -> pa.Array:
     )
 
 
-def _offer(texts: pa.Array, settings: NearSettings) -> pa.Array:
-    """A text's shingles, and one more of them than a near duplicate can lack."""
+def _occurrences(texts: pa.Array, settings: NearSettings) -> pa.Array:
     owners, hashes = Bags.of(texts, settings.shingle_words).occurrences()
-    sizes = np.bincount(owners, minlength=len(texts)).astype(np.int32)
-    return as_structs(
-        tokens=as_lists(hashes.view(np.int64), owners, len(texts)),
-        choices=sizes,
-        needed=sizes - (settings.threshold * sizes).astype(np.int32) + 1,
-    )
+    return as_lists(hashes.view(np.int64), owners, len(texts))
 
 
 class _Sketches:

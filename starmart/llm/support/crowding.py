@@ -31,7 +31,8 @@ def relieve_crowded(
 ) -> DataFrame:
     """``members``, as ``with_loads`` gives them, with the active ones of crowded buckets moved.
 
-    ``with_offer`` adds an ``offer`` to a table of nodes. Further columns must describe the node.
+    ``with_offer`` adds an ``offer`` to a table of nodes, which says in ``all_active`` whether every
+    rival of the node looks for its own partners too. Further columns must describe the node.
     """
     members = scratch.store(members)
     is_crowded = F.col("active_load") > CROWDED_ROWS * tile_side
@@ -40,7 +41,8 @@ def relieve_crowded(
 
     of_node = members.drop("bucket", "active", "load", "active_load").columns
     rivals = F.sum(F.when(F.col("active"), F.col("load"))).alias("rivals")
-    crowd = scratch.store(members.where(is_crowded).groupBy(*of_node).agg(rivals))
+    all_active = F.bool_and(F.col("load") == F.col("active_load")).alias("all_active")
+    crowd = scratch.store(members.where(is_crowded).groupBy(*of_node).agg(rivals, all_active))
     held = scratch.store(with_offer(crowd).select(*crowd.columns, "offer.*")).select(
         *crowd.columns, "choices", "needed", F.posexplode("tokens").alias("number", "bucket")
     )
