@@ -135,8 +135,12 @@ class _Search:
     def components(self, nodes: DataFrame) -> DataFrame:
         """The ``component`` of each of ``nodes`` that is linked to another."""
         members = self.scratch.store(self._in_shared_buckets(nodes))
-        found = connected_components(self._verified(self._proposals(members)), self.scratch)
-        missed = self.scratch.store(self._verified(self._across_components(members, found)))
+        sketches = self.fingerprints.select("node", "shingles", "sketch")
+        sketches = self.scratch.store(narrow_to(sketches, members, "node"))
+        links = self._verified(self._proposals(members, sketches))
+        found = connected_components(links, self.scratch)
+        links = self._verified(self._across_components(members, sketches, found))
+        missed = self.scratch.store(links)
         if missed.isEmpty():
             return found
         return connected_components(missed.union(found), self.scratch)
@@ -150,10 +154,10 @@ class _Search:
         shared = self.scratch.store(sizes.where(F.col("nodes") > 1).drop("nodes"))
         return join_summary(narrow_to(entries, shared, "bucket"), shared, ["bucket"], "node")
 
-    def _proposals(self, members: DataFrame) -> DataFrame:
+    def _proposals(self, members: DataFrame, sketches: DataFrame) -> DataFrame:
         """At most two pairs for each node, chosen within small blocks of its buckets."""
         block = tiles.block_of(F.ceil(F.col("load") / self.settings.proposal_block))
-        blocks = self._with_sketches(members.select("bucket", "node", block.alias("tile")))
+        blocks = members.select("bucket", "node", block.alias("tile")).join(sketches, "node")
         proposed = tiles.compare_in_tiles(
             blocks.withColumns({"left": F.lit(True), "right": F.lit(True)}),
             partial(_propose, threshold=self.settings.threshold),
@@ -163,7 +167,9 @@ class _Search:
         chosen = proposed.groupBy("a").agg(partners.alias("partners"))
         return chosen.select("a", F.explode("partners").alias("b"))
 
-    def _across_components(self, members: DataFrame, components: DataFrame) -> DataFrame:
+    def _across_components(
+        self, members: DataFrame, sketches: DataFrame, components: DataFrame
+    ) -> DataFrame:
         """Every pair that shares a bucket, is not yet in one component and passes the screening.
 
         Such a pair has a node outside the bucket's largest component, so only those are active.
@@ -175,7 +181,7 @@ class _Search:
         side = self.settings.tile_side
         undecided = relieve_crowded(undecided.drop("largest"), self._with_offer, side, self.scratch)
         return tiles.compare_in_tiles(
-            tiles.into_tiles(self._with_sketches(undecided), side),
+            tiles.into_tiles(undecided.join(sketches, "node"), side),
             partial(_screen, threshold=self.settings.threshold),
             "a long, b long",
         )
@@ -200,9 +206,6 @@ class _Search:
             .where(F.col("active_load") > 0)
         )
 
-    def _with_sketches(self, members: DataFrame) -> DataFrame:
-        return members.join(self.fingerprints.select("node", "shingles", "sketch"), "node")
-
     def _with_offer(self, nodes: DataFrame) -> DataFrame:
         """Offer a text's shingles, of which it needs one more than a partner can lack.
 
