@@ -6,30 +6,35 @@ counts of the sources. The n-th slot of a source gets its n-th block. Every sour
 target to the word, and any stretch of the mix has the target shares within a few blocks.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.support.batches import map_batches
 from starmart.llm.support.documents import key_of, text_of
+from starmart.llm.support.skew import look_up
 from starmart.operators.joins import join_to_one
-from starmart.session import checkpoint, small_frame
+from starmart.operators.ordering import with_running_total, with_serial_numbers
+from starmart.session import checkpoint, checkpoint_and_measure, small_frame
 
-# The targets are worked out in memory and broadcast, one row for each source.
-MAX_SOURCES = 100_000
+# The sources' targets are broadcast up to this size, and joined by a salted shuffle beyond it.
+MAX_BROADCAST_BYTES = 32 << 20
+
+_BYTES_PER_SOURCE = 100
+
+# The blocks of one source are scheduled in runs of this many, by different tasks.
+_RUN_BLOCKS = 1 << 16
 
 # A word is a run of anything but ASCII white space.
 _WORD = r"[^\x20\x09-\x0D]+"
 _WORD_AND_SPACE = rf"(?:\A[\x20\x09-\x0D]*)?{_WORD}[\x20\x09-\x0D]*"
 
-_SOURCES = "number int, name string, source_size long, target double, quota long"
-
-Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
+Weights = Mapping[str | None, float] | Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
@@ -86,13 +91,13 @@ def mix_sources(
 ) -> Mix:
     """Plan a mix of ``share`` times all words of ``docs`` (doc_id, text, source).
 
-    ``weights`` maps sources to weights, missing ones to 0, or is a function of the sources in the
-    order of their code points. Null is a source of its own and comes last. No word is taken more
-    than ``max_epochs`` times; what a source cannot give is shared among the others by weight.
-    Texts without words are never taken, and repeated rows are documents of their own. The same
-    rows and ``seed`` give the same mix, however they are partitioned.
+    ``weights`` maps sources to weights, missing ones to 0. Or it is a function of two columns: a
+    source, and its number from 0 in the order of code points. Null is a source of its own and comes
+    last. There may be any number of sources. No word is taken more than ``max_epochs`` times; what
+    a source cannot give is shared among the others by weight. Texts without words are never taken,
+    and repeated rows are documents of their own. The same rows and ``seed`` give the same mix,
+    however they are partitioned.
     """
-    spark = docs.sparkSession
     sized = checkpoint(
         docs.select(
             key_of().alias("key"),
@@ -101,44 +106,85 @@ def mix_sources(
             F.monotonically_increasing_id().alias("row"),
         )
     )
-    names, sizes = _source_sizes(sized)
-    weighed = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
-    targets = capped_shares(share * sum(sizes), weighed, [max_epochs * size for size in sizes])
-    quotas = [round(target) for target in targets]
-    listed = zip(range(len(names)), names, sizes, targets, quotas, strict=True)
-    sources = F.broadcast(small_frame(spark, listed, _SOURCES))
-    sized = sized.join(sources, F.col("source").eqNullSafe(F.col("name")))
-    slots = schedule(spark, [-(-quota // block_words) for quota in quotas])
+    sources, found = checkpoint_and_measure(
+        _weighed_sources(sized, weights),
+        words=F.zeroifnull(F.sum("source_size")),
+        in_bytes=F.zeroifnull(F.sum(F.octet_length("source"))) + _BYTES_PER_SOURCE * F.count("*"),
+    )
+    capped = sources.withColumn("cap", max_epochs * F.col("source_size"))
+    sources = capped_shares(capped, share * found["words"]).select(
+        "source", "number", "source_size", "target", F.rint("target").cast("bigint").alias("quota")
+    )
+    sized = _with_source(sized, sources, found["in_bytes"] <= MAX_BROADCAST_BYTES)
+    slots = schedule(sources.withColumn("blocks", F.ceil(F.col("quota") / block_words)))
     return Mix(docs, sized, _pieces(sized, block_words, seed).join(slots, ["number", "rank"]))
 
 
-def capped_shares(total: float, weights: Sequence[float], caps: Sequence[float]) -> list[float]:
-    """Share ``total`` by weight. What is above a cap is shared again, until nothing is."""
-    if any(weight < 0 for weight in weights):
-        raise ValueError("Weights must not be negative")
-    shares, weight_left = [0.0] * len(caps), sum(weights)
-    weighted = [index for index, weight in enumerate(weights) if weight > 0]
-    for index in sorted(weighted, key=lambda index: caps[index] / weights[index]):
-        shares[index] = float(min(caps[index], total * weights[index] / weight_left))
-        if shares[index] == caps[index]:
-            total, weight_left = total - caps[index], weight_left - weights[index]
-    return shares
+def capped_shares(sources: DataFrame, total: float) -> DataFrame:
+    """Share ``total`` by ``weight`` as each row's ``target``, which stops at its ``cap``.
+
+    What is above a cap is shared again until nothing is, in one aggregate each time.
+    """
+    weight, cap, per_weight = F.col("weight"), F.col("cap"), 0.0
+    while True:
+        full = cap <= weight * per_weight
+        given, weight_left, unusable = sources.agg(
+            F.zeroifnull(F.sum(F.when(full, cap))),
+            F.sum(F.when(~full, weight)),
+            F.count_if((weight < 0) | (weight >= np.inf)),
+        ).first()
+        if unusable:
+            raise ValueError("Weights must be finite and must not be negative")
+        if not weight_left or (total - given) / weight_left <= per_weight:
+            return sources.withColumn("target", F.least(cap.cast("double"), weight * per_weight))
+        per_weight = (total - given) / weight_left
+
+
+def schedule(sources: DataFrame) -> DataFrame:
+    """For every ``block`` of a mix: the ``number`` of its source, and its ``rank`` there.
+
+    Each of ``sources`` (number, blocks) owns as many consecutive points as it has blocks.
+    """
+    wanted = sources.select("number", "blocks").where(F.col("blocks") > 0)
+    intervals = with_running_total(wanted, ["number"], "blocks").select(
+        "number",
+        (F.col("running_total") - F.col("blocks")).alias("low"),
+        F.col("running_total").alias("high"),
+        "grand_total",
+    )
+    runs = F.sequence("low", F.col("high") - 1, F.lit(_RUN_BLOCKS))
+    points = F.sequence("run", F.least(F.col("run") + _RUN_BLOCKS, "high") - 1)
+    owned = (
+        intervals.withColumn("run", F.explode(runs))
+        .repartition(_shuffle_partitions(sources), "run")
+        .select(*intervals.columns, F.explode(points).alias("point"))
+    )
+    return map_batches(owned, _rank_slots, "block long, number long, rank long")
+
+
+def _weighed_sources(sized: DataFrame, weights: Weights) -> DataFrame:
+    """Every source with its ``source_size``, ``number`` and ``weight``."""
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = with_serial_numbers(sizes, [F.asc_nulls_last("source")], "number", after=-1)
+    if callable(weights):
+        sources = sources.withColumn("weight", weights(F.col("source"), F.col("number")))
+    else:
+        listed = small_frame(sized.sparkSession, weights.items(), "name string, weight double")
+        sources = sources.join(listed, F.equal_null("source", "name"), "left").drop("name")
+    return sources.withColumn("weight", F.zeroifnull(F.col("weight").cast("double")))
 
 
-def schedule(spark: SparkSession, blocks: Sequence[int]) -> DataFrame:
-    """For every ``block`` of a mix: the ``number`` of its source, and its ``rank`` there."""
-    edges = np.cumsum([0, *blocks])
-    bits = int(edges[-1] - 1).bit_length()
-    assign = partial(_assign_slots, edges=edges, bits=bits)
-    return map_batches(spark.range(1 << bits), assign, "block long, number int, rank long")
+def _with_source(sized: DataFrame, sources: DataFrame, few: bool) -> DataFrame:
+    """Each document with the columns of its source. In a struct, the null source equals itself."""
+    rows = sized.withColumn("origin", F.struct("source"))
+    lookup = sources.withColumn("origin", F.struct("source")).drop("source")
+    if few:
+        return rows.join(F.broadcast(lookup), "origin")
+    return look_up(rows, lookup, ["origin"], "row")
 
 
-def _source_sizes(sized: DataFrame) -> tuple[list[str | None], list[int]]:
-    sizes = dict(sized.groupBy("source").sum("size").limit(MAX_SOURCES + 1).collect())
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"More than {MAX_SOURCES} sources: group them before mixing")
-    names = sorted(sizes, key=lambda name: (name is None, name))
-    return names, [sizes[name] for name in names]
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _pieces(sized: DataFrame, block_words: int, seed: int) -> DataFrame:
@@ -167,7 +213,7 @@ def _shuffled_streams(sized: DataFrame, seed: int) -> DataFrame:
     The random order is cut into ranges that are summed by themselves, so that no task sorts a
     whole source. Only the sums of the ranges meet.
     """
-    partitions = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _shuffle_partitions(sized)
     epochs = F.sequence(F.lit(0), F.ceil(F.col("quota") / F.col("source_size")).cast("int") - 1)
     drawn = (
         sized.where((F.col("size") > 0) & (F.col("quota") > 0))
@@ -189,27 +235,23 @@ def _shuffled_streams(sized: DataFrame, seed: int) -> DataFrame:
     return drawn.join(offsets, ranges).withColumn("start", start)
 
 
-def _assign_slots(
-    batches: Iterable[pa.RecordBatch], edges: np.ndarray, bits: int
-) -> Iterator[pa.RecordBatch]:
-    """Give each slot to the source under its point; points beyond the last source stay idle.
+def _rank_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rank the slot of each point in the whole mix, and among those of the point's source.
 
-    A slot's point is its number with the bits reversed. Points are a permutation of the slots, so
-    a source gets exactly as many slots as it has blocks.
+    A slot's point is its number with the bits reversed, and the other way round. Slots whose points
+    lie beyond the last source stay idle and are not counted.
     """
-    for batch in batches:
-        slots = batch["id"].to_numpy()
-        points = np.zeros_like(slots)
+    for batch in filter(len, batches):
+        points, total = batch["point"].to_numpy(), batch["grand_total"][0].as_py()
+        slots, bits = np.zeros_like(points), (total - 1).bit_length()
         for bit in range(bits):
-            points |= (slots >> bit & 1) << (bits - 1 - bit)
-        slots, points = slots[points < edges[-1]], points[points < edges[-1]]
-        sources = np.searchsorted(edges, points, "right") - 1
+            slots |= (points >> bit & 1) << (bits - 1 - bit)
         below = partial(_earlier_points_below, slots, points, bits)
         yield pa.record_batch(
             {
-                "block": below(edges[-1]),
-                "number": sources.astype(np.int32),
-                "rank": below(edges[sources + 1]) - below(edges[sources]),
+                "block": below(total),
+                "number": batch["number"],
+                "rank": below(batch["high"].to_numpy()) - below(batch["low"].to_numpy()),
             }
         )
 

@@ -3,11 +3,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from starmart.llm import mixing
 from starmart.llm.jobs import rotating_weights
 from starmart.llm.mixing import capped_shares, mix_sources, schedule
 from tests.llm.corpus import prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import final_plan, rows_of
 
 DOCS = "doc_id bigint, text string, source string"
 
@@ -19,14 +21,34 @@ def rows():
     return [(n, prose(n, chance.randrange(80)), source) for n, source in enumerate(sources)]
 
 
-def test_what_a_capped_source_cannot_give_is_shared_again():
-    assert capped_shares(100, [1, 2, 3, 4, 0], [999, 24, 999, 0, 50]) == [19, 24, 57, 0, 0]
-    assert capped_shares(100, [1, 1], [10, 20]) == [10, 20]
+@pytest.fixture
+def shares(frame):
+    def targets(total, weights, caps):
+        listed = zip(range(len(caps)), weights, caps, strict=True)
+        shared = capped_shares(frame("number int, weight double, cap long", *listed), total)
+        return [target for _, target in rows_of(shared, "number", "target")]
 
+    return targets
 
-def test_every_stretch_of_the_schedule_has_the_target_shares(spark):
+
+def test_what_a_capped_source_cannot_give_is_shared_again(shares):
+    assert shares(100, [1, 2, 3, 4, 0], [999, 24, 999, 0, 50]) == [19, 24, 57, 0, 0]
+    assert shares(100, [1, 1], [10, 20]) == [10, 20]
+    assert shares(100, [1, 1, 1, 1], [10, 28, 30, 999]) == [10, 28, 30, 32]
+
+
+@pytest.mark.parametrize("weight", [-1.0, np.inf, np.nan])
+def test_an_unusable_weight_is_refused(shares, weight):
+    with pytest.raises(ValueError, match="Weights must"):
+        shares(100, [1.0, weight], [10, 20])
+
+
+def test_every_stretch_of_the_schedule_has_the_target_shares(frame, monkeypatch):
+    monkeypatch.setattr(mixing, "_RUN_BLOCKS", 100)
     blocks = [700, 0, 1, 299, 1500]
-    slots = rows_of(schedule(spark, blocks))
+    scheduled = schedule(frame("number long, blocks long", *enumerate(blocks)))
+    assert len(set(rows_of(scheduled.where("number = 4").select(F.spark_partition_id())))) > 4
+    slots = rows_of(scheduled)
     assert [block for block, *_ in slots] == list(range(2500))
     for source, count in enumerate(blocks):
         assert [rank for _, number, rank in slots if number == source] == list(range(count))
@@ -51,6 +73,23 @@ def test_each_source_gives_its_target_however_the_rows_are_laid_out(frame, setti
     assert rows_of(mix_sources(shuffled, rotating_weights, block_words=50).usage()) == usage
 
 
+def test_sources_too_many_to_broadcast_give_the_same_mix(frame, as_if_large, monkeypatch, rows):
+    usual = rows_of(mix_sources(frame(DOCS, *rows), rotating_weights, block_words=50).usage())
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_BYTES", 0)
+    shuffled = mix_sources(frame(DOCS, *rows), rotating_weights, block_words=50).usage()
+    assert rows_of(shuffled) == usual and "Broadcast" not in final_plan(shuffled)
+
+
+def test_every_one_of_very_many_sources_gives_its_target(spark):
+    source = "if(id < 120000, format_string('host%06d', id), NULL) AS source"
+    docs = spark.range(180_000).selectExpr("id AS doc_id", "'a b c d' AS text", source)
+    usage = mix_sources(docs, rotating_weights).usage()
+    per_weight = 720_000 / 240_001
+    found = rows_of(usage.groupBy("source_size", "target").sum("taken"))
+    hosts = [(4, weight * per_weight, 40_000 * 3 * weight) for weight in (1, 2, 3)]
+    assert found == [*hosts, (240_000, per_weight, 3)]
+
+
 def test_blocks_are_full_and_pieces_spell_their_documents(frame, rows):
     mix = mix_sources(frame(DOCS, *rows), {"b": 1, "é": 9}, share=0.5, block_words=50)
     filled, spelled = Counter(), defaultdict(str)
