@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.support.documents import keep_documents, key_of, text_of
-from starmart.llm.support.skew import narrow_to
+from starmart.llm.support.skew import join_summary, narrow_to, summarize
 from starmart.operators.joins import join_to_one
-from starmart.session import checkpoint_and_measure
+from starmart.session import checkpoint, checkpoint_and_measure
 
-# Benchmark seeds are broadcast up to this size, and joined by shuffle beyond it.
+# Benchmark seeds are broadcast up to this size, and joined by a salted shuffle beyond it.
 MAX_BROADCAST_BYTES = 32 << 20
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -121,7 +121,11 @@ def _passages(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Pairs of a place in a document and a place in an item that have the same seed."""
+    """Pairs of a place in a document and a place in an item that have the same seed.
+
+    For a benchmark too large to broadcast, a first pass over the documents moves bare seeds to
+    learn which occur. Contexts are then shuffled for those, a common seed's to many tasks.
+    """
     items = benchmark.select("item_id", text_of().alias("text")).distinct()
     renamed = {name: f"item_{name}" for name in ("position", "length", "context")}
     words_size = F.octet_length(F.array_join("item_context", ""))
@@ -130,9 +134,13 @@ def _hits(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame
         in_bytes=F.sum(words_size + _BYTES_PER_ELEMENT * (rule.reach + rule.window + 5)),
     )
     keyed = docs.select(key_of().alias("key"), text_of().alias("text"))
-    likely = narrow_to(_seeds(keyed, "key", rule), item_seeds, "seed")
-    small = (size["in_bytes"] or 0) <= MAX_BROADCAST_BYTES
-    return likely.join(F.broadcast(item_seeds) if small else item_seeds, "seed")
+    doc_seeds = _seeds(keyed, "key", rule)
+    likely = narrow_to(doc_seeds, item_seeds, "seed")
+    if (size["in_bytes"] or 0) <= MAX_BROADCAST_BYTES:
+        return likely.join(F.broadcast(item_seeds), "seed")
+    place = F.struct("key", "position")
+    met = checkpoint(summarize(likely, ["seed"], place).join(item_seeds, "seed"))
+    return join_summary(narrow_to(doc_seeds, met, "seed"), met, ["seed"], place)
 
 
 def _seeds(texts: DataFrame, owner: str, rule: OverlapRule) -> DataFrame:

@@ -3,6 +3,7 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.llm import decontamination
 from starmart.llm.decontamination import (
@@ -50,7 +51,21 @@ def test_overlaps_equal_a_search_of_all_windows(frame, as_if_large, monkeypatch,
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", final_plan(found))
 
 
-def test_odd_rows_are_judged_and_dropped_by_their_own_text(frame):
+def test_a_passage_that_many_documents_share_meets_a_large_benchmark_in_many_tasks(
+    frame, settings, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", 0)
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    one_seed = prose(1, 7)
+    docs = frame(DOCS, *[(n, one_seed) for n in range(3_000)])
+    hits = decontamination._hits(docs, frame(ITEMS, (1, one_seed)), OverlapRule())
+    per_task = [count for _, count in rows_of(hits.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 3_000 and max(per_task) < 750
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_odd_rows_are_judged_and_dropped_by_their_own_text(frame, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", broadcast_bytes)
     leaked = [(1, ITEM.upper().replace(" ", ",\n")), *[(2, ITEM)] * 2, (None, ITEM)]
     leaked += [(3, f"{prose(2, 100_000)} {ITEM}")]
     clean = [(None, prose(3)), (2, prose(4)), (4, None), (5, ""), (5, "")]
