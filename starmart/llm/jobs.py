@@ -71,9 +71,9 @@ def quality_model(spark: SparkSession, folder: str) -> QualityModel:
     return QualityModel.fit(read_table(spark, folder, "documents"), labels)
 
 
-def rotating_weights(sources: Sequence[str | None]) -> list[int]:
-    """The weights 1, 2, 3, 1, 2, 3 and so on."""
-    return [1 + index % 3 for index in range(len(sources))]
+def rotating_weights(source: Column, number: Column) -> Column:
+    """The weights 1, 2, 3, 1, 2, 3 and so on, whatever the sources are called."""
+    return 1 + number % 3
 
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
