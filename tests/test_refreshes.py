@@ -126,11 +126,12 @@ def test_a_missing_list_deletes_nothing_and_opens_no_version(
         paymentmethods=frame("paymentmethodid int, paymentmethodname string", (2, "Card")),
         people=lists.read("people"),
     )
+    delivered = source.tables.keys()
     if landed:
         land_snapshots(source, LandingFolder(spark, f"{tmp_path}/landing"))
         source = LandingFolder(spark, f"{tmp_path}/landing")
     entries = load_snapshots(copy, source, LATER)
-    assert {entry.table_name for entry in entries} == source.tables.keys()
+    assert {entry.table_name for entry in entries} == delivered
     logged = copy.read(model.SNAPSHOT_TABLES["lookups"].bronze).where("_snapshot_id > 1")
     assert rows_of(logged, "listname", "lookupid", "_change_op") == [
         ("paymentmethods", 1, "DELETE"),
