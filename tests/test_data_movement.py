@@ -5,6 +5,7 @@ from collections import defaultdict
 
 from starmart.operators.dimensions import MergeCounts
 from starmart.plans import model
+from starmart.plans.gold import load_facts
 from starmart.plans.upserts import upsert
 from starmart.sources.warehouse import Table, Warehouse
 from tests.support import rows_of
@@ -61,3 +62,9 @@ def test_an_upsert_sees_a_change_that_keeps_the_fingerprint(frame, warehouse):
     warehouse.replace(table, old)
     assert upsert(warehouse, table, "id", new) == MergeCounts(0, 1)
     assert rows_of(warehouse.read(table)) == rows_of(new)
+
+
+def test_facts_go_from_silver_to_gold_without_a_shuffle(copy):
+    watched = Watched(copy)
+    load_facts(watched)
+    assert watched.shuffles == {fact.table: [] for fact in model.FACTS}
