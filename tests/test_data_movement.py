@@ -2,6 +2,9 @@
 
 import re
 from collections import defaultdict
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
 from starmart.operators.dimensions import MergeCounts
 from starmart.plans import model
@@ -68,3 +71,8 @@ def test_facts_go_from_silver_to_gold_without_a_shuffle(copy):
     watched = Watched(copy)
     load_facts(watched)
     assert watched.shuffles == {fact.table: [] for fact in model.FACTS}
+
+
+def test_tables_are_stored_tightly_compressed(sound_warehouse):
+    files = Path(sound_warehouse.root, "gold", "factsales").rglob("*.parquet")
+    assert {pq.read_metadata(path).row_group(0).column(0).compression for path in files} == {"ZSTD"}
