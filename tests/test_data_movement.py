@@ -7,11 +7,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from starmart.operators.dimensions import MergeCounts
+from starmart.operators.increments import children_of
 from starmart.plans import model
 from starmart.plans.gold import load_facts
 from starmart.plans.upserts import upsert
 from starmart.sources.warehouse import Table, Warehouse
-from tests.support import rows_of
+from tests.support import final_plan, rows_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SCAN_SIZE = "spark.sql.files.maxPartitionBytes"
@@ -76,3 +77,11 @@ def test_facts_go_from_silver_to_gold_without_a_shuffle(copy):
 def test_tables_are_stored_tightly_compressed(sound_warehouse):
     files = Path(sound_warehouse.root, "gold", "factsales").rglob("*.parquet")
     assert {pq.read_metadata(path).row_group(0).column(0).compression for path in files} == {"ZSTD"}
+
+
+def test_lines_are_not_shuffled_to_find_their_invoices(spark, settings):
+    settings(NO_BROADCASTS)
+    lines = spark.range(30).selectExpr("id", "id % 10 AS invoice")
+    chosen = children_of(spark.range(0, 10, 9).toDF("invoice"), lines, "invoice")
+    assert rows_of(chosen) == [(0, 0), (9, 9), (10, 0), (19, 9), (20, 0), (29, 9)]
+    assert "invoice" not in shuffle_keys(final_plan(chosen))
