@@ -5,6 +5,7 @@ from collections import defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from starmart.operators.dimensions import MergeCounts
 from starmart.operators.increments import children_of
@@ -85,3 +86,12 @@ def test_lines_are_not_shuffled_to_find_their_invoices(spark, settings):
     chosen = children_of(spark.range(0, 10, 9).toDF("invoice"), lines, "invoice")
     assert rows_of(chosen) == [(0, 0), (9, 9), (10, 0), (19, 9), (20, 0), (29, 9)]
     assert "invoice" not in shuffle_keys(final_plan(chosen))
+
+
+@pytest.mark.parametrize(("given", "used"), [("1g", str(32 << 20)), ("1m", "1m")])
+def test_facts_are_loaded_in_scans_small_enough_to_sort(spark, copy, settings, given, used):
+    settings({SCAN_SIZE: given})
+    watched = Watched(copy)
+    load_facts(watched)
+    assert {watched.sizes[fact.table][SCAN_SIZE] for fact in model.FACTS} == {used}
+    assert spark.conf.get(SCAN_SIZE) == given
