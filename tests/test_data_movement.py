@@ -7,11 +7,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from starmart.jobs.common import DEFAULT_RUN_AT
 from starmart.operators.dimensions import MergeCounts
 from starmart.operators.increments import children_of
 from starmart.plans import model
 from starmart.plans.gold import load_facts
+from starmart.plans.repair import repair_double_load
 from starmart.plans.upserts import upsert
+from starmart.sources.archive import ExtractArchive
 from starmart.sources.warehouse import Table, Warehouse
 from tests.support import final_plan, rows_of
 
@@ -95,3 +98,11 @@ def test_facts_are_loaded_in_scans_small_enough_to_sort(spark, copy, settings, g
     load_facts(watched)
     assert {watched.sizes[fact.table][SCAN_SIZE] for fact in model.FACTS} == {used}
     assert spark.conf.get(SCAN_SIZE) == given
+
+
+def test_a_repair_shuffles_the_reloaded_lines_once(spark, copy, sound_archive, settings):
+    settings(NO_BROADCASTS)
+    watched = Watched(copy)
+    repair_double_load(watched, ExtractArchive(spark, sound_archive), DEFAULT_RUN_AT)
+    keys = watched.shuffles[model.INVOICE_LINES.bronze]
+    assert [key for key in keys if key.startswith("invoice")] == ["invoicelineid"]
