@@ -11,6 +11,7 @@ from starmart.jobs.common import DEFAULT_RUN_AT
 from starmart.operators.dimensions import MergeCounts
 from starmart.operators.increments import children_of
 from starmart.plans import model
+from starmart.plans.bronze import append_new_rows
 from starmart.plans.gold import load_facts
 from starmart.plans.repair import repair_double_load
 from starmart.plans.upserts import upsert
@@ -106,3 +107,13 @@ def test_a_repair_shuffles_the_reloaded_lines_once(spark, copy, sound_archive, s
     repair_double_load(watched, ExtractArchive(spark, sound_archive), DEFAULT_RUN_AT)
     keys = watched.shuffles[model.INVOICE_LINES.bronze]
     assert [key for key in keys if key.startswith("invoice")] == ["invoicelineid"]
+
+
+def test_a_batch_that_overlaps_stored_rows_is_shuffled_once(spark, warehouse, settings):
+    settings(NO_BROADCASTS)
+    watched, table = Watched(warehouse), Table("bronze", "items")
+    watched.replace(table, spark.range(60))
+    counts = append_new_rows(watched, table, spark.range(50, 80).union(spark.range(55, 90)), "id")
+    assert counts == {"rows_total": 40, "rows_inserted": 30}
+    assert rows_of(watched.read(table)) == list(zip(range(90)))
+    assert watched.shuffles[table].count("id") == 1
