@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starmart.jobs.common import DEFAULT_RUN_AT
+from starmart.operators.copies import mark_new_rows
 from starmart.operators.dimensions import MergeCounts
 from starmart.operators.increments import children_of
 from starmart.plans import model
@@ -117,3 +118,12 @@ def test_a_batch_that_overlaps_stored_rows_is_shuffled_once(spark, warehouse, se
     assert counts == {"rows_total": 40, "rows_inserted": 30}
     assert rows_of(watched.read(table)) == list(zip(range(90)))
     assert watched.shuffles[table].count("id") == 1
+
+
+@pytest.mark.parametrize(("key", "shuffles"), [("id div 2", 1), ("if(id % 2 = 0, 1, id)", 2)])
+def test_only_a_crowd_of_copies_is_thinned_out_before_the_ranges_are_cut(spark, key, shuffles):
+    batch = spark.range(40_000).selectExpr(f"{key} AS id")
+    marked = mark_new_rows(batch, batch.limit(0), "id")
+    plan = final_plan(marked)
+    assert "rangepartitioning(id" in plan and shuffle_keys(plan) == ["id"] * shuffles
+    assert marked.count() == 20_000
