@@ -14,6 +14,7 @@ from starmart.operators.increments import children_of
 from starmart.plans import model
 from starmart.plans.bronze import append_new_rows
 from starmart.plans.gold import load_facts
+from starmart.plans.refresh import refresh
 from starmart.plans.repair import repair_double_load
 from starmart.plans.upserts import upsert
 from starmart.sources.archive import ExtractArchive
@@ -127,3 +128,10 @@ def test_only_a_crowd_of_copies_is_thinned_out_before_the_ranges_are_cut(spark,
     plan = final_plan(marked)
     assert "rangepartitioning(id" in plan and shuffle_keys(plan) == ["id"] * shuffles
     assert marked.count() == 20_000
+
+
+def test_a_first_load_shuffles_lines_once_for_bronze_and_gold(spark, warehouse, sound_archive):
+    watched = Watched(warehouse)
+    assert refresh(ExtractArchive(spark, sound_archive), watched, DEFAULT_RUN_AT).succeeded
+    assert watched.shuffles[model.INVOICE_LINES.bronze].count("invoicelineid") == 1
+    assert watched.shuffles[model.SALES_FACT.table] == []
