@@ -14,7 +14,7 @@ from starmart.operators.increments import children_of
 from starmart.plans import model
 from starmart.plans.bronze import append_new_rows
 from starmart.plans.gold import load_facts
-from starmart.plans.refresh import refresh
+from starmart.plans.refresh import refresh, restore_bronze
 from starmart.plans.repair import repair_double_load
 from starmart.plans.upserts import upsert
 from starmart.sources.archive import ExtractArchive
@@ -135,3 +135,10 @@ def test_a_first_load_shuffles_lines_once_for_bronze_and_gold(spark, warehouse,
     assert refresh(ExtractArchive(spark, sound_archive), watched, DEFAULT_RUN_AT).succeeded
     assert watched.shuffles[model.INVOICE_LINES.bronze].count("invoicelineid") == 1
     assert watched.shuffles[model.SALES_FACT.table] == []
+
+
+def test_a_restore_shuffles_invoices_and_lines_once(spark, warehouse, sound_archive):
+    watched = Watched(warehouse)
+    restore_bronze(ExtractArchive(spark, sound_archive), watched, DEFAULT_RUN_AT)
+    for table in model.INCREMENTAL_TABLES.values():
+        assert watched.shuffles[table.bronze] == list(table.key)
