@@ -17,6 +17,7 @@ from starmart.plans.gold import load_facts
 from starmart.plans.refresh import refresh, restore_bronze
 from starmart.plans.repair import repair_double_load
 from starmart.plans.upserts import upsert
+from starmart.reports.star.summaries import SUMMARIES, rebuild_summaries
 from starmart.sources.archive import ExtractArchive
 from starmart.sources.warehouse import Table, Warehouse
 from tests.support import final_plan, rows_of
@@ -142,3 +143,12 @@ def test_a_restore_shuffles_invoices_and_lines_once(spark, warehouse, sound_arch
     restore_bronze(ExtractArchive(spark, sound_archive), watched, DEFAULT_RUN_AT)
     for table in model.INCREMENTAL_TABLES.values():
         assert watched.shuffles[table.bronze] == list(table.key)
+
+
+def test_summaries_are_built_in_small_tasks(spark, copy, settings):
+    settings({SCAN_SIZE: "1g", SHUFFLE_SIZE: "1g"})
+    watched = Watched(copy)
+    rebuild_summaries(watched)
+    small = {SCAN_SIZE: str(32 << 20), SHUFFLE_SIZE: str(16 << 20)}
+    assert watched.sizes == dict.fromkeys(SUMMARIES, small)
+    assert spark.conf.get(SCAN_SIZE) == spark.conf.get(SHUFFLE_SIZE) == "1g"
