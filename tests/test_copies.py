@@ -2,6 +2,7 @@ import random
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.operators.copies import mark_new_rows, one_per_key
 from starmart.plans import ledger, model
@@ -56,3 +57,10 @@ def test_a_line_without_its_id_is_an_error_and_holds_the_watermark(warehouse, so
     assert {entry.status for entry in entries} == {"ERROR"}
     assert not warehouse.exists(model.INVOICE_LINES.bronze)
     assert ledger.invoice_position(warehouse).watermark == ledger.INITIAL_WATERMARK
+
+
+def test_a_larger_batch_gets_more_ranges_instead_of_longer_ones(spark, monkeypatch):
+    monkeypatch.setattr("starmart.operators.copies.MAX_RANGE_ROWS", 100, raising=False)
+    marked = mark_new_rows(spark.range(4_000), spark.range(300), "id")
+    assert max(size for _, size in marked.groupBy(F.spark_partition_id()).count().collect()) <= 200
+    assert rows_of(marked) == [(each, each >= 300) for each in range(4_000)]
