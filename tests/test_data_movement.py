@@ -152,3 +152,13 @@ def test_summaries_are_built_in_small_tasks(spark, copy, settings):
     small = {SCAN_SIZE: str(32 << 20), SHUFFLE_SIZE: str(16 << 20)}
     assert watched.sizes == dict.fromkeys(SUMMARIES, small)
     assert spark.conf.get(SCAN_SIZE) == spark.conf.get(SHUFFLE_SIZE) == "1g"
+
+
+def test_facts_are_not_shuffled_for_dimensions_beyond_the_broadcast_size(copy, settings):
+    before = [rows_of(copy.read(fact.table)) for fact in model.FACTS]
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    watched = Watched(copy)
+    load_facts(watched)
+    assert [rows_of(copy.read(fact.table)) for fact in model.FACTS] == before
+    for fact in model.FACTS:
+        assert set(fact.staging.schema.names).isdisjoint(watched.shuffles[fact.table])
