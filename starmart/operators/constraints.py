@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.columns import union_all
 from starmart.operators.dimensions import open_rows
+from starmart.operators.packed_ids import may_repeat
 from starmart.operators.quality import dangling_counts, duplicate_keys
 
 
@@ -57,10 +58,11 @@ def count_violations(rules: Sequence[TableRules], read: Callable[[str], DataFram
 
 
 def _measure(rules: TableRules, read: Callable[[str], DataFrame]) -> Iterator[DataFrame]:
-    """Rules of one kind share a pass over the table."""
+    """Rules of one kind share a pass over the table. Rows with a sound key are not shuffled."""
     rows = read(rules.table)
     if rules.primary_key:
-        yield _repeats("primary_key", rows, rules.primary_key, rules)
+        suspects = rows.where(may_repeat(rows, *rules.primary_key))
+        yield _repeats("primary_key", suspects, rules.primary_key, rules)
     if rules.one_open_row:
         yield _repeats("one_open_row", open_rows(rows), rules.one_open_row, rules)
 

@@ -69,6 +69,23 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_shuffled(result: DataFrame) -> int:
+    """How many rows it takes to shuffle for a result, those of its subqueries included."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written = node.metrics().get("shuffleRecordsWritten")
+        lists = node.children(), node.subqueries()
+        inputs = [nodes.apply(index) for nodes in lists for index in range(nodes.size())]
+        return (written.get().value() if written.isDefined() else 0) + sum(map(below, inputs))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def files_read(result: DataFrame, table: str) -> int:
     """How many files of a table are left to scan once its partitions are pruned."""
     scans = result._jdf.queryExecution().sparkPlan().collectLeaves()
