@@ -2,6 +2,7 @@ import pytest
 
 from starmart.operators import key_sets
 from starmart.operators.quality import dangling_counts, dangling_values
+from starmart.plans.inspection import staging_orphans
 from tests.support import rows_of, rows_shuffled
 
 
@@ -22,3 +23,10 @@ def test_each_column_is_held_against_its_own_parent(frame, monkeypatch, kind, bl
         "c": frame(f"id {kind}"),
     }
     assert rows_of(dangling_values(rows, parents)) == [("a", -2, 2), ("b", 1, 1), ("c", 1, 1)]
+
+
+def test_sales_of_staged_customers_are_not_shuffled_to_find_the_orphans(spark):
+    sales = spark.range(40_000, numPartitions=4).selectExpr("id % 10000 AS customerid")
+    orphans = staging_orphans(sales, spark.range(9_995).toDF("customerid"))
+    assert rows_shuffled(orphans) < 1_000
+    assert rows_of(orphans) == [(20,)]
