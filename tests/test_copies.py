@@ -64,3 +64,11 @@ def test_a_larger_batch_gets_more_ranges_instead_of_longer_ones(spark, monkeypat
     marked = mark_new_rows(spark.range(4_000), spark.range(300), "id")
     assert max(size for _, size in marked.groupBy(F.spark_partition_id()).count().collect()) <= 200
     assert rows_of(marked) == [(each, each >= 300) for each in range(4_000)]
+
+
+def test_a_large_increment_is_stored_in_short_ranges(warehouse, source, monkeypatch):
+    monkeypatch.setattr("starmart.operators.copies.MAX_RANGE_ROWS", 200, raising=False)
+    entries = load_increment(warehouse, source(1, [(100, 1)], others=4_000), T1)
+    assert [entry.rows_inserted for entry in entries] == [1, 4_000]
+    files = warehouse.read(model.INVOICE_LINES.bronze).groupBy(F.input_file_name()).count()
+    assert max(size for _, size in files.collect()) <= 400
